@@ -7,15 +7,16 @@ from sparkworks.functions.arithmetic import tie_decimals
 from sparkworks.functions.text import utf8_length
 from sparkworks.operators.joins import join_unique
 from sparkworks.operators.ranking import top_k, top_k_per_group
-from sparkworks.operators.relational import with_position
 from sparkworks.operators.sketches import approx_distinct_with_total, approx_frequent_values
-from sparkworks.operators.words import explode_words, word_count
+from sparkworks.operators.words import explode_words
+from sparkworks.plans.ordered_groups import OrderedGroups
 from sparkworks.plans.staging import keep_with_totals, stage
 
 
-def word_dictionary(lines: DataFrame) -> DataFrame:
-    """``(word, position, count)``, with the words numbered from 1 in the order of their bytes."""
-    return with_position(word_count(lines), [], ["word"]).select("word", "position", "count")
+def word_dictionary(counts: DataFrame) -> DataFrame:
+    """``(word, position, count)`` from stored word counts, numbered from 1 in byte order."""
+    numbered = OrderedGroups.of(counts, [], ["word"], keep=None).with_position("position")
+    return numbered.rows.select("word", "position", "count")
 
 
 def file_word_counts(lines: DataFrame) -> DataFrame:

@@ -57,11 +57,12 @@ def with_centres(points: DataFrame, centres: Centres) -> DataFrame:
 
 def member_lists(points: DataFrame, centres: Centres, block_size: int = 1000) -> DataFrame:
     """``(cluster, block, member_count, members)``: each cluster's points as written, in blocks."""
-    members = assign_clusters(points, centres).select(
-        "cluster", *LINE_KEY, F.concat_ws(" ", "x_text", "y_text").alias("text")
+    members = assign_clusters(points, centres).selectExpr(
+        "cluster", *LINE_KEY, "concat(x_text, ' ', y_text, ' ') AS text"
+    )
+    return list_in_blocks(members, "cluster", LINE_KEY, "text", block_size).selectExpr(
+        "cluster", "block", "size AS member_count", "rtrim(items) AS members"
     )
-    blocks = list_in_blocks(members, ["cluster"], LINE_KEY, F.col("text"), " ", block_size)
-    return blocks.withColumnsRenamed({"size": "member_count", "items": "members"})
 
 
 def outliers(points: DataFrame, start: Centres, k: int = 10, iterations: int = 3) -> DataFrame:

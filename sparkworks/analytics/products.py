@@ -10,8 +10,8 @@ from sparkworks.functions.values import to_integer
 from sparkworks.operators.joins import Strategy, lookup_join
 from sparkworks.operators.ranking import top_k_per_group
 from sparkworks.operators.relational import tagged_union, union_all, with_position
+from sparkworks.plans.evaluation import evaluate_once
 from sparkworks.plans.staging import checkpoint
-from sparkworks.sources.delimited import evaluate_once
 from sparkworks.sources.lines import LINE_KEY
 
 PRODUCT_TAG, CODE_TAG = "A", "B"

@@ -1,22 +1,28 @@
 """Grouping the files of a corpus by topic.
 
 A topic's words come in bursts: they repeat within some files and are absent from most. The
-burstiest words span a TF-IDF vector per file, principal components strip the noise of short files
-from those vectors, and k-means groups them. Names are then chosen from the whole vocabulary.
+burstiest words span a TF-IDF vector per file, latent semantic analysis strips the noise of short
+files from those vectors, and k-means groups them. Names are then chosen from the whole vocabulary.
 """
 
-from pyspark.ml.feature import PCA, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.analytics.corpus import file_word_counts
+from sparkworks.functions.kernels import unit_gram_cells
 from sparkworks.operators.joins import join_unique
 from sparkworks.operators.kmeans import assign_clusters
 from sparkworks.operators.kmeans_fit import fit_kmeans
 from sparkworks.operators.ranking import top_k, top_k_per_group
-from sparkworks.plans.sizing import Measured, measure
-from sparkworks.plans.staging import checkpoint, keep_with_totals, stage
+from sparkworks.plans.sizing import Measured, measure, small_table
+from sparkworks.plans.staging import checkpoint, stage
+
+NO_TOPIC = -1
+# Rounding hides the noise of summation order from the hash that draws the start centres.
+_FEATURE_DECIMALS = 6
 
 
 def topic_clusters(
@@ -25,7 +31,7 @@ def topic_clusters(
     """``(file_name, topic, topic_words, topic_files)`` for every file that has a word.
 
     ``topic_words`` names the topic by its most typical words and ``topic_files`` is its size. Files
-    without any of the ``signal_words`` burstiest words form a group of their own, topic -1.
+    without any of the ``signal_words`` burstiest words form a group of their own, ``NO_TOPIC``.
     """
     counts = stage(file_word_counts(lines))
     files = measure(counts.select("file_name").distinct())
@@ -36,41 +42,63 @@ def topic_clusters(
         )
     )
 
-    profiles = _profiles(counts, spread.rows, signal_words, min(k, signal_words))
+    weights = checkpoint(_tf_idf(counts, spread.rows, signal_words))
+    profiles = checkpoint(_project(weights, _main_directions(weights, signal_words, k)))
     placed = assign_clusters(profiles, fit_kmeans(profiles, k, seed).centres)
     topics = measure(
-        files.rows.withColumn("topic", F.lit(-1))
+        files.rows.withColumn("topic", F.lit(NO_TOPIC))
         .union(placed.select("file_name", "cluster"))
         .groupBy("file_name")
         .agg(F.max("topic").alias("topic"))
     )
-    names = _names(counts, topics, spread, name_words)
-    named = topics.rows.join(F.broadcast(names), "topic")
+    named = topics.rows.join(F.broadcast(_names(counts, topics, spread, name_words)), "topic")
     return named.select("file_name", "topic", "topic_words", "topic_files")
 
 
-def _profiles(counts: DataFrame, spread: DataFrame, size: int, components: int) -> DataFrame:
-    """``(file_name, features)``: principal components of unit-length TF-IDF vectors."""
-    rated = spread.withColumn("rarity", -F.log("overall_share"))
-    signal = top_k(rated, [F.expr("repetition * rarity").desc(), F.desc("overall_share"), "word"], size)
-    weights = (
-        counts.join(F.broadcast(signal.where("rarity > 0")), "word")
+def _tf_idf(counts: DataFrame, spread: DataFrame, size: int) -> DataFrame:
+    """``(file_name, columns, weights)``: each file's sparse vector over the burstiest words."""
+    rated = spread.where("overall_share < 1").selectExpr("*", "-ln(overall_share) AS rarity")
+    burstiness = F.round(F.col("repetition") * F.col("rarity"), _FEATURE_DECIMALS)
+    signal = top_k(rated, [burstiness.desc(), F.desc("overall_share"), "word"], size)
+    entry = "struct(rank - 1 AS column, log1p(count) * rarity AS weight)"
+    return (
+        counts.join(F.broadcast(signal), "word")
+        .groupBy("file_name")
+        .agg(F.expr(f"collect_list({entry}) AS entries"))
+        .selectExpr("file_name", "entries.column AS columns", "entries.weight AS weights")
+    )
+
+
+def _main_directions(weights: DataFrame, size: int, k: int) -> np.ndarray:
+    """The first ``k`` right singular vectors, from the small Gram matrix that tasks add up."""
+    partials = weights.mapInArrow(partial(unit_gram_cells, size=size), "cell bigint, value double")
+    cells, values = partials.groupBy("cell").sum("value").toArrow().columns
+    gram = np.zeros(size * size)
+    gram[cells.to_numpy()] = values.to_numpy()
+    directions = np.linalg.eigh(gram.reshape(size, size)).eigenvectors[:, ::-1][:, :k]
+    # An eigenvector's sign is arbitrary; fixing it makes runs repeatable.
+    return directions * np.where(directions.max(axis=0) >= -directions.min(axis=0), 1, -1)
+
+
+def _project(weights: DataFrame, directions: np.ndarray) -> DataFrame:
+    """``(file_name, features)``: the vectors along the given directions, scaled to length 1."""
+    schema = "column int, loading array<double>"
+    loadings = small_table(weights.sparkSession, enumerate(directions.tolist()), schema)
+    sums = ", ".join(f"sum(weight * loading[{axis}])" for axis in range(directions.shape[1]))
+    unit = f"round(coalesce(try_divide(value, norm), 0D), {_FEATURE_DECIMALS})"
+    return (
+        weights.selectExpr("file_name", "inline(arrays_zip(columns, weights)) AS (column, weight)")
+        .join(F.broadcast(loadings), "column")
         .groupBy("file_name")
-        .agg(F.expr("map_from_entries(collect_list((rank, log1p(count) * rarity))) AS weights"))
+        .agg(F.expr(f"array({sums}) AS along"))
+        .selectExpr("*", "aggregate(along, 0D, (norm, value) -> hypot(norm, value)) AS norm")
+        .selectExpr("file_name", f"transform(along, value -> {unit}) AS features")
     )
-    dense = F.expr(f"transform(sequence(1, {size:d}), rank -> coalesce(weights[rank], 0D))")
-    vectors = weights.select("file_name", array_to_vector(dense).alias("tf_idf"))
-    vectors = Normalizer(inputCol="tf_idf", outputCol="unit").transform(vectors).drop("tf_idf")
-    vectors, totals = keep_with_totals(vectors, files=F.count("*"))
-    if totals["files"] < 2:
-        return vectors.select("file_name", F.array(F.lit(0.0)).alias("features"))
-    reduced = PCA(k=components, inputCol="unit", outputCol="main").fit(vectors).transform(vectors)
-    return reduced.select("file_name", vector_to_array("main").alias("features"))
 
 
 def _names(counts: DataFrame, topics: Measured, spread: Measured, words: int) -> DataFrame:
     """One row per topic, with the words that its files hold far more often than other files."""
-    sizes = checkpoint(topics.rows.groupBy("topic").agg(F.count("*").alias("topic_files")))
+    sizes = topics.rows.groupBy("topic").agg(F.count("*").alias("topic_files"))
     usage = join_unique(counts, topics, "file_name", "inner").groupBy("topic", "word").count()
     usage = join_unique(usage, spread, "word", "inner").join(F.broadcast(sizes), "topic")
     share = F.col("count") / F.col("topic_files")

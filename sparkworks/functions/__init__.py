@@ -1,4 +1,4 @@
-"""Column expressions. They run inside Spark's generated code and start no jobs."""
+"""Column expressions and Arrow kernels: what happens to rows inside a task."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

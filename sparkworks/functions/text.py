@@ -58,8 +58,3 @@ def trim(text: ColumnOrName) -> Column:
 def utf8_length(text: ColumnOrName) -> Column:
     """Length in UTF-8 bytes as a ``bigint``; null counts 0."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
-
-
-def utf16_length(text: ColumnOrName) -> Column:
-    """Length in UTF-16 code units, so an emoji counts twice."""
-    return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1).cast("bigint")

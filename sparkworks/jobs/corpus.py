@@ -57,6 +57,6 @@ def build_postings_table(spark: SparkSession, input_path: str, output_path: str)
 def publish_dictionary(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write ``word<TAB>count`` files that, read in name order, are in word order."""
     check_output(spark, [input_path], output_path, "overwrite")
-    dictionary = word_dictionary(read_lines(spark, input_path))
-    write_kv(sort_by_key(dictionary, ["word"]), output_path, ["word"], ["count"])
-    return dictionary
+    counts = checkpoint(word_count(read_lines(spark, input_path)))
+    write_kv(sort_by_key(counts, ["word"]), output_path, ["word"], ["count"])
+    return word_dictionary(counts)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkworks.analytics.quality import rejected_lines, validation_report
-from sparkworks.jobs.guard import check_output
+from sparkworks.jobs.guard import check_output, quarantine_of
 from sparkworks.sources import layouts
 from sparkworks.sources.lines import read_lines
 from sparkworks.sources.sinks import write_table
@@ -23,14 +23,16 @@ INPUT_LAYOUTS = {
 }
 
 
-def validate_inputs(spark: SparkSession, inputs: Mapping[str, str], rejects_path: str) -> DataFrame:
-    """Count valid and malformed lines per file, and write each rejected line with its reason.
+def validate_inputs(spark: SparkSession, inputs: Mapping[str, str], report_path: str) -> DataFrame:
+    """Write a Parquet report of the valid and malformed lines of every input file.
 
-    ``inputs`` maps kinds of input, such as ``trip_lines``, to their paths.
+    ``inputs`` maps kinds of input, such as ``trip_lines``, to their paths. Each rejected line goes
+    to ``<report_path>_quarantine`` with its table, file and reason.
     """
     if not inputs or inputs.keys() - INPUT_LAYOUTS.keys():
         raise ValueError(f"inputs must be some of {list(INPUT_LAYOUTS)}, not {list(inputs)}")
-    check_output(spark, list(inputs.values()), rejects_path, "overwrite")
+    for output in (report_path, quarantine_of(report_path)):
+        check_output(spark, list(inputs.values()), output, "overwrite")
     lines = {name: read_lines(spark, path) for name, path in inputs.items()}
-    rejects = write_table(rejected_lines(lines, INPUT_LAYOUTS), rejects_path)
-    return validation_report(lines, rejects)
+    rejects = write_table(rejected_lines(lines, INPUT_LAYOUTS), quarantine_of(report_path))
+    return write_table(validation_report(lines, rejects), report_path)

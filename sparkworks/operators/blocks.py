@@ -1,40 +1,61 @@
-"""Ordered lists per key, cut into blocks so that no row grows with its group."""
+"""Ordered lists per key, cut into blocks so that no row grows with its group.
 
-from collections.abc import Sequence
+Rows are first sorted by the list order alone, which no hot key can skew, and each task joins what
+it has of each key into *pieces*. Only pieces are shuffled by key, and there are far fewer of them
+than items. A running count then tells each piece which blocks it belongs to.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkworks.plans.ordered_groups import SLICE, OrderedGroups
+from sparkworks.functions.kernels import Batches, gather_items
+from sparkworks.operators.relational import secondary_sort
+from sparkworks.plans.ordered_groups import OrderedGroups
 
 
 def list_in_blocks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    item: Column,
-    separator: str,
-    block_size: int,
+    rows: DataFrame, key: str, order: Sequence[str], item: str, block_size: int
 ) -> DataFrame:
-    """``(*keys, block, size, items)``: each key's ``item`` texts, joined in ascending ``order``.
+    """``(key, block, size, items)``: each key's ``item`` texts strung together in ``order``.
 
     Blocks are numbered from 0, and all but a key's last hold ``block_size`` items.
     """
+    in_order = secondary_sort(rows, [], order).select(key, item)
+    key_type = rows.schema[key].dataType.simpleString()
+    return blocks_from_sorted(in_order, iter, key_type, block_size).withColumnRenamed("key", key)
+
+
+def blocks_from_sorted(
+    rows: DataFrame, to_items: Callable[[Batches], Batches], key_type: str, block_size: int
+) -> DataFrame:
+    """:func:`list_in_blocks` for sorted rows that a kernel expands into ``(key, item)`` rows."""
     if block_size < 1:
         raise ValueError(f"block_size must be at least 1, not {block_size}")
-    groups = OrderedGroups.of(rows, keys, order).with_position("_position")
-    block = F.expr(f"(_position - 1) div {block_size:d}").alias("block")
-    pieces = groups.sliced.groupBy(*groups.partition_columns, block).agg(
-        F.count("*").alias("size"), _join_in_order("_position", item, separator).alias("items")
+    gather = partial(gather_items, to_items=to_items, limit=block_size)
+    pieces = rows.mapInArrow(gather, f"key {key_type}, text string, starts array<int>")
+    pieces = pieces.selectExpr("*", "size(starts) AS size", "monotonically_increasing_id() AS piece")
+    placed = OrderedGroups.of(pieces, ["key"], ["piece"], weight="size")
+    placed = placed.with_total_before("before", "size").rows
+
+    # A piece is no longer than a block, so it ends in the block it starts in or in the next.
+    parts = (
+        placed.selectExpr(
+            "*",
+            f"before div {block_size:d} AS first_block",
+            f"int(least(size, {block_size:d} - before % {block_size:d})) AS fitting",
+        )
+        .selectExpr("*", "get(starts, fitting) AS cut")
+        .selectExpr(
+            "key",
+            "piece",
+            """stack(2, first_block, fitting, nvl2(cut, left(text, cut), text),
+                        first_block + 1, size - fitting, substring(text, cut + 1))
+               AS (block, size, text)""",
+        )
+        .where("size > 0")
     )
-    if not groups.is_cut:
-        return pieces
-    # A block that straddles a cut was begun in one slice and finished in another.
-    return pieces.groupBy(*keys, "block").agg(
-        F.sum("size").alias("size"), _join_in_order(SLICE, F.col("items"), separator).alias("items")
-    )
-
-
-def _join_in_order(order: str, text: Column, separator: str) -> Column:
-    ordered = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
-    return F.array_join(ordered["text"], separator)
+    items = F.array_join(F.sort_array(F.collect_list(F.struct("piece", "text")))["text"], "")
+    return parts.groupBy("key", "block").agg(F.sum("size").alias("size"), items.alias("items"))

@@ -1,22 +1,27 @@
-"""Positions of lines and words within their files, and the inverted index built from them."""
+"""Positions of lines and words within their files, and the inverted index built from them.
 
-from collections.abc import Callable
+Word offsets come in two kinds, which agree on single-spaced ASCII:
+
+``bytes``    the word's true byte position in its file.
+``nominal``  the line's byte position, plus one more than the length in UTF-16 units of each
+             earlier word. Here words also lose the control characters at their ends.
+"""
+
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkworks.functions.text import plain_spaces, utf8_length, utf16_length, words
-from sparkworks.operators.blocks import list_in_blocks
+from sparkworks.functions.kernels import place_words, posting_items
+from sparkworks.functions.text import plain_spaces, positional_fields, trim, utf8_length, words
+from sparkworks.operators.blocks import blocks_from_sorted
+from sparkworks.operators.relational import secondary_sort
 from sparkworks.plans.ordered_groups import OrderedGroups
 
 Offsets = Literal["nominal", "bytes"]
 
-# A word's offset is the length of the text before it. Measuring that from the start of a chunk
-# and not of the line keeps the cost per word flat on very long lines.
-_CHUNK_LENGTH = 256
-_CHUNK = rf"(?s)(.{{0,{_CHUNK_LENGTH}}}[^ ]*+) "
-_CONTROLS_AT_WORD_EDGE = r"[\x00-\x1f](?:(?<![^ ][\x00-\x1f])[\x00-\x1f]*+|[\x00-\x1f]*+(?![^ ]))"
+_CONTROL_CHARACTER_IN_WORD = r"[\x00-\x08\x0b\x0e-\x1f]"
 
 
 def line_offsets(lines: DataFrame) -> DataFrame:
@@ -32,20 +37,14 @@ def line_offsets(lines: DataFrame) -> DataFrame:
 
 
 def word_postings(lines: DataFrame, offsets: Offsets = "nominal") -> DataFrame:
-    """``(word, file_name, line_no, offset)`` for every occurrence of a word.
-
-    With ``bytes``, the offset is the word's true byte position in its file. With ``nominal``, words
-    lose control characters at their ends, and each moves the offset on from the line's start by
-    its length in UTF-16 units plus one. The two agree on single-spaced ASCII.
-    """
-    if offsets == "bytes":
-        pieces = _placed_pieces(line_offsets(lines), plain_spaces("line"), utf8_length)
-        return pieces.where(F.col("word") != "")
-    if offsets == "nominal":
-        with_words = line_offsets(lines).where(F.col("line").rlike(r"[^ \t\r\n\f]"))
-        trimmed = F.regexp_replace(F.array_join(words("line"), " "), _CONTROLS_AT_WORD_EDGE, "")
-        return _placed_pieces(with_words, trimmed, utf16_length)
-    raise ValueError(f"offsets must be 'nominal' or 'bytes', not {offsets!r}")
+    """``(word, file_name, line_no, offset)`` for every occurrence of a word."""
+    pieces = _pieces(offsets)
+    place = partial(place_words, in_bytes=offsets == "bytes")
+    return (
+        line_offsets(lines)
+        .select("file_name", "line_no", "byte_offset", pieces)
+        .mapInArrow(place, "word string, file_name string, line_no bigint, offset bigint")
+    )
 
 
 def inverted_index(
@@ -55,31 +54,20 @@ def inverted_index(
 
     Postings are ordered by file name and offset, and each reads ``file: offset`` plus a space.
     """
-    postings = word_postings(lines, offsets).drop("line_no")
-    text = F.concat("file_name", F.lit(": "), F.col("offset").cast("string"), F.lit(" "))
-    blocks = list_in_blocks(postings, ["word"], ["file_name", "offset"], text, "", block_size)
-    return blocks.withColumnsRenamed({"size": "posting_count", "items": "postings"})
+    pieces = _pieces(offsets)
+    in_order = secondary_sort(line_offsets(lines), ["file_name"], ["line_no"])
+    split = in_order.select("file_name", "line_no", "byte_offset", pieces)
+    to_items = partial(posting_items, in_bytes=offsets == "bytes")
+    blocks = blocks_from_sorted(split, to_items, "string", block_size)
+    return blocks.toDF("word", "block", "posting_count", "postings")
 
 
-def _placed_pieces(
-    lines: DataFrame, text: Column, length: Callable[[Column], Column]
-) -> DataFrame:
-    """The pieces between single spaces of ``text``, with offsets measured by ``length``."""
-    chunks = F.when(F.octet_length("_text") <= _CHUNK_LENGTH, F.array("_text")).otherwise(
-        F.regexp_extract_all(F.concat("_text", F.lit(" ")), F.lit(_CHUNK), 1)
-    )
-    strides = F.when(F.size("_chunks") > 1, F.transform("_chunks", lambda part: length(part) + 1))
-    chunk_offset = F.aggregate(
-        F.slice("_strides", 1, "_chunk_no"), "byte_offset", lambda total, stride: total + stride
-    )
-    before = F.expr("substring_index(_chunk, ' ', _piece_no)")
-    offset = F.col("_chunk_offset") + length(before) + F.least("_piece_no", F.lit(1))
-    return (
-        lines.select("file_name", "line_no", "byte_offset", text.alias("_text"))
-        .withColumn("_chunks", chunks)
-        .withColumn("_strides", strides)
-        .select("*", F.posexplode_outer("_chunks").alias("_chunk_no", "_chunk"))
-        .withColumn("_chunk_offset", F.coalesce(chunk_offset, "byte_offset"))
-        .select("*", F.posexplode(F.split("_chunk", " ")).alias("_piece_no", "word"))
-        .select("word", "file_name", "line_no", offset.alias("offset"))
-    )
+def _pieces(offsets: Offsets) -> Column:
+    """A line as the pieces that each move the offset on by their length plus one."""
+    if offsets == "bytes":
+        return positional_fields(plain_spaces("line"), " ").alias("pieces")
+    if offsets == "nominal":
+        needs_trim = F.col("line").rlike(_CONTROL_CHARACTER_IN_WORD)
+        trimmed = F.when(needs_trim, F.transform(words("line"), trim))
+        return trimmed.otherwise(words("line")).alias("pieces")
+    raise ValueError(f"offsets must be 'nominal' or 'bytes', not {offsets!r}")

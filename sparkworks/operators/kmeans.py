@@ -5,15 +5,16 @@ travel with the plan, and each pass over the points brings back one row per clus
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkworks.functions.kernels import nearest_centres
 from sparkworks.plans.iteration import Loop
 from sparkworks.plans.sizing import small_table
 from sparkworks.plans.staging import keep_with_totals
@@ -24,7 +25,6 @@ Centres = Mapping[int, Vector]
 MAX_CENTRES = 100_000
 # Up to this many coordinates the distances are generated code; beyond it, a matrix product.
 _MAX_INLINED_COORDINATES = 64
-_MAX_DISTANCES_AT_ONCE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -184,23 +184,11 @@ def _distance_sql(centre: Sequence[float]) -> str:
     return f"sqrt({' + '.join(squares)})"
 
 
-def _nearest_udf(numbers: Sequence[int], places: np.ndarray):
-    """An Arrow function from features to ``(cluster, distance)``. It needs only NumPy to run."""
+def _nearest_udf(numbers: Sequence[int], places: np.ndarray) -> Callable[[str], Column]:
     ids = np.array(numbers, dtype=np.int64)
-    # Measuring from one of the centres keeps the expanded square accurate far from the origin.
-    origin = places[0]
-    shifted = places - origin
-    half_norms = (shifted * shifted).sum(axis=1) / 2
-    rows_at_once = max(1, _MAX_DISTANCES_AT_ONCE // len(ids))
 
     @F.arrow_udf("cluster bigint, distance double")
     def nearest(features: pa.Array) -> pa.Array:
-        vectors = features.flatten().to_numpy().reshape(len(features), len(origin))
-        best = np.empty(len(vectors), dtype=np.intp)
-        for first in range(0, len(vectors), rows_at_once):
-            rows = slice(first, first + rows_at_once)
-            best[rows] = (half_norms - (vectors[rows] - origin) @ shifted.T).argmin(axis=1)
-        distances = np.linalg.norm(vectors - places[best], axis=1)
-        return pa.StructArray.from_arrays([ids[best], distances], ["cluster", "distance"])
+        return nearest_centres(features, ids, places)
 
     return nearest

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkworks.functions import ColumnOrName
-from sparkworks.plans.sizing import measure
 
 # Looking this many rows past k nearly always finds k distinct ones.
 _SPARE_ROWS = 32
@@ -63,12 +63,12 @@ def top_k_per_group(
 
 def _distinct_leaders(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """Distinct rows that include the first ``k``; shuffles only if copies crowd the top."""
-    wanted = k + _SPARE_ROWS
-    head = measure(rows.orderBy(*order).limit(wanted))
-    leaders = head.rows.coalesce(1).distinct()
-    if head.count < wanted or leaders.count() >= k:
-        return leaders
-    return rows.distinct()
+    head = rows.orderBy(*order).limit(k + _SPARE_ROWS).toArrow()
+    places = {repr(row): place for place, row in enumerate(head.to_pylist())}
+    if len(places) < k and len(head) == k + _SPARE_ROWS:
+        return rows.distinct()
+    leaders = head.take(pa.array(places.values(), pa.int64()))
+    return rows.sparkSession.createDataFrame(leaders, rows.schema)
 
 
 def _check_k(k: int) -> None:

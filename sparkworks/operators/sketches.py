@@ -61,7 +61,8 @@ def approx_frequent_values(
             F.count("*").alias("total"),
         )
     )
-    merged = lanes.agg(
+    # Grouping by a constant gives no row for no input, where there would be no sketch to read.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkworks.functions import ColumnOrName, as_column
+from sparkworks.plans.evaluation import evaluate_once
 from sparkworks.plans.sizing import fair_share
 from sparkworks.plans.staging import keep_with_totals, stage
 
 # The slice of a row within its group; null in groups that were not cut.
-SLICE = "_slice"
-_CUTS, _CARRIED = "_cuts", "_carried"
+_SLICE = "_slice"
+_IN_CUT_GROUP, _CUTS, _CARRIED = "_in_cut_group", "_cuts", "_carried"
 _SAMPLES_PER_SLICE = 32
 
 
@@ -39,36 +40,30 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         keep: Callable[[DataFrame], DataFrame] | None = stage,
+        weight: str | None = None,
     ) -> Self:
         """Find the large groups and cut them. Without keys, the whole table is one group.
 
         ``order`` is ascending and should tell the rows of a group apart. The rows are read several
         times, so ``keep`` stores them first; pass None for rows that come straight from a table.
+        ``weight`` names a column for rows that each stand for several.
         """
         keys, order = tuple(keys), tuple(order)
+        row_weight = F.col(weight) if weight else F.lit(1)
         if keep:
-            rows, totals = keep_with_totals(rows, keep, count=F.count("*"))
-        cuts, most_cuts = _sample_cuts(rows, totals["count"] if keep else rows.count(), keys, order)
+            rows, totals = keep_with_totals(rows, keep, weight=F.sum(row_weight))
+        else:
+            totals = rows.agg(F.sum(row_weight).alias("weight")).first()
+        cuts, most_cuts = _sample_cuts(rows, keys, order, row_weight, totals["weight"] or 0)
         if not most_cuts:
             return cls(rows, keys, order, is_cut=False)
-
-        # Binary search for the number of cuts at or before the row.
-        sliced = _attach(rows, cuts, keys).withColumn(SLICE, F.when(F.isnotnull(_CUTS), 0))
-        for power in reversed(range(most_cuts.bit_length())):
-            further = F.col(SLICE) + 2**power
-            passed = F.get(_CUTS, further - 1) <= F.struct(*order)
-            sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return cls(sliced.drop(_CUTS), keys, order, is_cut=True)
+        sliced = _with_slice(_attach(rows, cuts, keys), order, most_cuts)
+        return cls(sliced, keys, order, is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns calculated so far."""
-        return self.sliced.drop(SLICE)
-
-    @property
-    def partition_columns(self) -> tuple[str, ...]:
-        """Columns that the calculations partition by; grouping by them needs no new shuffle."""
-        return (*self.keys, SLICE) if self.is_cut else self.keys
+        return self.sliced.drop(_IN_CUT_GROUP, _SLICE)
 
     def where(self, condition: Column) -> Self:
         """Keep the rows that meet a condition; later calculations see only those."""
@@ -93,9 +88,13 @@ class OrderedGroups:
             combine=F.coalesce,
         )
 
+    @property
+    def _partition_columns(self) -> tuple[str, ...]:
+        return (*self.keys, _SLICE) if self.is_cut else self.keys
+
     @property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.partition_columns).orderBy(*self.order)
+        return Window.partitionBy(*self._partition_columns).orderBy(*self.order)
 
     def _with_sum(self, name: str, within_slice: Column, subtotal: Column) -> Self:
         return self._with_carry(
@@ -118,44 +117,55 @@ class OrderedGroups:
         result = self.sliced.withColumn(name, within_slice)
         if self.is_cut:
             carried = (
-                self.sliced.where(F.isnotnull(SLICE))
-                .groupBy(*self.partition_columns)
+                self.sliced.where(_IN_CUT_GROUP)
+                .groupBy(*self._partition_columns)
                 .agg(summary.alias(_CARRIED))
                 .withColumn(
-                    _CARRIED, carry(F.col(_CARRIED), Window.partitionBy(*self.keys).orderBy(SLICE))
+                    _CARRIED, carry(F.col(_CARRIED), Window.partitionBy(*self.keys).orderBy(_SLICE))
                 )
             )
-            result = _attach(result, carried, self.partition_columns)
+            result = _attach(result, carried, self._partition_columns)
             result = result.withColumn(name, combine(F.col(name), F.col(_CARRIED))).drop(_CARRIED)
         return replace(self, sliced=result)
 
 
 def _sample_cuts(
-    rows: DataFrame, total: int, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, total_weight: int
 ) -> tuple[DataFrame | None, int]:
     """The sorted cut points of each large group, and the most that one group has.
 
     The sample has a fixed number of rows per share, so its size follows the cluster's width and
     not the data.
     """
-    share = fair_share(rows.sparkSession, total)
-    if total <= share:
+    share = fair_share(rows.sparkSession, total_weight)
+    if total_weight <= share:
         return None, 0
     step = min(_SAMPLES_PER_SLICE, share)
-    sample = F.col("_sample")
-    cut_indexes = F.sequence(F.lit(step), F.size(sample) - 1, F.lit(step))
+    every_step = f"transform(sequence({step}, size(_sample) - 1, {step}), at -> _sample[at])"
     cuts = (
-        rows.select(*keys, *order)
-        .sample(step / share, seed=0)
+        rows.where(F.rand(seed=0) < weight * (step / share))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
-        .where(F.size(sample) > step)
-        .select(*keys, F.transform(cut_indexes, lambda index: sample[index]).alias(_CUTS))
+        .where(f"size(_sample) > {step}")
+        .select(*keys, F.expr(every_step).alias(_CUTS))
     )
     cuts, totals = keep_with_totals(cuts, most=F.max(F.size(_CUTS)))
     return cuts, totals["most"] or 0
 
 
+def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Add the number of cuts at or before each row, found by a binary search."""
+    has_cuts = F.isnotnull(_CUTS)
+    rows = rows.withColumns({_IN_CUT_GROUP: has_cuts, _SLICE: F.when(has_cuts, 0)})
+    place = f"struct({', '.join(f'`{name}`' for name in order)})"
+    for power in reversed(range(most_cuts.bit_length())):
+        further = f"{_SLICE} + {2**power}"
+        step = f"if(get({_CUTS}, {further} - 1) <= {place}, {further}, {_SLICE})"
+        rows = rows.withColumn(_SLICE, F.expr(step))
+    # A filter pushed down through these steps would triple in size with each of them.
+    return evaluate_once(rows, {_SLICE: F.col(_SLICE)}).drop(_CUTS)
+
+
 def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the last column of a table with at most one row per slice. Null keys match."""
     value = per_slice.columns[-1]

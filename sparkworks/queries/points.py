@@ -12,7 +12,7 @@ from sparkworks.queries import sql
 from sparkworks.queries.tables import feed_of, records_of, table_path
 from sparkworks.streaming.jobs import stream_cluster_drift
 
-TABLE = "point_lines"
+TABLE, CENTRES = "point_lines", "start_centres"
 TWO_CENTRES = {0: (0.0, 0.0), 1: (4.0, 4.0)}
 EMBEDDING_DIMENSIONS = 64
 
@@ -96,7 +96,7 @@ FROM assigned_3 QUALIFY rank <= 10
 
 def stream_cluster_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign a stream of points to the given centres and track how far each mean drifts."""
-    feed, centres = feed_of(spark, data_dir, TABLE), _centres(spark, data_dir)
+    feed, centres = feed_of(spark, data_dir, TABLE), table_path(data_dir, CENTRES)
     return stream_cluster_drift(spark, feed, centres, scratch_path(spark, "drift")).wait()
 
 
@@ -144,4 +144,4 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _centres(spark: SparkSession, data_dir: str) -> Centres:
-    return read_centres(spark, table_path(data_dir, "start_centres"))
+    return read_centres(spark, table_path(data_dir, CENTRES))

@@ -11,7 +11,7 @@ from sparkworks.queries.tables import table_path
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every input file against its record layout and write the rejected lines."""
     inputs = {table: table_path(data_dir, table) for table in INPUT_LAYOUTS}
-    return validate_inputs(spark, inputs, scratch_path(spark, "rejects"))
+    return validate_inputs(spark, inputs, scratch_path(spark, "report"))
 
 
 def _check_sql(table: str, fields: str, needed: int, *values: str) -> str:

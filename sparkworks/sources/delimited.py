@@ -1,6 +1,6 @@
 """Typed records from delimited lines, with no header and no quoting."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import has_fields, packed_fields, positional_fields, trim, words
+from sparkworks.plans.evaluation import evaluate_once
 
 OK = "ok"
 TOO_SHORT = "too_short"
@@ -108,15 +109,3 @@ def rejected(parsed: DataFrame, skip_short: bool = False) -> DataFrame:
     harmless = [OK, TOO_SHORT] if skip_short else [OK]
     malformed = parsed.where(~F.col("status").isin(harmless))
     return malformed.select("file_name", "line_no", "line", "status")
-
-
-def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns that are computed once per row.
-
-    The optimizer copies a projected expression into each filter that uses it, which would split
-    a line once per check. It cannot do that to the output of a generator.
-    """
-    if not columns:
-        return rows
-    generated = F.inline(F.array(F.struct(*columns)))
-    return rows.withColumns(columns).select(*rows.columns, generated)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions import ColumnOrName, as_column
 
-SaveMode = Literal["overwrite", "errorifexists"]
+SaveMode = Literal["overwrite", "errorifexists", "append"]
 # A value, or a tuple of values and further tuples.
 Nested = ColumnOrName | tuple
 

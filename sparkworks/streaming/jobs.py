@@ -13,9 +13,10 @@ from sparkworks.analytics.points import drift_report, in_the_plane
 from sparkworks.analytics.trips import MEASURES, weekday_report, weekly_report
 from sparkworks.analytics.videos import category_ratings, rank_categories
 from sparkworks.jobs.incremental import CURRENT_EMPLOYEES
+from sparkworks.jobs.points import read_centres
 from sparkworks.operators.aggregates import sum_by
 from sparkworks.operators.joins import join_unique, last_per_key
-from sparkworks.operators.kmeans import Centres, assign_clusters, update_centres
+from sparkworks.operators.kmeans import assign_clusters, update_centres
 from sparkworks.operators.matrix import CELL, matrix_add
 from sparkworks.operators.words import word_count
 from sparkworks.plans.sizing import measure
@@ -124,9 +125,10 @@ def stream_matrix_increments(spark: SparkSession, feed: Feed, output_path: str)
 
 
 def stream_cluster_drift(
-    spark: SparkSession, feed: Feed, centres: Centres, output_path: str
+    spark: SparkSession, feed: Feed, centres_path: str, output_path: str
 ) -> RunningJob:
     """Assign arriving points to fixed centres and keep each cluster's size, mean and drift."""
+    centres = read_centres(spark, centres_path)
     outputs = Outputs(spark, feed, output_path)
     schema = "cluster bigint, size bigint, mean_x double, mean_y double, drift double"
     clusters = outputs.report("clusters", schema)
