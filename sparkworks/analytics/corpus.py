@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions.arithmetic import tie_decimals
-from sparkworks.functions.text import utf8_length
+from sparkworks.functions.text import utf8_length, words
 from sparkworks.operators.joins import join_unique
 from sparkworks.operators.ranking import top_k, top_k_per_group
 from sparkworks.operators.sketches import approx_distinct_with_total, approx_frequent_values
@@ -38,17 +38,23 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
 
 def file_summary(lines: DataFrame) -> DataFrame:
     """``(file_name, lines, words, distinct_words, bytes)``, also for files without words."""
-    sizes = lines.groupBy("file_name").agg(
-        F.count("*").alias("lines"),
-        F.sum(utf8_length("line") + utf8_length("line_end")).alias("bytes"),
+    # Each line adds a null word that carries its size, so one pass over the text gives everything.
+    tokens = lines.select(
+        "file_name",
+        (utf8_length("line") + utf8_length("line_end")).alias("bytes"),
+        F.explode_outer(F.array_append(words("line"), F.lit(None))).alias("word"),
     )
-    vocabularies = (
-        file_word_counts(lines)
+    return (
+        tokens.groupBy("file_name", "word")
+        .agg(F.expr("count(*) AS count"), F.expr("sum(if(word IS NULL, bytes, 0)) AS bytes"))
         .groupBy("file_name")
-        .agg(F.sum("count").alias("words"), F.count("*").alias("distinct_words"))
+        .agg(
+            F.expr("sum(if(word IS NULL, count, 0)) AS lines"),
+            F.expr("sum(if(word IS NULL, 0, count)) AS words"),
+            F.expr("count(word) AS distinct_words"),
+            F.expr("sum(bytes) AS bytes"),
+        )
     )
-    summary = sizes.join(vocabularies.hint("merge"), "file_name", "left").fillna(0)
-    return summary.select("file_name", "lines", "words", "distinct_words", "bytes")
 
 
 def distinctive_words(lines: DataFrame, k: int = 5) -> DataFrame:

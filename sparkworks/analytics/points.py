@@ -40,7 +40,7 @@ def valid_vectors(rows: DataFrame, column: str, dimensions: int) -> DataFrame:
 
 
 def final_centres(spark: SparkSession, clustering: Clustering) -> DataFrame:
-    """``(cluster, x, y, size, cost)``: where the last pass moved each centre, and its cost there."""
+    """``(cluster, x, y, size, cost)``: each centre after the last pass, and its cost there."""
     rows = [
         (number, *cluster.mean, cluster.size, cluster.cost_at_mean)
         for number, cluster in sorted(clustering.clusters.items())

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.operators.relational import tagged_union, union_all
-from sparkworks.sources.delimited import TOO_SHORT, Layout, rejected
+from sparkworks.sources.delimited import TOO_SHORT, Layout
 
 
 def rejected_lines(inputs: Mapping[str, DataFrame], layouts: Mapping[str, Layout]) -> DataFrame:
     """``(file_name, line_no, line, status, table_name)`` for each line that breaks its layout."""
-    malformed = {name: rejected(layouts[name].parse(lines)) for name, lines in inputs.items()}
+    malformed = {name: layouts[name].rejects(lines) for name, lines in inputs.items()}
     return tagged_union(malformed, "table_name")
 
 

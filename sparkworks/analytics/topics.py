@@ -2,7 +2,8 @@
 
 A topic's words come in bursts: they repeat within some files and are absent from most. The
 burstiest words span a TF-IDF vector per file, latent semantic analysis strips the noise of short
-files from those vectors, and k-means groups them. Names are then chosen from the whole vocabulary.
+files from those vectors, and k-means groups them. The whole vocabulary then names the groups and
+places the files that hold none of the bursty words.
 """
 
 from functools import partial
@@ -13,81 +14,104 @@ from pyspark.sql import functions as F
 
 from sparkworks.analytics.corpus import file_word_counts
 from sparkworks.functions.kernels import unit_gram_cells
-from sparkworks.operators.joins import join_unique
+from sparkworks.operators.joins import join_unique, last_per_key
 from sparkworks.operators.kmeans import assign_clusters
 from sparkworks.operators.kmeans_fit import fit_kmeans
 from sparkworks.operators.ranking import top_k, top_k_per_group
 from sparkworks.plans.sizing import Measured, measure, small_table
 from sparkworks.plans.staging import checkpoint, stage
 
-NO_TOPIC = -1
+MAX_TOPICS = 32
+_MIN_FILES_PER_TOPIC = 3
 # Rounding hides the noise of summation order from the hash that draws the start centres.
 _FEATURE_DECIMALS = 6
 
 
 def topic_clusters(
-    lines: DataFrame, k: int = 8, name_words: int = 5, signal_words: int = 256, seed: int = 42
+    lines: DataFrame,
+    k: int | None = None,
+    name_words: int = 5,
+    bursty_words: int = 256,
+    seed: int = 42,
 ) -> DataFrame:
     """``(file_name, topic, topic_words, topic_files)`` for every file that has a word.
 
-    ``topic_words`` names the topic by its most typical words and ``topic_files`` is its size. Files
-    without any of the ``signal_words`` burstiest words form a group of their own, ``NO_TOPIC``.
+    ``topic_words`` names the topic by its most typical words and ``topic_files`` is its size.
+    Without ``k``, the data decides how many topics there are, up to ``MAX_TOPICS``.
     """
     counts = stage(file_word_counts(lines))
-    files = measure(counts.select("file_name").distinct())
+    files = counts.select("file_name").distinct()
+    file_count = files.count()
     spread = measure(
         counts.groupBy("word").agg(
-            (F.count("*") / max(files.count, 1)).alias("overall_share"),
+            (F.count("*") / max(file_count, 1)).alias("overall_share"),
             F.sum(F.log("count")).alias("repetition"),
         )
     )
 
-    weights = checkpoint(_tf_idf(counts, spread.rows, signal_words))
-    profiles = checkpoint(_project(weights, _main_directions(weights, signal_words, k)))
-    placed = assign_clusters(profiles, fit_kmeans(profiles, k, seed).centres)
-    topics = measure(
-        files.rows.withColumn("topic", F.lit(NO_TOPIC))
-        .union(placed.select("file_name", "cluster"))
-        .groupBy("file_name")
-        .agg(F.max("topic").alias("topic"))
-    )
-    named = topics.rows.join(F.broadcast(_names(counts, topics, spread, name_words)), "topic")
+    vectors = checkpoint(_tf_idf(counts, spread, bursty_words))
+    topics = measure(_cluster(vectors, bursty_words, k, seed))
+    if not topics.count:
+        topics = measure(files.selectExpr("file_name", "0L AS topic"))
+    elif topics.count < file_count:
+        rest = _place_the_rest(counts, topics, _typical_words(counts, topics, spread))
+        topics = measure(topics.rows.union(rest))
+
+    names = _names(_typical_words(counts, topics, spread), name_words)
+    named = topics.rows.join(F.broadcast(names), "topic")
     return named.select("file_name", "topic", "topic_words", "topic_files")
 
 
-def _tf_idf(counts: DataFrame, spread: DataFrame, size: int) -> DataFrame:
+def _tf_idf(counts: DataFrame, spread: Measured, size: int) -> DataFrame:
     """``(file_name, columns, weights)``: each file's sparse vector over the burstiest words."""
-    rated = spread.where("overall_share < 1").selectExpr("*", "-ln(overall_share) AS rarity")
+    rated = spread.rows.where("overall_share < 1").selectExpr("*", "-ln(overall_share) AS rarity")
     burstiness = F.round(F.col("repetition") * F.col("rarity"), _FEATURE_DECIMALS)
-    signal = top_k(rated, [burstiness.desc(), F.desc("overall_share"), "word"], size)
+    bursty = top_k(rated, [burstiness.desc(), F.desc("overall_share"), "word"], size)
     entry = "struct(rank - 1 AS column, log1p(count) * rarity AS weight)"
     return (
-        counts.join(F.broadcast(signal), "word")
+        counts.join(F.broadcast(bursty), "word")
         .groupBy("file_name")
         .agg(F.expr(f"collect_list({entry}) AS entries"))
         .selectExpr("file_name", "entries.column AS columns", "entries.weight AS weights")
     )
 
 
-def _main_directions(weights: DataFrame, size: int, k: int) -> np.ndarray:
-    """The first ``k`` right singular vectors, from the small Gram matrix that tasks add up."""
-    partials = weights.mapInArrow(partial(unit_gram_cells, size=size), "cell bigint, value double")
+def _cluster(vectors: DataFrame, size: int, k: int | None, seed: int) -> DataFrame:
+    """``(file_name, topic)`` by k-means along the main directions of the vectors."""
+    directions = _main_directions(vectors, size, k)
+    profiles = checkpoint(_project(vectors, directions))
+    fit = fit_kmeans(profiles, k or directions.shape[1], seed)
+    return assign_clusters(profiles, fit.centres).selectExpr("file_name", "cluster AS topic")
+
+
+def _main_directions(vectors: DataFrame, size: int, k: int | None) -> np.ndarray:
+    """The first right singular vectors, from the small Gram matrix that tasks add up.
+
+    Each topic adds one strong direction, so their number is where the strengths drop the most.
+    """
+    partials = vectors.mapInArrow(partial(unit_gram_cells, size=size), "cell bigint, value double")
     cells, values = partials.groupBy("cell").sum("value").toArrow().columns
-    gram = np.zeros(size * size)
-    gram[cells.to_numpy()] = values.to_numpy()
-    directions = np.linalg.eigh(gram.reshape(size, size)).eigenvectors[:, ::-1][:, :k]
+    gram = np.zeros((size, size))
+    gram.flat[cells.to_numpy()] = values.to_numpy()
+    strengths, directions = (part[..., ::-1] for part in np.linalg.eigh(gram))
+    if k is None:
+        most = np.clip(round(gram.trace()) // _MIN_FILES_PER_TOPIC, 2, MAX_TOPICS)
+        # A single file adds a strength of 1; anything weaker says nothing about topics.
+        floored = np.maximum(strengths[1 : most + 1], 1.0)
+        k = 2 + int(np.argmax(floored[:-1] / floored[1:]))
+    directions = directions[:, :k]
     # An eigenvector's sign is arbitrary; fixing it makes runs repeatable.
     return directions * np.where(directions.max(axis=0) >= -directions.min(axis=0), 1, -1)
 
 
-def _project(weights: DataFrame, directions: np.ndarray) -> DataFrame:
+def _project(vectors: DataFrame, directions: np.ndarray) -> DataFrame:
     """``(file_name, features)``: the vectors along the given directions, scaled to length 1."""
     schema = "column int, loading array<double>"
-    loadings = small_table(weights.sparkSession, enumerate(directions.tolist()), schema)
+    loadings = small_table(vectors.sparkSession, enumerate(directions.tolist()), schema)
     sums = ", ".join(f"sum(weight * loading[{axis}])" for axis in range(directions.shape[1]))
     unit = f"round(coalesce(try_divide(value, norm), 0D), {_FEATURE_DECIMALS})"
     return (
-        weights.selectExpr("file_name", "inline(arrays_zip(columns, weights)) AS (column, weight)")
+        vectors.selectExpr("file_name", "inline(arrays_zip(columns, weights)) AS (column, weight)")
         .join(F.broadcast(loadings), "column")
         .groupBy("file_name")
         .agg(F.expr(f"array({sums}) AS along"))
@@ -96,15 +120,28 @@ def _project(weights: DataFrame, directions: np.ndarray) -> DataFrame:
     )
 
 
-def _names(counts: DataFrame, topics: Measured, spread: Measured, words: int) -> DataFrame:
-    """One row per topic, with the words that its files hold far more often than other files."""
+def _typical_words(counts: DataFrame, topics: Measured, spread: Measured) -> DataFrame:
+    """A ``score`` per topic and word, high where its files hold it far more than others do."""
     sizes = topics.rows.groupBy("topic").agg(F.count("*").alias("topic_files"))
     usage = join_unique(counts, topics, "file_name", "inner").groupBy("topic", "word").count()
     usage = join_unique(usage, spread, "word", "inner").join(F.broadcast(sizes), "topic")
     share = F.col("count") / F.col("topic_files")
-    typical = share * F.log(share / F.col("overall_share"))
-    best = top_k_per_group(usage, ["topic"], [typical.desc(), F.desc("count"), "word"], words)
+    score = share * F.log(share / F.col("overall_share"))
+    return usage.select("topic", "topic_files", "word", score.alias("score"))
+
+
+def _place_the_rest(counts: DataFrame, topics: Measured, typical: DataFrame) -> DataFrame:
+    """Let the words of each file without a topic vote; with no known word it joins topic 0."""
+    left_over = join_unique(counts, topics, "file_name").where("topic IS NULL").drop("topic")
+    leanings = last_per_key(typical, ["word"], ["score"])
+    votes = join_unique(left_over, leanings, "word").groupBy("file_name", "topic").sum("score")
+    winners = top_k_per_group(votes, ["file_name"], [F.desc("sum(score)"), "topic"], 1)
+    return winners.selectExpr("file_name", "coalesce(topic, 0) AS topic")
+
+
+def _names(typical: DataFrame, words: int) -> DataFrame:
+    """One row per topic, with its size and its most typical words."""
+    best = top_k_per_group(typical, ["topic"], [F.desc("score"), "word"], words)
     ordered = F.sort_array(F.collect_list(F.struct("rank", "word")))
-    return best.groupBy("topic", "topic_files").agg(
-        F.array_join(ordered["word"], " ").alias("topic_words")
-    )
+    name = F.array_join(ordered["word"], " ").alias("topic_words")
+    return best.groupBy("topic", "topic_files").agg(name)

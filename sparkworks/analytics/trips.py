@@ -12,6 +12,7 @@ from sparkworks.operators.kmeans import assign_clusters
 from sparkworks.operators.kmeans_fit import fit_kmeans
 from sparkworks.operators.ranking import top_k_per_group
 from sparkworks.plans.staging import checkpoint
+from sparkworks.sources.lines import LINE_KEY
 
 MEASURES = ("trips", "vehicles")
 # A report is late if it lands more than this many days after the day it is about.
@@ -38,6 +39,21 @@ def weekly_report(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_report(records: DataFrame) -> DataFrame:
+    """``(landed_on, reports, redeliveries, late_reports, longest_delay_days)`` per UTC day.
+
+    Unlike the other reports this one wants the redelivered copies, in order to count them.
+    """
+    deliveries = records.groupBy(*LINE_KEY, "landed_at", "trip_date").count()
+    delay = F.datediff(utc_date("landed_at"), "trip_date")
+    return deliveries.groupBy(utc_date("landed_at").alias("landed_on")).agg(
+        F.count("*").alias("reports"),
+        F.sum(F.col("count") - 1).alias("redeliveries"),
+        F.count_if(delay > GRACE_DAYS).alias("late_reports"),
+        F.max(delay).alias("longest_delay_days"),
+    )
+
+
 def busiest_weekday(records: DataFrame) -> DataFrame:
     """Each region's weekday with the most trips, the earliest from Monday if several tie."""
     totals = sum_by(records, ["region", F.weekday("trip_date").alias("weekday")], MEASURES)
@@ -75,10 +91,7 @@ def region_clusters(records: DataFrame, k: int = 3, seed: int = 42) -> DataFrame
     ]
     regions = records.groupBy("region").agg(F.sum("trips").alias("trips"), *per_weekday)
     shares = ", ".join(f"{label} / trips" for label in WEEKDAY_LABELS)
-    profiles = checkpoint(
-        regions.where("trips > 0").selectExpr(
-            "region", "trips", "(SAT + SUN) / trips AS weekend_share", f"array({shares}) AS features"
-        )
-    )
+    profile = ["(SAT + SUN) / trips AS weekend_share", f"array({shares}) AS features"]
+    profiles = checkpoint(regions.where("trips > 0").selectExpr("region", "trips", *profile))
     fit = fit_kmeans(profiles, k, seed, max_moved=0.01)
     return assign_clusters(profiles, fit.centres).drop("features", "distance")

@@ -1,11 +1,13 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
@@ -18,25 +20,31 @@ def join(folder: str, *names: str) -> str:
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths below ``folder`` that match a glob pattern."""
-    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+    return (status.getPath().toString() for status in _matches(spark, folder, pattern))
 
 
 def count(spark: SparkSession, folder: str, pattern: str) -> int:
@@ -46,17 +54,11 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
 
 def _matches(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, location = _resolve(spark, join(literal_folder, pattern))
+    system, location = resolve(spark, join(literal_folder, pattern))
     return system.globStatus(location) or []
 
 
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location, False).close()
-
-
-def remove_tree(spark: SparkSession, path: str) -> None:
-    """Remove a folder with everything in it."""
-    system, location = _resolve(spark, path)
-    system.delete(location, True)

@@ -16,28 +16,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-# A task gathers about this many list items at a time, and holds this many distances.
+_CONTROL_CHARACTERS = "".join(map(chr, range(0x20)))
+# Bounds on what a task holds in memory at a time.
+_POSTINGS_PER_BATCH = 200_000
 _ITEMS_AT_ONCE = 2_000_000
 _DISTANCES_AT_ONCE = 4_000_000
+# Well above the relative rounding error of a dot product.
+_PRODUCT_NOISE = 1e-12
 
 
 def place_words(batches: Batches, in_bytes: bool) -> Batches:
-    """``(word, file_name, line_no, offset)`` from lines with a ``byte_offset`` and ``pieces``.
+    """``(word, file_name, line_no, offset)`` from lines whose only white space is the space.
 
-    Each piece moves the offset on by its length plus one, in bytes or else in UTF-16 units. When
-    counting bytes, empty pieces stand for extra spaces and are not words.
+    Offsets count from the line's ``byte_offset``. ``in_bytes`` gives true positions; otherwise
+    each trimmed word counts its UTF-16 units plus one, whatever the spacing.
     """
     for lines in batches:
-        words = lines["pieces"].flatten()
-        counts = lines["pieces"].value_lengths().fill_null(0).to_numpy()
+        pieces = pc.split_pattern(lines["line"], " ")
+        words, counts = pieces.flatten(), pieces.value_lengths().fill_null(0).to_numpy()
+        sizes = pc.binary_length(words).to_numpy()
+        if in_bytes:
+            strides = sizes + 1
+        else:
+            words = pc.ascii_trim(words, _CONTROL_CHARACTERS)
+            strides = np.where(sizes > 0, _utf16_lengths(words) + 1, 0)
         line_of = np.repeat(np.arange(len(counts)), counts)
-        strides = (pc.binary_length(words).to_numpy() if in_bytes else _utf16_lengths(words)) + 1
         offsets = lines["byte_offset"].to_numpy()[line_of] + _sums_before(strides, counts)
-        postings = pa.record_batch(
-            [words, lines["file_name"].take(line_of), lines["line_no"].take(line_of), offsets],
-            ["word", "file_name", "line_no", "offset"],
-        )
-        yield postings.filter(strides > 1) if in_bytes else postings
+
+        kept = np.flatnonzero(sizes)
+        for first in range(0, len(kept), _POSTINGS_PER_BATCH):
+            part = kept[first : first + _POSTINGS_PER_BATCH]
+            origins = lines.select(["file_name", "line_no"]).take(line_of[part])
+            columns = [words.take(part), *origins.columns, offsets[part]]
+            yield pa.record_batch(columns, ["word", "file_name", "line_no", "offset"])
 
 
 def posting_items(batches: Batches, in_bytes: bool) -> Batches:
@@ -66,14 +77,9 @@ def gather_items(batches: Batches, to_items: Callable[[Batches], Batches], limit
 def nearest_centres(features: pa.Array, ids: np.ndarray, centres: np.ndarray) -> pa.Array:
     """``(cluster, distance)`` of the nearest centre for each vector; the first wins a tie."""
     vectors = features.flatten().to_numpy().reshape(len(features), centres.shape[1])
-    # Measuring from one of the centres keeps the expanded square accurate far from the origin.
-    shifted = centres - centres[0]
-    half_norms = np.square(shifted).sum(axis=1) / 2
     step = max(1, _DISTANCES_AT_ONCE // len(ids))
-    best = np.empty(len(vectors), dtype=np.intp)
-    for first in range(0, len(vectors), step):
-        rows = slice(first, first + step)
-        best[rows] = (half_norms - (vectors[rows] - centres[0]) @ shifted.T).argmin(axis=1)
+    parts = np.split(vectors, range(step, len(vectors), step))
+    best = np.concatenate([_nearest(part, centres) for part in parts])
     distances = np.linalg.norm(vectors - centres[best], axis=1)
     return pa.StructArray.from_arrays([ids[best], distances], ["cluster", "distance"])
 
@@ -94,6 +100,18 @@ def unit_gram_cells(batches: Batches, size: int) -> Batches:
     yield pa.record_batch([cells, gram.ravel()[cells]], ["cell", "value"])
 
 
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A matrix product finds the centres that can be nearest, and plain differences decide."""
+    points, places = vectors - centres[0], centres - centres[0]
+    norms = np.square(places).sum(axis=1)
+    scores = norms / 2 - points @ places.T
+    noise = _PRODUCT_NOISE * (norms.max() + np.square(points).sum(axis=1, keepdims=True))
+    rows, columns = np.nonzero(~(scores > scores.min(axis=1, keepdims=True) + noise))
+    scores.fill(np.inf)
+    scores[rows, columns] = np.linalg.norm(vectors[rows] - centres[columns], axis=1)
+    return scores.argmin(axis=1)
+
+
 def _gather(rows: pa.RecordBatch, limit: int) -> pa.RecordBatch:
     keys, items = rows.columns
     codes = keys.dictionary_encode(null_encoding="encode").indices

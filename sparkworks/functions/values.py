@@ -4,6 +4,9 @@ Spark's casts are more lenient (they accept padding, ``NaN`` and ``1d``), so a p
 first and the cast only sees text that it can convert.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +49,17 @@ def to_date(text: ColumnOrName) -> Column:
 def is_finite(value: ColumnOrName) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity."""
     return F.abs(value) < float("inf")
+
+
+@dataclass(frozen=True)
+class ValueType:
+    """A conversion, and a pattern for its everyday spellings, all of which it must accept."""
+
+    convert: Callable[[Column], Column]
+    everyday: str
+
+
+INTEGER = ValueType(to_integer, _INTEGER)
+INTEGERS = ValueType(to_integers, _INTEGER)
+NUMBER = ValueType(to_number, rf"{_INTEGER}(?:\.[0-9]++)?")
+DATE = ValueType(to_date, r"(?:0?[1-9]|1[0-2])/(?:0?[1-9]|1[0-9]|2[0-8])/[1-9][0-9]{3}")

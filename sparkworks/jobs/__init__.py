@@ -5,4 +5,7 @@ output and returns the same result as a DataFrame.
 
 Jobs that parse records take ``on_error``: ``quarantine`` (the default) writes malformed lines to
 ``<output>_quarantine``, ``fail`` stops before anything is written, and ``drop`` ignores them.
+
+Output lines come in no set order. Jobs that write keyed lines take ``sort``, which buys key order
+across all files with one more shuffle.
 """

@@ -8,15 +8,17 @@ from sparkworks.operators.index import Offsets, inverted_index, word_postings
 from sparkworks.operators.relational import sort_by_key
 from sparkworks.operators.words import word_count
 from sparkworks.plans.staging import checkpoint
-from sparkworks.sources.lines import read_lines
+from sparkworks.sources.lines import read_corpus, read_lines
 from sparkworks.sources.sinks import write_kv, write_table, write_tuples
 
 
-def count_words(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def count_words(
+    spark: SparkSession, input_path: str, output_path: str, sort: bool = False
+) -> DataFrame:
     """Count every word and write ``word<TAB>count`` lines. Fails if the output exists."""
     check_output(spark, [input_path], output_path, "errorifexists")
-    counts = checkpoint(word_count(read_lines(spark, input_path)))
-    write_kv(counts, output_path, ["word"], ["count"], "errorifexists")
+    counts = checkpoint(word_count(read_corpus(spark, input_path)))
+    write_kv(counts, output_path, ["word"], ["count"], "errorifexists", sort)
     return counts
 
 
@@ -26,7 +28,7 @@ def count_space_pieces(spark: SparkSession, input_path: str, output_path: str) -
     Fails if the output exists.
     """
     check_output(spark, [input_path], output_path, "errorifexists")
-    counts = checkpoint(word_count(read_lines(spark, input_path), tokenizer="space"))
+    counts = checkpoint(word_count(read_corpus(spark, input_path), tokenizer="space"))
     write_tuples(counts, output_path, ("word", "count"), "errorifexists")
     return counts
 
@@ -37,12 +39,14 @@ def build_inverted_index(
     output_path: str,
     offsets: Offsets = "nominal",
     block_size: int = 1000,
+    sort: bool = False,
 ) -> DataFrame:
     """Index each word's files and offsets, and write a ``word<TAB>postings`` line per block."""
     check_output(spark, [input_path], output_path, "overwrite")
     lines = read_lines(spark, input_path, numbered=True)
     index = checkpoint(inverted_index(lines, offsets, block_size))
-    write_kv(index, output_path, ["word"], ["postings"])
+    blocks = sort_by_key(index, ["word", "block"]) if sort else index
+    write_kv(blocks, output_path, ["word"], ["postings"])
     return index
 
 
@@ -57,6 +61,6 @@ def build_postings_table(spark: SparkSession, input_path: str, output_path: str)
 def publish_dictionary(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write ``word<TAB>count`` files that, read in name order, are in word order."""
     check_output(spark, [input_path], output_path, "overwrite")
-    counts = checkpoint(word_count(read_lines(spark, input_path)))
-    write_kv(sort_by_key(counts, ["word"]), output_path, ["word"], ["count"])
+    counts = checkpoint(word_count(read_corpus(spark, input_path)))
+    write_kv(counts, output_path, ["word"], ["count"], sort=True)
     return word_dictionary(counts)

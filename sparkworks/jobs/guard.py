@@ -7,28 +7,15 @@ from pyspark.sql import SparkSession
 
 from sparkworks import filesystem
 from sparkworks.sources.records import OnError, Screen, screening
-from sparkworks.sources.sinks import SaveMode
+from sparkworks.sources.sinks import SaveMode, check_writable
 
 QUARANTINE_SUFFIX = "_quarantine"
 
 
 def check_output(spark: SparkSession, inputs: Sequence[str], output: str, mode: SaveMode) -> None:
-    """Fail unless ``output`` can be written without harm.
-
-    Spark's overwrite mode replaces whatever it finds, so a mistyped path must not get that far:
-    an output may not hold an input, and it may replace only the part files of an earlier run.
-    """
-    target = filesystem.join(filesystem.qualify(spark, output), "")
-    for path in inputs:
-        if filesystem.join(filesystem.qualify(spark, path), "").startswith(target):
-            raise ValueError(f"the output {output} would replace the input {path}")
-    if not filesystem.exists(spark, output):
-        return
-    if mode == "errorifexists":
-        raise FileExistsError(f"the output {output} exists already")
-    visible, parts = (filesystem.count(spark, output, names) for names in ("[^._]*", "part-*"))
-    if visible > parts or not filesystem.is_folder(spark, output):
-        raise FileExistsError(f"{output} holds something other than the output of an earlier run")
+    """Fail now, and not after the work, if ``output`` cannot be written or holds an input."""
+    _check_apart(spark, inputs, output)
+    check_writable(spark, output, mode)
 
 
 def quarantine_of(output: str) -> str:
@@ -36,9 +23,25 @@ def quarantine_of(output: str) -> str:
     return output.rstrip("/") + QUARANTINE_SUFFIX
 
 
+def screen_for(
+    spark: SparkSession, inputs: Sequence[str], output: str, on_error: OnError
+) -> AbstractContextManager[Screen]:
+    """Open the screen for the records of a job, with the quarantine beside its output."""
+    if on_error == "quarantine":
+        _check_apart(spark, inputs, quarantine_of(output))
+    return screening(spark, on_error, quarantine_of(output))
+
+
 def screened_job(
     spark: SparkSession, inputs: Sequence[str], output: str, on_error: OnError
 ) -> AbstractContextManager[Screen]:
-    """Check an output that replaces earlier ones, and open the screen for the job's records."""
+    """Check an output that replaces earlier ones, then :func:`screen_for`."""
     check_output(spark, inputs, output, "overwrite")
-    return screening(spark, on_error, quarantine_of(output))
+    return screen_for(spark, inputs, output, on_error)
+
+
+def _check_apart(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+    folder = filesystem.join(filesystem.qualify(spark, output), "")
+    for path in inputs:
+        if filesystem.join(filesystem.qualify(spark, path), "").startswith(folder):
+            raise ValueError(f"the output {output} would replace the input {path}")

@@ -12,22 +12,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkworks.analytics import trips
 from sparkworks.analytics.employees import current_records
-from sparkworks.analytics.trips import MEASURES, without_redeliveries
-from sparkworks.operators.aggregates import sum_by
 from sparkworks.operators.joins import last_per_key
 from sparkworks.operators.words import explode_words
-from sparkworks.sources.delimited import REJECT_SCHEMA, accepted, rejected
+from sparkworks.sources.delimited import REJECT_SCHEMA
 from sparkworks.sources.layouts import CODE, EMPLOYEE, TRIP
-from sparkworks.sources.ledger import LEDGER, as_ledger, not_in_ledger
+from sparkworks.sources.ledger import LEDGER, as_ledger, entries_for, not_in_ledger
 from sparkworks.sources.lines import LINE_KEY, read_lines
-from sparkworks.sources.merge_store import MergeRule, MergeStore
-
-CURRENT_EMPLOYEES = MergeRule(
-    "emp_id bigint, dept_id string, salary bigint, emp_info string, "
-    "file_name string, line_no bigint, landed_at timestamp",
-    current_records,
-)
+from sparkworks.sources.merge_store import MergeRule, MergeStore, sums
 
 
 class IncrementalTable(ABC):
@@ -38,10 +31,14 @@ class IncrementalTable(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.store = MergeStore(spark, path, self.TABLES)
 
+    def merge(self, lines: DataFrame) -> None:
+        """Merge one batch of numbered lines."""
+        self.store.merge(self._changes(lines))
+
     def apply(self, *batches: DataFrame) -> DataFrame:
-        """Merge batches of numbered lines, one after another, and return the table."""
+        """Merge batches one after another and return the table."""
         for lines in batches:
-            self.store.merge(self._changes(lines))
+            self.merge(lines)
         return self.read()
 
     def read(self, name: str = "rows") -> DataFrame:
@@ -57,13 +54,16 @@ class EmployeeTable(IncrementalTable):
     """One record per employee: the one that landed last. Malformed lines go to ``quarantine``."""
 
     TABLES = {
-        "rows": CURRENT_EMPLOYEES,
+        "rows": MergeRule(
+            "emp_id bigint, dept_id string, salary bigint, emp_info string, "
+            "file_name string, line_no bigint, landed_at timestamp",
+            current_records,
+        ),
         "quarantine": MergeRule(REJECT_SCHEMA, lambda rows: rows.distinct()),
     }
 
     def _changes(self, lines: DataFrame) -> Mapping[str, DataFrame]:
-        parsed = EMPLOYEE.parse(lines)
-        return {"rows": accepted(parsed), "quarantine": rejected(parsed)}
+        return {"rows": EMPLOYEE.records(lines), "quarantine": EMPLOYEE.rejects(lines)}
 
 
 class CodeTable(IncrementalTable):
@@ -80,21 +80,50 @@ class CodeTable(IncrementalTable):
         return {"rows": CODE.records(lines)}
 
 
-class DailyTripTable(IncrementalTable):
-    """Reports, trips and vehicles per region and day. A line counts once, however often it comes."""
+class TripTotals(IncrementalTable):
+    """Sums over dispatch lines. A ledger makes each line count once, however often it comes."""
+
+    def _changes(self, lines: DataFrame) -> Mapping[str, DataFrame]:
+        records = trips.without_redeliveries(TRIP.records(lines))
+        new = not_in_ledger(records, entries_for(self.read("ledger"), lines))
+        return {"rows": self._addends(new), "ledger": as_ledger(lines)}
+
+    @abstractmethod
+    def _addends(self, records: DataFrame) -> DataFrame:
+        """What new records add to the sums."""
+
+
+class DailyTripTable(TripTotals):
+    """Reports, trips and vehicles per region and day."""
 
     TABLES = {
-        "rows": MergeRule(
-            "region string, trip_date date, reports bigint, trips bigint, vehicles bigint",
-            partial(sum_by, keys=["region", "trip_date"], measures=["reports", *MEASURES]),
-        ),
+        "rows": sums({"region": "string", "trip_date": "date"}, ["reports", *trips.MEASURES]),
         "ledger": LEDGER,
     }
 
-    def _changes(self, lines: DataFrame) -> Mapping[str, DataFrame]:
-        records = without_redeliveries(TRIP.records(lines).select(*LINE_KEY, *TRIP.columns))
-        new = not_in_ledger(records, self.read("ledger"))
-        return {"rows": new.withColumn("reports", F.lit(1)), "ledger": as_ledger(lines)}
+    def _addends(self, records: DataFrame) -> DataFrame:
+        return records.withColumn("reports", F.lit(1))
+
+
+class WeekdayTripTable(TripTotals):
+    """Trips and vehicles per region and weekday."""
+
+    TABLES = {"rows": sums({"region": "string", "day": "string"}, trips.MEASURES), "ledger": LEDGER}
+
+    def _addends(self, records: DataFrame) -> DataFrame:
+        return trips.weekday_report(records)
+
+
+class WeeklyTripTable(TripTotals):
+    """Trips, vehicles and late reports per region and calendar week."""
+
+    TABLES = {
+        "rows": sums({"region": "string", "week_start": "date"}, [*trips.MEASURES, "late_reports"]),
+        "ledger": LEDGER,
+    }
+
+    def _addends(self, records: DataFrame) -> DataFrame:
+        return trips.weekly_report(records)
 
 
 def _fold_index(entries: DataFrame) -> DataFrame:
@@ -114,8 +143,8 @@ class WordIndexTable(IncrementalTable):
     }
 
     def _changes(self, lines: DataFrame) -> Mapping[str, DataFrame]:
-        new = explode_words(not_in_ledger(lines, self.read("ledger")))
-        entries = new.selectExpr("word", "file_name", "1 AS occurrences", "line_no AS first_line_no")
+        new = not_in_ledger(lines, entries_for(self.read("ledger"), lines))
+        entries = explode_words(new).selectExpr("*", "1 AS occurrences", "line_no AS first_line_no")
         return {"rows": entries, "ledger": as_ledger(lines)}
 
 

@@ -4,14 +4,14 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkworks.jobs.guard import quarantine_of, screened_job
+from sparkworks.jobs.guard import screen_for, screened_job
 from sparkworks.operators.graph import LinkGraph
 from sparkworks.operators.pagerank import DAMPING, RANK_SCHEMA, pagerank
 from sparkworks.sources.layouts import ADJACENCY
 from sparkworks.sources.lines import read_lines
-from sparkworks.sources.records import OnError, screening
+from sparkworks.sources.records import OnError
 from sparkworks.sources.sinks import write_kv
-from sparkworks.sources.versions import Version, VersionedFolder
+from sparkworks.sources.versions import VersionedFolder
 
 
 def rank_pages(
@@ -20,13 +20,14 @@ def rank_pages(
     output_path: str,
     iterations: int = 3,
     damping: float = DAMPING,
+    sort: bool = False,
     on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Rank the pages that have in-links and write ``page<TAB>rank`` lines."""
     with screened_job(spark, [input_path], output_path, on_error) as screen:
         graph = LinkGraph.of(screen.records(read_lines(spark, input_path), ADJACENCY))
         ranks = pagerank(graph, iterations, damping)
-        write_kv(ranks, output_path, ["page"], ["rank"])
+        write_kv(ranks, output_path, ["page"], ["rank"], sort=sort)
     return ranks
 
 
@@ -42,7 +43,7 @@ def rank_pages_resumably(
 
     A half-written step is ignored. Ranks saved for another graph or damping factor are refused.
     """
-    with screening(spark, on_error, quarantine_of(state_path)) as screen:
+    with screen_for(spark, [input_path], state_path, on_error) as screen:
         graph = LinkGraph.of(screen.records(read_lines(spark, input_path), ADJACENCY))
 
     state = VersionedFolder(spark, state_path)
@@ -50,7 +51,7 @@ def rank_pages_resumably(
     saved = state.versions()[:iterations]
     if any(version.label != f"step-{step}-{run}" for step, version in enumerate(saved, 1)):
         raise ValueError(f"{state_path} holds the ranks of another graph or damping factor")
-    start = _saved_ranks(spark, saved[-1]) if saved else None
+    start = state.read(saved[-1:], "ranks", RANK_SCHEMA)
     if saved and len(saved) == iterations:
         return start
 
@@ -58,10 +59,6 @@ def rank_pages_resumably(
 
     def save(ranks: DataFrame) -> DataFrame:
         version = state.commit(f"step-{next(steps)}-{run}", {"ranks": ranks})
-        return _saved_ranks(ranks.sparkSession, version)
+        return state.read([version], "ranks", RANK_SCHEMA)
 
     return pagerank(graph, iterations - len(saved), damping, start, keep=save)
-
-
-def _saved_ranks(spark: SparkSession, version: Version) -> DataFrame:
-    return spark.read.schema(RANK_SCHEMA).parquet(version.table_path("ranks"))

@@ -15,12 +15,16 @@ LEFT_FILE, RIGHT_FILE = "matrix_a", "matrix_b"
 
 
 def add_matrices(
-    spark: SparkSession, input_path: str, output_path: str, on_error: OnError = "quarantine"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    sort: bool = False,
+    on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Add all matrices in a folder cell by cell and write ``i,j<TAB>v`` lines."""
     with screened_job(spark, [input_path], output_path, on_error) as screen:
         cells = screen.records(read_lines(spark, input_path), MATRIX_CELL, skip_short=True)
-        return _write(matrix_add(cells), output_path)
+        return _write(matrix_add(cells), output_path, sort)
 
 
 def multiply_matrices(
@@ -29,6 +33,7 @@ def multiply_matrices(
     output_path: str,
     left_file: str = LEFT_FILE,
     right_file: str = RIGHT_FILE,
+    sort: bool = False,
     on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Multiply two matrices of a folder, picked by exact file name; write ``i,j<TAB>v`` lines."""
@@ -37,10 +42,10 @@ def multiply_matrices(
         lines = read_lines(spark, input_path, files=file_name.isin(left_file, right_file))
         cells = screen.records(lines, MATRIX_CELL, skip_short=True)
         left, right = cells.where(file_name == left_file), cells.where(file_name == right_file)
-        return _write(matrix_multiply(left, right), output_path)
+        return _write(matrix_multiply(left, right), output_path, sort)
 
 
-def _write(matrix: DataFrame, output_path: str) -> DataFrame:
+def _write(matrix: DataFrame, output_path: str, sort: bool) -> DataFrame:
     matrix = checkpoint(matrix)
-    write_kv(matrix, output_path, ["i", "j"], ["v"])
+    write_kv(matrix, output_path, ["i", "j"], ["v"], sort=sort)
     return matrix

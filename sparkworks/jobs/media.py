@@ -15,12 +15,16 @@ from sparkworks.sources.sinks import write_kv, write_records
 
 
 def count_genres(
-    spark: SparkSession, input_path: str, output_path: str, on_error: OnError = "quarantine"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    sort: bool = False,
+    on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Count the movies of each genre and write ``genre<TAB>count`` lines."""
     with screened_job(spark, [input_path], output_path, on_error) as screen:
         counts = checkpoint(genre_counts(screen.records(read_lines(spark, input_path), MOVIE)))
-        write_kv(counts, output_path, ["genre"], ["count"])
+        write_kv(counts, output_path, ["genre"], ["count"], sort=sort)
     return counts
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.analytics.products import with_names
-from sparkworks.jobs.guard import check_output, quarantine_of, screened_job
+from sparkworks.jobs.guard import check_output, screen_for, screened_job
 from sparkworks.operators.joins import JoinType, Strategy, all_joins
+from sparkworks.operators.relational import secondary_sort
 from sparkworks.plans.concurrency import run_together
 from sparkworks.sources.layouts import CODE, POSITIONAL_CODE, PRODUCT, TYPED_PRODUCT
 from sparkworks.sources.lines import read_lines, read_relations
-from sparkworks.sources.records import OnError, Screen, screening
+from sparkworks.sources.records import OnError, Screen
 from sparkworks.sources.sinks import NULL_TEXT, write_records, write_tuples
 
 # In a shared folder, files whose name contains this hold products and all others hold codes.
@@ -70,17 +71,23 @@ def name_products_in_code_order(
     spark: SparkSession,
     input_path: str | list[str],
     output_path: str,
+    across_files: bool = False,
     strategy: Strategy = "broadcast",
     on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Name the products of a shared folder and write each output file in code order.
 
-    Each task sorts its own share, so a very common code is spread over many files.
+    Each task sorts its own share. With ``across_files``, one more shuffle puts the files in order
+    too. Either way a very common code is spread over many files.
     """
     inputs = [input_path] if isinstance(input_path, str) else input_path
     with screened_job(spark, inputs, output_path, on_error) as screen:
         named = _named_in_folder(spark, inputs, screen, strategy).select("code", *_NAMED_PRODUCT)
-        write_records(named.sortWithinPartitions("code"), output_path, _NAMED_PRODUCT, "\t")
+        if across_files:
+            ordered = secondary_sort(named, ["code"], ["id", "price"])
+        else:
+            ordered = named.sortWithinPartitions("code")
+        write_records(ordered, output_path, _NAMED_PRODUCT, "\t")
     return named
 
 
@@ -102,7 +109,7 @@ def write_all_joins(
     for output in outputs.values():
         check_output(spark, [product_path, code_path], output, "errorifexists")
 
-    with screening(spark, on_error, quarantine_of(output_prefix)) as screen:
+    with screen_for(spark, [product_path, code_path], output_prefix, on_error) as screen:
         products = screen.records(read_lines(spark, product_path), TYPED_PRODUCT)
         codes = screen.records(read_lines(spark, code_path), POSITIONAL_CODE)
         joins = all_joins(

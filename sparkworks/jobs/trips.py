@@ -8,7 +8,7 @@ from sparkworks.jobs.guard import check_output, quarantine_of, screened_job
 from sparkworks.operators.relational import union_all
 from sparkworks.plans.concurrency import run_together
 from sparkworks.plans.staging import checkpoint
-from sparkworks.sources.delimited import OK, accepted, rejected
+from sparkworks.sources.delimited import OK
 from sparkworks.sources.layouts import TRIP
 from sparkworks.sources.lines import LINE_KEY, read_lines
 from sparkworks.sources.records import OnError
@@ -16,12 +16,16 @@ from sparkworks.sources.sinks import write_kv, write_table
 
 
 def total_trips_by_weekday(
-    spark: SparkSession, input_path: str, output_path: str, on_error: OnError = "quarantine"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    sort: bool = False,
+    on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Total every line per region and weekday and write ``region,day<TAB>trips,vehicles``."""
     with screened_job(spark, [input_path], output_path, on_error) as screen:
         report = checkpoint(weekday_report(screen.records(read_lines(spark, input_path), TRIP)))
-        write_kv(report, output_path, ["region", "day"], MEASURES)
+        write_kv(report, output_path, ["region", "day"], MEASURES, sort=sort)
     return report
 
 
@@ -34,9 +38,9 @@ def load_trips(spark: SparkSession, input_path: str, table_path: str) -> DataFra
     quarantine_path = quarantine_of(table_path)
     for output in (table_path, quarantine_path):
         check_output(spark, [input_path], output, "overwrite")
-    parsed = TRIP.parse(read_lines(spark, input_path, numbered=True))
-    good = without_redeliveries(accepted(parsed).select(*LINE_KEY, *TRIP.columns))
-    bad = without_redeliveries(rejected(parsed))
+    lines = read_lines(spark, input_path, numbered=True)
+    good = without_redeliveries(TRIP.records(lines).select(*LINE_KEY, *TRIP.columns))
+    bad = without_redeliveries(TRIP.rejects(lines))
     good, bad = run_together(
         spark, [lambda: write_table(good, table_path), lambda: write_table(bad, quarantine_path)]
     )

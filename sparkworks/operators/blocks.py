@@ -36,7 +36,9 @@ def blocks_from_sorted(
         raise ValueError(f"block_size must be at least 1, not {block_size}")
     gather = partial(gather_items, to_items=to_items, limit=block_size)
     pieces = rows.mapInArrow(gather, f"key {key_type}, text string, starts array<int>")
-    pieces = pieces.selectExpr("*", "size(starts) AS size", "monotonically_increasing_id() AS piece")
+    pieces = pieces.withColumns(
+        {"size": F.size("starts"), "piece": F.monotonically_increasing_id()}
+    )
     placed = OrderedGroups.of(pieces, ["key"], ["piece"], weight="size")
     placed = placed.with_total_before("before", "size").rows
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.operators.joins import join_unique
-from sparkworks.operators.sketches import DISTINCT_PRECISION
 from sparkworks.plans.sizing import Measured, measure
 from sparkworks.plans.staging import keep_with_totals, stage
 
@@ -53,7 +52,10 @@ def page_degrees(pairs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """A graph that is parsed and stored once, for algorithms that pass over it many times."""
+    """A graph that is parsed and stored once, for algorithms that pass over it many times.
+
+    Graphs with the same links have the same ``fingerprint``.
+    """
 
     pairs: DataFrame
     edge_count: int
@@ -61,9 +63,28 @@ class LinkGraph:
 
     @classmethod
     def of(cls, adjacency: DataFrame) -> Self:
-        """Store the graph. The fingerprint is equal for equal graphs, however they are listed."""
+        """The graph of adjacency lists ``(src, targets)``."""
+        return cls._stored(link_pairs(adjacency))
+
+    @classmethod
+    def from_edges(cls, edges: DataFrame, pages: DataFrame | None = None) -> Self:
+        """The graph of links ``(src, dst)``, where all links of a page count as one list.
+
+        ``pages`` is a one-column table of ids, for pages that no link mentions.
+        """
+        counted = stage(edges.groupBy("src", "dst").agg(F.count("*").alias("links")))
+        degrees = counted.groupBy("src").agg(F.sum("links").alias("out_degree"))
+        pairs = join_unique(counted, degrees, "src").selectExpr(
+            "src", "dst", "links", "links / out_degree AS share"
+        )
+        if pages is not None:
+            pairs = pairs.union(pages.distinct().selectExpr("*", "NULL", "0", "NULL"))
+        return cls._stored(pairs)
+
+    @classmethod
+    def _stored(cls, pairs: DataFrame) -> Self:
         pairs, totals = keep_with_totals(
-            link_pairs(adjacency),
+            pairs,
             stage,
             edges=F.count("dst"),
             fingerprint=F.bit_xor(F.xxhash64("src", "dst", "links")),
@@ -81,11 +102,12 @@ class LinkGraph:
         return measure(page_degrees(self.pairs))
 
 
-def two_hop_audience(graph: LinkGraph, precision: int = DISTINCT_PRECISION) -> DataFrame:
+def two_hop_audience(graph: LinkGraph, precision: int = 12) -> DataFrame:
     """``(page, audience)``: about how many pages reach a page within two links, itself included.
 
     Each page's direct sources become one sketch, and sketches are merged along the edges, so the
-    two-link paths, whose number is quadratic in the degrees, are never listed.
+    two-link paths, whose number is quadratic in the degrees, are never listed. A sketch has up to
+    ``2**precision`` registers; the default gives a standard error of 1.6%.
     """
     itself = graph.pages.rows.selectExpr("page AS src", "page AS dst")
     edges = graph.edges.where("src <> dst").select("src", "dst").union(itself)

@@ -8,21 +8,18 @@ Word offsets come in two kinds, which agree on single-spaced ASCII:
 """
 
 from functools import partial
-from typing import Literal
+from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sparkworks.functions.kernels import place_words, posting_items
-from sparkworks.functions.text import plain_spaces, positional_fields, trim, utf8_length, words
+from sparkworks.functions.text import plain_spaces, utf8_length
 from sparkworks.operators.blocks import blocks_from_sorted
 from sparkworks.operators.relational import secondary_sort
 from sparkworks.plans.ordered_groups import OrderedGroups
 
 Offsets = Literal["nominal", "bytes"]
 
-_CONTROL_CHARACTER_IN_WORD = r"[\x00-\x08\x0b\x0e-\x1f]"
-
 
 def line_offsets(lines: DataFrame) -> DataFrame:
     """Add each line's ``byte_length``, terminator included, and its ``byte_offset`` in its file.
@@ -38,13 +35,9 @@ def line_offsets(lines: DataFrame) -> DataFrame:
 
 def word_postings(lines: DataFrame, offsets: Offsets = "nominal") -> DataFrame:
     """``(word, file_name, line_no, offset)`` for every occurrence of a word."""
-    pieces = _pieces(offsets)
-    place = partial(place_words, in_bytes=offsets == "bytes")
-    return (
-        line_offsets(lines)
-        .select("file_name", "line_no", "byte_offset", pieces)
-        .mapInArrow(place, "word string, file_name string, line_no bigint, offset bigint")
-    )
+    place = partial(place_words, in_bytes=_counts_bytes(offsets))
+    schema = "word string, file_name string, line_no bigint, offset bigint"
+    return _for_kernel(line_offsets(lines)).mapInArrow(place, schema)
 
 
 def inverted_index(
@@ -54,20 +47,17 @@ def inverted_index(
 
     Postings are ordered by file name and offset, and each reads ``file: offset`` plus a space.
     """
-    pieces = _pieces(offsets)
+    to_items = partial(posting_items, in_bytes=_counts_bytes(offsets))
     in_order = secondary_sort(line_offsets(lines), ["file_name"], ["line_no"])
-    split = in_order.select("file_name", "line_no", "byte_offset", pieces)
-    to_items = partial(posting_items, in_bytes=offsets == "bytes")
-    blocks = blocks_from_sorted(split, to_items, "string", block_size)
+    blocks = blocks_from_sorted(_for_kernel(in_order), to_items, "string", block_size)
     return blocks.toDF("word", "block", "posting_count", "postings")
 
 
-def _pieces(offsets: Offsets) -> Column:
-    """A line as the pieces that each move the offset on by their length plus one."""
-    if offsets == "bytes":
-        return positional_fields(plain_spaces("line"), " ").alias("pieces")
-    if offsets == "nominal":
-        needs_trim = F.col("line").rlike(_CONTROL_CHARACTER_IN_WORD)
-        trimmed = F.when(needs_trim, F.transform(words("line"), trim))
-        return trimmed.otherwise(words("line")).alias("pieces")
-    raise ValueError(f"offsets must be 'nominal' or 'bytes', not {offsets!r}")
+def _for_kernel(placed: DataFrame) -> DataFrame:
+    return placed.select("file_name", "line_no", "byte_offset", plain_spaces("line").alias("line"))
+
+
+def _counts_bytes(offsets: Offsets) -> bool:
+    if offsets not in get_args(Offsets):
+        raise ValueError(f"offsets must be one of {get_args(Offsets)}, not {offsets!r}")
+    return offsets == "bytes"

@@ -175,7 +175,10 @@ def resident_points(points: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Yield the features, computed once and cached for repeated passes, and their number."""
     features, totals = keep_with_totals(points.select("features"), count=F.count("*"))
     with Loop(points.sparkSession, totals["count"]) as loop:
-        yield loop.cache(loop.bring_in(features)), totals["count"]
+        features = loop.bring_in(features)
+        if 2 * features.rdd.getNumPartitions() <= loop.partitions:
+            features = features.repartition(loop.partitions)
+        yield loop.cache(features), totals["count"]
 
 
 def _distance_sql(centre: Sequence[float]) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.arithmetic import exact_product, exact_sum
 from sparkworks.operators.propagation import EdgeIndex
+from sparkworks.operators.ranking import top_k
 from sparkworks.operators.relational import tagged_union, union_all
 from sparkworks.plans.iteration import Loop
 from sparkworks.plans.skew import balanced_join
@@ -41,6 +42,26 @@ def matrix_multiply(a: DataFrame, b: DataFrame, plus: DataFrame | None = None) -
     return matrix_add(terms) if plus is None else matrix_add(terms, plus)
 
 
+def product_hot_spots(a: DataFrame, b: DataFrame, top: int = 20) -> DataFrame:
+    """``(rank, k, a_cells, b_cells, terms, share)``: where the work of ``a @ b`` would lie.
+
+    Column ``k`` of ``a`` meets row ``k`` of ``b`` in ``terms`` products, a ``share`` of them all.
+    They are only counted, so this is cheap even where the product would be enormous.
+    """
+    sides = {"a": a.selectExpr("j AS k", "i AS other"), "b": b.selectExpr("i AS k", "j AS other")}
+    sizes = (
+        tagged_union(sides)
+        .distinct()
+        .groupBy("k")
+        .agg(F.expr("count_if(tag = 'a') AS a_cells"), F.expr("count_if(tag = 'b') AS b_cells"))
+        .selectExpr("*", "a_cells * b_cells AS terms")
+        .where("terms > 0")
+    )
+    sizes, totals = keep_with_totals(sizes, terms=F.expr("sum(double(terms))"))
+    busiest = top_k(sizes, [F.desc("terms"), "k"], top)
+    return busiest.withColumn("share", F.col("terms") / (totals["terms"] or 1))
+
+
 def matrix_gram(matrix: DataFrame) -> DataFrame:
     """The dot products of the columns: the upper triangle of ``matrix.T @ matrix``."""
     cells = stage(matrix_add(matrix))

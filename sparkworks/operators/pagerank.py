@@ -88,9 +88,9 @@ def standard_pagerank(
         pages = pages.withColumn("rank", F.lit(start_rank))
         pages, totals = keep_with_totals(pages, stranded=at_dead_ends)
         for steps in range(1, max_iterations + 1):
-            sent = index.send(pages.selectExpr("page AS src", "try_divide(rank, out_links) AS flow"))
+            flows = pages.selectExpr("page AS src", "try_divide(rank, out_links) AS flow")
             own = pages.selectExpr("page", "out_links", "rank AS previous", "0D AS received")
-            inbox = own.union(sent.selectExpr("dst", "0L", "0D", "links * flow"))
+            inbox = own.union(index.send(flows).selectExpr("dst", "0L", "0D", "links * flow"))
             floor = (1 - damping + damping * (totals["stranded"] or 0.0)) * start_rank
             pages = inbox.groupBy("page").agg(*gather)
             pages = pages.withColumn("rank", floor + damping * F.col("received"))

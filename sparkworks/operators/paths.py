@@ -35,7 +35,7 @@ class _Routes:
 
 
 def hops_to(graph: LinkGraph, goal: int) -> DataFrame:
-    """``(page, hops)``: the fewest links from each page to ``goal``, or null if no path leads there."""
+    """``(page, hops)``: the fewest links from each page to ``goal``; null without a path."""
     routes = _Routes(graph.edges.selectExpr("dst AS src", "src AS dst"), graph.edge_count, 1)
     recent = small_table(graph.pairs.sparkSession, [(goal, 0)], "page bigint, hops int")
     finished = [graph.pages.rows.selectExpr("page", "int(NULL) AS hops")]

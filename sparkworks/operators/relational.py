@@ -54,14 +54,14 @@ def tagged_union(tables: Mapping[str, DataFrame], name: str = "tag") -> DataFram
     return union_all(*(rows.withColumn(name, F.lit(tag)) for tag, rows in tables.items()))
 
 
-def sort_by_key(rows: DataFrame, keys: Sequence[str], as_text: bool = False) -> DataFrame:
+def sort_by_key(rows: DataFrame, keys: Sequence[ColumnOrName], as_text: bool = False) -> DataFrame:
     """Sort by range, so that output files read in name order are in key order.
 
     With ``as_text`` the keys are compared bytewise as one comma-joined text: ``10,0`` before
     ``2,0``.
     """
     if as_text:
-        return rows.orderBy(F.concat_ws(",", *(F.col(key).cast("string") for key in keys)))
+        return rows.orderBy(F.concat_ws(",", *(as_column(key).cast("string") for key in keys)))
     return rows.orderBy(*keys)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sparkworks.plans.sizing import shuffle_width
 
-# 2**12 registers give a standard error of 1.6%; small sets are counted almost exactly.
-DISTINCT_PRECISION = 12
+# 2**14 registers give a standard error of 0.8%; small sets are counted almost exactly.
+_DISTINCT_PRECISION = 14
 # Items per quantile sketch: exact up to this many rows, and within 0.2% of the rank beyond.
 _QUANTILE_SKETCH_SIZE = 4096
 # A frequent-items sketch that tracks n items errs by less than this many n-ths of the total.
@@ -17,7 +17,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 
 def approx_distinct_with_total(
-    rows: DataFrame, key: str, value: str, precision: int = DISTINCT_PRECISION
+    rows: DataFrame, key: str, value: str, precision: int = _DISTINCT_PRECISION
 ) -> DataFrame:
     """``(is_total, key, values, distinct_values)`` per key, plus one row for all keys together.
 
@@ -81,6 +81,5 @@ def approx_quantiles(
         F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE).alias("_sketch"),
     )
     found = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(list(quantiles.values())))
-    return sketches.withColumn("_found", found).select(
-        *keys, "count", *(F.get("_found", index).alias(name) for index, name in enumerate(quantiles))
-    )
+    named = [F.get("_found", index).alias(name) for index, name in enumerate(quantiles)]
+    return sketches.withColumn("_found", found).select(*keys, "count", *named)

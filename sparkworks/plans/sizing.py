@@ -25,7 +25,8 @@ _WORD_BYTES = 8
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def min_share(spark: SparkSession) -> int:

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.plans.sizing import max_shares, min_share, small_table
+from sparkworks.plans.sizing import max_shares, min_share, shuffle_width, small_table
 
 _HEIGHT, _WIDTH = "_grid_height", "_grid_width"
 _ROW, _COLUMN = "_grid_row", "_grid_column"
 _LEFT_COPIES, _RIGHT_COPIES = "_left_copies", "_right_copies"
+# Floating-point sums and collected lists can come out differently when a task runs again.
+_SALT_TYPES = (T.StringType, T.IntegralType, T.DecimalType, T.DateType, T.TimestampType)
 
 
 def balanced_join(
@@ -78,16 +80,20 @@ def _spread(
     chosen_axis, chosen_size = chosen
     copied_axis, copied_size = copied
     # The partition id spreads identical rows too and, unlike a random number, survives a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    stable = [field.name for field in rows.schema if isinstance(field.dataType, _SALT_TYPES)]
+    salt = F.xxhash64(F.spark_partition_id(), *stable)
     place = (
         F.when(F.col(on).isNull(), salt)
         .when(F.col(chosen_size) > 1, F.pmod(salt, chosen_size))
         .otherwise(0)
     )
     copy_count = F.coalesce(copied_size, F.lit(1)).cast("bigint")
-    return rows.join(F.broadcast(grid), on, "left").select(
+    cells = rows.join(F.broadcast(grid), on, "left").select(
         *rows.columns,
         place.alias(chosen_axis),
         F.explode(F.sequence(F.lit(0), copy_count - 1)).alias(copied_axis),
         copy_count.alias(copies),
     )
+    # A fixed width keeps adaptive execution from merging cells whose input is small but whose
+    # output is not.
+    return cells.repartition(shuffle_width(rows.sparkSession), on, _ROW, _COLUMN)

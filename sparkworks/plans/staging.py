@@ -41,7 +41,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders this process made. Results that read them become unusable."""
     while _scratch_made:
-        filesystem.remove_tree(spark, _scratch_made.pop())
+        system, own_folder = filesystem.resolve(spark, _scratch_made.pop())
+        system.delete(own_folder, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from sparkworks.plans.staging import scratch_path
 from sparkworks.queries import sql
 from sparkworks.queries.tables import feed_of, lines_of, table_path
 from sparkworks.sources.batches import split_by_range
+from sparkworks.sources.lines import read_corpus
 from sparkworks.streaming.jobs import stream_word_counts
 
 TABLE = "corpus_lines"
@@ -97,13 +98,13 @@ QUALIFY regexp_matches(word, '[^ \t\r\n\f]')
 """
 
 
-def inverted_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the index from each word to every file and offset where it occurs."""
-    output = scratch_path(spark, "index")
-    return jobs.build_inverted_index(spark, table_path(data_dir, TABLE), output)
+def word_postings_nominal_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the postings of the inverted index as a flat table, to join or filter them."""
+    postings = index.word_postings(lines_of(spark, data_dir, TABLE))
+    return postings.withColumnRenamed("offset", "nominal_offset")
 
 
-INVERTED_INDEX_SQL = rf"""
+NOMINAL_POSTINGS_SQL = rf"""
 WITH {_PLACED_LINES},
 tokens AS (
     SELECT file_name, line_no, byte_offset,
@@ -113,17 +114,25 @@ tokens AS (
 strides AS (
     SELECT *, 1 + length(regexp_replace(word, '[\x{{10000}}-\x{{10FFFF}}]', '..', 'g')) AS stride
     FROM (SELECT *, {sql.trim("token")} AS word FROM tokens)
-),
-postings AS (
-    SELECT word, file_name, byte_offset - stride
-           + sum(stride) OVER (PARTITION BY file_name, line_no ORDER BY place) AS start
-    FROM strides
 )
-SELECT word, block, count(*) AS posting_count,
-       string_agg(file_name || ': ' || start || ' ', '' ORDER BY file_name, start) AS postings
-FROM (SELECT *, (row_number() OVER (PARTITION BY word ORDER BY file_name, start) - 1) // 1000
-                AS block
-      FROM postings)
+SELECT word, file_name, line_no,
+       (byte_offset - stride + sum(stride) OVER (PARTITION BY file_name, line_no ORDER BY place)
+       )::BIGINT AS nominal_offset
+FROM strides
+"""
+
+
+def inverted_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the index from each word to every file and offset where it occurs."""
+    output = scratch_path(spark, "index")
+    return jobs.build_inverted_index(spark, table_path(data_dir, TABLE), output)
+
+
+INVERTED_INDEX_SQL = f"""
+SELECT word, (position - 1) // 1000 AS block, count(*) AS posting_count,
+       string_agg(file_name || ': ' || nominal_offset || ' ', '' ORDER BY position) AS postings
+FROM (SELECT *, row_number() OVER (PARTITION BY word ORDER BY file_name, nominal_offset) AS position
+      FROM ({NOMINAL_POSTINGS_SQL}))
 GROUP BY word, block
 """
 
@@ -143,7 +152,7 @@ FROM words GROUP BY word, file_name
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hundred commonest words with their spread over files."""
-    return corpus.top_words(lines_of(spark, data_dir, TABLE))
+    return corpus.top_words(_text(spark, data_dir))
 
 
 TOP_WORDS_SQL = f"""
@@ -156,7 +165,7 @@ FROM words GROUP BY word QUALIFY rank <= 100
 
 def corpus_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines, words, vocabulary and bytes for every file."""
-    return corpus.file_summary(lines_of(spark, data_dir, TABLE))
+    return corpus.file_summary(_text(spark, data_dir))
 
 
 FILE_SUMMARY_SQL = f"""
@@ -172,7 +181,7 @@ FROM files LEFT JOIN words USING (file_name) GROUP BY file_name, lines, bytes
 
 def distinctive_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the five words that best set each file apart."""
-    return corpus.distinctive_words(lines_of(spark, data_dir, TABLE))
+    return corpus.distinctive_words(_text(spark, data_dir))
 
 
 DISTINCTIVE_WORDS_SQL = f"""
@@ -193,7 +202,7 @@ FROM scores QUALIFY rank <= 5
 
 def keyword_file_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each search with the ten best files that contain all its words."""
-    return search.keyword_search(lines_of(spark, data_dir, TABLE), _phrases(spark, data_dir))
+    return search.keyword_search(_text(spark, data_dir), _phrases(spark, data_dir))
 
 
 KEYWORD_SEARCH_SQL = f"""
@@ -213,7 +222,7 @@ GROUP BY phrase_id, needed, file_name HAVING count(DISTINCT word) = needed QUALI
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every file in which the words of a search phrase stand next to each other."""
-    return search.phrase_search(lines_of(spark, data_dir, TABLE), _phrases(spark, data_dir))
+    return search.phrase_search(_text(spark, data_dir), _phrases(spark, data_dir))
 
 
 PHRASE_SEARCH_SQL = f"""
@@ -235,17 +244,21 @@ GROUP BY phrase_id, file_name
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of different words in each file and in the whole corpus."""
-    return corpus.vocabulary_estimates(lines_of(spark, data_dir, TABLE))
+    return corpus.vocabulary_estimates(_text(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that make up a thousandth of the corpus, with approximate counts."""
-    return corpus.frequent_words(lines_of(spark, data_dir, TABLE))
+    return corpus.frequent_words(_text(spark, data_dir))
 
 
 def file_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the files by topic and name each group by its typical words."""
-    return topics.topic_clusters(lines_of(spark, data_dir, TABLE))
+    return topics.topic_clusters(_text(spark, data_dir))
+
+
+def _text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus(spark, table_path(data_dir, TABLE))
 
 
 def _phrases(spark: SparkSession, data_dir: str) -> DataFrame:

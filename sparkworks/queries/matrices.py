@@ -68,6 +68,20 @@ def matrix_multiply_add(spark: SparkSession, data_dir: str) -> DataFrame:
 MULTIPLY_ADD_SQL = _cell_sums_sql("(FROM terms UNION ALL BY NAME FROM c)")
 
 
+def matrix_product_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before multiplying, find the twenty inner indexes that would cause the most terms."""
+    return matrix.product_hot_spots(*_matrices(spark, data_dir, LEFT_FILE, RIGHT_FILE))
+
+
+PRODUCT_HOT_SPOTS_SQL = f"""
+WITH {_MATRICES}
+SELECT (row_number() OVER (ORDER BY count(*) DESC, k))::INTEGER AS rank, k,
+       count(DISTINCT i) AS a_cells, count(DISTINCT j) AS b_cells, count(*) AS terms,
+       count(*) / sum(count(*)) OVER () AS share
+FROM terms GROUP BY k QUALIFY rank <= 20
+"""
+
+
 def matrix_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the dot products of the columns of ``matrix_a``."""
     return matrix.matrix_gram(*_matrices(spark, data_dir, LEFT_FILE))
@@ -94,7 +108,9 @@ def _power_step_sql(step: int) -> str:
 
 POWER_ITERATION_SQL = f"""
 WITH {_MATRICES},
-scores_0 AS MATERIALIZED (SELECT i, 1::DOUBLE AS score FROM (SELECT i FROM a UNION SELECT j FROM a)),
+scores_0 AS MATERIALIZED (
+    SELECT i, 1::DOUBLE AS score FROM (SELECT i FROM a UNION SELECT j FROM a)
+),
 {", ".join(map(_power_step_sql, range(10)))}
 SELECT * FROM scores_10
 """

@@ -120,6 +120,11 @@ def seeded_start_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.as_coordinates(draw_points(_points(spark, data_dir)))
 
 
+def kmeans_from_drawn_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the points in three passes from two randomly drawn centres and write the centres."""
+    return cluster_points(spark, table_path(data_dir, TABLE), scratch_path(spark, "centres"))
+
+
 def kmeans_fit_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eight centres, save them, and label every point from the saved model."""
     input_path, model_path = table_path(data_dir, TABLE), scratch_path(spark, "model")

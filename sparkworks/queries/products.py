@@ -10,6 +10,7 @@ from sparkworks.plans.staging import scratch_path
 from sparkworks.queries import sql
 from sparkworks.queries.tables import feed_of, lines_of, records_of, table_path
 from sparkworks.sources.batches import split_by_range
+from sparkworks.sources.sinks import NULL_TEXT
 from sparkworks.streaming.jobs import stream_named_products
 
 PRODUCTS, CODES = "product_lines", "code_lines"
@@ -48,6 +49,12 @@ def product_lookup_side_file_job(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.name_products(spark, *_paths(data_dir), scratch_path(spark, "named"))
 
 
+def product_lookup_without_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lookup as it runs for a code list too large to broadcast, with hot codes spread."""
+    named = products.with_names(*_relations(spark, data_dir), NULL_TEXT, strategy="shuffle")
+    return named.select("id", "price", "name")
+
+
 SIDE_FILE_LOOKUP_SQL = f"""
 WITH {_BY_TABLE}
 SELECT id, price, coalesce(name, 'null') AS name FROM products LEFT JOIN latest USING (code)
@@ -123,7 +130,8 @@ tagged AS (
     SELECT code, file_name, line_no, 'A' AS tag, id || '|' || price AS payload FROM products
     UNION ALL SELECT code, file_name, line_no, 'B', name FROM codes
 )
-SELECT code, row_number() OVER (PARTITION BY code ORDER BY tag DESC, file_name, line_no) AS position,
+SELECT code,
+       row_number() OVER (PARTITION BY code ORDER BY tag DESC, file_name, line_no) AS position,
        tag, payload
 FROM tagged
 """

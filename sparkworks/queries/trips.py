@@ -14,8 +14,8 @@ from sparkworks.streaming.jobs import stream_weekday_trips, stream_weekly_trips
 TABLE = "trip_lines"
 
 _RECORDS = f"""parsed AS (
-    SELECT file_name, line_no, landed_at, len(f) AS fields, f[1] AS region,
-           {sql.date("f[2]")} AS trip_date,
+    SELECT file_name, line_no, make_timestamp(epoch_us(landed_at))::DATE AS landed_on,
+           len(f) AS fields, f[1] AS region, {sql.date("f[2]")} AS trip_date,
            {sql.integer("f[3]")} AS vehicles, {sql.integer("f[4]")} AS trips
     FROM (SELECT *, {sql.positional("line", ",")} AS f FROM trip_lines)
 ),
@@ -53,7 +53,7 @@ def stream_weekly_trip_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 WEEKLY_TOTALS_SQL = f"""
 WITH {_RECORDS}
 SELECT region, date_trunc('week', trip_date)::DATE AS week_start, {_SUMS},
-       count(*) FILTER (make_timestamp(epoch_us(landed_at))::DATE - trip_date > 1) AS late_reports
+       count(*) FILTER (landed_on - trip_date > 1) AS late_reports
 FROM once GROUP BY ALL
 """
 
@@ -86,6 +86,21 @@ WITH {_RECORDS} SELECT region, trip_date, count(*) AS reports, {_SUMS} FROM once
 """
 
 
+def trip_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day of arrival how many reports came twice or late, and how late."""
+    return trips.delivery_report(records_of(spark, data_dir, TABLE))
+
+
+DELIVERY_REPORT_SQL = f"""
+WITH {_RECORDS}
+SELECT landed_on, count(DISTINCT (file_name, line_no)) AS reports,
+       count(*) - reports AS redeliveries,
+       count(DISTINCT (file_name, line_no)) FILTER (landed_on - trip_date > 1) AS late_reports,
+       max(landed_on - trip_date)::INTEGER AS longest_delay_days
+FROM delivered GROUP BY landed_on
+"""
+
+
 def busiest_weekday_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each region's busiest weekday and how hard its vehicles work then."""
     return trips.busiest_weekday(_each_line_once(spark, data_dir))

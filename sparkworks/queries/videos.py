@@ -38,7 +38,8 @@ def stream_top_rated_categories(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 CATEGORY_RANKING_SQL = f"""
-SELECT category, (row_number() OVER (ORDER BY round(avg_rating, 9) DESC, category))::INTEGER AS rank,
+SELECT category,
+       (row_number() OVER (ORDER BY round(avg_rating, 9) DESC, category))::INTEGER AS rank,
        listings, avg_rating
 FROM ({CATEGORY_RATINGS_SQL})
 """

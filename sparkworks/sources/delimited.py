@@ -1,6 +1,6 @@
 """Typed records from delimited lines, with no header and no quoting."""
 
-from collections.abc import Callable
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import has_fields, packed_fields, positional_fields, trim, words
+from sparkworks.functions.values import ValueType
 from sparkworks.plans.evaluation import evaluate_once
 
 OK = "ok"
@@ -20,31 +21,27 @@ _PIECES = "_pieces"
 
 @dataclass(frozen=True)
 class Field:
-    """One column of a record.
+    """One column of a record: the piece at ``position``, counted from 0.
 
-    ``position`` counts from 0; ``slice(n, None)`` takes all pieces from ``n`` on as an array.
-    ``convert`` gives the typed value, or null, and then the line's status is ``problem``.
+    Without a ``type`` it is text. A piece that is not of its type gives the line the status
+    ``problem``. With ``rest``, the field is the array of all pieces from ``position`` on.
     """
 
     name: str
-    position: int | slice
-    convert: Callable[[Column], Column] | None = None
+    position: int
+    type: ValueType | None = None
     trimmed: bool = False
+    rest: bool = False
     problem: str = BAD_VALUE
 
-    @property
-    def pieces_needed(self) -> int:
-        """How many pieces a line must have for this field to exist."""
-        return self.position.start if isinstance(self.position, slice) else self.position + 1
-
     def value(self, pieces: str) -> Column:
         """The field's value, taken from the pieces of a line."""
-        if isinstance(self.position, slice):
-            text = F.slice(pieces, self.position.start + 1, F.size(pieces))
+        if self.rest:
+            text = F.slice(pieces, self.position + 1, F.size(pieces))
         else:
             text = F.get(pieces, self.position)
-        text = trim(text) if self.trimmed else text
-        return self.convert(text) if self.convert else text
+            text = trim(text) if self.trimmed else text
+        return self.type.convert(text) if self.type else text
 
 
 @dataclass(frozen=True)
@@ -68,12 +65,37 @@ class Layout:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Every line with its fields and a ``status``: ``ok``, or its first problem."""
         parsed = evaluate_once(lines, {_PIECES: self._pieces})
-        parsed = evaluate_once(parsed, self._converted)
+        parsed = evaluate_once(parsed, self._typed)
         return parsed.withColumns({**self._verbatim, "status": self._status}).drop(_PIECES)
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The valid lines, with the layout's fields in place of the text."""
-        return accepted(self.parse(lines))
+        return self.parse(lines).where(F.col("status") == OK).drop("status", "line", "line_end")
+
+    def rejects(self, lines: DataFrame, skip_short: bool = False) -> DataFrame:
+        """The malformed lines in ``REJECT_SCHEMA``, optionally without the short ones.
+
+        One pattern clears the everyday lines first, so only the unusual ones are parsed.
+        """
+        unusual = lines.where(F.isnull("line") | ~F.col("line").rlike(self._everyday_line))
+        harmless = [OK, TOO_SHORT] if skip_short else [OK]
+        malformed = self.parse(unusual).where(~F.col("status").isin(harmless))
+        return malformed.select("file_name", "line_no", "line", "status")
+
+    @property
+    def _pieces_needed(self) -> int:
+        return max(field.position + (not field.rest) for field in self.fields)
+
+    @property
+    def _everyday_line(self) -> str:
+        """A pattern that most valid lines match, and no others."""
+        separator = re.escape(self.separator or " ")
+        text = f"[^{separator}]++" if self.separator else r"\S++"
+        typed = {field.position: field.type.everyday for field in self.fields if field.type}
+        needed = separator.join(typed.get(place, text) for place in range(self._pieces_needed))
+        if any(field.rest for field in self.fields):
+            return rf"\A{needed}(?:{separator}{typed.get(self._pieces_needed, text)})*+\z"
+        return rf"\A{needed}(?:{separator}|\z)"
 
     @cached_property
     def _pieces(self) -> Column:
@@ -82,30 +104,17 @@ class Layout:
         return (packed_fields if self.packed else positional_fields)("line", self.separator)
 
     @cached_property
-    def _converted(self) -> dict[str, Column]:
-        return {field.name: field.value(_PIECES) for field in self.fields if field.convert}
+    def _typed(self) -> dict[str, Column]:
+        return {field.name: field.value(_PIECES) for field in self.fields if field.type}
 
     @cached_property
     def _verbatim(self) -> dict[str, Column]:
-        return {field.name: field.value(_PIECES) for field in self.fields if not field.convert}
+        return {field.name: field.value(_PIECES) for field in self.fields if not field.type}
 
     @cached_property
     def _status(self) -> Column:
-        needed = max(field.pieces_needed for field in self.fields)
-        status = F.when(~has_fields(_PIECES, needed), TOO_SHORT)
+        status = F.when(~has_fields(_PIECES, self._pieces_needed), TOO_SHORT)
         for field in self.fields:
-            if field.convert:
+            if field.type:
                 status = status.when(F.isnull(field.name), field.problem)
         return status.otherwise(OK)
-
-
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The valid records among parsed lines."""
-    return parsed.where(F.col("status") == OK).drop("status", "line", "line_end")
-
-
-def rejected(parsed: DataFrame, skip_short: bool = False) -> DataFrame:
-    """The malformed lines as ``(file_name, line_no, line, status)``, optionally not short ones."""
-    harmless = [OK, TOO_SHORT] if skip_short else [OK]
-    malformed = parsed.where(~F.col("status").isin(harmless))
-    return malformed.select("file_name", "line_no", "line", "status")

@@ -1,18 +1,18 @@
 """The record layouts of the inputs that the jobs read."""
 
-from sparkworks.functions.values import to_date, to_integer, to_integers, to_number
+from sparkworks.functions.values import DATE, INTEGER, INTEGERS, NUMBER
 from sparkworks.sources.delimited import Field, Layout
 
 _EMPLOYEE_DETAILS = (
     Field("dept_id", 1, trimmed=True),
-    Field("salary", 2, to_integer, trimmed=True),
+    Field("salary", 2, INTEGER, trimmed=True),
     Field("emp_info", 3, trimmed=True),
 )
 
 # emp_id|dept_id|salary|emp_info
 EMPLOYEE = Layout(
     "employees",
-    (Field("emp_id", 0, to_integer, trimmed=True), *_EMPLOYEE_DETAILS),
+    (Field("emp_id", 0, INTEGER, trimmed=True), *_EMPLOYEE_DETAILS),
     separator="|",
     packed=True,
 )
@@ -33,7 +33,7 @@ CODE = Layout("codes", (Field("code", 0), Field("name", 1)), separator="|", pack
 # The same lines as relational joins read them: typed, and empty fields keep their place.
 TYPED_PRODUCT = Layout(
     "products",
-    (Field("id", 0, to_integer), Field("price", 1, to_integer), Field("code", 2)),
+    (Field("id", 0, INTEGER), Field("price", 1, INTEGER), Field("code", 2)),
     separator="|",
 )
 POSITIONAL_CODE = Layout("codes", CODE.fields, separator="|")
@@ -44,7 +44,7 @@ MOVIE = Layout("movies", (Field("title", 1), Field("genres", 2)), separator="::"
 # video_id|uploader|age|category & category|seconds|views|rating
 VIDEO = Layout(
     "videos",
-    (Field("video_id", 0), Field("categories", 3), Field("rating", 6, to_number, trimmed=True)),
+    (Field("video_id", 0), Field("categories", 3), Field("rating", 6, NUMBER, trimmed=True)),
     separator="|",
 )
 
@@ -53,30 +53,28 @@ TRIP = Layout(
     "trips",
     (
         Field("region", 0),
-        Field("trip_date", 1, to_date, problem="bad_date"),
-        Field("vehicles", 2, to_integer, problem="bad_number"),
-        Field("trips", 3, to_integer, problem="bad_number"),
+        Field("trip_date", 1, DATE, problem="bad_date"),
+        Field("vehicles", 2, INTEGER, problem="bad_number"),
+        Field("trips", 3, INTEGER, problem="bad_number"),
     ),
     separator=",",
 )
 
 # row column value
 MATRIX_CELL = Layout(
-    "cells", (Field("i", 0, to_integer), Field("j", 1, to_integer), Field("v", 2, to_integer))
+    "cells", (Field("i", 0, INTEGER), Field("j", 1, INTEGER), Field("v", 2, INTEGER))
 )
 
 # page target target ...
-ADJACENCY = Layout(
-    "links", (Field("src", 0, to_integer), Field("targets", slice(1, None), to_integers))
-)
+ADJACENCY = Layout("links", (Field("src", 0, INTEGER), Field("targets", 1, INTEGERS, rest=True)))
 
 # x y
 POINT = Layout(
     "points",
-    (Field("x", 0, to_number), Field("y", 1, to_number), Field("x_text", 0), Field("y_text", 1)),
+    (Field("x", 0, NUMBER), Field("y", 1, NUMBER), Field("x_text", 0), Field("y_text", 1)),
 )
 
 
 def vector_layout(dimensions: int) -> Layout:
     """Lines that begin with ``dimensions`` numbers, read as ``x0``, ``x1`` and so on."""
-    return Layout("points", tuple(Field(f"x{axis}", axis, to_number) for axis in range(dimensions)))
+    return Layout("points", tuple(Field(f"x{axis}", axis, NUMBER) for axis in range(dimensions)))

@@ -11,10 +11,14 @@ from sparkworks.sources.merge_store import MergeRule
 
 _STRETCH = "shiftright(line_no, 6) AS stretch"
 _BIT = "shiftleft(1L, int(line_no & 63))"
+# A batch from at most this many files names them in the scan of the ledger.
+_MAX_NAMED_FILES = 200
 
 
 def _fold(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("file_name", "stretch").agg(F.bit_or("seen").alias("seen"))
+    """Stored in file order, so that a scan for a few files skips most row groups."""
+    stretches = entries.groupBy("file_name", "stretch").agg(F.bit_or("seen").alias("seen"))
+    return stretches.sortWithinPartitions("file_name", "stretch")
 
 
 LEDGER = MergeRule("file_name string, stretch bigint, seen bigint", _fold)
@@ -25,9 +29,19 @@ def as_ledger(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("file_name", _STRETCH, f"{_BIT} AS seen")
 
 
-def not_in_ledger(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+def entries_for(ledger: DataFrame, lines: DataFrame) -> DataFrame:
+    """The part of a stored ledger that can concern these lines; a small batch reads little."""
+    if not ledger.inputFiles():
+        return ledger
+    names = [name for (name,) in lines.select("file_name").distinct().take(_MAX_NAMED_FILES + 1)]
+    if len(names) > _MAX_NAMED_FILES:
+        return ledger
+    return ledger.where(F.col("file_name").isin(names))
+
+
+def not_in_ledger(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` and ``line_no`` the ledger does not have."""
-    marked = lines.selectExpr("*", _STRETCH).join(
+    marked = rows.selectExpr("*", _STRETCH).join(
         ledger.hint("merge"), ["file_name", "stretch"], "left"
     )
-    return marked.where(f"(coalesce(seen, 0L) & {_BIT}) = 0").select(*lines.columns)
+    return marked.where(f"(coalesce(seen, 0L) & {_BIT}) = 0").select(*rows.columns)

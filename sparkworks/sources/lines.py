@@ -10,6 +10,7 @@ Both are read into the same columns:
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ LINE_SCHEMA = "file_name string, line_no bigint, line string, line_end string, l
 LINE_KEY = ("file_name", "line_no")
 ARRIVAL_ORDER = ("landed_at", *LINE_KEY)
 
+_IDLE_BELOW_SHARE_OF_CORES = 0.25
+_MIN_BYTES_TO_DEAL_OUT = 1024**2
 _BYTE_ORDER_MARK_BYTES = 3
 _LINE_WITH_END = r"[^\r\n]*(?:\r\n|\r|\n)"
 
@@ -49,6 +52,20 @@ def read_lines(
     return text_as_lines(spark.read.text(path)).where(files)
 
 
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_lines` for work on every word, which costs far more than moving the lines.
+
+    Input that cannot be split finely, such as a gzip file or one row group, is dealt out to all
+    cores. Input with enough splits is left where it is.
+    """
+    lines = read_lines(spark, path)
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() > cores * _IDLE_BELOW_SHARE_OF_CORES:
+        return lines
+    size = sum(filesystem.file_size(spark, unquote(uri)) for uri in lines.inputFiles())
+    return lines.repartition(cores) if size >= _MIN_BYTES_TO_DEAL_OUT else lines
+
+
 def read_relations(
     spark: SparkSession,
     paths: Sequence[str],
@@ -66,8 +83,11 @@ def read_relations(
 
 
 def is_line_table(spark: SparkSession, path: str) -> bool:
-    """Whether a path names Parquet data rather than text."""
-    return path.rstrip("/").endswith(".parquet") or filesystem.count(spark, path, "*.parquet") > 0
+    """Whether a path names Parquet data, partitioned or not, rather than text."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    entry = next(filesystem.find(spark, path, "{*.parquet,*=*}"), None)
+    return entry is not None and is_line_table(spark, entry)
 
 
 def require_line_numbers(lines: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ costs. Readers fold the changes together; now and then a merge stores that folde
 which keeps the number of folders to read small.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from sparkworks.plans.sizing import small_table
+from sparkworks.operators.aggregates import sum_by
 from sparkworks.sources.versions import Version, VersionedFolder
 
 # A version's label is its kind, followed by the batch id if the batch has one.
@@ -33,6 +35,13 @@ class MergeRule:
         return self.fold(rows) if self.fold else rows
 
 
+def sums(keys: Mapping[str, str], measures: Sequence[str]) -> MergeRule:
+    """The rule of a table that adds up integer ``measures``; ``keys`` maps names to SQL types."""
+    types = {**keys, **dict.fromkeys(measures, "bigint")}
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
+    return MergeRule(schema, partial(sum_by, keys=list(keys), measures=measures))
+
+
 @dataclass(frozen=True)
 class MergeStore:
     """Named tables below ``path`` that every merge changes together.
@@ -66,9 +75,10 @@ class MergeStore:
         absorbed = live if shrinks and len(live) >= self.max_live_versions else []
         folded = {}
         for name, rule in self.tables.items():
-            stored = self._stored(name, absorbed)
-            rows = changes[name].to(stored.schema)
-            folded[name] = rule.apply(rows.union(stored) if absorbed else rows)
+            rows = changes[name].to(T.StructType.fromDDL(rule.schema))
+            if absorbed:
+                rows = rows.union(self._stored(name, absorbed))
+            folded[name] = rule.apply(rows)
         kind = _FULL if absorbed else _CHANGES
         self._folder.commit(f"{kind}-{batch_id}" if batch_id else kind, folded)
         return True
@@ -87,11 +97,7 @@ class MergeStore:
         return VersionedFolder(self.spark, self.path)
 
     def _stored(self, name: str, versions: list[Version]) -> DataFrame:
-        schema = self.tables[name].schema
-        if not versions:
-            return small_table(self.spark, [], schema)
-        paths = (version.table_path(name) for version in versions)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._folder.read(versions, name, self.tables[name].schema)
 
 
 def _live(versions: list[Version]) -> list[Version]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkworks import filesystem
 from sparkworks.plans.concurrency import Action, in_background
-from sparkworks.sources.delimited import Layout, accepted, rejected
+from sparkworks.sources.delimited import Layout
 from sparkworks.sources.layouts import ADJACENCY, MATRIX_CELL, vector_layout
 from sparkworks.sources.lines import read_lines
 from sparkworks.sources.sinks import write_table
@@ -32,16 +32,14 @@ class Screen:
 
     def records(self, lines: DataFrame, layout: Layout, skip_short: bool = False) -> DataFrame:
         """The valid records. With ``skip_short``, lines with too few fields are no error."""
-        parsed = layout.parse(lines)
-        malformed = rejected(parsed, skip_short)
         if self.on_error == "fail":
-            if (first := malformed.first()) is not None:
+            if (first := layout.rejects(lines, skip_short).first()) is not None:
                 place = f"{first.file_name}:{first.line_no}" if first.line_no else first.file_name
                 raise MalformedLineError(f"{layout.name}, {place}: {first.status}: {first.line!r}")
         elif self.on_error == "quarantine":
             path = filesystem.join(self.quarantine_path, layout.name)
-            self.start(lambda: write_table(malformed, path))
-        return accepted(parsed)
+            self.start(lambda: write_table(layout.rejects(lines, skip_short), path))
+        return layout.records(lines)
 
 
 @contextmanager

@@ -3,20 +3,40 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkworks import filesystem
 from sparkworks.functions import ColumnOrName, as_column
+from sparkworks.operators.relational import sort_by_key
 
 SaveMode = Literal["overwrite", "errorifexists", "append"]
 # A value, or a tuple of values and further tuples.
 Nested = ColumnOrName | tuple
 
 NULL_TEXT = "null"
+# What Spark and its committers leave in an output folder, as a glob pattern.
+_OUTPUT_FILES = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+
+
+def check_writable(spark: SparkSession, path: str, mode: SaveMode) -> None:
+    """Raise ``FileExistsError`` unless ``path`` may be written in this mode.
+
+    Spark's overwrite mode replaces whatever it finds, so a mistyped path must not get that far:
+    only a folder of part files, the output of an earlier run, may be replaced.
+    """
+    if mode == "append" or not filesystem.exists(spark, path):
+        return
+    if mode == "errorifexists":
+        raise FileExistsError(f"the output {path} exists already")
+    entries, own = (filesystem.count(spark, path, names) for names in ("*", _OUTPUT_FILES))
+    if entries > own or not filesystem.is_folder(spark, path):
+        raise FileExistsError(f"{path} holds something other than the output of an earlier run")
 
 
 def write_table(rows: DataFrame, path: str, mode: SaveMode = "overwrite") -> DataFrame:
     """Write rows as Parquet and return the written table."""
+    check_writable(rows.sparkSession, path, mode)
     rows.write.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -38,8 +58,14 @@ def write_kv(
     keys: Sequence[ColumnOrName],
     values: Sequence[ColumnOrName],
     mode: SaveMode = "overwrite",
+    sort: bool = False,
 ) -> None:
-    """Write ``key<TAB>value`` lines; several keys or values are joined by commas."""
+    """Write ``key<TAB>value`` lines; several keys or values are joined by commas.
+
+    With ``sort``, the files read in name order are in key order; joined keys compare as text.
+    """
+    if sort:
+        rows = sort_by_key(rows, keys, as_text=len(keys) > 1)
     _write_lines(rows, path, F.concat_ws("\t", joined(keys, ","), joined(values, ",")), mode)
 
 
@@ -64,4 +90,5 @@ def _bracketed(shape: Nested) -> Column:
 
 
 def _write_lines(rows: DataFrame, path: str, line: Column, mode: SaveMode) -> None:
+    check_writable(rows.sparkSession, path, mode)
     rows.select(line.alias("line")).write.mode(mode).text(path)

@@ -5,7 +5,7 @@ that stops half way leaves a subfolder without a marker, which readers pass over
 renamed or removed, so this holds on object stores too. One writer at a time is assumed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote, unquote
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkworks import filesystem
 from sparkworks.plans.concurrency import run_together
+from sparkworks.plans.sizing import small_table
 from sparkworks.sources.sinks import write_table
 
 COMMIT_MARKER = "_COMMITTED"
@@ -45,9 +46,12 @@ class VersionedFolder:
         markers = filesystem.find(self.spark, self.path, f"{_ANY_VERSION}/{COMMIT_MARKER}")
         return sorted(_version_at(marker.rpartition("/")[0]) for marker in markers)
 
-    def latest(self) -> Version | None:
-        """The newest complete version, if there is one."""
-        return max(self.versions(), default=None)
+    def read(self, versions: Sequence[Version], name: str, schema: str) -> DataFrame:
+        """The rows that these versions hold of one table."""
+        if not versions:
+            return small_table(self.spark, [], schema)
+        paths = (version.table_path(name) for version in versions)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def commit(self, label: str, tables: Mapping[str, DataFrame]) -> Version:
         """Write the tables as the next version; readers see all of them or none."""
@@ -66,6 +70,22 @@ class VersionedFolder:
         return version
 
 
+class Report:
+    """A table that is replaced as a whole; readers always find a complete edition."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._editions = VersionedFolder(spark, path)
+        self._schema = schema
+
+    def publish(self, rows: DataFrame) -> None:
+        """Make ``rows`` the current edition."""
+        self._editions.commit("edition", {"rows": rows})
+
+    def read(self) -> DataFrame:
+        """The current edition; empty before the first."""
+        return self._editions.read(self._editions.versions()[-1:], "rows", self._schema)
+
+
 def _version_at(path: str) -> Version:
     number, _, label = path.rpartition("/")[2].removeprefix("v").partition("-")
     return Version(int(number), unquote(label), path)

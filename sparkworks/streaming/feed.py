@@ -56,4 +56,4 @@ def replay(spark: SparkSession, table_path: str, batches: int = 3) -> Feed:
         rows_per_file = math.ceil(table.count() / batches)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path)
         table = spark.read.schema(LINE_SCHEMA).parquet(table_path)
-    return Feed(table_path, files_per_batch=math.ceil(len(table.inputFiles()) / batches))
+    return Feed(table_path, files_per_batch=max(round(len(table.inputFiles()) / batches), 1))

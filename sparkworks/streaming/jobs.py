@@ -1,127 +1,126 @@
 """Streaming jobs. Each takes a feed and the folder it keeps its tables and its progress in.
 
-Totals with a handful of groups live in Spark's state store. Those that grow with the data are
-summed per batch and merged into a stored table, so the executors hold no state for them.
+Totals with a handful of groups live in Spark's state store. State that grows with the stream, and
+that no watermark may expire, is merged into stored tables instead, so executors hold none of it.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkworks.analytics.employees import HIGH_SALARY, high_earners, top_paid_current
+from sparkworks.analytics.employees import (
+    HIGH_SALARY,
+    current_records,
+    high_earners,
+    top_paid_current,
+)
 from sparkworks.analytics.points import drift_report, in_the_plane
-from sparkworks.analytics.trips import MEASURES, weekday_report, weekly_report
 from sparkworks.analytics.videos import category_ratings, rank_categories
-from sparkworks.jobs.incremental import CURRENT_EMPLOYEES
+from sparkworks.filesystem import join
+from sparkworks.jobs.incremental import TripTotals, WeekdayTripTable, WeeklyTripTable
 from sparkworks.jobs.points import read_centres
-from sparkworks.operators.aggregates import sum_by
 from sparkworks.operators.joins import join_unique, last_per_key
 from sparkworks.operators.kmeans import assign_clusters, update_centres
 from sparkworks.operators.matrix import CELL, matrix_add
 from sparkworks.operators.words import word_count
 from sparkworks.plans.sizing import measure
 from sparkworks.sources import layouts
-from sparkworks.sources.delimited import accepted, rejected
 from sparkworks.sources.lines import LINE_KEY, read_lines
-from sparkworks.sources.merge_store import MergeRule
+from sparkworks.sources.merge_store import MergeRule, MergeStore, sums
 from sparkworks.sources.sinks import NULL_TEXT
+from sparkworks.sources.versions import Report
 from sparkworks.streaming.feed import Feed
-from sparkworks.streaming.outputs import Outputs, RunningJob, with_large_state
+from sparkworks.streaming.outputs import RunningJob, appending, publishing, start_job
 
-WORD_COUNTS = MergeRule(
-    "word string, count bigint", partial(sum_by, keys=["word"], measures=["count"])
-)
-WEEKDAY_TRIPS = MergeRule(
-    "region string, day string, trips bigint, vehicles bigint",
-    partial(sum_by, keys=["region", "day"], measures=MEASURES),
-)
-WEEKLY_TRIPS = MergeRule(
-    "region string, week_start date, trips bigint, vehicles bigint, late_reports bigint",
-    partial(sum_by, keys=["region", "week_start"], measures=[*MEASURES, "late_reports"]),
-)
+WORD_COUNTS = sums({"word": "string"}, ["count"])
 MATRIX_SUM = MergeRule("i bigint, j bigint, v bigint", matrix_add)
 NAMED_PRODUCTS = MergeRule("file_name string, line_no bigint, id string, price string, name string")
+CURRENT_PAY = MergeRule(
+    "emp_id bigint, dept_id string, salary bigint, "
+    "file_name string, line_no bigint, landed_at timestamp",
+    current_records,
+)
+
+TOP_PAID_SCHEMA = "rank int, emp_id bigint, dept_id string, salary bigint"
+RANKING_SCHEMA = "category string, rank int, listings bigint, avg_rating double"
+DRIFT_SCHEMA = "cluster bigint, size bigint, mean_x double, mean_y double, drift double"
 
 
 def stream_word_counts(spark: SparkSession, feed: Feed, output_path: str) -> RunningJob:
     """Keep ``(word, count)`` current while text arrives."""
-    outputs = Outputs(spark, feed, output_path)
     text = feed.lines(spark).select("line")
-    return outputs.running(outputs.merge("counts", text, WORD_COUNTS, word_count))
+    return _merge_batches(text, feed, output_path, WORD_COUNTS, word_count)
+
+
+def stream_matrix_increments(spark: SparkSession, feed: Feed, output_path: str) -> RunningJob:
+    """Keep a sparse matrix current by adding each arriving cell to its position."""
+    cells = layouts.MATRIX_CELL.records(feed.lines(spark)).select(*CELL)
+    return _merge_batches(cells, feed, output_path, MATRIX_SUM)
+
+
+def stream_named_products(
+    spark: SparkSession, feed: Feed, code_path: str, output_path: str
+) -> RunningJob:
+    """Append arriving products with their name from a standing code list, or the name ``null``."""
+    codes = layouts.CODE.records(read_lines(spark, code_path, numbered=True))
+    codes = codes.select("code", "name", *LINE_KEY)
+    names = measure(last_per_key(codes, ["code"], LINE_KEY).drop(*LINE_KEY))
+
+    def with_names(products: DataFrame) -> DataFrame:
+        return join_unique(products, names, "code").fillna({"name": NULL_TEXT})
+
+    products = layouts.PRODUCT.records(feed.lines(spark))
+    return _merge_batches(products, feed, output_path, NAMED_PRODUCTS, with_names)
 
 
 def stream_weekday_trips(spark: SparkSession, feed: Feed, output_path: str) -> RunningJob:
     """Keep trips and vehicles per region and weekday current; a redelivered line counts once."""
-    outputs = Outputs(spark, feed, output_path)
-    records = _first_deliveries(outputs)
-    return outputs.running(outputs.merge("report", records, WEEKDAY_TRIPS, weekday_report))
+    return _total_trips(spark, feed, output_path, WeekdayTripTable)
 
 
 def stream_weekly_trips(spark: SparkSession, feed: Feed, output_path: str) -> RunningJob:
     """Keep each region's totals per calendar week current, correcting weeks as late lines land."""
-    outputs = Outputs(spark, feed, output_path)
-    records = _first_deliveries(outputs)
-    return outputs.running(outputs.merge("weeks", records, WEEKLY_TRIPS, weekly_report))
+    return _total_trips(spark, feed, output_path, WeeklyTripTable)
 
 
 def stream_high_salaries(
     spark: SparkSession, feed: Feed, output_path: str, threshold: int = HIGH_SALARY
 ) -> RunningJob:
     """Append every employee record that reaches the salary threshold, exactly once."""
-    outputs = Outputs(spark, feed, output_path)
-    parsed = layouts.EMPLOYEE_ANY_ID.parse(feed.lines(spark))
-    outputs.append("quarantine", rejected(parsed))
-    selected = high_earners(accepted(parsed), threshold).select(*LINE_KEY, "emp_id", "salary")
-    return outputs.running(outputs.append("selected", selected))
+    lines, layout = feed.lines(spark), layouts.EMPLOYEE_ANY_ID
+    selected = high_earners(layout.records(lines), threshold).select(*LINE_KEY, "emp_id", "salary")
+    folder = join(output_path, "selected")
+    writers = {
+        "selected": appending(selected, folder),
+        "quarantine": appending(layout.rejects(lines), join(output_path, "quarantine")),
+    }
+    reader = spark.read.schema(selected.schema)
+    return start_job(feed, output_path, writers, lambda: reader.parquet(folder))
 
 
 def stream_top_paid(spark: SparkSession, feed: Feed, output_path: str, k: int = 3) -> RunningJob:
     """Keep the list of best-paid employees current while raises and cuts arrive out of order.
 
-    A cut can bring anyone onto the list, so everybody's current record is stored beside it.
+    A cut can bring anyone onto the list, so everybody's current pay is stored beside it.
     """
-    outputs = Outputs(spark, feed, output_path)
-    best = outputs.report("top_paid", "rank int, emp_id bigint, dept_id string, salary bigint")
-    outputs.merge(
-        "employees",
-        layouts.EMPLOYEE.records(feed.lines(spark, numbered=True)),
-        CURRENT_EMPLOYEES,
-        then=lambda current: best.publish(top_paid_current(current, k)),
-    )
-    return outputs.running(best.read)
-
-
-def stream_named_products(
-    spark: SparkSession, feed: Feed, code_path: str, output_path: str
-) -> RunningJob:
-    """Append arriving products with their name from a standing code list, or the name ``null``."""
-    codes = layouts.CODE.records(read_lines(spark, code_path, numbered=True))
-    codes = codes.select("code", "name", *LINE_KEY)
-    names = measure(last_per_key(codes, ["code"], LINE_KEY).drop(*LINE_KEY))
+    pay = MergeStore(spark, join(output_path, "table"), {"rows": CURRENT_PAY})
+    best = Report(spark, join(output_path, "report"), TOP_PAID_SCHEMA)
 
-    def with_names(products: DataFrame) -> DataFrame:
-        return join_unique(products, names, "code").fillna({"name": NULL_TEXT})
+    def update(batch: DataFrame, batch_id: int) -> None:
+        pay.merge({"rows": batch}, f"batch-{batch_id}")
+        best.publish(top_paid_current(pay.read("rows"), k))
 
-    outputs = Outputs(spark, feed, output_path)
-    products = layouts.PRODUCT.records(feed.lines(spark))
-    return outputs.running(outputs.merge("products", products, NAMED_PRODUCTS, with_names))
+    records = layouts.EMPLOYEE.records(feed.lines(spark, numbered=True)).drop("emp_info")
+    writers = {"table": records.writeStream.foreachBatch(update)}
+    return start_job(feed, output_path, writers, best.read)
 
 
 def stream_category_ranking(spark: SparkSession, feed: Feed, output_path: str) -> RunningJob:
     """Keep the ranking of all video categories by mean rating current."""
-    outputs = Outputs(spark, feed, output_path)
-    schema = "category string, rank int, listings bigint, avg_rating double"
-    ranking = outputs.report("ranking", schema)
+    ranking = Report(spark, join(output_path, "report"), RANKING_SCHEMA)
     ratings = category_ratings(layouts.VIDEO.records(feed.lines(spark)))
-    outputs.complete("ranking", ratings, lambda totals: ranking.publish(rank_categories(totals)))
-    return outputs.running(ranking.read)
-
-
-def stream_matrix_increments(spark: SparkSession, feed: Feed, output_path: str) -> RunningJob:
-    """Keep a sparse matrix current by adding each arriving cell to its position."""
-    outputs = Outputs(spark, feed, output_path)
-    cells = layouts.MATRIX_CELL.records(feed.lines(spark)).select(*CELL)
-    return outputs.running(outputs.merge("matrix", cells, MATRIX_SUM))
+    writer = publishing(ratings, lambda totals: ranking.publish(rank_categories(totals)))
+    return start_job(feed, output_path, {"report": writer}, ranking.read)
 
 
 def stream_cluster_drift(
@@ -129,20 +128,38 @@ def stream_cluster_drift(
 ) -> RunningJob:
     """Assign arriving points to fixed centres and keep each cluster's size, mean and drift."""
     centres = read_centres(spark, centres_path)
-    outputs = Outputs(spark, feed, output_path)
-    schema = "cluster bigint, size bigint, mean_x double, mean_y double, drift double"
-    clusters = outputs.report("clusters", schema)
+    drift = Report(spark, join(output_path, "report"), DRIFT_SCHEMA)
     points = in_the_plane(layouts.POINT.records(feed.lines(spark)))
-    totals = update_centres(assign_clusters(points, centres), dimensions=2)
-    outputs.complete("clusters", totals, lambda rows: clusters.publish(drift_report(rows, centres)))
-    return outputs.running(clusters.read)
+    means = update_centres(assign_clusters(points, centres), dimensions=2)
+    writer = publishing(means, lambda totals: drift.publish(drift_report(totals, centres)))
+    return start_job(feed, output_path, {"report": writer}, drift.read)
 
 
-def _first_deliveries(outputs: Outputs) -> DataFrame:
-    """Valid dispatch records, each line once, with the malformed ones quarantined.
+def _merge_batches(
+    stream: DataFrame,
+    feed: Feed,
+    output_path: str,
+    rule: MergeRule,
+    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> RunningJob:
+    """Merge each batch's ``changes`` into a stored table, which knows a repeat by its batch id."""
+    store = MergeStore(stream.sparkSession, join(output_path, "table"), {"rows": rule})
 
-    A line can come again at any distance, so there is no watermark and its key is kept for good.
-    """
-    parsed = layouts.TRIP.parse(outputs.feed.lines(with_large_state(outputs.spark), numbered=True))
-    outputs.append("quarantine", rejected(parsed))
-    return accepted(parsed).dropDuplicates(list(LINE_KEY))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store.merge({"rows": changes(batch)}, f"batch-{batch_id}")
+
+    writers = {"table": stream.writeStream.foreachBatch(merge)}
+    return start_job(feed, output_path, writers, lambda: store.read("rows"))
+
+
+def _total_trips(
+    spark: SparkSession, feed: Feed, output_path: str, kind: type[TripTotals]
+) -> RunningJob:
+    """Merge dispatch lines into a table whose ledger knows a repeated line at any distance."""
+    table = kind(spark, join(output_path, "table"))
+    lines = feed.lines(spark, numbered=True)
+    writers = {
+        "table": lines.writeStream.foreachBatch(lambda batch, _: table.merge(batch)),
+        "quarantine": appending(layouts.TRIP.rejects(lines), join(output_path, "quarantine")),
+    }
+    return start_job(feed, output_path, writers, table.read)

@@ -1,40 +1,21 @@
-"""Stream outputs that take every line exactly once, across stops and restarts.
+"""Starting, awaiting and stopping the queries of a streaming job.
 
 A job keeps everything below one folder: its tables, and in ``_progress`` Spark's record of how
-far it has read. Spark repeats the batch it was in when it stopped, and each output here is made
-so that the repeat does no harm.
+far it has read. After a stop Spark repeats the batch it was in, so every output must make that
+repeat harmless.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkworks import filesystem
-from sparkworks.plans.iteration import derived_session
-from sparkworks.plans.sizing import small_table
-from sparkworks.sources.merge_store import MergeRule, MergeStore
-from sparkworks.sources.versions import VersionedFolder
 from sparkworks.streaming.feed import Feed
 
-Transform = Callable[[DataFrame], DataFrame]
-Reader = Callable[[], DataFrame]
-
-_ROWS = "rows"
 _POLL_SECONDS = 0.5
-# State that grows with the stream belongs on disk and not on the executors' heaps.
-_LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def with_large_state(spark: SparkSession) -> SparkSession:
-    """A session like ``spark`` for streams whose state has no bound."""
-    return derived_session(spark, _LARGE_STATE_SETTINGS)
 
 
 @dataclass(frozen=True)
@@ -42,13 +23,14 @@ class RunningJob:
     """The queries of a started job. ``result()`` reads its output as of the last batch."""
 
     queries: Sequence[StreamingQuery]
-    result: Reader
+    result: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
         """Block until all queries have ended and return the result. If one fails, all stop."""
         try:
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
-                continue
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             self.stop()
         return self.result()
@@ -59,77 +41,28 @@ class RunningJob:
             query.stop()
 
 
-@dataclass(frozen=True)
-class Outputs:
-    """Starts a job's queries. Each method starts one and returns a reader for what it writes."""
-
-    spark: SparkSession
-    feed: Feed
-    path: str
-    queries: list[StreamingQuery] = field(default_factory=list)
-
-    def append(self, name: str, stream: DataFrame) -> Reader:
-        """Append to a Parquet folder; Spark's file sink hides the files of unfinished batches."""
-        folder = self._folder(name)
-        self._start(name, stream.writeStream.format("parquet").option("path", folder))
-        return lambda: self.spark.read.schema(stream.schema).parquet(folder)
-
-    def merge(
-        self,
-        name: str,
-        stream: DataFrame,
-        rule: MergeRule,
-        changes: Transform = lambda batch: batch,
-        then: Callable[[DataFrame], None] | None = None,
-    ) -> Reader:
-        """Merge each batch's ``changes`` into a stored table, which ``then`` gets afterwards."""
-        store = MergeStore(self.spark, self._folder(name), {_ROWS: rule})
-
-        def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            if not store.merge({_ROWS: changes(batch)}, f"batch-{batch_id}"):
-                # The table has this batch, but a stateful stream must still see it run.
-                batch.write.format("noop").mode("overwrite").save()
-            if then:
-                then(store.read(_ROWS))
-
-        self._start(name, stream.writeStream.foreachBatch(merge_batch))
-        return lambda: store.read(_ROWS)
-
-    def complete(self, name: str, aggregate: DataFrame, then: Callable[[DataFrame], None]) -> None:
-        """Hand the whole of a streaming aggregate to ``then`` after each batch."""
-        writer = aggregate.writeStream.outputMode("complete")
-        self._start(name, writer.foreachBatch(lambda totals, _: then(totals)))
-
-    def report(self, name: str, schema: str) -> "Report":
-        """A place for a report that is replaced as a whole."""
-        return Report(VersionedFolder(self.spark, self._folder(name)), schema)
-
-    def running(self, result: Reader) -> RunningJob:
-        """The job made of the queries started so far."""
-        return RunningJob(tuple(self.queries), result)
-
-    def _folder(self, *names: str) -> str:
-        return filesystem.join(self.path, *names)
-
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", self._folder("_progress", name))
-        self.queries.append(writer.trigger(**self.feed.trigger).start())
+def start_job(
+    feed: Feed,
+    output_path: str,
+    writers: Mapping[str, DataStreamWriter],
+    result: Callable[[], DataFrame],
+) -> RunningJob:
+    """Start one query per named writer, all of them or none."""
+    queries = []
+    with ExitStack() as unless_all_start:
+        for name, writer in writers.items():
+            progress = filesystem.join(output_path, "_progress", name)
+            queries.append(writer.trigger(**feed.trigger).start(checkpointLocation=progress))
+            unless_all_start.callback(queries[-1].stop)
+        unless_all_start.pop_all()
+    return RunningJob(queries, result)
 
 
-@dataclass(frozen=True)
-class Report:
-    """A table that is replaced as a whole; readers always find a complete edition."""
-
-    editions: VersionedFolder
-    schema: str
-
-    def publish(self, rows: DataFrame) -> None:
-        """Make ``rows`` the current edition."""
-        self.editions.commit("edition", {_ROWS: rows})
-
-    def read(self) -> DataFrame:
-        """The current edition; empty before the first."""
-        spark, latest = self.editions.spark, self.editions.latest()
-        if latest is None:
-            return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(latest.table_path(_ROWS))
+def appending(stream: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer to a Parquet folder. Spark's file sink hides the files of unfinished batches."""
+    return stream.writeStream.format("parquet").option("path", folder)
+
+
+def publishing(aggregate: DataFrame, publish: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """A writer that hands the whole of a streaming aggregate to ``publish`` after each batch."""
+    return aggregate.writeStream.outputMode("complete").foreachBatch(lambda rows, _: publish(rows))

@@ -8,14 +8,20 @@ from sparkworks.plans.staging import release_scratch
 from sparkworks.session import build_session
 from tests.odd_tables import write_odd_tables
 
+# All but the first setting only shorten the thousands of tiny jobs that the tests run.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
+    " -XX:ReservedCodeCacheSize=256m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "sparkworks-tests",
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
-    )
+    session = build_session("sparkworks-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     release_scratch(session)

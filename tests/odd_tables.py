@@ -9,7 +9,10 @@ from tests.support import line, write_line_table
 
 ANY_TABLE = [None, "", " ", "\t", "|", "||||||||", ",,,,", "::::::", "header|a|b|c,d,e,f g h::i::j"]
 INTEGERS = ["0", "-0", "+7", "007", "-3", "4000000000", "", " 5", "5 ", "1.0", "1e3", "٣", "9" * 19]
-NUMBERS = ["4.5", "5.", ".5", "-1", "+2e-1", " 3 ", "NaN", "Infinity", "1e999", "4,5", "1d", ".", ""]
+NUMBERS = [
+    *("4.5", "5.", ".5", "-1", "+2e-1", " 3 "),
+    *("NaN", "Infinity", "1e999", "4,5", "1d", ".", ""),
+]
 DATES = [
     *("1/1/2024", "01/08/2024", "2/29/2024", "12/31/2023", "1/7/2024", "10/10/1582"),
     *("2/29/2023", "13/1/2024", "0/1/2024", "1/5/24", "1/1/0000", " 1/1/2024", "2024-01-01", ""),
@@ -19,6 +22,8 @@ WORDS = [
     *("\x0b", "\x0bin\x01", "mid\x0bdle", "comma,", "null", " "),
 ]
 GAPS = [" ", " ", " ", "  ", "\t", "\f", " \r "]
+CELL_VALUES = ["0", "-2", "3", "70000", ""]
+MATRIX_FILES = ["matrix_a", "matrix_b", "matrix_b", "matrix_c", "matrix_a.bak", "Matrix_B"]
 CODES = ["1", "01", "1 ", "k0", "T", "unlisted", ""]
 
 
@@ -47,6 +52,9 @@ def write_odd_tables(folder, rows_per_table=160):
     def index():
         return hot("0", ["01", "+2", "x", *map(str, range(30))])
 
+    def ending():
+        return hot("\n", ["\r\n", None])
+
     makers = {
         "corpus_lines": lambda: spaced(some(["the", *WORDS], 8)),
         "employee_lines": lambda: delimited(
@@ -75,21 +83,23 @@ def write_odd_tables(folder, rows_per_table=160):
         "trip_lines": lambda: delimited(
             ",", hot("R0", ["", "r0", " R0", "R1"]), hot(DATES[0], DATES), amount(1), amount(10)
         ),
-        "matrix_lines": lambda: spaced([index(), index(), rng.choice(["0", "-2", "3", "70000", ""])]),
+        "matrix_lines": lambda: spaced([index(), index(), rng.choice(CELL_VALUES)]),
         "link_lines": lambda: spaced([index() for _ in range(rng.randrange(5))]),
-        "point_lines": lambda: hot("0 0", ["-0 0.0", "2 2", *[spaced([coordinate(), coordinate()])] * 9]),
+        "point_lines": lambda: hot(
+            "0 0", ["-0 0.0", "2 2", *[spaced([coordinate(), coordinate()])] * 9]
+        ),
     }
     files = {
         "product_lines": ["relation_a", "old_relation_a.txt", "RELATION_A"],
         "code_lines": ["relation_b", "RELATION_A", "not_relation_a"],
-        "matrix_lines": ["matrix_a", "matrix_b", "matrix_b", "matrix_c", "matrix_a.bak", "Matrix_B"],
+        "matrix_lines": MATRIX_FILES,
     }
     for table, make in makers.items():
         names = files.get(table, ["big.txt", "B.txt", "a b+c%20.txt", "é.txt", "￮", "🌾"])
         texts = [make() for _ in range(rows_per_table)] + (ANY_TABLE if rows_per_table else [])
         numbers = rng.sample(range(1, 1000), len(texts))
         rows = [
-            line(text, hot(names[0], names), number, rng.randrange(40) / 4, hot("\n", ["\r\n", None]))
+            line(text, hot(names[0], names), number, rng.randrange(40) / 4, ending())
             for text, number in zip(texts, numbers)
         ]
         redelivered = rows[::5] + rows[:1] * 30 if table == "trip_lines" else []

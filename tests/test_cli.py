@@ -14,7 +14,8 @@ def test_every_command_has_help(capsys):
 
 
 def test_options_reach_the_job(tmp_path):
-    points, out = write_folder(tmp_path / "in", {"points": "0 0\n2 2\n9 9\n"}), str(tmp_path / "out")
+    points = write_folder(tmp_path / "in", {"points": "0 0\n2 2\n9 9\n"})
+    out = str(tmp_path / "out")
     main(["cluster-points", points, out, "--start", "[[0, 0], [8, 8]]", "--iterations", "1"])
     assert output_lines(out) == ["0\t1.0 1.0", "1\t9.0 9.0"]
 

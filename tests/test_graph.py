@@ -16,6 +16,7 @@ from sparkworks.operators.pagerank import (
     standard_pagerank,
 )
 from sparkworks.plans.sizing import MIN_SHARE_SETTING, small_table
+from sparkworks.plans.staging import checkpoint
 from sparkworks.queries import links
 from sparkworks.queries.tables import records_of
 from tests.support import assert_rows
@@ -73,6 +74,27 @@ def test_pagerank_keeps_pages_without_in_links_at_their_start(spark):
     assert_rows(into_two, [(0, 2, 1, 0.125), (1, 2, 1, 0.178125)])
 
 
+def test_an_edge_table_gives_the_same_graph_as_its_adjacency_lists(spark):
+    edges = small_table(spark, pages_and_links(FOUR_PAGES)[1], "src bigint, dst bigint")
+    graph = LinkGraph.from_edges(edges, pages=spark.range(5))
+    expected = pagerank(graph_of(spark, [*FOUR_PAGES, (4, [])])).collect()
+    assert_rows(pagerank(graph), expected)
+
+
+def test_pagerank_survives_losing_every_cached_block_after_each_step(spark):
+    lost = []
+
+    def keep_then_lose_blocks(ranks):
+        kept = checkpoint(ranks)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(cached.unpersist(True))
+        return kept
+
+    ranks = pagerank(graph_of(spark, FOUR_PAGES), keep=keep_then_lose_blocks)
+    assert lost
+    assert_rows(ranks, [(1, 0.3946328125), (2, 0.29515625), (3, 0.18890625)])
+
+
 def test_standard_pagerank_stops_at_the_step_limit(spark):
     ranks, steps = standard_pagerank(graph_of(spark, FOUR_PAGES), max_iterations=3)
     expected = [0.09133056640625, 0.37310888671875, 0.28463916015625, 0.25092138671875]
@@ -97,7 +119,8 @@ def test_converged_pagerank_matches_a_plain_loop(spark, tables):
 
 
 def test_components_match_a_search_from_each_page(spark, tables):
-    assert_rows(links.link_components(spark, tables), components_by_queue(read_lists(spark, tables)))
+    expected = components_by_queue(read_lists(spark, tables))
+    assert_rows(links.link_components(spark, tables), expected)
 
 
 def test_components_of_long_chains_a_star_and_lone_pages(spark, configure):

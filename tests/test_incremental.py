@@ -9,8 +9,9 @@ from pyspark.errors import SparkRuntimeException
 from sparkworks.jobs.incremental import CodeTable, DailyTripTable, EmployeeTable, merge_word_index
 from sparkworks.operators.aggregates import sum_by
 from sparkworks.plans.sizing import small_table
+from sparkworks.sources.ledger import entries_for
 from sparkworks.sources.merge_store import MergeRule, MergeStore
-from tests.support import assert_rows, file_lines, line, lines_frame, write_folder
+from tests.support import assert_rows, file_lines, line, lines_frame, plan_of, write_folder
 
 TOTALS = MergeRule("key string, total bigint", partial(sum_by, keys=["key"], measures=["total"]))
 
@@ -44,6 +45,13 @@ def test_a_trip_line_counts_once_within_and_across_batches(spark, tmp_path):
     assert_rows(daily, [("R", date(2024, 1, 5), 5, 50, 5)])
 
 
+def test_a_batch_reads_only_the_ledger_entries_of_its_own_files(spark, tmp_path):
+    table = DailyTripTable(spark, str(tmp_path))
+    table.merge(lines_frame(spark, [line("R,1/5/2024,1,10", name) for name in ("old", "new")]))
+    entries = entries_for(table.read("ledger"), lines_frame(spark, [line("", "new")]))
+    assert "EqualTo(file_name,new)" in plan_of(entries)
+
+
 def test_only_appended_lines_are_added_to_the_word_index(spark, tmp_path):
     table = str(tmp_path / "index")
     merge_word_index(spark, write_folder(tmp_path / "in", {"log": "a b a\n"}), table)

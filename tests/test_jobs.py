@@ -111,6 +111,12 @@ def test_an_output_replaces_neither_input_nor_foreign_files(spark, tmp_path):
     assert (tmp_path / "notes" / "keep.txt").read_text() == "mine"
 
 
+def test_a_job_does_not_replace_the_quarantine_it_is_reading(spark, run, out):
+    run(media.count_genres, MOVIES)
+    with pytest.raises(ValueError, match="would replace the input"):
+        media.count_genres(spark, f"{out}_quarantine/movies", out)
+
+
 def test_top_categories_are_written_lowest_first_and_rounded_half_up(run):
     assert run(media.find_top_categories, VIDEOS) == ["People 4.0313", "Music 4.7500"]
     assert run(media.find_top_categories, VIDEOS, k=1) == ["Music 4.7500"]
@@ -153,6 +159,13 @@ def test_lookups_in_a_shared_folder(run):
     assert (sorted(ordered[:2]), ordered[2:]) == (expected[:2], expected[2:])
 
 
+def test_code_order_can_hold_across_files(run, out, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = run(products.name_products_in_code_order, SHOP, across_files=True, strategy="merge")
+    assert [text[0] for text in lines] == ["1", "2", "3", "4"]
+    assert len(output_files(out)) > 1
+
+
 def test_four_joins(spark, tmp_path, out):
     shop = write_folder(tmp_path / "in", SHOP)
     paths = (f"{shop}/relation_a", f"{shop}/relation_b")
@@ -183,6 +196,12 @@ def test_matrix_sum_and_product(run):
     assert sorted(product) == ["0,0\t19", "0,1\t14", "1,0\t43", "1,1\t26"]
 
 
+def test_sorted_output_is_in_the_order_of_the_key_text(run, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    cells = {"cells": "".join(f"{i} 0 1\n" for i in range(30))}
+    assert run(matrices.add_matrices, cells, sort=True) == sorted(f"{i},0\t1" for i in range(30))
+
+
 def test_page_ranks(run):
     written = dict(map(float, text.split("\t")) for text in run(links.rank_pages, LINKS))
     assert written == pytest.approx(dict(THREE_STEP_RANKS))

@@ -51,6 +51,11 @@ def test_no_task_gets_a_whole_hot_key(spark, as_if_huge, configure, payload):
     assert largest_partition_share(joined) < 0.15
 
 
+def test_few_rows_that_make_many_pairs_are_not_left_to_one_task(spark):
+    side = spark.range(500).selectExpr("id div 1000 AS k", "id")
+    assert largest_partition_share(equi_join(side, side.toDF("k", "other"), "k")) < 0.4
+
+
 def test_last_per_key_keeps_whole_rows(codes):
     expected = [("K", "kitchen", 1), ("T", "games", 3), ("G", "garden", 4)]
     assert_rows(last_per_key(codes, ["code"], ["line"]), expected)

@@ -68,6 +68,13 @@ def test_assignment_matches_numpy_for_small_and_large_models(spark, dimensions,
     assert [row.distance for row in found] == pytest.approx(distances.min(axis=1))
 
 
+def test_large_models_break_ties_like_small_ones(spark):
+    grid = {10 * x + y: (x + 0.1, float(y)) for x in range(10) for y in range(10)}
+    between = frame(spark, [(x + 0.3, y + 0.5) for x in range(10) for y in range(9)])
+    found = [row.cluster for row in assign_clusters(between, grid).collect()]
+    assert found == [10 * x + y for x in range(10) for y in range(9)]
+
+
 def test_converged_centres_match_a_plain_loop(spark, tables):
     vectors = np.array(list(read_points(spark, tables).values()))
     start = sorted(spark.read.parquet(table_path(tables, "start_centres")).dropna().collect())
@@ -92,6 +99,16 @@ def test_drawn_centres_are_distinct_input_points(spark, tables):
     assert len({(row.x, row.y) for row in drawn} & set(read_points(spark, tables).values())) == 2
 
 
+def test_three_passes_from_the_drawn_centres_match_a_plain_loop(spark, tables):
+    vectors = np.array(list(read_points(spark, tables).values()))
+    centres = [place for _, *place in sorted(queries.seeded_start_centres(spark, tables).collect())]
+    for _ in range(3):
+        labels = squared_distances(vectors, centres).argmin(axis=1)
+        centres = means_of(vectors, labels)
+    expected = [(label, *centres[label], list(labels).count(label)) for label in (0, 1)]
+    assert_rows(queries.kmeans_from_drawn_centres(spark, tables), expected)
+
+
 def test_a_draw_ignores_order_repeats_and_the_sign_of_zero(spark):
     crowded = frame(spark, [[-0.0, 0.0]] * 200 + DIAGONAL[::-1]).repartition(3)
     assert rows_of(draw_points(crowded, 9)) == rows_of(draw_points(frame(spark, DIAGONAL), 9))

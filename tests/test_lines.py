@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from sparkworks.jobs.landing import land_text
 from sparkworks.sources.batches import split_by_range
-from sparkworks.sources.lines import read_lines, read_relations
-from tests.support import assert_rows, line, lines_frame, rows_of, write_folder
+from sparkworks.sources.lines import read_corpus, read_lines, read_relations
+from tests.support import assert_rows, line, lines_frame, rows_of, write_folder, write_line_table
 
 PLACED = ["file_name", "line_no", "line", "line_end", "byte_offset", "byte_length"]
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -65,12 +65,26 @@ def test_offsets_in_a_compressed_file_are_those_of_its_text(spark, tmp_path):
     assert_rows(lines.select(PLACED), placed_lines({"a.gz": b"one\ntwo\n"}))
 
 
+def test_a_large_file_that_cannot_be_split_is_dealt_out(spark, tmp_path):
+    text = random.Random(0).randbytes(1_500_000).hex("\n", 30).encode()
+    corpus = read_corpus(spark, write_folder(tmp_path, {"a b%20.gz": gzip.compress(text)}))
+    assert corpus.count() == 50_000
+    assert corpus.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism / 4
+
+
 def test_landed_text_reads_back_as_the_same_lines(spark, tmp_path):
     land_text(spark, write_folder(tmp_path / "in", AWKWARD_FILES), str(tmp_path / "table"))
     lines = read_lines(spark, str(tmp_path / "table"), numbered=True)
     assert_rows(lines.select(PLACED[:4]), [row[:4] for row in placed_lines(AWKWARD_FILES)])
 
 
+def test_a_partitioned_line_table_is_not_taken_for_text(spark, tmp_path):
+    write_line_table(tmp_path / "table" / "year=1" / "day=2" / "a.parquet", [line("stored")])
+    assert_rows(read_lines(spark, str(tmp_path / "table")).select("line"), [("stored",)])
+    text = write_folder(tmp_path / "text", {"a=b": "plain\n"})
+    assert_rows(read_lines(spark, text).select("line"), [("plain",)])
+
+
 def test_relations_are_told_apart_by_file_name(spark, tmp_path):
     path = write_folder(tmp_path, {"left 1": "a\n", "left 2": "b\n", "right": "c\nd\n"})
     is_left = F.col("file_name").startswith("left ")

@@ -87,9 +87,36 @@ def test_a_line_gets_its_first_problem(spark, layout, statuses):
     assert dict(parsed.select("line", "status").collect()) == statuses
 
 
+@pytest.mark.parametrize(
+    ("layout", "everyday"),
+    [
+        (layouts.EMPLOYEE, "1|d|-123456789012345678|x"),
+        (layouts.TYPED_PRODUCT, "1|2|c"),
+        (layouts.POSITIONAL_CODE, "c|n"),
+        (layouts.MOVIE, "1::t::g"),
+        (layouts.VIDEO, "v|u|1|c|2|3|4.5"),
+        (layouts.TRIP, "r,2/28/1000,1,2"),
+        (layouts.MATRIX_CELL, "1 2 3"),
+        (layouts.ADJACENCY, "1 2 3"),
+        (layouts.POINT, "1.5 2"),
+    ],
+)
+def test_the_shortcut_for_everyday_lines_misses_no_reject(spark, layout, everyday):
+    one_edit_away = {
+        everyday[:place] + inserted + everyday[place + removed :]
+        for place in range(len(everyday) + 1)
+        for inserted in ["", *"0139 \t\n|,:/.+-ex"]
+        for removed in (0, 1)
+    }
+    lines = lines_frame(spark, file_lines("a", [None, *one_edit_away]))
+    expected = layout.parse(lines).where("status <> 'ok'").select("line", "status").collect()
+    assert_rows(layout.rejects(lines).select("line", "status"), expected)
+
+
 def test_a_very_long_adjacency_list_is_read_whole(spark, tmp_path):
     path = write_folder(tmp_path, {"links": " ".join(map(str, range(200_000))) + "\n7\n"})
-    assert_rows(read_adjacency(spark, path).select("src", F.size("targets")), [(0, 199_999), (7, 0)])
+    degrees = read_adjacency(spark, path).select("src", F.size("targets"))
+    assert_rows(degrees, [(0, 199_999), (7, 0)])
 
 
 def test_matrix_and_point_readers_skip_short_lines(spark, tmp_path):

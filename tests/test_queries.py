@@ -25,6 +25,7 @@ QUERIES_WITH_SQL = [
     (corpus.sorted_word_dictionary, corpus.WORD_DICTIONARY_SQL),
     (corpus.line_byte_offsets, corpus.LINE_OFFSETS_SQL),
     (corpus.word_postings_true_offsets, corpus.TRUE_POSTINGS_SQL),
+    (corpus.word_postings_nominal_offsets, corpus.NOMINAL_POSTINGS_SQL),
     (corpus.inverted_index_job, corpus.INVERTED_INDEX_SQL),
     (corpus.word_index_incremental_merge, corpus.WORD_FILE_INDEX_SQL),
     (corpus.top_words, corpus.TOP_WORDS_SQL),
@@ -49,6 +50,7 @@ QUERIES_WITH_SQL = [
     (employees.department_payroll, employees.DEPARTMENT_PAYROLL_SQL),
     (employees.salary_change_history, employees.SALARY_HISTORY_SQL),
     (products.product_lookup_side_file_job, products.SIDE_FILE_LOOKUP_SQL),
+    (products.product_lookup_without_broadcast, products.SIDE_FILE_LOOKUP_SQL),
     (products.product_lookup_shared_folder_job, products.SHARED_FOLDER_LOOKUP_SQL),
     (products.product_lookup_code_order_job, products.CODE_ORDER_LOOKUP_SQL),
     (products.stream_product_lookup, products.NAMED_PRODUCT_LINES_SQL),
@@ -63,6 +65,7 @@ QUERIES_WITH_SQL = [
     (trips.stream_weekly_trip_windows, trips.WEEKLY_TOTALS_SQL),
     (trips.trip_table_load, trips.TRIP_LINE_STATUS_SQL),
     (trips.daily_trip_table_merge, trips.DAILY_TOTALS_SQL),
+    (trips.trip_delivery_report, trips.DELIVERY_REPORT_SQL),
     (trips.busiest_weekday_per_region, trips.BUSIEST_WEEKDAY_SQL),
     (trips.region_running_trips, trips.RUNNING_TRIPS_SQL),
     (matrices.matrix_add_job, matrices.MATRIX_SUM_SQL),
@@ -70,6 +73,7 @@ QUERIES_WITH_SQL = [
     (matrices.matrix_multiply_job, matrices.MATRIX_PRODUCT_SQL),
     (matrices.matrix_partial_products, matrices.PARTIAL_PRODUCTS_SQL),
     (matrices.matrix_multiply_add, matrices.MULTIPLY_ADD_SQL),
+    (matrices.matrix_product_hot_spots, matrices.PRODUCT_HOT_SPOTS_SQL),
     (matrices.matrix_gram, matrices.GRAM_SQL),
     (matrices.matrix_power_iteration, matrices.POWER_ITERATION_SQL),
     (links.pagerank_job, links.THREE_STEP_RANKS_SQL),

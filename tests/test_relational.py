@@ -16,7 +16,8 @@ def skewed():
     """``(key, step, value)`` where a third of the rows have one key and another third have none."""
     rng = random.Random(3)
     keys = ["hot"] * 30 + [None] * 30 + [f"k{number}" for number in range(30)]
-    return [(rng.choice(keys), step, rng.randrange(-1, 2)) for step in rng.sample(range(9999), 1500)]
+    steps = rng.sample(range(9999), 1500)
+    return [(rng.choice(keys), step, rng.randrange(-1, 2)) for step in steps]
 
 
 @pytest.fixture
@@ -96,8 +97,9 @@ def test_the_plan_stays_small_when_a_group_has_many_slices(skewed_frame, as_if_h
 def test_top_k_with_and_without_repeats(spark):
     rows = small_table(spark, [(3, 50), (3, 50), (5, 42), (4, 42), (1, None)], "id int, pay int")
     order = [F.desc("pay"), "id"]
-    assert [row.id for row in lowest_first(top_k(rows, order)).collect()] == [4, 3, 3]
-    assert [row.id for row in lowest_first(top_k(rows, order, distinct=True)).collect()] == [5, 4, 3]
+    repeated, distinct = top_k(rows, order), top_k(rows, order, distinct=True)
+    assert [row.id for row in lowest_first(repeated).collect()] == [4, 3, 3]
+    assert [row.id for row in lowest_first(distinct).collect()] == [5, 4, 3]
     assert top_k(rows, order, k=9, distinct=True).count() == 4
 
 

@@ -9,6 +9,7 @@ from sparkworks.operators import sketches
 from sparkworks.queries.corpus import approx_frequent_words, approx_vocabulary_size
 from sparkworks.queries.employees import approx_salary_percentiles
 from sparkworks.queries.tables import lines_of, records_of
+from sparkworks.sources.lines import ARRIVAL_ORDER
 from tests.support import split_words
 
 
@@ -48,14 +49,14 @@ def test_frequent_words(spark, tables):
 
 
 def test_frequent_values_survive_far_more_rare_ones_than_the_sketch_holds(spark):
-    value = "CASE WHEN id < 1000 THEN -1 WHEN id < 1799 THEN -2 WHEN id > 699999 THEN -3 ELSE id END"
+    value = "if(id < 1000, -1, if(id < 1799, -2, if(id >= 700000, -3, id)))"
     rows = spark.range(0, 1_000_000, 1, 2).selectExpr(f"{value} AS value")
-    found = {row.value: row.estimate for row in sketches.approx_frequent_values(rows, "value").collect()}
+    found = dict(sketches.approx_frequent_values(rows, "value").drop("total").collect())
     assert found == {-1: pytest.approx(1000, abs=100), -3: pytest.approx(300_000, abs=100)}
 
 
 def test_salary_percentiles(spark, tables):
-    records = records_of(spark, tables, "employee_lines").orderBy("landed_at", "file_name", "line_no")
+    records = records_of(spark, tables, "employee_lines").orderBy(*ARRIVAL_ORDER)
     salaries = defaultdict(list)
     for record in {row.emp_id: row for row in records.collect()}.values():
         salaries[record.dept_id].append(record.salary)

@@ -115,7 +115,8 @@ def test_a_running_job_follows_a_folder_of_text(spark, tmp_path):
 
 
 def test_a_replayed_table_arrives_in_several_batches(spark, data_dir, tmp_path):
-    running = jobs.stream_word_counts(spark, feed_of(spark, data_dir, "corpus_lines"), str(tmp_path))
+    feed = feed_of(spark, data_dir, "corpus_lines")
+    running = jobs.stream_word_counts(spark, feed, str(tmp_path))
     running.wait()
     assert sum(batch.numInputRows > 0 for batch in running.queries[0].recentProgress) == 3
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from sparkworks.analytics.topics import NO_TOPIC, topic_clusters
+from sparkworks.analytics.topics import topic_clusters
 from sparkworks.functions import kernels
 from sparkworks.operators.index import inverted_index, line_offsets, word_postings
 from sparkworks.operators.search import keyword_search, phrase_search
@@ -12,7 +12,7 @@ from sparkworks.operators.words import word_count
 from sparkworks.plans.sizing import small_table
 from sparkworks.queries.corpus import file_topic_clusters
 from sparkworks.queries.tables import lines_of
-from tests.support import assert_rows, file_lines, lines_frame, split_words
+from tests.support import assert_rows, file_lines, line, lines_frame, split_words
 
 
 @pytest.fixture
@@ -94,7 +94,9 @@ def test_searches(spark, any_size):
     assert_rows(keyword_search(lines, phrases), best)
 
 
-def test_planted_topics_are_found_and_named(spark):
+@pytest.fixture(scope="module")
+def planted_topics():
+    """Ninety made-up files on three topics; four words in five are common to all."""
     rng = random.Random(2)
     common = [f"common{number}" for number in range(200)]
     rows = []
@@ -103,8 +105,12 @@ def test_planted_topics_are_found_and_named(spark):
         for number in range(30):
             words = rng.choices(common, k=80) + rng.choices(own, k=20)
             rows += file_lines(f"{topic}-{number}", [" ".join(words)])
+    return rows
 
-    found = topic_clusters(lines_frame(spark, rows), k=3).collect()
+
+@pytest.mark.parametrize("k", [3, None])
+def test_planted_topics_are_found_and_named(spark, planted_topics, k):
+    found = topic_clusters(lines_frame(spark, planted_topics), k).collect()
     assert len(found) == 90
     for row in found:
         planted = row.file_name.split("-")[0]
@@ -112,6 +118,19 @@ def test_planted_topics_are_found_and_named(spark):
         assert [word.rstrip("0123456789") for word in row.topic_words.split()] == [planted] * 5
 
 
+def test_a_file_without_bursty_words_is_placed_by_its_other_words(spark):
+    texts = {"sea": "wave wave tide tide gull", "farm": "hay hay barn barn goat"}
+    rows = [line(text, f"{topic}-{n}") for topic, text in texts.items() for n in range(4)]
+    rows += [line("gull unheard", "sea-short"), line("goat", "farm-short")]
+    found = topic_clusters(lines_frame(spark, rows), bursty_words=4).collect()
+    assert len(found) == 10
+    # No word crosses topics, so words rank by how many of their topic's five files hold them.
+    assert {(row.file_name.split("-")[0], row.topic_words) for row in found} == {
+        ("sea", "gull tide wave unheard"),
+        ("farm", "goat barn hay"),
+    }
+
+
 def test_every_file_with_words_gets_a_topic(spark, tables):
     lines = lines_of(spark, tables, "corpus_lines").collect()
     found = file_topic_clusters(spark, tables).collect()
@@ -120,6 +139,6 @@ def test_every_file_with_words_gets_a_topic(spark, tables):
     assert all(row.topic_words for row in found)
 
 
-def test_files_that_nothing_tells_apart_have_no_topic(spark):
-    lines = lines_frame(spark, file_lines("a", ["same"]) + file_lines("b", ["same"]))
-    assert_rows(topic_clusters(lines), [("a", NO_TOPIC, "same", 2), ("b", NO_TOPIC, "same", 2)])
+def test_files_that_nothing_tells_apart_share_one_topic(spark):
+    lines = lines_frame(spark, [line("same", "a"), line("same", "b")])
+    assert_rows(topic_clusters(lines), [("a", 0, "same", 2), ("b", 0, "same", 2)])
