@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -58,6 +59,22 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
     return system.globStatus(location) or []
 
 
+def check_all_visible(spark: SparkSession, folder: str) -> None:
+    """Fail where Spark would skip files of a folder without a word.
+
+    Outside a UTF-8 locale the JVM cannot open local files whose names are not ASCII.
+    """
+    scheme, _, local = qualify(spark, folder).partition(":")
+    if scheme != "file" or _name_encoding(spark) == "UTF-8" or not os.path.isdir(local):
+        return
+    if hidden := [name for name in os.listdir(local) if not name.isascii()]:
+        raise ValueError(f"Spark cannot see {hidden[0]!r} in {folder}; start it with LANG=C.UTF-8")
+
+
+def _name_encoding(spark: SparkSession) -> str:
+    return spark.sparkContext._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+
+
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = resolve(spark, path)

@@ -83,7 +83,7 @@ def power_iteration(matrix: DataFrame, iterations: int = 10) -> DataFrame:
         carried = loop.bring_in(weights).withColumn("score", F.lit(1.0))
         for _ in range(iterations):
             sums = carried.groupBy("dst").agg(F.expr("sum(weight * score) AS score"))
-            sums, extremes = keep_with_totals(sums, largest=F.max("score"))
+            sums, extremes = keep_with_totals(sums, loop.keep, largest=F.max("score"))
             scores = sums.withColumn("score", F.col("score") / (extremes["largest"] or 1.0))
             carried = index.send(scores.withColumnRenamed("dst", "src"))
         scores = loop.hand_back(scores)

@@ -18,7 +18,7 @@ from sparkworks.operators.joins import join_unique
 from sparkworks.operators.propagation import EdgeIndex
 from sparkworks.plans.iteration import Loop
 from sparkworks.plans.sizing import small_table
-from sparkworks.plans.staging import checkpoint, keep_with_totals
+from sparkworks.plans.staging import keep_with_totals
 
 DAMPING = 0.85
 RANK_SCHEMA = "page bigint, rank double"
@@ -48,16 +48,18 @@ def pagerank(
     iterations: int = 3,
     damping: float = DAMPING,
     start: DataFrame | None = None,
-    keep: Callable[[DataFrame], DataFrame] = checkpoint,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``(page, rank)`` for the pages with in-links, after a fixed number of steps.
 
-    ``start`` carries on from earlier ranks. ``keep`` stores each step's ranks and returns them.
+    ``start`` carries on from earlier ranks. ``keep`` stores each step's ranks and returns them;
+    without it, only the latest are kept, as a checkpoint.
     """
     _check(iterations, damping)
     spark = graph.pairs.sparkSession
     rank = (1 - damping) * _start_rank(graph) + damping * F.sum(_carried(graph))
     with Loop(spark, graph.edge_count) as loop:
+        keep = keep or loop.keep
         index = EdgeIndex(loop, graph.edges.drop("links"), graph.edge_count)
         ranks = loop.bring_in(small_table(spark, [], RANK_SCHEMA) if start is None else start)
         for _ in range(iterations):
@@ -86,7 +88,7 @@ def standard_pagerank(
         index = EdgeIndex(loop, graph.edges.drop("share"), graph.edge_count)
         pages = loop.bring_in(graph.pages.rows).select("page", "out_links")
         pages = pages.withColumn("rank", F.lit(start_rank))
-        pages, totals = keep_with_totals(pages, stranded=at_dead_ends)
+        pages, totals = keep_with_totals(pages, loop.keep, stranded=at_dead_ends)
         for steps in range(1, max_iterations + 1):
             flows = pages.selectExpr("page AS src", "try_divide(rank, out_links) AS flow")
             own = pages.selectExpr("page", "out_links", "rank AS previous", "0D AS received")
@@ -94,7 +96,7 @@ def standard_pagerank(
             floor = (1 - damping + damping * (totals["stranded"] or 0.0)) * start_rank
             pages = inbox.groupBy("page").agg(*gather)
             pages = pages.withColumn("rank", floor + damping * F.col("received"))
-            pages, totals = keep_with_totals(pages, stranded=at_dead_ends, change=change)
+            pages, totals = keep_with_totals(pages, loop.keep, stranded=at_dead_ends, change=change)
             if (totals["change"] or 0.0) < tolerance:
                 break
         return loop.hand_back(pages.select("page", "rank")), steps

@@ -66,7 +66,7 @@ def _search(routes: _Routes, reached: DataFrame, depth: int) -> tuple[DataFrame,
             front = reached.where(f"hops >= {depth - routes.length}").toDF("src", "hops")
             found = index.send(front).selectExpr("dst", f"hops + {routes.length}")
             reached = reached.union(found).groupBy("page").agg(F.min("hops").alias("hops"))
-            reached, totals = keep_with_totals(reached, farthest=F.max("hops"))
+            reached, totals = keep_with_totals(reached, loop.keep, farthest=F.max("hops"))
             depth += routes.length
             if totals["farthest"] < depth - 1:
                 return loop.hand_back(reached), None

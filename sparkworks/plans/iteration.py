@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkworks.plans.sizing import min_share, shuffle_width
+from sparkworks.plans.staging import checkpoint, release_checkpoint
 
 _MAX_PARTITION_ROWS = 5_000_000
 _MIN_SHARES_PER_PARTITION = 2
@@ -35,6 +36,7 @@ class Loop:
         )
         self._caller = spark
         self._cached: list[DataFrame] = []
+        self._state: DataFrame | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -51,6 +53,13 @@ class Loop:
         """The same rows, planned by the caller's session."""
         return _move(rows, self._caller)
 
+    def keep(self, state: DataFrame) -> DataFrame:
+        """Checkpoint a step's state, then release that of the step before."""
+        previous, self._state = self._state, checkpoint(state)
+        if previous is not None:
+            release_checkpoint(previous)
+        return self._state
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache rows until the block ends. Blocks lost with an executor are computed again."""
         self._cached.append(rows.persist())

@@ -15,7 +15,7 @@ from sparkworks import filesystem
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-_scratch_made: list[str] = []
+_scratch_made: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,21 +34,27 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path ending in ``label``, inside a new folder of the shared folder."""
     folder = filesystem.join(shared_folder(spark), f"sparkworks-{uuid.uuid4().hex}")
-    _scratch_made.append(folder)
+    _scratch_made.add(folder)
     return filesystem.join(folder, label)
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders this process made. Results that read them become unusable."""
-    while _scratch_made:
-        system, own_folder = filesystem.resolve(spark, _scratch_made.pop())
-        system.delete(own_folder, True)
+    """Remove the scratch folders and checkpoints this process made, and so the results on them."""
+    for folder in list(_scratch_made):
+        _remove_own(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Cheapest for what is read once or twice."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _scratch_made.add(_checkpoint_folder(kept))
+    return kept
+
+
+def release_checkpoint(kept: DataFrame) -> None:
+    """Remove a result of :func:`checkpoint` that nothing will read again."""
+    _remove_own(kept.sparkSession, _checkpoint_folder(kept))
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -73,3 +79,15 @@ def keep_with_totals(
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in totals.items()))
     return keep(observed), observation.get
+
+
+def _checkpoint_folder(kept: DataFrame) -> str:
+    return kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """The library's only removal. It touches nothing that this process did not make."""
+    if folder in _scratch_made:
+        _scratch_made.remove(folder)
+        system, location = filesystem.resolve(spark, folder)
+        system.delete(location, True)

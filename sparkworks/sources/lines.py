@@ -47,6 +47,7 @@ def read_lines(
     if is_line_table(spark, path):
         lines = spark.read.schema(LINE_SCHEMA).parquet(path).where(files)
         return require_line_numbers(lines) if numbered else lines
+    filesystem.check_all_visible(spark, path)
     if numbered:
         return _number_lines(_scan_in_order(spark, path, files))
     return text_as_lines(spark.read.text(path)).where(files)
@@ -161,7 +162,7 @@ def _scan_in_order(spark: SparkSession, path: str, files: Column) -> DataFrame:
     # its length through the pattern match.
     raw = F.concat(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), F.lit("\n"))
     pieces = F.posexplode(F.regexp_extract_all(raw, F.lit(_LINE_WITH_END), 0))
-    body = F.rtrim("raw", F.lit("\r\n"))
+    body = F.btrim("raw", F.lit("\r\n"))
     return (
         rows.select("*", pieces.alias("piece", "raw"))
         .withColumn("line", F.try_validate_utf8(F.encode(body, "ISO-8859-1").cast("string")))

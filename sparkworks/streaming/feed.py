@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkworks import filesystem
 from sparkworks.plans.staging import scratch_path
 from sparkworks.sources.lines import LINE_SCHEMA, require_line_numbers, text_as_lines
 
@@ -27,6 +28,7 @@ class Feed:
 
     def lines(self, spark: SparkSession, numbered: bool = False) -> DataFrame:
         """The stream of lines. A job that tells lines apart by number needs a line table."""
+        filesystem.check_all_visible(spark, self.path)
         reader = spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from sparkworks import filesystem
 from sparkworks.jobs.landing import land_text
 from sparkworks.sources.batches import split_by_range
 from sparkworks.sources.lines import read_corpus, read_lines, read_relations
@@ -78,6 +79,13 @@ def test_landed_text_reads_back_as_the_same_lines(spark, tmp_path):
     assert_rows(lines.select(PLACED[:4]), [row[:4] for row in placed_lines(AWKWARD_FILES)])
 
 
+def test_files_that_the_jvm_cannot_name_are_not_skipped_silently(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "_name_encoding", lambda _: "ANSI_X3.4-1968")
+    assert read_lines(spark, write_folder(tmp_path, {"plain": "a\n"})).count() == 1
+    with pytest.raises(ValueError, match="récit"):
+        read_lines(spark, write_folder(tmp_path, {"récit": "b\n"}))
+
+
 def test_a_partitioned_line_table_is_not_taken_for_text(spark, tmp_path):
     write_line_table(tmp_path / "table" / "year=1" / "day=2" / "a.parquet", [line("stored")])
     assert_rows(read_lines(spark, str(tmp_path / "table")).select("line"), [("stored",)])

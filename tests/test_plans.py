@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from sparkworks import filesystem
 from sparkworks.analytics.employees import high_earners
 from sparkworks.plans import staging
 from sparkworks.plans.concurrency import run_together
@@ -63,6 +64,18 @@ def test_state_stays_partitioned_inside_a_loop_and_the_caller_is_untouched(spark
     assert spark.conf.getAll == settings
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    staging.shared_folder(spark)
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    before = set(filesystem.find(spark, checkpoints, "*"))
+    with Loop(spark, row_count=1) as loop:
+        state = loop.bring_in(spark.range(1))
+        for _ in range(4):
+            state = loop.keep(state.selectExpr("id + 1 AS id"))
+    assert state.collect() == [(4,)]
+    assert len(set(filesystem.find(spark, checkpoints, "*")) - before) == 1
+
+
 def test_sizes_are_counted_from_the_values(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1m")
     assert broadcast_limit(spark) == 1024**2
@@ -73,7 +86,7 @@ def test_sizes_are_counted_from_the_values(spark, configure):
 
 def test_scratch_lies_in_the_shared_folder_and_only_it_is_released(spark, monkeypatch):
     kept = staging.stage(spark.range(3))
-    monkeypatch.setattr(staging, "_scratch_made", [])
+    monkeypatch.setattr(staging, "_scratch_made", set())
     path = Path(staging.scratch_path(spark, "table"))
     spark.range(3).write.parquet(str(path))
     assert path.is_relative_to(staging.shared_folder(spark))
