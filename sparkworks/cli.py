@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Literal, get_args, get_origin
@@ -126,6 +127,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options = {name: arguments.pop(name) for name in ("format", "files_per_batch", "interval")}
         arguments["feed"] = Feed(arguments["feed"], **options)
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("sparkworks").setLevel(logging.INFO)
     spark = build_session(f"sparkworks {_dashed(job.__name__)}")
     try:
         result = job(spark, **arguments)

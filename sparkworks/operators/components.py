@@ -4,6 +4,7 @@ In each step every node joins the neighbour, or itself, with the lowest hash. Th
 share of the nodes on any graph, so a chain of n pages takes about log n steps and not n.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from sparkworks.operators.joins import join_unique
 from sparkworks.plans.sizing import Measured, measure, min_share, small_table
 from sparkworks.plans.staging import keep_with_totals, stage
 
+logger = logging.getLogger(__name__)
+
 
 def connected_components(graph: LinkGraph) -> DataFrame:
     """``(page, component, component_size)``, direction ignored; a group's name is its lowest id."""
@@ -23,6 +26,7 @@ def connected_components(graph: LinkGraph) -> DataFrame:
     while True:
         levels.append(measure(_choose_parents(edges, salt=len(levels))))
         edges, totals = keep_with_totals(_contract(edges, levels[-1]), stage, count=F.count("*"))
+        logger.info("%d edges are left after %d contractions", totals["count"], len(levels))
         if totals["count"] <= min_share(spark):
             break
 

@@ -1,5 +1,6 @@
 """Equi-joins and lookups on one key. Null keys match nothing."""
 
+import logging
 from collections.abc import Sequence
 from typing import Literal, get_args
 
@@ -10,6 +11,8 @@ from sparkworks.plans.sizing import Measured, measure, shuffle_width
 from sparkworks.plans.skew import balanced_join
 from sparkworks.plans.staging import stage
 
+logger = logging.getLogger(__name__)
+
 JoinType = Literal["inner", "left", "right", "full"]
 Strategy = Literal["broadcast", "shuffle", "merge"]
 
@@ -68,6 +71,7 @@ def join_unique(
         return facts.join(F.broadcast(dimension.rows), on, how)
     fits_tasks = dimension.bytes <= _MAX_HASH_TABLE_BYTES * shuffle_width(facts.sparkSession)
     hint = "shuffle_hash" if strategy != "merge" and fits_tasks else "merge"
+    logger.info("%s join on %s with %d rows, %d bytes", hint, on, dimension.count, dimension.bytes)
     return balanced_join(facts, dimension.rows, on, how, hint)
 
 

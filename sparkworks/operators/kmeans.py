@@ -4,6 +4,7 @@ Distances are Euclidean and ties go to the lowest cluster id. The centres are th
 travel with the plan, and each pass over the points brings back one row per cluster.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from sparkworks.plans.iteration import Loop
 from sparkworks.plans.sizing import small_table
 from sparkworks.plans.staging import keep_with_totals
 
+logger = logging.getLogger(__name__)
+
 Vector = tuple[float, ...]
 Centres = Mapping[int, Vector]
 
@@ -144,7 +147,9 @@ def evaluate(points: DataFrame, models: Sequence[Centres], iteration: int = 1) -
     for row in update_centres(assigned, dimensions, ["model", "cluster"]).collect():
         centre = models[row.model][row.cluster]
         found[row.model][row.cluster] = Cluster(centre, tuple(row.mean), row.size, row.cost)
-    return [Clustering(clusters, iteration) for clusters in found]
+    results = [Clustering(clusters, iteration) for clusters in found]
+    logger.info("pass %d: cost %s", iteration, [result.cost for result in results])
+    return results
 
 
 def kmeans(

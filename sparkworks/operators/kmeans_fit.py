@@ -1,5 +1,6 @@
 """K-means without given centres: drawing a start, and iterating until the fit has settled."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -16,6 +17,9 @@ from sparkworks.operators.kmeans import (
 )
 from sparkworks.operators.ranking import top_k
 
+logger = logging.getLogger(__name__)
+
+MAX_LEARNED_CENTRES = 2000
 # The start is chosen among this many random points. The fit itself always uses all points.
 _CANDIDATES = 1000
 _CANDIDATES_PER_CENTRE = 10
@@ -60,8 +64,10 @@ def fit_kmeans_for(
 ) -> dict[int, Clustering]:
     """:func:`fit_kmeans` for several ``k`` in shared passes. The cost never rises with ``k``."""
     ks = sorted(set(ks))
-    if not ks or ks[0] < 1 or max_iterations < 1:
-        raise ValueError("k and max_iterations must be at least 1")
+    if not ks or ks[0] < 1 or ks[-1] > MAX_LEARNED_CENTRES:
+        raise ValueError(f"k must lie between 1 and {MAX_LEARNED_CENTRES}, not {ks}")
+    if max_iterations < 1:
+        raise ValueError(f"max_iterations must be at least 1, not {max_iterations}")
 
     with resident_points(points) as (resident, count):
         if not count:
@@ -102,6 +108,8 @@ def _settle(
                 moving[index] = fit.means
         if not moving:
             break
+    else:
+        logger.warning("the fit had not settled after %d passes", max_iterations)
     return [fits[index] for index in range(len(starts))]
 
 

@@ -8,6 +8,7 @@ ranks need not sum to 1.
 among all its links, and dead ends give theirs to all pages alike.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from sparkworks.plans.iteration import Loop
 from sparkworks.plans.sizing import small_table
 from sparkworks.plans.staging import keep_with_totals
 
+logger = logging.getLogger(__name__)
+
 DAMPING = 0.85
 RANK_SCHEMA = "page bigint, rank double"
 
@@ -62,7 +65,8 @@ def pagerank(
         keep = keep or loop.keep
         index = EdgeIndex(loop, graph.edges.drop("links"), graph.edge_count)
         ranks = loop.bring_in(small_table(spark, [], RANK_SCHEMA) if start is None else start)
-        for _ in range(iterations):
+        for step in range(1, iterations + 1):
+            logger.info("step %d of %d", step, iterations)
             sent = index.send(ranks.selectExpr("page AS src", "rank"), "left")
             ranks = keep(sent.groupBy("dst").agg(rank).toDF("page", "rank"))
         return loop.hand_back(ranks)
@@ -97,6 +101,7 @@ def standard_pagerank(
             pages = inbox.groupBy("page").agg(*gather)
             pages = pages.withColumn("rank", floor + damping * F.col("received"))
             pages, totals = keep_with_totals(pages, loop.keep, stranded=at_dead_ends, change=change)
+            logger.info("step %d changed the ranks by %s", steps, totals["change"])
             if (totals["change"] or 0.0) < tolerance:
                 break
         return loop.hand_back(pages.select("page", "rank")), steps

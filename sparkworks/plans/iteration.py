@@ -2,14 +2,13 @@
 
 import math
 import uuid
-from contextlib import suppress
 from typing import Self
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkworks.plans.sizing import min_share, shuffle_width
 from sparkworks.plans.staging import checkpoint, release_checkpoint
+from sparkworks.session import derived_session
 
 _MAX_PARTITION_ROWS = 5_000_000
 _MIN_SHARES_PER_PARTITION = 2
@@ -27,7 +26,7 @@ class Loop:
         worthwhile = math.ceil(row_count / (_MIN_SHARES_PER_PARTITION * min_share(spark)))
         needed = math.ceil(row_count / _MAX_PARTITION_ROWS)
         self.partitions = max(min(shuffle_width(spark), worthwhile), needed, 1)
-        self.session = _derived_session(
+        self.session = derived_session(
             spark,
             {
                 "spark.sql.adaptive.enabled": "false",
@@ -66,18 +65,6 @@ class Loop:
         return rows
 
 
-def _derived_session(spark: SparkSession, overrides: dict[str, str]) -> SparkSession:
-    """A new session on the same cluster with the settings of ``spark`` and some overrides."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **overrides}.items():
-        if inherited.get(key) != value:
-            # Settings of the cluster itself cannot be changed, and both sessions share them.
-            with suppress(AnalysisException):
-                session.conf.set(key, value)
-    return session
-
-
 def _move(rows: DataFrame, session: SparkSession) -> DataFrame:
     """Hand a plan to another session through a global view, which all sessions can see."""
     if rows.sparkSession is session:

@@ -6,17 +6,27 @@ rows are spread over a grid: each left row takes one grid row and is copied alon
 row takes one grid column and is copied down it. Every pair meets in exactly one cell.
 """
 
+import logging
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkworks.plans.sizing import max_shares, min_share, shuffle_width, small_table
 
-_HEIGHT, _WIDTH = "_grid_height", "_grid_width"
-_ROW, _COLUMN = "_grid_row", "_grid_column"
-_LEFT_COPIES, _RIGHT_COPIES = "_left_copies", "_right_copies"
+logger = logging.getLogger(__name__)
+
+
+class _Axis(NamedTuple):
+    """The columns that hold a row's place along one axis of the grid, and that axis's length."""
+
+    place: str
+    length: str
+
+
+_ROWS, _COLUMNS = _Axis("_grid_row", "_grid_height"), _Axis("_grid_column", "_grid_width")
 # Floating-point sums and collected lists can come out differently when a task runs again.
 _SALT_TYPES = (T.StringType, T.IntegralType, T.DecimalType, T.DateType, T.TimestampType)
 
@@ -28,35 +38,48 @@ def balanced_join(
 
     Both sides are read twice, first to count their keys, so pass stored or cheap inputs.
     """
-    grid = _hot_key_grid(left, right, on)
-    if grid is None:
+    hot_keys = _hot_keys(left, right, on)
+    if not hot_keys:
         return left.join(right.hint(hint), on, how)
 
-    left_cells = _spread(left, grid, on, (_ROW, _HEIGHT), (_COLUMN, _WIDTH), _LEFT_COPIES)
-    right_cells = _spread(right, grid, on, (_COLUMN, _WIDTH), (_ROW, _HEIGHT), _RIGHT_COPIES)
-    joined = left_cells.join(right_cells.hint(hint), [on, _ROW, _COLUMN], how)
+    spark = left.sparkSession
+    logger.info("spreading %d hot values of %s over several tasks", len(hot_keys), on)
+    shapes = [(hot.key, *_grid_shape(hot.left, hot.right, hot.cells)) for hot in hot_keys]
+    schema = T.StructType().add(on, left.select(on).union(right.select(on)).schema[0].dataType)
+    grid = small_table(spark, shapes, schema.add(_ROWS.length, "long").add(_COLUMNS.length, "long"))
+
+    # A fixed task count keeps adaptive execution from merging cells whose input is small but
+    # whose output is not.
+    tasks = min(shuffle_width(spark), math.ceil(hot_keys[0].total_work / min_share(spark)))
+    cell = [on, _ROWS.place, _COLUMNS.place]
+    left_cells = _spread(left, grid, on, _ROWS, _COLUMNS).repartition(tasks, *cell)
+    right_cells = _spread(right, grid, on, _COLUMNS, _ROWS).repartition(tasks, *cell)
+    joined = left_cells.join(right_cells.hint(hint), cell, how)
+
     # A row is copied only if its key has partners, so a copy alone in its cell is not a miss.
-    paired = F.col(_LEFT_COPIES).isNotNull() & F.col(_RIGHT_COPIES).isNotNull()
-    true_miss = F.coalesce(_LEFT_COPIES, _RIGHT_COPIES) == 1
-    return joined.where(paired | true_miss).drop(_ROW, _COLUMN, _LEFT_COPIES, _RIGHT_COPIES)
+    left_copies, right_copies = F.col(_COLUMNS.length), F.col(_ROWS.length)
+    paired = left_copies.isNotNull() & right_copies.isNotNull()
+    true_miss = F.coalesce(left_copies, right_copies) == 1
+    return joined.where(paired | true_miss).drop(*_ROWS, *_COLUMNS)
 
 
-def _hot_key_grid(left: DataFrame, right: DataFrame, on: str) -> DataFrame | None:
-    """Grid height and width of each hot key. There are fewer such keys than ``max_shares``."""
+def _hot_keys(left: DataFrame, right: DataFrame, on: str) -> list[Row]:
+    """The keys with more than one share of the work. There are fewer than ``max_shares``."""
     spark = left.sparkSession
-    sides = left.select(on, F.lit(True).alias("_is_left")).union(right.select(on, F.lit(False)))
-    sizes = sides.groupBy(on).agg(
-        F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
+    sides = left.select(on, F.lit(True)).union(right.select(on, F.lit(False)))
+    sizes = (
+        sides.toDF("key", "is_left")
+        .groupBy("key")
+        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+        .selectExpr("*", "nvl2(key, double(`left`) * `right`, 0) + `left` + `right` AS work")
+    )
+    share = F.greatest(F.col("total_work") / max_shares(spark), F.lit(min_share(spark)))
+    return (
+        sizes.withColumn("total_work", sizes.agg(F.sum("work")).scalar())
+        .withColumn("cells", F.ceil(F.col("work") / share))
+        .where("cells > 1")
+        .collect()
     )
-    pairs = F.when(F.col(on).isNotNull(), F.col("_left").cast("double") * F.col("_right"))
-    work = pairs.otherwise(0) + F.col("_left") + F.col("_right")
-    share = sizes.agg(F.greatest(F.sum(work) / max_shares(spark), F.lit(min_share(spark))))
-    hot_keys = sizes.withColumn("_cells", F.ceil(work / share.scalar())).where("_cells > 1")
-
-    shapes = [(key, *_grid_shape(*counts)) for key, *counts in hot_keys.collect()]
-    schema = T.StructType().add(on, sides.schema[on].dataType)
-    schema = schema.add(_HEIGHT, "integer").add(_WIDTH, "integer")
-    return small_table(spark, shapes, schema) if shapes else None
 
 
 def _grid_shape(left_rows: int, right_rows: int, cells: int) -> tuple[int, int]:
@@ -68,32 +91,20 @@ def _grid_shape(left_rows: int, right_rows: int, cells: int) -> tuple[int, int]:
     return height, min(math.ceil(cells / height), right_rows)
 
 
-def _spread(
-    rows: DataFrame,
-    grid: DataFrame,
-    on: str,
-    chosen: tuple[str, str],
-    copied: tuple[str, str],
-    copies: str,
-) -> DataFrame:
+def _spread(rows: DataFrame, grid: DataFrame, on: str, chosen: _Axis, copied: _Axis) -> DataFrame:
     """Give each row one place on the ``chosen`` axis and every place on the ``copied`` axis."""
-    chosen_axis, chosen_size = chosen
-    copied_axis, copied_size = copied
     # The partition id spreads identical rows too and, unlike a random number, survives a retry.
     stable = [field.name for field in rows.schema if isinstance(field.dataType, _SALT_TYPES)]
     salt = F.xxhash64(F.spark_partition_id(), *stable)
     place = (
-        F.when(F.col(on).isNull(), salt)
-        .when(F.col(chosen_size) > 1, F.pmod(salt, chosen_size))
+        F.when(F.isnull(on), salt)
+        .when(F.col(chosen.length) > 1, F.pmod(salt, chosen.length))
         .otherwise(0)
     )
-    copy_count = F.coalesce(copied_size, F.lit(1)).cast("bigint")
-    cells = rows.join(F.broadcast(grid), on, "left").select(
+    copies = F.coalesce(copied.length, F.lit(1))
+    return rows.join(F.broadcast(grid), on, "left").select(
         *rows.columns,
-        place.alias(chosen_axis),
-        F.explode(F.sequence(F.lit(0), copy_count - 1)).alias(copied_axis),
-        copy_count.alias(copies),
+        place.alias(chosen.place),
+        F.explode(F.sequence(F.lit(0), copies - 1)).alias(copied.place),
+        copies.alias(copied.length),
     )
-    # A fixed width keeps adaptive execution from merging cells whose input is small but whose
-    # output is not.
-    return cells.repartition(shuffle_width(rows.sparkSession), on, _ROW, _COLUMN)

@@ -1,10 +1,12 @@
-"""A Spark session with the settings that suit this library.
+"""Spark sessions with the settings that suit this library.
 
 Nothing depends on these settings for its results, so any other session works too.
 """
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -28,3 +30,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def derived_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A new session on the same cluster with the settings of ``spark`` and some overrides."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **overrides}.items():
+        if inherited.get(key) != value:
+            # Settings of the cluster itself cannot be changed, and both sessions share them.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
+    return session

@@ -1,8 +1,10 @@
 """Reading typed records, and what becomes of lines that are malformed."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 
 from sparkworks import filesystem
 from sparkworks.plans.concurrency import Action, in_background
+from sparkworks.plans.staging import keep_with_totals
 from sparkworks.sources.delimited import Layout
 from sparkworks.sources.layouts import ADJACENCY, MATRIX_CELL, vector_layout
 from sparkworks.sources.lines import read_lines
 from sparkworks.sources.sinks import write_table
 
+logger = logging.getLogger(__name__)
+
 OnError = Literal["quarantine", "fail", "drop"]
 
 
@@ -38,10 +43,15 @@ class Screen:
                 raise MalformedLineError(f"{layout.name}, {place}: {first.status}: {first.line!r}")
         elif self.on_error == "quarantine":
             path = filesystem.join(self.quarantine_path, layout.name)
-            self.start(lambda: write_table(layout.rejects(lines, skip_short), path))
+            self.start(lambda: _set_aside(layout.rejects(lines, skip_short), path))
         return layout.records(lines)
 
 
+def _set_aside(malformed: DataFrame, path: str) -> None:
+    _, totals = keep_with_totals(malformed, partial(write_table, path=path), lines=F.count("*"))
+    logger.info("set %d malformed lines aside in %s", totals["lines"], path)
+
+
 @contextmanager
 def screening(
     spark: SparkSession, on_error: OnError, quarantine_path: str | None = None

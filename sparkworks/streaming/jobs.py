@@ -24,6 +24,7 @@ from sparkworks.operators.kmeans import assign_clusters, update_centres
 from sparkworks.operators.matrix import CELL, matrix_add
 from sparkworks.operators.words import word_count
 from sparkworks.plans.sizing import measure
+from sparkworks.session import derived_session
 from sparkworks.sources import layouts
 from sparkworks.sources.lines import LINE_KEY, read_lines
 from sparkworks.sources.merge_store import MergeRule, MergeStore, sums
@@ -115,26 +116,37 @@ def stream_top_paid(spark: SparkSession, feed: Feed, output_path: str, k: int =
     return start_job(feed, output_path, writers, best.read)
 
 
-def stream_category_ranking(spark: SparkSession, feed: Feed, output_path: str) -> RunningJob:
+def stream_category_ranking(
+    spark: SparkSession, feed: Feed, output_path: str, state_partitions: int = 4
+) -> RunningJob:
     """Keep the ranking of all video categories by mean rating current."""
     ranking = Report(spark, join(output_path, "report"), RANKING_SCHEMA)
-    ratings = category_ratings(layouts.VIDEO.records(feed.lines(spark)))
+    ratings = category_ratings(layouts.VIDEO.records(_for_state(spark, feed, state_partitions)))
     writer = publishing(ratings, lambda totals: ranking.publish(rank_categories(totals)))
     return start_job(feed, output_path, {"report": writer}, ranking.read)
 
 
 def stream_cluster_drift(
-    spark: SparkSession, feed: Feed, centres_path: str, output_path: str
+    spark: SparkSession, feed: Feed, centres_path: str, output_path: str, state_partitions: int = 2
 ) -> RunningJob:
     """Assign arriving points to fixed centres and keep each cluster's size, mean and drift."""
     centres = read_centres(spark, centres_path)
     drift = Report(spark, join(output_path, "report"), DRIFT_SCHEMA)
-    points = in_the_plane(layouts.POINT.records(feed.lines(spark)))
+    points = in_the_plane(layouts.POINT.records(_for_state(spark, feed, state_partitions)))
     means = update_centres(assign_clusters(points, centres), dimensions=2)
     writer = publishing(means, lambda totals: drift.publish(drift_report(totals, centres)))
     return start_job(feed, output_path, {"report": writer}, drift.read)
 
 
+def _for_state(spark: SparkSession, feed: Feed, partitions: int) -> DataFrame:
+    """The feed's lines, for an aggregate whose state is split into this many partitions.
+
+    Each partition writes files in every batch, so a few groups should not get the cluster's full
+    shuffle width. Tasks aggregate before the shuffle, and the reading stays as wide as the input.
+    """
+    return feed.lines(derived_session(spark, {"spark.sql.shuffle.partitions": str(partitions)}))
+
+
 def _merge_batches(
     stream: DataFrame,
     feed: Feed,
