@@ -80,19 +80,31 @@ class CodeTable(IncrementalTable):
         return {"rows": CODE.records(lines)}
 
 
-class TripTotals(IncrementalTable):
-    """Sums over dispatch lines. A ledger makes each line count once, however often it comes."""
+class CountingTable(IncrementalTable):
+    """Sums over lines. The side table ``ledger`` keeps a line from counting in a second batch."""
 
     def _changes(self, lines: DataFrame) -> Mapping[str, DataFrame]:
-        records = trips.without_redeliveries(TRIP.records(lines))
-        new = not_in_ledger(records, entries_for(self.read("ledger"), lines))
-        return {"rows": self._addends(new), "ledger": as_ledger(lines)}
+        records = self._records(lines)
+        if not self.store.is_new():
+            records = not_in_ledger(records, entries_for(self.read("ledger"), lines))
+        return {"rows": self._addends(records), "ledger": as_ledger(lines)}
+
+    def _records(self, lines: DataFrame) -> DataFrame:
+        """The lines of a batch that count, each once."""
+        return lines
 
     @abstractmethod
     def _addends(self, records: DataFrame) -> DataFrame:
         """What new records add to the sums."""
 
 
+class TripTotals(CountingTable):
+    """Sums over valid dispatch lines, which can come twice even within one batch."""
+
+    def _records(self, lines: DataFrame) -> DataFrame:
+        return trips.without_redeliveries(TRIP.records(lines))
+
+
 class DailyTripTable(TripTotals):
     """Reports, trips and vehicles per region and day."""
 
@@ -132,7 +144,7 @@ def _fold_index(entries: DataFrame) -> DataFrame:
     )
 
 
-class WordIndexTable(IncrementalTable):
+class WordIndexTable(CountingTable):
     """How often each word occurs in each file, and where first. Earlier text is not read again."""
 
     TABLES = {
@@ -142,10 +154,9 @@ class WordIndexTable(IncrementalTable):
         "ledger": LEDGER,
     }
 
-    def _changes(self, lines: DataFrame) -> Mapping[str, DataFrame]:
-        new = not_in_ledger(lines, entries_for(self.read("ledger"), lines))
-        entries = explode_words(new).selectExpr("*", "1 AS occurrences", "line_no AS first_line_no")
-        return {"rows": entries, "ledger": as_ledger(lines)}
+    def _addends(self, records: DataFrame) -> DataFrame:
+        words = explode_words(records)
+        return words.selectExpr("word", "file_name", "1 AS occurrences", "line_no AS first_line_no")
 
 
 def upsert_employees(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:

@@ -48,7 +48,7 @@ def rank_pages_resumably(
 
     state = VersionedFolder(spark, state_path)
     run = f"graph-{graph.fingerprint % 2**64:016x}-damping-{damping}"
-    saved = state.versions()[:iterations]
+    saved = sorted(state.history())[:iterations]
     if any(version.label != f"step-{step}-{run}" for step, version in enumerate(saved, 1)):
         raise ValueError(f"{state_path} holds the ranks of another graph or damping factor")
     start = state.read(saved[-1:], "ranks", RANK_SCHEMA)

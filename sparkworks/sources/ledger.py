@@ -31,8 +31,6 @@ def as_ledger(lines: DataFrame) -> DataFrame:
 
 def entries_for(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """The part of a stored ledger that can concern these lines; a small batch reads little."""
-    if not ledger.inputFiles():
-        return ledger
     names = [name for (name,) in lines.select("file_name").distinct().take(_MAX_NAMED_FILES + 1)]
     if len(names) > _MAX_NAMED_FILES:
         return ledger

@@ -55,52 +55,52 @@ class MergeStore:
     tables: Mapping[str, MergeRule]
     max_live_versions: int = 16
 
+    def is_new(self) -> bool:
+        """Whether no merge has been completed yet."""
+        return self._folder.latest() is None
+
     def read(self, name: str) -> DataFrame:
         """A table as of the last complete merge; empty before the first."""
-        return self.tables[name].apply(self._stored(name, _live(self._folder.versions())))
+        rule = self.tables[name]
+        return rule.apply(self._folder.read(self._live(), name, rule.schema))
 
     def merge(self, changes: Mapping[str, DataFrame], batch_id: str | None = None) -> bool:
-        """Merge changes into every table, unless a batch with this id is already in.
+        """Merge changes into every table and return True.
 
-        Returns whether the changes were stored.
+        If ``batch_id`` is that of the last merge, as when a restarted stream repeats a batch,
+        nothing is stored and the result is False.
         """
         if changes.keys() != self.tables.keys():
             raise ValueError(f"a merge needs changes for exactly the tables {list(self.tables)}")
-        versions = self._folder.versions()
-        if batch_id and any(version.label.partition("-")[2] == batch_id for version in versions):
+        latest = self._folder.latest()
+        if batch_id and latest and latest.label.partition("-")[2] == batch_id:
             return False
 
-        live = _live(versions)
-        shrinks = any(rule.fold for rule in self.tables.values())
-        absorbed = live if shrinks and len(live) >= self.max_live_versions else []
+        live = self._live() if any(rule.fold for rule in self.tables.values()) else []
+        absorbed = live if len(live) >= self.max_live_versions else []
         folded = {}
         for name, rule in self.tables.items():
             rows = changes[name].to(T.StructType.fromDDL(rule.schema))
             if absorbed:
-                rows = rows.union(self._stored(name, absorbed))
+                rows = rows.union(self._folder.read(absorbed, name, rule.schema))
             folded[name] = rule.apply(rows)
         kind = _FULL if absorbed else _CHANGES
         self._folder.commit(f"{kind}-{batch_id}" if batch_id else kind, folded)
         return True
 
     def superseded_paths(self) -> list[str]:
-        """Table folders that new readers no longer need, for the owner's retention job.
-
-        The version folders around them record which batches are in, and must stay.
-        """
-        versions = self._folder.versions()
-        old = versions[: len(versions) - len(_live(versions))]
-        return [version.table_path(name) for version in old for name in self.tables]
+        """The folders that new readers no longer need, for the owner's retention job."""
+        return self._folder.paths_before(min(self._live(), default=None))
 
     @property
     def _folder(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
 
-    def _stored(self, name: str, versions: list[Version]) -> DataFrame:
-        return self._folder.read(versions, name, self.tables[name].schema)
-
-
-def _live(versions: list[Version]) -> list[Version]:
-    """The last full version and all changes after it."""
-    full = [index for index, version in enumerate(versions) if version.label.startswith(_FULL)]
-    return versions[max(full, default=0) :]
+    def _live(self) -> list[Version]:
+        """The last full version and all changes after it."""
+        live = []
+        for version in self._folder.history():
+            live.append(version)
+            if version.label.startswith(_FULL):
+                break
+        return live

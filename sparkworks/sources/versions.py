@@ -5,9 +5,10 @@ that stops half way leaves a subfolder without a marker, which readers pass over
 renamed or removed, so this holds on object stores too. One writer at a time is assumed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from sparkworks.plans.sizing import small_table
 from sparkworks.sources.sinks import write_table
 
 COMMIT_MARKER = "_COMMITTED"
-_ANY_VERSION = "v[0-9]*-*"
 
 
 @dataclass(frozen=True, order=True)
@@ -29,10 +29,6 @@ class Version:
     label: str
     path: str
 
-    def table_path(self, name: str) -> str:
-        """The Parquet folder of one of this version's tables."""
-        return filesystem.join(self.path, name)
-
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -41,33 +37,45 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        markers = filesystem.find(self.spark, self.path, f"{_ANY_VERSION}/{COMMIT_MARKER}")
-        return sorted(_version_at(marker.rpartition("/")[0]) for marker in markers)
+    def history(self) -> Iterator[Version]:
+        """The complete versions, newest first. Only those that are asked for are looked into."""
+        for version in self._begun():
+            if filesystem.exists(self.spark, filesystem.join(version.path, COMMIT_MARKER)):
+                yield version
+
+    def latest(self) -> Version | None:
+        """The newest complete version, if there is one."""
+        return next(self.history(), None)
+
+    def paths_before(self, version: Version | None) -> list[str]:
+        """The folders of all older versions, complete or not."""
+        return [older.path for older in self._begun() if version and older < version]
 
-    def read(self, versions: Sequence[Version], name: str, schema: str) -> DataFrame:
+    def read(self, versions: Iterable[Version], name: str, schema: str) -> DataFrame:
         """The rows that these versions hold of one table."""
-        if not versions:
+        paths = [filesystem.join(version.path, name) for version in versions]
+        if not paths:
             return small_table(self.spark, [], schema)
-        paths = (version.table_path(name) for version in versions)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def commit(self, label: str, tables: Mapping[str, DataFrame]) -> Version:
         """Write the tables as the next version; readers see all of them or none."""
-        begun = filesystem.find(self.spark, self.path, _ANY_VERSION)
-        number = 1 + max((_version_at(path).number for path in begun), default=0)
+        number = 1 + max((version.number for version in self._begun()), default=0)
         folder = filesystem.join(self.path, f"v{number:06d}-{quote(label, safe='')}")
-        version = Version(number, label, folder)
-        run_together(
-            self.spark,
-            (
-                partial(write_table, rows, version.table_path(name), "errorifexists")
-                for name, rows in tables.items()
-            ),
-        )
+        writes = [
+            partial(write_table, rows, filesystem.join(folder, name), "errorifexists")
+            for name, rows in tables.items()
+        ]
+        run_together(self.spark, writes)
         filesystem.create_empty(self.spark, filesystem.join(folder, COMMIT_MARKER))
-        return version
+        return Version(number, label, folder)
+
+    def _begun(self) -> list[Version]:
+        versions = []
+        for path in filesystem.find(self.spark, self.path, "v[0-9]*-*"):
+            number, _, label = path.rpartition("/v")[2].partition("-")
+            versions.append(Version(int(number), unquote(label), path))
+        return sorted(versions, reverse=True)
 
 
 class Report:
@@ -83,9 +91,8 @@ class Report:
 
     def read(self) -> DataFrame:
         """The current edition; empty before the first."""
-        return self._editions.read(self._editions.versions()[-1:], "rows", self._schema)
-
+        return self._editions.read(islice(self._editions.history(), 1), "rows", self._schema)
 
-def _version_at(path: str) -> Version:
-    number, _, label = path.rpartition("/")[2].removeprefix("v").partition("-")
-    return Version(int(number), unquote(label), path)
+    def superseded_paths(self) -> list[str]:
+        """The folders that new readers no longer need, for the owner's retention job."""
+        return self._editions.paths_before(self._editions.latest())

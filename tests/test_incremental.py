@@ -1,5 +1,6 @@
 """Stored tables: batches in any order, batches applied again, and stops half way."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -11,6 +12,7 @@ from sparkworks.operators.aggregates import sum_by
 from sparkworks.plans.sizing import small_table
 from sparkworks.sources.ledger import entries_for
 from sparkworks.sources.merge_store import MergeRule, MergeStore
+from sparkworks.sources.versions import Report
 from tests.support import assert_rows, file_lines, line, lines_frame, plan_of, write_folder
 
 TOTALS = MergeRule("key string, total bigint", partial(sum_by, keys=["key"], measures=["total"]))
@@ -79,11 +81,30 @@ def test_a_failed_merge_changes_no_table_and_can_be_repeated(spark, tmp_path):
 def test_readers_need_only_the_versions_since_the_last_full_one(spark, tmp_path):
     store = MergeStore(spark, str(tmp_path), {"rows": TOTALS}, max_live_versions=3)
     for number in range(5):
-        store.merge({"rows": totals(spark, a=1, b=number)}, str(number))
-    assert not store.merge({"rows": totals(spark, a=1)}, "0")
+        changes = {"rows": totals(spark, a=1, b=number)}
+        assert store.merge(changes, str(number))
+        assert not store.merge(changes, str(number))
 
     table = store.read("rows")
     assert_rows(table, [("a", 5), ("b", 10)])
-    superseded = [path.split("/")[-2] for path in store.superseded_paths()]
+    superseded = {path.split("/")[-1] for path in store.superseded_paths()}
     assert len(superseded) == 3
-    assert not {path.split("/")[-3] for path in table.inputFiles()} & set(superseded)
+    assert not {path.split("/")[-3] for path in table.inputFiles()} & superseded
+
+
+def test_a_ledger_still_knows_old_lines_after_the_tables_were_stored_in_full(spark, tmp_path):
+    table = DailyTripTable(spark, str(tmp_path))
+    table.store = replace(table.store, max_live_versions=2)
+    batches = [lines_frame(spark, [line("R,1/5/2024,1,10", line_no=n)]) for n in (1, 2, 3, 1)]
+    assert_rows(table.apply(*batches), [("R", date(2024, 1, 5), 3, 30, 3)])
+    assert table.store.superseded_paths()
+
+
+def test_a_report_shows_its_last_complete_edition(spark, tmp_path):
+    report = Report(spark, str(tmp_path), TOTALS.schema)
+    assert (report.read().count(), report.superseded_paths()) == (0, [])
+    report.publish(totals(spark, old=1))
+    report.publish(totals(spark, new=2))
+    write_folder(tmp_path / "v000003-edition" / "rows", {"part-0.parquet": "half written"})
+    assert_rows(report.read(), [("new", 2)])
+    assert [path.split("/")[-1] for path in report.superseded_paths()] == ["v000001-edition"]
