@@ -36,6 +36,19 @@ def top_paid_current(current: DataFrame, k: int = 3) -> DataFrame:
     return top_k(current.select("emp_id", "dept_id", "salary"), [F.desc("salary"), "emp_id"], k)
 
 
+def can_change_top_paid(records: DataFrame, leaders: DataFrame, k: int) -> bool:
+    """Whether new records can alter a result of :func:`top_paid_current`.
+
+    They can only if the list has room, or one of them is about a listed employee or pays enough.
+    """
+    listed = leaders.take(k)
+    if len(listed) < k:
+        return True
+    is_listed = F.col("emp_id").isin([row.emp_id for row in listed])
+    pays_enough = F.col("salary") >= min(row.salary for row in listed)
+    return not records.where(is_listed | pays_enough).isEmpty()
+
+
 def top_paid_per_department(records: DataFrame, k: int = 3) -> DataFrame:
     """``(dept_id, rank, emp_id, salary)`` for each department's best-paid current employees."""
     best = top_k_per_group(_current_pay(records), ["dept_id"], [F.desc("salary"), "emp_id"], k)

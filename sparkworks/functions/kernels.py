@@ -25,6 +25,23 @@ _DISTANCES_AT_ONCE = 4_000_000
 _PRODUCT_NOISE = 1e-12
 
 
+def count_within_splits(batches: Batches) -> Batches:
+    """Add ``line_no`` and ``byte_offset``, which start afresh wherever ``split`` changes."""
+    last_split, lines_so_far, bytes_so_far = None, 0, 0
+    for lines in filter(len, batches):
+        runs = np.diff(pc.run_end_encode(lines["split"]).run_ends, prepend=0)
+        lengths = lines["byte_length"].to_numpy()
+        numbers = _sums_before(np.ones_like(lengths), runs) + 1
+        offsets = _sums_before(lengths, runs)
+        if lines["split"][0].as_py() == last_split:
+            numbers[: runs[0]] += lines_so_far
+            offsets[: runs[0]] += bytes_so_far
+        last_split = lines["split"][-1].as_py()
+        lines_so_far, bytes_so_far = numbers[-1], offsets[-1] + lengths[-1]
+        names = [*lines.column_names, "line_no", "byte_offset"]
+        yield pa.record_batch([*lines.columns, numbers, offsets], names)
+
+
 def place_words(batches: Batches, in_bytes: bool) -> Batches:
     """``(word, file_name, line_no, offset)`` from lines whose only white space is the space.
 

@@ -11,6 +11,7 @@ from sparkworks.functions import ColumnOrName, as_column
 _OTHER_WHITE_SPACE = r"[\t\r\n\f]"
 # Trimming removes the space and all control characters below it.
 _PADDING = "".join(map(chr, range(0x21)))
+_FIRST_VISIBLE = chr(0x21)
 
 
 def plain_spaces(text: ColumnOrName) -> Column:
@@ -52,7 +53,10 @@ def has_fields(fields: ColumnOrName, count: int) -> Column:
 
 def trim(text: ColumnOrName) -> Column:
     """Remove characters up to U+0020 from both ends; Spark's ``trim`` would leave tabs."""
-    return F.btrim(text, F.lit(_PADDING))
+    text = as_column(text)
+    # Comparing the two ends is far cheaper than looking each of them up in the padding.
+    is_bare = (text >= _FIRST_VISIBLE) & (F.substring(text, -1, 1) >= _FIRST_VISIBLE)
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_PADDING)))
 
 
 def utf8_length(text: ColumnOrName) -> Column:

@@ -14,6 +14,7 @@ from sparkworks.functions import ColumnOrName, as_column
 
 # Eighteen digits always fit 64 bits.
 _INTEGER = r"[+-]?[0-9]{1,18}"
+_PLAIN_DECIMAL = rf"{_INTEGER}(?:\.[0-9]++)?"
 _NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # Month/day/year. The calendar has no year 0.
 _DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
@@ -36,8 +37,10 @@ def to_integers(tokens: ColumnOrName) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """A finite decimal number, with or without an exponent, as a ``double``."""
-    value = F.when(_is_exactly(text, _NUMBER), as_column(text).try_cast("double"))
-    return F.when(is_finite(value), value)
+    value = as_column(text).try_cast("double")
+    # A plain decimal cannot overflow, which spares most text a second cast.
+    is_other_number = _is_exactly(text, _NUMBER) & is_finite(value)
+    return F.when(_is_exactly(text, _PLAIN_DECIMAL) | is_other_number, value)
 
 
 def to_date(text: ColumnOrName) -> Column:
@@ -61,5 +64,5 @@ class ValueType:
 
 INTEGER = ValueType(to_integer, _INTEGER)
 INTEGERS = ValueType(to_integers, _INTEGER)
-NUMBER = ValueType(to_number, rf"{_INTEGER}(?:\.[0-9]++)?")
+NUMBER = ValueType(to_number, _PLAIN_DECIMAL)
 DATE = ValueType(to_date, r"(?:0?[1-9]|1[0-2])/(?:0?[1-9]|1[0-9]|2[0-8])/[1-9][0-9]{3}")

@@ -16,11 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks import filesystem
-from sparkworks.functions.text import utf8_length
-from sparkworks.operators.joins import join_unique
 from sparkworks.operators.relational import union_all
-from sparkworks.plans.ordered_groups import OrderedGroups
-from sparkworks.plans.staging import stage
+from sparkworks.sources.text_files import read_numbered_text, text_as_lines
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string, line_end string, landed_at timestamp"
 # The columns that name one line, and the order in which lines supersede each other.
@@ -29,8 +26,6 @@ ARRIVAL_ORDER = ("landed_at", *LINE_KEY)
 
 _IDLE_BELOW_SHARE_OF_CORES = 0.25
 _MIN_BYTES_TO_DEAL_OUT = 1024**2
-_BYTE_ORDER_MARK_BYTES = 3
-_LINE_WITH_END = r"[^\r\n]*(?:\r\n|\r|\n)"
 
 
 def read_lines(
@@ -38,7 +33,7 @@ def read_lines(
 ) -> DataFrame:
     """Read a text file, a folder of text files, or a line table.
 
-    Numbering text lines takes a shuffle, so their ``line_no`` and ``line_end`` stay null unless
+    Numbering text lines takes a copy, so their ``line_no`` and ``line_end`` stay null unless
     ``numbered`` is set. That also adds ``byte_offset`` and ``byte_length``.
 
     ``files`` is a condition on ``file_name``; text files that fail it are not opened.
@@ -49,7 +44,7 @@ def read_lines(
         return require_line_numbers(lines) if numbered else lines
     filesystem.check_all_visible(spark, path)
     if numbered:
-        return _number_lines(_scan_in_order(spark, path, files))
+        return read_numbered_text(spark, path, files)
     return text_as_lines(spark.read.text(path)).where(files)
 
 
@@ -95,78 +90,3 @@ def require_line_numbers(lines: DataFrame) -> DataFrame:
     """Fail on a line without a number, which would otherwise be ordered or merged wrongly."""
     missing = F.raise_error(F.lit("this job needs a line_no on every line")).cast("bigint")
     return lines.withColumn("line_no", F.coalesce("line_no", missing))
-
-
-def text_as_lines(text: DataFrame) -> DataFrame:
-    """Give a batch or streaming text source the columns of a line table, unnumbered."""
-    return text.select(
-        _base_name().alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.try_validate_utf8("value").alias("line"),
-        F.lit(None).cast("string").alias("line_end"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
-
-
-def _base_name() -> Column:
-    """Spark reports file names URL-encoded, except that a plus sign stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
-def _number_lines(pieces: DataFrame) -> DataFrame:
-    """Exact line numbers and byte offsets, with large files still read in parallel splits."""
-    pieces = stage(pieces)
-    placed = (
-        OrderedGroups.of(pieces, ["path"], ["split", "row", "piece"], keep=None)
-        .with_position("line_no")
-        .with_total_before("byte_offset", "byte_length")
-        .rows
-    )
-
-    # The scan drops a byte order mark and ends every file with LF. Both show in the file's size.
-    unseen_bytes = F.max("file_size") - F.sum("byte_length")
-    quirks = pieces.groupBy("path").agg(
-        unseen_bytes.isin(_BYTE_ORDER_MARK_BYTES, _BYTE_ORDER_MARK_BYTES - 1).alias("has_mark"),
-        unseen_bytes.isin(-1, _BYTE_ORDER_MARK_BYTES - 1).alias("lacks_last_lf"),
-        F.count("*").alias("last_line_no"),
-    )
-    placed = join_unique(placed, quirks.where("has_mark OR lacks_last_lf"), "path")
-
-    mark = F.when(F.col("has_mark"), _BYTE_ORDER_MARK_BYTES).otherwise(0)
-    is_last = F.col("line_no") == F.col("last_line_no")
-    added = F.when(F.col("lacks_last_lf") & is_last, 1).otherwise(0)
-    return placed.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.nullif(F.left("line_end", F.length("line_end") - added), F.lit("")).alias("line_end"),
-        "landed_at",
-        (F.col("byte_offset") + mark).alias("byte_offset"),
-        (F.col("byte_length") - added).alias("byte_length"),
-    )
-
-
-def _scan_in_order(spark: SparkSession, path: str, files: Column) -> DataFrame:
-    """Lines with their terminators; ``(split, row, piece)`` is their order within a file."""
-    text = spark.read.text(path, lineSep="\n").withColumn("file_name", _base_name())
-    rows = text.where(files).select(
-        F.col("_metadata.file_path").alias("path"),
-        "file_name",
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        "value",
-    )
-    # A CR ends a line too. Latin-1 maps bytes to characters one to one, so invalid UTF-8 keeps
-    # its length through the pattern match.
-    raw = F.concat(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), F.lit("\n"))
-    pieces = F.posexplode(F.regexp_extract_all(raw, F.lit(_LINE_WITH_END), 0))
-    body = F.btrim("raw", F.lit("\r\n"))
-    return (
-        rows.select("*", pieces.alias("piece", "raw"))
-        .withColumn("line", F.try_validate_utf8(F.encode(body, "ISO-8859-1").cast("string")))
-        .withColumn("line_end", F.substr("raw", F.length(body) + 1))
-        .withColumn("byte_length", utf8_length(F.encode("raw", "ISO-8859-1")))
-        .drop("value", "raw")
-    )

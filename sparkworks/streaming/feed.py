@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkworks import filesystem
 from sparkworks.plans.staging import scratch_path
-from sparkworks.sources.lines import LINE_SCHEMA, require_line_numbers, text_as_lines
+from sparkworks.sources.lines import LINE_SCHEMA, require_line_numbers
+from sparkworks.sources.text_files import text_as_lines
 
 FeedFormat = Literal["parquet", "text"]
 

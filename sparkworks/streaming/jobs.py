@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkworks.analytics.employees import (
     HIGH_SALARY,
+    can_change_top_paid,
     current_records,
     high_earners,
     top_paid_current,
@@ -102,14 +103,16 @@ def stream_high_salaries(
 def stream_top_paid(spark: SparkSession, feed: Feed, output_path: str, k: int = 3) -> RunningJob:
     """Keep the list of best-paid employees current while raises and cuts arrive out of order.
 
-    A cut can bring anyone onto the list, so everybody's current pay is stored beside it.
+    A cut can bring anyone onto the list, so everybody's current pay is stored beside it. That table
+    is read only after a batch that can change the list.
     """
     pay = MergeStore(spark, join(output_path, "table"), {"rows": CURRENT_PAY})
     best = Report(spark, join(output_path, "report"), TOP_PAID_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         pay.merge({"rows": batch}, f"batch-{batch_id}")
-        best.publish(top_paid_current(pay.read("rows"), k))
+        if can_change_top_paid(batch, best.read(), k):
+            best.publish(top_paid_current(pay.read("rows"), k))
 
     records = layouts.EMPLOYEE.records(feed.lines(spark, numbered=True)).drop("emp_info")
     writers = {"table": records.writeStream.foreachBatch(update)}

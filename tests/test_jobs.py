@@ -68,6 +68,13 @@ def test_word_counts_are_written_once(run, job, expected):
         run(job, CORPUS)
 
 
+@pytest.mark.parametrize(
+    "job", [corpus.count_words, corpus.build_inverted_index, products.name_products_in_folder]
+)
+def test_an_empty_folder_gives_an_empty_output(run, job):
+    assert run(job, {}) == []
+
+
 def test_inverted_index(run):
     assert sorted(run(corpus.build_inverted_index, CORPUS)) == [
         "To\tb.txt: 3 ",

@@ -22,6 +22,7 @@ AWKWARD_FILES = {
     "no_last_newline": b"one\ntwo",
     "lone_cr": b"one\rtwo\r\r\nthree\r",
     "undecodable": b"ok\n\xff\xfe bad\nafter\n",
+    "undecodable_with_cr": b"\xff\xe2\rok\n\xff\xf0\r\nafter\n",
     "marked": BYTE_ORDER_MARK + b"first\nsecond\n",
     "marked_and_open": BYTE_ORDER_MARK + b"first\nsecond",
     "empty": b"",
@@ -53,7 +54,8 @@ def test_unnumbered_reading_gives_the_same_lines(spark, tmp_path):
 def test_a_file_read_in_many_splits_is_numbered_in_order(spark, tmp_path, configure, as_if_huge):
     rng = random.Random(1)
     content = b"".join(b"x" * rng.randrange(30) + rng.choice([b"\n", b"\r\n"]) for _ in range(900))
-    files = {"large": content, "small": b"a\nb\n"}
+    files = {"large": content, "marked_and_open": BYTE_ORDER_MARK + content + b"end", "small": b"a"}
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     configure("spark.sql.files.maxPartitionBytes", "1000")
     path = write_folder(tmp_path, files)
     assert read_lines(spark, path).rdd.getNumPartitions() > 10
@@ -101,6 +103,13 @@ def test_relations_are_told_apart_by_file_name(spark, tmp_path):
     assert_rows(found["right"].select("line_no", "line"), [(1, "c"), (2, "d")])
 
 
+@pytest.mark.parametrize("numbered", [False, True])
+def test_files_that_are_not_wanted_are_not_opened(spark, tmp_path, numbered):
+    path = write_folder(tmp_path, {"100% a+é": "wanted\n", "broken.gz": "not gzip"})
+    lines = read_lines(spark, path, numbered, files=F.col("file_name") == "100% a+é")
+    assert_rows(lines.select("line"), [("wanted",)])
+
+
 def test_a_table_without_line_numbers_is_refused_where_they_matter(spark, tmp_path):
     pq.write_table(pa.table({"file_name": ["a"], "line": ["x"]}), tmp_path / "t.parquet")
     with pytest.raises(SparkRuntimeException, match="needs a line_no"):

@@ -92,6 +92,15 @@ def test_resumes_with_no_line_lost_or_counted_twice(spark, tmp_path, job):
     assert_rows(job(spark, *arguments).wait(), after_second)
 
 
+def test_the_top_paid_list_is_rebuilt_only_when_a_batch_can_change_it(spark, tmp_path):
+    feed, output = Feed(str(tmp_path / "feed")), tmp_path / "out"
+    steps = [("5|d|40|x", 5, 1), ("6|d|39|x", 5, 1), ("4|d|40|x", 4, 2)]
+    for day, (record, leader, editions) in enumerate(steps):
+        write_line_table(f"{feed.path}/{day}.parquet", file_lines(str(day), [record], day))
+        assert jobs.stream_top_paid(spark, feed, str(output), k=1).wait().first().emp_id == leader
+        assert len(list(output.glob("report/*"))) == editions
+
+
 @pytest.mark.parametrize("job", [jobs.stream_weekday_trips, jobs.stream_high_salaries])
 def test_malformed_lines_are_quarantined_without_stopping(spark, tmp_path, job):
     write_line_table(tmp_path / "feed" / "1.parquet", file_lines("a", ["header"]))
