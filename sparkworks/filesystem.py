@@ -59,6 +59,14 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
     return system.globStatus(location) or []
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in one Parquet file's footer; Spark would start a job to read them."""
+    system, location = resolve(spark, path)
+    reader = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    schema = reader.readFooter(system.getConf(), location).getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+
 def check_all_visible(spark: SparkSession, folder: str) -> None:
     """Fail where Spark would skip files of a folder without a word.
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkworks.analytics.points import as_coordinates, final_centres, in_the_plane, with_centres
 from sparkworks.jobs.guard import screened_job
 from sparkworks.operators.kmeans import Centres, centre_table, collect_centres, kmeans
-from sparkworks.operators.kmeans_fit import draw_points, fit_kmeans
+from sparkworks.operators.kmeans_fit import fit_kmeans
+from sparkworks.operators.kmeans_start import draw_points
 from sparkworks.sources.layouts import POINT
 from sparkworks.sources.lines import LINE_KEY, read_lines
 from sparkworks.sources.records import OnError, Screen

@@ -1,10 +1,9 @@
-"""K-means without given centres: drawing a start, and iterating until the fit has settled."""
+"""K-means without given centres, iterated until the fit has settled."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from sparkworks.operators.kmeans import (
     evaluate,
     resident_points,
 )
+from sparkworks.operators.kmeans_start import draw_candidates
 from sparkworks.operators.ranking import top_k
 
 logger = logging.getLogger(__name__)
@@ -23,19 +23,6 @@ MAX_LEARNED_CENTRES = 2000
 # The start is chosen among this many random points. The fit itself always uses all points.
 _CANDIDATES = 1000
 _CANDIDATES_PER_CENTRE = 10
-_START_TRIALS = 4
-_START_REFINEMENTS = 25
-_HASH_RANGE = 2**63
-
-
-def draw_points(points: DataFrame, k: int = 2, seed: int = 42) -> DataFrame:
-    """``(cluster, features)``: ``k`` distinct points, numbered from 0, or all if there are fewer.
-
-    They are the points with the lowest seeded hash, so each distinct point is equally likely, and
-    row order, repeats and partitioning change nothing.
-    """
-    drawn = top_k(_with_lots(points, seed), ["lot", "features"], k, distinct=True)
-    return drawn.selectExpr("rank - 1L AS cluster", "features")
 
 
 def fit_kmeans(
@@ -77,8 +64,8 @@ def fit_kmeans_for(
             return _settle(resident, starts, max_gain, max_moved, max_iterations)
 
         wanted = max(_CANDIDATES, _CANDIDATES_PER_CENTRE * ks[-1])
-        candidates = _candidates(resident, count, wanted, seed)
-        fits = settle([_choose_start(candidates, k, seed) for k in ks])
+        candidates = draw_candidates(resident, count, wanted, seed)
+        fits = settle([candidates.choose_start(k, seed) for k in ks])
         for index in range(1, len(fits)):
             smaller, larger = fits[index - 1 : index + 1]
             if larger.cost > smaller.cost:
@@ -133,63 +120,3 @@ def _fill(points: DataFrame, centres: Centres, k: int) -> Centres:
         farthest = top_k(strays, [F.desc("distance"), "features"], k - len(places), distinct=True)
         places += [tuple(row.features) for row in farthest.collect()]
     return dict(enumerate(places))
-
-
-def _with_lots(points: DataFrame, seed: int) -> DataFrame:
-    """Features and a non-negative hash of them. Adding zero makes -0.0 the same point as 0.0."""
-    features = points.select(F.transform("features", lambda value: value + 0.0).alias("features"))
-    return features.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "features"), 1))
-
-
-def _candidates(points: DataFrame, count: int, wanted: int, seed: int) -> np.ndarray:
-    """The ``wanted`` distinct points with the lowest lots.
-
-    A bound on the lot keeps all but a few points out of the shuffle. It is widened only if
-    repeats leave too few distinct points below it.
-    """
-    lots = _with_lots(points, seed)
-    share = 2 * wanted / count
-    while True:
-        low = lots.where(F.col("lot") < int(share * _HASH_RANGE)) if share < 1 else lots
-        drawn = low.distinct().orderBy("lot", "features").limit(wanted).collect()
-        if len(drawn) == wanted or share >= 1:
-            return np.array([row.features for row in drawn])
-        share *= 2 * wanted / max(len(drawn), 1)
-
-
-def _choose_start(candidates: np.ndarray, k: int, seed: int) -> Centres:
-    """The best of a few k-means++ starts (Arthur and Vassilvitskii, 2007) on the candidates."""
-    if len(candidates) <= k:
-        return dict(enumerate(map(tuple, candidates.tolist())))
-    random = np.random.default_rng([seed % _HASH_RANGE, k])
-    # Centred and scaled, squares neither overflow nor lose the differences between points.
-    origin = candidates[0]
-    scale = np.abs(candidates - origin).max()
-    scaled = (candidates - origin) / scale
-    trials = [_refine(scaled, _spread_out(scaled, k, random)) for _ in range(_START_TRIALS)]
-    best = min(trials, key=lambda centres: _squared_distances(scaled, centres).min(axis=1).sum())
-    return dict(enumerate(map(tuple, (best * scale + origin).tolist())))
-
-
-def _spread_out(candidates: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Draw each centre with a chance proportional to its squared distance from those before."""
-    chosen = []
-    gaps = np.full(len(candidates), np.inf)
-    for _ in range(k):
-        weights = gaps + np.finfo(float).tiny if chosen else np.ones(len(candidates))
-        chosen.append(random.choice(len(candidates), p=weights / weights.sum()))
-        gaps = np.minimum(gaps, np.square(candidates - candidates[chosen[-1]]).sum(axis=1))
-    return candidates[chosen]
-
-
-def _refine(candidates: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_START_REFINEMENTS):
-        members = np.eye(len(centres))[_squared_distances(candidates, centres).argmin(axis=1)]
-        sizes = members.sum(axis=0)[:, None]
-        centres = np.where(sizes > 0, members.T @ candidates / np.maximum(sizes, 1), centres)
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    norms = np.square(points).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
-    return norms - 2 * points @ centres.T

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkworks.analytics import points
 from sparkworks.jobs.points import cluster_points, fit_centres, label_points, read_centres
 from sparkworks.operators.kmeans import Centres, assign_clusters, kmeans
-from sparkworks.operators.kmeans_fit import draw_points
+from sparkworks.operators.kmeans_start import draw_points
 from sparkworks.plans.staging import scratch_path
 from sparkworks.queries import sql
 from sparkworks.queries.tables import feed_of, records_of, table_path

@@ -39,7 +39,7 @@ def read_lines(
     ``files`` is a condition on ``file_name``; text files that fail it are not opened.
     """
     files = F.lit(True) if files is None else files
-    if is_line_table(spark, path):
+    if _is_line_table(spark, path):
         lines = spark.read.schema(LINE_SCHEMA).parquet(path).where(files)
         return require_line_numbers(lines) if numbered else lines
     filesystem.check_all_visible(spark, path)
@@ -78,15 +78,20 @@ def read_relations(
     }
 
 
-def is_line_table(spark: SparkSession, path: str) -> bool:
-    """Whether a path names Parquet data, partitioned or not, rather than text."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    entry = next(filesystem.find(spark, path, "{*.parquet,*=*}"), None)
-    return entry is not None and is_line_table(spark, entry)
-
-
 def require_line_numbers(lines: DataFrame) -> DataFrame:
     """Fail on a line without a number, which would otherwise be ordered or merged wrongly."""
     missing = F.raise_error(F.lit("this job needs a line_no on every line")).cast("bigint")
     return lines.withColumn("line_no", F.coalesce("line_no", missing))
+
+
+def _is_line_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path names Parquet data, partitioned or not. Tables without lines are refused."""
+    if filesystem.is_folder(spark, path):
+        entry = next(filesystem.find(spark, path, "{*.parquet,*=*}"), None)
+        return _is_line_table(spark, entry) if entry else path.rstrip("/").endswith(".parquet")
+    if not path.endswith(".parquet"):
+        return False
+    if filesystem.exists(spark, path):
+        if missing := {"file_name", "line"} - set(filesystem.parquet_columns(spark, path)):
+            raise ValueError(f"{path} is not a line table: it lacks {sorted(missing)}")
+    return True

@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from sparkworks.operators import kmeans_fit
 from sparkworks.operators.kmeans import assign_clusters, kmeans, update_centres
-from sparkworks.operators.kmeans_fit import draw_points, fit_kmeans, fit_kmeans_for
+from sparkworks.operators.kmeans_fit import fit_kmeans, fit_kmeans_for
+from sparkworks.operators.kmeans_start import Candidates, draw_points
 from sparkworks.plans.sizing import small_table
 from sparkworks.queries import points as queries
 from sparkworks.queries.tables import records_of, table_path
@@ -189,6 +189,12 @@ def test_a_fit_labels_held_out_points_and_ignores_partitioning(spark):
     assert np.allclose(list(fit_kmeans(training.repartition(3), 4).centres.values()), centres)
 
 
+def test_a_small_remote_cloud_gets_a_centre_of_its_own(spark):
+    crowd = spark.range(100_000).selectExpr("array(randn(1), randn(2)) AS features")
+    fit = fit_kmeans(crowd.union(frame(spark, [[900.0, 0.0], [902.0, 0.0]])), 2)
+    assert (901.0, 0.0) in fit.means.values()
+
+
 def test_fewer_distinct_points_than_k_give_one_cluster_each(spark):
     fit = fit_kmeans(frame(spark, [[0.1, 0.7]] * 5000 + [[3.0, 3.0], [4.0, 3.0]]), 8)
     assert sorted(fit.centres.values()) == [(0.1, 0.7), (3.0, 3.0), (4.0, 3.0)]
@@ -200,7 +206,7 @@ def test_poor_starts_are_repaired(spark, monkeypatch):
         3: {0: (0.0,), 1: (100.0,), 2: (9000.0,)},
         4: {0: (0.0,), 1: (1.0,), 2: (2.0,), 3: (150.0,)},
     }
-    monkeypatch.setattr(kmeans_fit, "_choose_start", lambda _, k, seed: starts[k])
+    monkeypatch.setattr(Candidates, "choose_start", lambda _, k, seed: starts[k])
     fits = fit_kmeans_for(frame(spark, [[0.0], [1.0], [2.0], [100.0], [200.0]]), [3, 4])
     assert [len(fit.clusters) for fit in fits.values()] == [3, 4]
     assert fits[4].cost < fits[3].cost == 2.0

@@ -110,6 +110,12 @@ def test_files_that_are_not_wanted_are_not_opened(spark, tmp_path, numbered):
     assert_rows(lines.select("line"), [("wanted",)])
 
 
+def test_a_table_of_something_else_is_refused(spark, tmp_path):
+    pq.write_table(pa.table({"file_name": ["a"], "text": ["x"]}), tmp_path / "t.parquet")
+    with pytest.raises(ValueError, match="not a line table"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_a_table_without_line_numbers_is_refused_where_they_matter(spark, tmp_path):
     pq.write_table(pa.table({"file_name": ["a"], "line": ["x"]}), tmp_path / "t.parquet")
     with pytest.raises(SparkRuntimeException, match="needs a line_no"):
