@@ -32,7 +32,7 @@ from sparkworks.sources.merge_store import MergeRule, MergeStore, sums
 from sparkworks.sources.sinks import NULL_TEXT
 from sparkworks.sources.versions import Report
 from sparkworks.streaming.feed import Feed
-from sparkworks.streaming.outputs import RunningJob, appending, publishing, start_job
+from sparkworks.streaming.outputs import RunningJob, appending, each_batch, publishing, start_job
 
 WORD_COUNTS = sums({"word": "string"}, ["count"])
 MATRIX_SUM = MergeRule("i bigint, j bigint, v bigint", matrix_add)
@@ -115,7 +115,7 @@ def stream_top_paid(spark: SparkSession, feed: Feed, output_path: str, k: int =
             best.publish(top_paid_current(pay.read("rows"), k))
 
     records = layouts.EMPLOYEE.records(feed.lines(spark, numbered=True)).drop("emp_info")
-    writers = {"table": records.writeStream.foreachBatch(update)}
+    writers = {"table": each_batch(records, update)}
     return start_job(feed, output_path, writers, best.read)
 
 
@@ -163,7 +163,7 @@ def _merge_batches(
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge({"rows": changes(batch)}, f"batch-{batch_id}")
 
-    writers = {"table": stream.writeStream.foreachBatch(merge)}
+    writers = {"table": each_batch(stream, merge)}
     return start_job(feed, output_path, writers, lambda: store.read("rows"))
 
 
@@ -174,7 +174,7 @@ def _total_trips(
     table = kind(spark, join(output_path, "table"))
     lines = feed.lines(spark, numbered=True)
     writers = {
-        "table": lines.writeStream.foreachBatch(lambda batch, _: table.merge(batch)),
+        "table": each_batch(lines, lambda batch, _: table.merge(batch)),
         "quarantine": appending(layouts.TRIP.rejects(lines), join(output_path, "quarantine")),
     }
     return start_job(feed, output_path, writers, table.read)

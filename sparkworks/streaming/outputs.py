@@ -5,6 +5,7 @@ far it has read. After a stop Spark repeats the batch it was in, so every output
 repeat harmless.
 """
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from sparkworks import filesystem
 from sparkworks.streaming.feed import Feed
 
 _POLL_SECONDS = 0.5
+_CALLBACK_SETUP = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,13 @@ def appending(stream: DataFrame, folder: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", folder)
 
 
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls ``handle`` with every batch and its id."""
+    # PySpark sets up its callbacks on first use, and two threads must not do that at once.
+    with _CALLBACK_SETUP:
+        return stream.writeStream.foreachBatch(handle)
+
+
 def publishing(aggregate: DataFrame, publish: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands the whole of a streaming aggregate to ``publish`` after each batch."""
-    return aggregate.writeStream.outputMode("complete").foreachBatch(lambda rows, _: publish(rows))
+    return each_batch(aggregate, lambda rows, _: publish(rows)).outputMode("complete")

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from sparkworks.plans.sizing import MIN_SHARE_SETTING
 from sparkworks.plans.staging import release_scratch
 from sparkworks.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_HUGE
 
 # All but the first setting only shorten the thousands of tiny jobs that the tests run.
 SETTINGS = {
@@ -65,9 +65,9 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Make a few rows take the paths meant for large data: groups split and no broadcasts."""
-    configure(MIN_SHARE_SETTING, "4")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Split even small groups and broadcast no data."""
+    for key, value in AS_IF_HUGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(params=["small", "as_if_huge"])

@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sparkworks.plans.sizing import small_table
+from sparkworks.plans.sizing import MIN_SHARE_SETTING, small_table
 from sparkworks.sources.lines import LINE_SCHEMA
 
+# Settings that make a few rows take the paths meant for large data.
+AS_IF_HUGE = {MIN_SHARE_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 LINE_COLUMNS = pa.schema(
     {
         "file_name": pa.string(),

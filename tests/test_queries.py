@@ -1,8 +1,11 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sparkworks.cli import find_queries
+from sparkworks.plans.staging import checkpoint
 from sparkworks.queries import (
     corpus,
     employees,
@@ -15,105 +18,123 @@ from sparkworks.queries import (
     trips,
     videos,
 )
+from sparkworks.session import derived_session
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows
 
-QUERIES_WITH_SQL = [
-    (corpus.word_count_job, corpus.WORD_COUNT_SQL),
-    (corpus.stream_word_count, corpus.WORD_COUNT_SQL),
-    (corpus.word_count_single_space_job, corpus.SPACE_PIECE_COUNT_SQL),
-    (corpus.sorted_word_dictionary, corpus.WORD_DICTIONARY_SQL),
-    (corpus.line_byte_offsets, corpus.LINE_OFFSETS_SQL),
-    (corpus.word_postings_true_offsets, corpus.TRUE_POSTINGS_SQL),
-    (corpus.word_postings_nominal_offsets, corpus.NOMINAL_POSTINGS_SQL),
-    (corpus.inverted_index_job, corpus.INVERTED_INDEX_SQL),
-    (corpus.word_index_incremental_merge, corpus.WORD_FILE_INDEX_SQL),
-    (corpus.top_words, corpus.TOP_WORDS_SQL),
-    (corpus.corpus_file_summary, corpus.FILE_SUMMARY_SQL),
-    (corpus.distinctive_words_per_file, corpus.DISTINCTIVE_WORDS_SQL),
-    (corpus.keyword_file_search, corpus.KEYWORD_SEARCH_SQL),
-    (corpus.phrase_search, corpus.PHRASE_SEARCH_SQL),
-    (movies.genre_count_job, movies.GENRE_COUNT_SQL),
-    (movies.genre_pair_counts, movies.GENRE_PAIRS_SQL),
-    (movies.top_genres_per_year, movies.TOP_GENRES_PER_YEAR_SQL),
-    (videos.category_mean_ratings, videos.CATEGORY_RATINGS_SQL),
-    (videos.stream_top_rated_categories, videos.CATEGORY_RANKING_SQL),
-    (videos.top_rated_categories_job, videos.TOP_CATEGORIES_SQL),
-    (videos.top_videos_per_category, videos.TOP_VIDEOS_SQL),
-    (employees.salary_selection_job, employees.HIGH_SALARIES_SQL),
-    (employees.stream_salary_selection, employees.HIGH_SALARY_LINES_SQL),
-    (employees.top_paid_employees_job, employees.TOP_PAID_DISTINCT_SQL),
-    (employees.top_paid_keeping_repeats, employees.TOP_PAID_WITH_REPEATS_SQL),
-    (employees.stream_top_paid_current, employees.TOP_PAID_CURRENT_SQL),
-    (employees.employee_table_upsert, employees.CURRENT_EMPLOYEES_SQL),
-    (employees.top_paid_per_department, employees.TOP_PAID_PER_DEPARTMENT_SQL),
-    (employees.department_payroll, employees.DEPARTMENT_PAYROLL_SQL),
-    (employees.salary_change_history, employees.SALARY_HISTORY_SQL),
-    (products.product_lookup_side_file_job, products.SIDE_FILE_LOOKUP_SQL),
-    (products.product_lookup_without_broadcast, products.SIDE_FILE_LOOKUP_SQL),
-    (products.product_lookup_shared_folder_job, products.SHARED_FOLDER_LOOKUP_SQL),
-    (products.product_lookup_code_order_job, products.CODE_ORDER_LOOKUP_SQL),
-    (products.stream_product_lookup, products.NAMED_PRODUCT_LINES_SQL),
-    (products.product_code_four_joins_job, products.FOUR_JOINS_SQL),
-    (products.tagged_relations_secondary_sort, products.TAGGED_BY_CODE_SQL),
-    (products.code_table_upsert, products.CURRENT_CODES_SQL),
-    (products.category_price_summary, products.PRICE_SUMMARY_SQL),
-    (products.priciest_products_per_code, products.PRICIEST_PER_CODE_SQL),
-    (products.unmatched_code_audit, products.CODE_AUDIT_SQL),
-    (trips.weekday_trip_totals_job, trips.WEEKDAY_TOTALS_SQL),
-    (trips.stream_weekday_trip_totals, trips.WEEKDAY_TOTALS_ONCE_SQL),
-    (trips.stream_weekly_trip_windows, trips.WEEKLY_TOTALS_SQL),
-    (trips.trip_table_load, trips.TRIP_LINE_STATUS_SQL),
-    (trips.daily_trip_table_merge, trips.DAILY_TOTALS_SQL),
-    (trips.trip_delivery_report, trips.DELIVERY_REPORT_SQL),
-    (trips.busiest_weekday_per_region, trips.BUSIEST_WEEKDAY_SQL),
-    (trips.region_running_trips, trips.RUNNING_TRIPS_SQL),
-    (matrices.matrix_add_job, matrices.MATRIX_SUM_SQL),
-    (matrices.stream_matrix_sum, matrices.MATRIX_SUM_SQL),
-    (matrices.matrix_multiply_job, matrices.MATRIX_PRODUCT_SQL),
-    (matrices.matrix_partial_products, matrices.PARTIAL_PRODUCTS_SQL),
-    (matrices.matrix_multiply_add, matrices.MULTIPLY_ADD_SQL),
-    (matrices.matrix_product_hot_spots, matrices.PRODUCT_HOT_SPOTS_SQL),
-    (matrices.matrix_gram, matrices.GRAM_SQL),
-    (matrices.matrix_power_iteration, matrices.POWER_ITERATION_SQL),
-    (links.pagerank_job, links.THREE_STEP_RANKS_SQL),
-    (links.pagerank_resumable, links.TEN_STEP_RANKS_SQL),
-    (links.top_ranked_pages, links.TOP_PAGES_SQL),
-    (links.link_rank_contributions, links.RANK_CONTRIBUTIONS_SQL),
-    (links.page_link_degrees, links.PAGE_DEGREES_SQL),
-    (points.kmeans_job, points.THREE_PASS_CENTRES_SQL),
-    (points.nearest_centre_assignment, points.NEAREST_CENTRE_SQL),
-    (points.cluster_member_lists, points.MEMBER_LISTS_SQL),
-    (points.cluster_outliers, points.OUTLIERS_SQL),
-    (points.stream_cluster_totals, points.CLUSTER_DRIFT_SQL),
-    (quality.input_validation_report, quality.VALIDATION_REPORT_SQL),
-]
+SQL_OF = {
+    corpus.word_count_job: corpus.WORD_COUNT_SQL,
+    corpus.stream_word_count: corpus.WORD_COUNT_SQL,
+    corpus.word_count_single_space_job: corpus.SPACE_PIECE_COUNT_SQL,
+    corpus.sorted_word_dictionary: corpus.WORD_DICTIONARY_SQL,
+    corpus.line_byte_offsets: corpus.LINE_OFFSETS_SQL,
+    corpus.word_postings_true_offsets: corpus.TRUE_POSTINGS_SQL,
+    corpus.word_postings_nominal_offsets: corpus.NOMINAL_POSTINGS_SQL,
+    corpus.inverted_index_job: corpus.INVERTED_INDEX_SQL,
+    corpus.word_index_incremental_merge: corpus.WORD_FILE_INDEX_SQL,
+    corpus.top_words: corpus.TOP_WORDS_SQL,
+    corpus.corpus_file_summary: corpus.FILE_SUMMARY_SQL,
+    corpus.distinctive_words_per_file: corpus.DISTINCTIVE_WORDS_SQL,
+    corpus.keyword_file_search: corpus.KEYWORD_SEARCH_SQL,
+    corpus.phrase_search: corpus.PHRASE_SEARCH_SQL,
+    movies.genre_count_job: movies.GENRE_COUNT_SQL,
+    movies.genre_pair_counts: movies.GENRE_PAIRS_SQL,
+    movies.top_genres_per_year: movies.TOP_GENRES_PER_YEAR_SQL,
+    videos.category_mean_ratings: videos.CATEGORY_RATINGS_SQL,
+    videos.stream_top_rated_categories: videos.CATEGORY_RANKING_SQL,
+    videos.top_rated_categories_job: videos.TOP_CATEGORIES_SQL,
+    videos.top_videos_per_category: videos.TOP_VIDEOS_SQL,
+    employees.salary_selection_job: employees.HIGH_SALARIES_SQL,
+    employees.stream_salary_selection: employees.HIGH_SALARY_LINES_SQL,
+    employees.top_paid_employees_job: employees.TOP_PAID_DISTINCT_SQL,
+    employees.top_paid_keeping_repeats: employees.TOP_PAID_WITH_REPEATS_SQL,
+    employees.stream_top_paid_current: employees.TOP_PAID_CURRENT_SQL,
+    employees.employee_table_upsert: employees.CURRENT_EMPLOYEES_SQL,
+    employees.top_paid_per_department: employees.TOP_PAID_PER_DEPARTMENT_SQL,
+    employees.department_payroll: employees.DEPARTMENT_PAYROLL_SQL,
+    employees.salary_change_history: employees.SALARY_HISTORY_SQL,
+    products.product_lookup_side_file_job: products.SIDE_FILE_LOOKUP_SQL,
+    products.product_lookup_without_broadcast: products.SIDE_FILE_LOOKUP_SQL,
+    products.product_lookup_shared_folder_job: products.SHARED_FOLDER_LOOKUP_SQL,
+    products.product_lookup_code_order_job: products.CODE_ORDER_LOOKUP_SQL,
+    products.stream_product_lookup: products.NAMED_PRODUCT_LINES_SQL,
+    products.product_code_four_joins_job: products.FOUR_JOINS_SQL,
+    products.tagged_relations_secondary_sort: products.TAGGED_BY_CODE_SQL,
+    products.code_table_upsert: products.CURRENT_CODES_SQL,
+    products.category_price_summary: products.PRICE_SUMMARY_SQL,
+    products.priciest_products_per_code: products.PRICIEST_PER_CODE_SQL,
+    products.unmatched_code_audit: products.CODE_AUDIT_SQL,
+    trips.weekday_trip_totals_job: trips.WEEKDAY_TOTALS_SQL,
+    trips.stream_weekday_trip_totals: trips.WEEKDAY_TOTALS_ONCE_SQL,
+    trips.stream_weekly_trip_windows: trips.WEEKLY_TOTALS_SQL,
+    trips.trip_table_load: trips.TRIP_LINE_STATUS_SQL,
+    trips.daily_trip_table_merge: trips.DAILY_TOTALS_SQL,
+    trips.trip_delivery_report: trips.DELIVERY_REPORT_SQL,
+    trips.busiest_weekday_per_region: trips.BUSIEST_WEEKDAY_SQL,
+    trips.region_running_trips: trips.RUNNING_TRIPS_SQL,
+    matrices.matrix_add_job: matrices.MATRIX_SUM_SQL,
+    matrices.stream_matrix_sum: matrices.MATRIX_SUM_SQL,
+    matrices.matrix_multiply_job: matrices.MATRIX_PRODUCT_SQL,
+    matrices.matrix_partial_products: matrices.PARTIAL_PRODUCTS_SQL,
+    matrices.matrix_multiply_add: matrices.MULTIPLY_ADD_SQL,
+    matrices.matrix_product_hot_spots: matrices.PRODUCT_HOT_SPOTS_SQL,
+    matrices.matrix_gram: matrices.GRAM_SQL,
+    matrices.matrix_power_iteration: matrices.POWER_ITERATION_SQL,
+    links.pagerank_job: links.THREE_STEP_RANKS_SQL,
+    links.pagerank_resumable: links.TEN_STEP_RANKS_SQL,
+    links.top_ranked_pages: links.TOP_PAGES_SQL,
+    links.link_rank_contributions: links.RANK_CONTRIBUTIONS_SQL,
+    links.page_link_degrees: links.PAGE_DEGREES_SQL,
+    points.kmeans_job: points.THREE_PASS_CENTRES_SQL,
+    points.nearest_centre_assignment: points.NEAREST_CENTRE_SQL,
+    points.cluster_member_lists: points.MEMBER_LISTS_SQL,
+    points.cluster_outliers: points.OUTLIERS_SQL,
+    points.stream_cluster_totals: points.CLUSTER_DRIFT_SQL,
+    quality.input_validation_report: quality.VALIDATION_REPORT_SQL,
+}
 ROWS_FOR_EMPTY_TABLES = {
     corpus.approx_vocabulary_size: [("corpus", "", 0, 0)],
     points.kmeans_job: [(0, 0.0, 0.0, 0), (1, 4.0, 4.0, 0)],
 }
+# The session settings under which each set of tables is queried.
+CASES = {
+    "sample": {},
+    "odd": {**AS_IF_HUGE, "spark.sql.session.timeZone": "Pacific/Auckland"},
+    "empty": {},
+}
 
-with_sql = pytest.mark.parametrize(
-    ("query", "sql"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL]
-)
+
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir, tmp_path_factory):
+    empty_dir = write_odd_tables(tmp_path_factory.mktemp("empty"), rows_per_table=0)
+    return {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("empty"), rows_per_table=0)
+def results(request, spark, folders):
+    """A future result for each selected test. Several run at once, as tiny jobs idle cores."""
+    sessions = {case: derived_session(spark, settings) for case, settings in CASES.items()}
 
+    def run(case, query):
+        return checkpoint(query(sessions[case], folders[case]))
 
-@with_sql
-def test_matches_sql_on_the_sample_tables(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    selected = [
+        (test.callspec.params["case"], test.callspec.params["query"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+    with ThreadPoolExecutor(5) as pool:
+        yield {key: pool.submit(run, *key) for key in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@with_sql
-def test_matches_sql_on_odd_rows_with_hot_keys(spark, odd_dir, as_if_huge, configure, query, sql):
-    configure("spark.sql.session.timeZone", "Pacific/Auckland")
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+@pytest.mark.parametrize("query", SQL_OF)
+@pytest.mark.parametrize("case", ["sample", "odd"])
+def test_matches_its_sql(results, folders, case, query):
+    assert_matches_sql(results[case, query].result(), SQL_OF[query], folders[case])
 
 
 @pytest.mark.parametrize("query", find_queries().values())
-def test_copes_with_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == ROWS_FOR_EMPTY_TABLES.get(query, [])
+@pytest.mark.parametrize("case", ["empty"])
+def test_copes_without_rows(results, case, query):
+    assert_rows(results[case, query].result(), ROWS_FOR_EMPTY_TABLES.get(query, []))
