@@ -53,7 +53,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None
     """Run a named query on a data folder; show its first rows, or write all of them as Parquet."""
     known = find_queries()
     if name not in known:
-        raise ValueError(f"no query is called {name}; there are: {', '.join(sorted(known))}")
+        raise ValueError(f"no query is called {name}; 'query --help' lists them")
     if output_path:
         check_output(spark, [data_dir], output_path, "overwrite")
         write_table(known[name](spark, data_dir), output_path)
@@ -110,7 +110,11 @@ def build_parser() -> argparse.ArgumentParser:
     for job in COMMANDS:
         description = inspect.getdoc(job).replace("``", "'")
         command = subparsers.add_parser(
-            _dashed(job.__name__), help=description.splitlines()[0], description=description
+            _dashed(job.__name__),
+            help=description.splitlines()[0],
+            description=description,
+            epilog=_query_list() if job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -140,6 +144,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         release_scratch(spark)
 
 
+def _query_list() -> str:
+    entries = (f"  {name}\n      {inspect.getdoc(run)}" for name, run in find_queries().items())
+    return "\n".join(["queries:", *entries])
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Feed:
         command.add_argument("feed", help="the folder into which files land")

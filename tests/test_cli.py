@@ -1,6 +1,6 @@
 import pytest
 
-from sparkworks.cli import COMMANDS, main
+from sparkworks.cli import COMMANDS, find_queries, main
 from tests.support import output_lines, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -13,6 +13,13 @@ def test_every_command_has_help(capsys):
         assert "usage: sparkworks" in capsys.readouterr().out
 
 
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n      {run.__doc__}" in shown for name, run in find_queries().items())
+
+
 def test_options_reach_the_job(tmp_path):
     points = write_folder(tmp_path / "in", {"points": "0 0\n2 2\n9 9\n"})
     out = str(tmp_path / "out")
