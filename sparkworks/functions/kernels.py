@@ -21,6 +21,7 @@ _CONTROL_CHARACTERS = "".join(map(chr, range(0x20)))
 _POSTINGS_PER_BATCH = 200_000
 _ITEMS_AT_ONCE = 2_000_000
 _DISTANCES_AT_ONCE = 4_000_000
+_EDGES_AT_ONCE = 1_000_000
 # Well above the relative rounding error of a dot product.
 _PRODUCT_NOISE = 1e-12
 
@@ -81,14 +82,8 @@ def gather_items(batches: Batches, to_items: Callable[[Batches], Batches], limit
 
     Gives ``(key, text, starts)``, where ``starts`` has each item's character offset in the text.
     """
-    waiting: list[pa.RecordBatch] = []
-    for items in to_items(batches):
-        waiting.append(items)
-        if sum(map(len, waiting)) >= _ITEMS_AT_ONCE:
-            yield _gather(pa.concat_batches(waiting), limit)
-            waiting = []
-    if any(map(len, waiting)):
-        yield _gather(pa.concat_batches(waiting), limit)
+    for items in _in_runs(to_items(batches), _ITEMS_AT_ONCE):
+        yield _gather(items, limit)
 
 
 def nearest_centres(features: pa.Array, ids: np.ndarray, centres: np.ndarray) -> pa.Array:
@@ -117,6 +112,43 @@ def unit_gram_cells(batches: Batches, size: int) -> Batches:
     yield pa.record_batch([cells, gram.ravel()[cells]], ["cell", "value"])
 
 
+def local_roots(batches: Batches) -> Batches:
+    """``(node, root, rank)``: the lowest-ranked node that a bounded run of edges joins to each.
+
+    An edge is ``(src, dst, src_rank, dst_rank)``, and no two nodes have the same rank.
+    """
+    for edges in _in_runs(batches, _EDGES_AT_ONCE):
+        ends = np.concatenate([edges["src"], edges["dst"]])
+        end_ranks = np.concatenate([edges["src_rank"], edges["dst_rank"]])
+        ranks, first, places = np.unique(end_ranks, return_index=True, return_inverse=True)
+        nodes, roots = ends[first], _lowest_reachable(*places.reshape(2, -1), len(ranks))
+        yield pa.record_batch([nodes, nodes[roots], ranks[roots]], ["node", "root", "rank"])
+
+
+def _in_runs(batches: Batches, rows: int) -> Batches:
+    """Join batches until they have so many rows."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _lowest_reachable(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:
+    """Hook each edge's higher root onto its lower one and flatten the trees, until none differ."""
+    roots = np.arange(node_count)
+    while len(src):
+        np.minimum.at(roots, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        apart = roots[src] != roots[dst]
+        src, dst = roots[src[apart]], roots[dst[apart]]
+    return roots
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A matrix product finds the centres that can be nearest, and plain differences decide."""
     points, places = vectors - centres[0], centres - centres[0]

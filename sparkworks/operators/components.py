@@ -1,18 +1,20 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins the neighbour, or itself, with the lowest hash. That removes a fixed
-share of the nodes on any graph, so a chain of n pages takes about log n steps and not n.
+In each round every task contracts the edges it holds to their lowest-ranked nodes. A node that
+several tasks hold joins the lowest of its roots, and the next round's edges tie its other roots to
+that one. Ranks are hashes, so two rounds remove a fixed share of the nodes on any graph: a chain
+of n pages takes about log n rounds and not n. No edge ever leaves the executors.
 """
 
 import logging
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkworks.functions.kernels import local_roots
 from sparkworks.operators.graph import LinkGraph
 from sparkworks.operators.joins import join_unique
-from sparkworks.plans.sizing import Measured, measure, min_share, small_table
+from sparkworks.plans.sizing import task_count
 from sparkworks.plans.staging import keep_with_totals, stage
 
 logger = logging.getLogger(__name__)
@@ -20,64 +22,50 @@ logger = logging.getLogger(__name__)
 
 def connected_components(graph: LinkGraph) -> DataFrame:
     """``(page, component, component_size)``, direction ignored; a group's name is its lowest id."""
-    spark = graph.pairs.sparkSession
     edges = graph.pairs.selectExpr("src", "coalesce(dst, src) AS dst")
-    levels = []
-    while True:
-        levels.append(measure(_choose_parents(edges, salt=len(levels))))
-        edges, totals = keep_with_totals(_contract(edges, levels[-1]), stage, count=F.count("*"))
-        logger.info("%d edges are left after %d contractions", totals["count"], len(levels))
-        if totals["count"] <= min_share(spark):
-            break
-
-    # What is left is less than one task's smallest share, too little to be worth more jobs.
-    labels = measure(small_table(spark, _roots(edges.collect()), "node bigint, parent bigint"))
-    for parents in reversed(levels):
-        labels = measure(_rename(parents.rows, "parent", labels))
-
-    pages = labels.rows.selectExpr("node AS page", "parent AS label")
+    pages = component_labels(edges, edges.count()).toDF("page", "label")
     groups = pages.groupBy("label").agg(
         F.min("page").alias("component"), F.count("*").alias("component_size")
     )
     return join_unique(pages, groups, "label", "inner").drop("label")
 
 
-def _choose_parents(edges: DataFrame, salt: int) -> DataFrame:
-    """``(node, parent)``: the node with the lowest hash among each node and its neighbours."""
-    src_first = F.xxhash64(F.lit(salt), "src") < F.xxhash64(F.lit(salt), "dst")
-    offers = edges.select(
-        F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("parent"),
-        F.explode(F.array("src", "dst")).alias("node"),
-    )
-    best = F.min_by("parent", F.xxhash64(F.lit(salt), "parent"))
-    return offers.groupBy("node").agg(best.alias("parent"))
-
-
-def _contract(edges: DataFrame, parents: Measured) -> DataFrame:
-    """The distinct edges between different parents."""
-    edges = _rename(edges, "src", parents)
-    if not parents.can_broadcast:
-        edges = stage(edges)
-    edges = _rename(edges, "dst", parents).where("src <> dst")
-    return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-
-
-def _rename(rows: DataFrame, column: str, parents: Measured) -> DataFrame:
-    """Replace the nodes in ``column`` by their parents, where they have one."""
-    renamed = join_unique(rows, parents.renamed(column, "_new"), column)
-    return renamed.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
-
-
-def _roots(edges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """``(node, root)`` for a short list of edges, by union-find."""
-    parent: dict[int, int] = {}
+def component_labels(edges: DataFrame, edge_count: int) -> DataFrame:
+    """``(node, label)`` for the ends of ``(src, dst)`` edges; connected nodes share a label.
+
+    A label is one of its component's nodes. ``edge_count`` only sizes the tasks.
+    """
+    spark = edges.sparkSession
+    edges = edges.coalesce(task_count(spark, edge_count))
+    is_tie = F.col("root") != F.col("parent")
+    levels: list[DataFrame] = []
+    while not levels or edge_count:
+        offers = _choose_parents(edges, salt=len(levels) // 2)
+        offers, totals = keep_with_totals(offers, stage, ties=F.count_if(is_tie))
+        levels.append(offers.where("is_first").selectExpr("node", "parent AS label"))
+        edge_count = totals["ties"]
+        logger.info("%d edges are left after %d contractions", edge_count, len(levels))
+        # Ranges bring a parent's edges together, and still split those of a hub.
+        ties = offers.where(is_tie).selectExpr("root AS src", "parent AS dst").distinct()
+        edges = ties.repartitionByRange(task_count(spark, edge_count), "dst", "src")
+
+    labels = levels.pop()
+    for parents in reversed(levels):
+        renamed = join_unique(parents, labels.toDF("label", "final"), "label")
+        labels = stage(renamed.selectExpr("node", "coalesce(final, label) AS label"))
+    return labels
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    for src, dst in edges:
-        parent[root(src)] = root(dst)
-    return [(node, root(node)) for node in parent]
+def _choose_parents(edges: DataFrame, salt: int) -> DataFrame:
+    """``(node, root, parent, is_first)`` for each root that some task gives a node."""
+    ranks = (F.xxhash64(F.lit(salt), end).alias(f"{end}_rank") for end in ("src", "dst"))
+    roots = edges.select("src", "dst", *ranks).mapInArrow(
+        local_roots, "node bigint, root bigint, rank bigint"
+    )
+    lowest_first = Window.partitionBy("node").orderBy("rank")
+    return roots.select(
+        "node",
+        "root",
+        F.first("root").over(lowest_first).alias("parent"),
+        (F.row_number().over(lowest_first) == 1).alias("is_first"),
+    )

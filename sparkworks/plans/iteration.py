@@ -1,18 +1,14 @@
 """A place for loops that pass over the same large table many times."""
 
-import math
 import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkworks.plans.sizing import min_share, shuffle_width
+from sparkworks.plans.sizing import task_count
 from sparkworks.plans.staging import checkpoint, release_checkpoint
 from sparkworks.session import derived_session
 
-_MAX_PARTITION_ROWS = 5_000_000
-_MIN_SHARES_PER_PARTITION = 2
-
 
 class Loop:
     """A private session with a fixed partition count, and the tables cached in it.
@@ -23,9 +19,7 @@ class Loop:
     """
 
     def __init__(self, spark: SparkSession, row_count: int) -> None:
-        worthwhile = math.ceil(row_count / (_MIN_SHARES_PER_PARTITION * min_share(spark)))
-        needed = math.ceil(row_count / _MAX_PARTITION_ROWS)
-        self.partitions = max(min(shuffle_width(spark), worthwhile), needed, 1)
+        self.partitions = task_count(spark, row_count)
         self.session = derived_session(
             spark,
             {

@@ -20,6 +20,8 @@ MIN_SHARE_SETTING = "spark.sparkworks.minShareRows"
 _DEFAULT_MIN_SHARE = 20_000
 # Shares are hashed to tasks, so several small ones per task even out better than one large one.
 _SHARES_PER_TASK = 4
+_MIN_SHARES_PER_TASK = 2
+_MAX_TASK_ROWS = 5_000_000
 _WORD_BYTES = 8
 
 
@@ -44,6 +46,13 @@ def fair_share(spark: SparkSession, total_rows: int) -> int:
     return max(min_share(spark), math.ceil(total_rows / max_shares(spark)))
 
 
+def task_count(spark: SparkSession, total_rows: int) -> int:
+    """How many tasks should share narrow rows, so that none is idle or overloaded."""
+    worthwhile = math.ceil(total_rows / (_MIN_SHARES_PER_TASK * min_share(spark)))
+    needed = math.ceil(total_rows / _MAX_TASK_ROWS)
+    return max(min(shuffle_width(spark), worthwhile), needed, 1)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

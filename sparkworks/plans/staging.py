@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +17,7 @@ from sparkworks import filesystem
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 _scratch_made: set[str] = set()
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,7 +68,15 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "staged")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _stage_folders[staged] = path.rpartition("/")[0]
+    return staged
+
+
+def release_stage(*staged: DataFrame) -> None:
+    """Remove results of :func:`stage` that nothing will read again."""
+    for rows in staged:
+        _remove_own(rows.sparkSession, _stage_folders.pop(rows))
 
 
 def keep_with_totals(

@@ -95,7 +95,7 @@ def assert_matches_sql(frame, sql, data_dir):
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table)).create_view(table.stem)
         expected = database.sql(sql).to_arrow_table()
-    spark_types = {"int32": "int", "int64": "bigint", "date32[day]": "date"}
+    spark_types = {"bool": "boolean", "int32": "int", "int64": "bigint", "date32[day]": "date"}
     columns = [(f.name, spark_types.get(str(f.type), str(f.type))) for f in expected.schema]
     assert frame.dtypes == columns
     assert_rows(frame, [row.values() for row in expected.to_pylist()])
