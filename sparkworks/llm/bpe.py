@@ -32,7 +32,8 @@ def encode(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = SPLIT_PA
     """``(doc_id, token_ids)`` for every row, also where ids repeat or are null.
 
     Each match of ``pattern`` is encoded by itself. There are no special tokens: text that looks
-    like one is ordinary text. A null or empty text has no tokens.
+    like one is ordinary text. A null or empty text has no tokens. What counts as a letter or digit
+    follows the Unicode version of the ``regex`` package, so pin that to keep ids stable.
     """
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must not have capturing groups")
