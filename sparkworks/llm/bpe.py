@@ -7,7 +7,7 @@ a pre-token of any length. Nothing is shuffled; the vocabulary is the only broad
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache, partial
 from itertools import chain
 
@@ -23,6 +23,7 @@ from sparkworks.llm.perfect_hash import PerfectHash
 from sparkworks.llm.tables import id_and_text
 from sparkworks.llm.vocabulary import SPLIT_PATTERN
 
+_ENCODED = "doc_id bigint, token_ids array<int>"
 # A task remembers the merges of so many recent pre-tokens, of at most so many bytes.
 _REMEMBERED, _REMEMBERED_BYTES = 200_000, 32
 _IDS_AT_ONCE = 1_000_000
@@ -35,18 +36,27 @@ def encode(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = SPLIT_PA
     like one is ordinary text. A null or empty text has no tokens. What counts as a letter or digit
     follows the Unicode version of the ``regex`` package, so pin that to keep ids stable.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    shared = docs.sparkSession.sparkContext.broadcast(list(vocabulary))
-    whole_tokens = PerfectHash(vocabulary)
+    return id_and_text(docs).mapInArrow(_encoding(docs, vocabulary, pattern), _ENCODED)
 
-    def encode_batches(batches: Batches) -> Batches:
-        encoder = Encoder(shared.value, whole_tokens, pattern)
-        for rows in in_slices(batches):
-            token_ids = encoder.encode(rows["text"].to_pylist()).to_arrow()
-            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids})
 
-    return id_and_text(docs).mapInArrow(encode_batches, "doc_id bigint, token_ids array<int>")
+def round_trip(
+    docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """:func:`encode`, with the ids also as ``id_bytes`` and what they spell as ``decoded``.
+
+    The bytes are little-endian 32-bit integers, as in token files. A separate :func:`decode` would
+    give the same, but hold a second Python worker for every core.
+    """
+    encode_batches, tokens = _encoding(docs, vocabulary, pattern), pa.array(vocabulary, pa.binary())
+
+    def there_and_back(batches: Batches) -> Batches:
+        for rows in encode_batches(batches):
+            raw = [ids.values.to_numpy().astype("<u4").tobytes() for ids in rows["token_ids"]]
+            rows = rows.append_column("id_bytes", pa.array(raw, pa.binary()))
+            yield rows.append_column("decoded", _spell(rows["token_ids"], tokens))
+
+    schema = f"{_ENCODED}, id_bytes binary, decoded binary"
+    return id_and_text(docs).mapInArrow(there_and_back, schema)
 
 
 def decode(token_ids: Column | str, vocabulary: Sequence[bytes]) -> Column:
@@ -121,6 +131,23 @@ def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> tuple[int, ...]:
     return tuple([ranks[piece[start:end]] for start, end in enumerate(following) if end])
 
 
+def _encoding(
+    docs: DataFrame, vocabulary: Sequence[bytes], pattern: str
+) -> Callable[[Batches], Batches]:
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must not have capturing groups")
+    shared = docs.sparkSession.sparkContext.broadcast(list(vocabulary))
+    whole_tokens = PerfectHash(vocabulary)
+
+    def encode_batches(batches: Batches) -> Batches:
+        encoder = Encoder(shared.value, whole_tokens, pattern)
+        for rows in in_slices(batches):
+            token_ids = encoder.encode(rows["text"].to_pylist()).to_arrow()
+            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids})
+
+    return encode_batches
+
+
 def _spell(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
     pieces = pa.ListArray.from_arrays(offsets, tokens.take(lists.flatten()), mask=lists.is_null())

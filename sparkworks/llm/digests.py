@@ -1,4 +1,4 @@
-"""Digests of operator outputs, by which runs can be compared without moving texts or tokens."""
+"""Digests of formatted conversations, which show that nothing was lost or wrongly masked."""
 
 import hashlib
 from collections.abc import Iterable
@@ -6,10 +6,9 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from sparkworks.llm.arrays import Batches, Ragged, in_slices, offsets_of
+from sparkworks.llm.arrays import Batches, in_slices
 from sparkworks.llm.chat import read_headed_turns, unescape
 
 _CONVERSATION_DIGESTS = (
@@ -19,18 +18,6 @@ _CONVERSATION_DIGESTS = (
 _ROWS_AT_ONCE = 10_000
 
 
-def ids_digest(token_ids: Column | str) -> Column:
-    """The SHA-256 of non-null id lists, each id as an unsigned little-endian 32-bit integer."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy().astype("<i4", copy=False)
-        rows = Ragged(ids, offsets_of(lists.value_lengths().to_numpy())).lists()
-        return pa.array([hashlib.sha256(own).hexdigest() for own in rows], pa.string())
-
-    return digest(token_ids)
-
-
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read conversations back from their text in headed turns, and digest what was found.
 

@@ -7,8 +7,7 @@ state a result, a ``*_SQL`` constant does, for DuckDB, and the tests hold the qu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.llm.bpe import decode, encode
-from sparkworks.llm.digests import ids_digest
+from sparkworks.llm.bpe import round_trip
 from sparkworks.llm.exact_dedup import exact_duplicates
 from sparkworks.llm.language_id import fit_languages, identify_languages
 from sparkworks.llm.line_dedup import drop_common_lines
@@ -107,12 +106,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    vocabulary = read_vocabulary()
-    return encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return round_trip(read_table(spark, data_dir, "documents"), read_vocabulary()).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(id_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
