@@ -7,9 +7,8 @@ Null and empty texts fail the quality filter, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sparkworks.llm.bpe import decode, encode
+from sparkworks.llm.bpe import round_trip
 from sparkworks.llm.exact_dedup import drop_exact_duplicates
 from sparkworks.llm.mixing import apply_mix, plan_mix, weights_in_turn
 from sparkworks.llm.near_dedup import drop_near_duplicates
@@ -42,12 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, decoded_sha256)``; the digest must be that of the text."""
-    vocabulary = read_vocabulary()
-    return encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "decoded_sha256": F.sha2(decode("token_ids", vocabulary), 256),
-        }
+    return round_trip(docs, read_vocabulary()).selectExpr(
+        "doc_id",
+        "token_ids",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
