@@ -74,12 +74,10 @@ def pack_shard(layout: Layout, weights: pa.Table) -> pa.Table:
 def requests(layout: Layout, key_filter: Broadcast, batches: Batches) -> Batches:
     """Requests for rows ``(doc_id, language, text)``. Shard 0 hears of every document."""
     for rows in in_slices(batches, max_bytes=_REQUEST_BYTES):
-        entries, tokens = _entries(rows, layout, key_filter.value)
-        shards = entries >> _HOLDER_BITS >> (KEY_BITS - layout.shard_bits)
-        bounds = run_bounds(shards)
-        asked = {0: entries[:0]} | dict(
-            zip(shards[bounds[:-1]].tolist(), Ragged(entries, bounds).lists())
-        )
+        entries, tokens = _sorted_entries(rows, layout, key_filter.value)
+        firsts = np.arange(1, 1 << layout.shard_bits, dtype=np.uint64) << (64 - layout.shard_bits)
+        by_shard = enumerate(np.split(entries, np.searchsorted(entries, firsts)))
+        asked = {shard: own for shard, own in by_shard if len(own) or not shard}
         header = [_pack(rows["doc_id"].to_numpy()), _pack(tokens)]
         yield pa.record_batch(
             {
@@ -132,10 +130,25 @@ def _gram_keys(words: Ragged, languages: pa.Array, order: int) -> tuple[list[np.
     return keys, Ragged(ranges(firsts, counts), offsets_of(counts))
 
 
+def _sorted_entries(
+    rows: pa.RecordBatch, layout: Layout, key_filter: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_entries` for many rows, slice by slice, since hashing takes far more memory."""
+    entries, tokens, rows_before = [], [], 0
+    for part in in_slices([rows]):
+        own_entries, own_tokens = _entries(part, layout, key_filter)
+        entries.append(own_entries + rows_before)
+        tokens.append(own_tokens)
+        rows_before += len(part)
+    entries = np.concatenate(entries)
+    entries.sort()
+    return entries, np.concatenate(tokens)
+
+
 def _entries(
     rows: pa.RecordBatch, layout: Layout, key_filter: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted occurrences that pass the filter, as key and row in one; the tokens per row."""
+    """The occurrences that pass the filter, as key and row in one; the tokens per row."""
     words = _without_stutter(word_hashes(rows["text"]))
     keys, predicted = _gram_keys(words, rows["language"], layout.order)
     owners = predicted.owners.view(np.uint64)
@@ -149,7 +162,7 @@ def _entries(
         bits = (key[places] >> (KEY_BITS - layout.filter_bits)).view(np.int64)
         passes = np.flatnonzero(key_filter[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
         entries.append(key[places[passes]] << _HOLDER_BITS | holders[passes])
-    return np.sort(np.concatenate(entries)), predicted.lengths
+    return np.concatenate(entries), predicted.lengths
 
 
 def _without_stutter(words: Ragged) -> Ragged:
