@@ -30,7 +30,7 @@ from sparkworks.llm.ngram_shards import (
     requests,
     training_grams,
 )
-from sparkworks.llm.tables import Summary, id_and_text, store, store_with
+from sparkworks.llm.tables import Summary, id_and_text, store
 from sparkworks.operators.joins import join_unique
 from sparkworks.operators.relational import union_all
 from sparkworks.plans.staging import release_stage
@@ -64,8 +64,8 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, vocabulary_size: int = 1_000
     """
     if order < 1 or vocabulary_size < 1:
         raise ValueError("order and vocabulary_size must be positive")
-    grams, gram_count = store_with(_adjusted_counts(docs, order), F.count("*"))
-    discounted = _with_discounts(grams)
+    counts = _adjusted_counts(docs, order)
+    discounted = _with_discounts(union_all(*(_as_grams(rows, n) for n, rows in counts.items())))
     contexts = Summary.of(
         discounted.groupBy("context").agg(
             F.count("*").alias("members"),
@@ -85,8 +85,8 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, vocabulary_size: int = 1_000
         levels[0].selectExpr("suffix AS key", f"ln({uniform}D) AS weight").distinct(),
         union_all(*levels).selectExpr("gram AS key", "ln(1 + own / backed_off) AS weight"),
     )
-    model = _shard(weights, order, gram_count)
-    release_stage(grams, contexts.rows, shares, *levels)
+    model = _shard(weights, order, contexts.members)
+    release_stage(*counts.values(), contexts.rows, shares, *levels)
     return model
 
 
@@ -117,19 +117,22 @@ def _language() -> Column:
     return F.xxhash64("lang").alias("language")
 
 
-def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
-    """``(language, n, gram, context, suffix, count)`` for the seen n-grams of every length."""
+def _adjusted_counts(docs: DataFrame, order: int) -> dict[int, DataFrame]:
+    """For each length, the stored ``count`` of every seen n-gram, with the keys of its suffixes."""
     names = [f"gram_{n}" for n in range(order + 1)] + [f"context_{n + 1}" for n in range(order)]
     rows = docs.select(_language(), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         partial(training_grams, order), ", ".join(f"{name} bigint" for name in names)
     )
-    levels = []
+    counts = {}
     for n in range(order, 0, -1):
-        rows = rows.groupBy(rows.columns).count()
-        keys = [f"gram_{n} AS gram", f"context_{n} AS context", f"gram_{n - 1} AS suffix"]
-        levels.append(rows.selectExpr("gram_0 AS language", f"{n} AS n", *keys, "count"))
-        rows = rows.drop(f"gram_{n}", f"context_{n}", "count")
-    return union_all(*levels)
+        counts[n] = store(rows.groupBy(rows.columns).count())
+        rows = counts[n].drop(f"gram_{n}", f"context_{n}", "count")
+    return counts
+
+
+def _as_grams(counts: DataFrame, n: int) -> DataFrame:
+    keys = [f"gram_{n} AS gram", f"context_{n} AS context", f"gram_{n - 1} AS suffix"]
+    return counts.selectExpr("gram_0 AS language", f"{n} AS n", *keys, "count")
 
 
 def _with_discounts(grams: DataFrame) -> DataFrame:
