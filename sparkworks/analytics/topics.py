@@ -1,147 +1,167 @@
-"""Grouping the files of a corpus by topic.
+"""Grouping the files of a corpus by topic, through label propagation between files and words.
 
-A topic's words come in bursts: they repeat within some files and are absent from most. The
-burstiest words span a TF-IDF vector per file, latent semantic analysis strips the noise of short
-files from those vectors, and k-means groups them. The whole vocabulary then names the groups and
-places the files that hold none of the bursty words.
+Each file starts in a topic named after its most telling word. Then, in steps, each word goes to
+the topic that uses it most beyond its share, a topic whose words a larger one favours too is merged
+into it, and each file follows its words. Topics die out until the real ones are left, so neither
+their number nor the vocabulary has a limit. A step costs a few joins on the file-word table,
+however many topics there are, and only counts leave the executors.
 """
 
-from functools import partial
+import logging
+import math
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkworks.analytics.corpus import file_word_counts
-from sparkworks.functions.kernels import unit_gram_cells
+from sparkworks.functions.arithmetic import tie_decimals
 from sparkworks.operators.joins import join_unique, last_per_key
-from sparkworks.operators.kmeans import assign_clusters
-from sparkworks.operators.kmeans_fit import fit_kmeans
 from sparkworks.operators.ranking import top_k, top_k_per_group
-from sparkworks.plans.sizing import Measured, measure, small_table
-from sparkworks.plans.staging import checkpoint, stage
+from sparkworks.operators.relational import with_position
+from sparkworks.plans.sizing import Measured, measure
+from sparkworks.plans.staging import keep_with_totals, stage
 
-MAX_TOPICS = 32
-_MIN_FILES_PER_TOPIC = 3
-# Rounding hides the noise of summation order from the hash that draws the start centres.
-_FEATURE_DECIMALS = 6
+logger = logging.getLogger(__name__)
 
+UNASSIGNED, UNASSIGNED_NAME = -1, "(unassigned)"
+# A topic joins a larger one that favours its words at least this fraction as much as itself does.
+_MERGE_AFFINITY = 0.2
+# A file is unassigned if it leans to its topic less than this fraction as much as the average.
+_LEAST_LEANING = 0.2
 
-def topic_clusters(
-    lines: DataFrame,
-    k: int | None = None,
-    name_words: int = 5,
-    bursty_words: int = 256,
-    seed: int = 42,
-) -> DataFrame:
+
+def topic_clusters(lines: DataFrame, k: int | None = None, name_words: int = 5) -> DataFrame:
     """``(file_name, topic, topic_words, topic_files)`` for every file that has a word.
 
-    ``topic_words`` names the topic by its most typical words and ``topic_files`` is its size.
-    Without ``k``, the data decides how many topics there are, up to ``MAX_TOPICS``.
+    Topics are numbered from 0, largest first; ``topic_words`` are their most typical words and
+    ``topic_files`` their sizes. The data decides how many there are. With ``k``, only so many of
+    the largest stay and take in the others' files. Files that fit no topic are ``UNASSIGNED``.
     """
-    counts = stage(file_word_counts(lines))
-    files = counts.select("file_name").distinct()
-    file_count = files.count()
+    counts = stage(file_word_counts(lines).withColumn("mass", F.log1p("count")))
+    files = measure(counts.groupBy("file_name").agg(F.sum("mass").alias("file_mass")))
     spread = measure(
         counts.groupBy("word").agg(
-            (F.count("*") / max(file_count, 1)).alias("overall_share"),
+            F.count("*").alias("files"),
+            F.sum("mass").alias("word_mass"),
             F.sum(F.log("count")).alias("repetition"),
         )
     )
-
-    vectors = checkpoint(_tf_idf(counts, spread, bursty_words))
-    topics = measure(_cluster(vectors, bursty_words, k, seed))
-    if not topics.count:
-        topics = measure(files.selectExpr("file_name", "0L AS topic"))
-    elif topics.count < file_count:
-        rest = _place_the_rest(counts, topics, _typical_words(counts, topics, spread))
-        topics = measure(topics.rows.union(rest))
-
-    names = _names(_typical_words(counts, topics, spread), name_words)
-    named = topics.rows.join(F.broadcast(names), "topic")
-    return named.select("file_name", "topic", "topic_words", "topic_files")
-
-
-def _tf_idf(counts: DataFrame, spread: Measured, size: int) -> DataFrame:
-    """``(file_name, columns, weights)``: each file's sparse vector over the burstiest words."""
-    rated = spread.rows.where("overall_share < 1").selectExpr("*", "-ln(overall_share) AS rarity")
-    burstiness = F.round(F.col("repetition") * F.col("rarity"), _FEATURE_DECIMALS)
-    bursty = top_k(rated, [burstiness.desc(), F.desc("overall_share"), "word"], size)
-    entry = "struct(rank - 1 AS column, log1p(count) * rarity AS weight)"
-    return (
-        counts.join(F.broadcast(bursty), "word")
+    # A word of a single file cannot relate it to any other.
+    shared = join_unique(counts, spread, "word", "inner").where("files > 1")
+    shared, totals = keep_with_totals(shared, stage, mass=F.sum("mass"))
+    total_mass = totals["mass"] or 1.0
+
+    members = _settle(shared, _first_topics(shared, files.count), total_mass)
+    if k is not None:
+        members = _settle(shared, _of_largest(members, k), total_mass)
+    members = measure(_well_placed(members, files))
+
+    topics = _describe(counts, members, spread, files.count, name_words)
+    placed = join_unique(join_unique(files.rows, members, "file_name"), topics, "label")
+    rest = {"topic": UNASSIGNED, "topic_words": UNASSIGNED_NAME}
+    rest["topic_files"] = files.count - members.count
+    return placed.select("file_name", *rest).fillna(rest)
+
+
+def _first_topics(shared: DataFrame, file_count: int) -> DataFrame:
+    """``(file_name, label, mass)``. A telling word repeats in some files, and most lack it."""
+    rarity = F.log((file_count + 1) / F.col("files"))
+    telling = F.col("mass") * rarity * F.sqrt((F.col("repetition") + 1) * rarity)
+    label = F.max_by("word", F.struct(tie_decimals(telling), "word")).alias("label")
+    return stage(shared.groupBy("file_name").agg(label, F.sum("mass").alias("mass")))
+
+
+def _settle(shared: DataFrame, members: DataFrame, total_mass: float) -> DataFrame:
+    """Move the files until no topic dies out any more and the moves end or stop declining."""
+    topics_before = moved_before = math.inf
+    while True:
+        shares = measure(members.groupBy("label").agg((F.sum("mass") / total_mass).alias("share")))
+        placed = measure(join_unique(members.select("file_name", "label"), shares, "label"))
+        before = placed.renamed("before", "file_name", "share")
+        followed = join_unique(_follow_words(shared, placed), before, "file_name")
+        moves = F.count_if(~F.col("label").eqNullSafe(F.col("before")))
+        members, totals = keep_with_totals(followed, moved=moves)
+        logger.info("%d files moved among %d topics", totals["moved"], shares.count)
+        is_stuck = shares.count == topics_before and totals["moved"] >= moved_before
+        if is_stuck or not totals["moved"]:
+            return members
+        topics_before, moved_before = shares.count, totals["moved"]
+
+
+def _follow_words(shared: DataFrame, placed: Measured) -> DataFrame:
+    """``(file_name, label, votes, mass)``: the topic that each file's words vote for."""
+    usage = stage(
+        join_unique(shared, placed, "file_name", "inner")
+        .groupBy("label", "share", "word", "word_mass")
+        .agg(F.sum("mass").alias("used"), F.max("mass").alias("in_one_file"))
+    )
+    # The file that uses a word most is left out, so that no topic rests on one file's habits.
+    claim = F.expr("(used - in_one_file) / word_mass * ln(used / word_mass / share)")
+    claims = usage.select("word", tie_decimals(claim).alias("strength"), "share", "label")
+    owners = last_per_key(claims, ["word"], ["strength", "share"])
+    owners = measure(owners.selectExpr("word", "greatest(strength, 0) strength", "label owner"))
+
+    ballots = stage(
+        join_unique(shared, owners, "word", "inner")
+        .groupBy("file_name", "owner")
+        .agg(F.expr("sum(mass * strength) AS votes"), F.expr("sum(mass) AS mass"))
+    )
+    winner = F.max(F.struct(tie_decimals("votes").alias("votes"), "label")).alias("winner")
+    return stage(
+        join_unique(ballots, _mergers(usage, owners), "owner")
+        .groupBy("file_name", F.coalesce("label", "owner").alias("label"))
+        .agg(F.expr("sum(votes) AS votes"), F.expr("sum(mass) AS mass"))
         .groupBy("file_name")
-        .agg(F.expr(f"collect_list({entry}) AS entries"))
-        .selectExpr("file_name", "entries.column AS columns", "entries.weight AS weights")
+        .agg(winner, F.expr("sum(mass) AS mass"))
+        .select("file_name", "winner.*", "mass")
     )
 
 
-def _cluster(vectors: DataFrame, size: int, k: int | None, seed: int) -> DataFrame:
-    """``(file_name, topic)`` by k-means along the main directions of the vectors."""
-    directions = _main_directions(vectors, size, k)
-    profiles = checkpoint(_project(vectors, directions))
-    fit = fit_kmeans(profiles, k or directions.shape[1], seed)
-    return assign_clusters(profiles, fit.centres).selectExpr("file_name", "cluster AS topic")
-
-
-def _main_directions(vectors: DataFrame, size: int, k: int | None) -> np.ndarray:
-    """The first right singular vectors, from the small Gram matrix that tasks add up.
-
-    Each topic adds one strong direction, so their number is where the strengths drop the most.
-    """
-    partials = vectors.mapInArrow(partial(unit_gram_cells, size=size), "cell bigint, value double")
-    cells, values = partials.groupBy("cell").sum("value").toArrow().columns
-    gram = np.zeros((size, size))
-    gram.flat[cells.to_numpy()] = values.to_numpy()
-    strengths, directions = (part[..., ::-1] for part in np.linalg.eigh(gram))
-    if k is None:
-        most = np.clip(round(gram.trace()) // _MIN_FILES_PER_TOPIC, 2, MAX_TOPICS)
-        # A single file adds a strength of 1; anything weaker says nothing about topics.
-        floored = np.maximum(strengths[1 : most + 1], 1.0)
-        k = 2 + int(np.argmax(floored[:-1] / floored[1:]))
-    directions = directions[:, :k]
-    # An eigenvector's sign is arbitrary; fixing it makes runs repeatable.
-    return directions * np.where(directions.max(axis=0) >= -directions.min(axis=0), 1, -1)
-
-
-def _project(vectors: DataFrame, directions: np.ndarray) -> DataFrame:
-    """``(file_name, features)``: the vectors along the given directions, scaled to length 1."""
-    schema = "column int, loading array<double>"
-    loadings = small_table(vectors.sparkSession, enumerate(directions.tolist()), schema)
-    sums = ", ".join(f"sum(weight * loading[{axis}])" for axis in range(directions.shape[1]))
-    unit = f"round(coalesce(try_divide(value, norm), 0D), {_FEATURE_DECIMALS})"
+def _mergers(usage: DataFrame, owners: Measured) -> DataFrame:
+    """``(owner, label)``: the largest topic that favours each topic's words enough to absorb it."""
+    affinity = F.expr("sum(strength * (used / share - word_mass)) AS affinity")
+    own = F.expr("max(if(label = owner, affinity, NULL))").over(Window.partitionBy("owner"))
     return (
-        vectors.selectExpr("file_name", "inline(arrays_zip(columns, weights)) AS (column, weight)")
-        .join(F.broadcast(loadings), "column")
-        .groupBy("file_name")
-        .agg(F.expr(f"array({sums}) AS along"))
-        .selectExpr("*", "aggregate(along, 0D, (norm, value) -> hypot(norm, value)) AS norm")
-        .selectExpr("file_name", f"transform(along, value -> {unit}) AS features")
+        join_unique(usage, owners, "word", "inner")
+        .groupBy("owner", "label", "share")
+        .agg(affinity)
+        .where("affinity > 0")
+        .withColumn("own", own)
+        .where(F.col("affinity") >= _MERGE_AFFINITY * F.col("own"))
+        .groupBy("owner")
+        .agg(F.max_by("label", F.struct(tie_decimals("share"), "label")).alias("label"))
     )
 
 
-def _typical_words(counts: DataFrame, topics: Measured, spread: Measured) -> DataFrame:
-    """A ``score`` per topic and word, high where its files hold it far more than others do."""
-    sizes = topics.rows.groupBy("topic").agg(F.count("*").alias("topic_files"))
-    usage = join_unique(counts, topics, "file_name", "inner").groupBy("topic", "word").count()
-    usage = join_unique(usage, spread, "word", "inner").join(F.broadcast(sizes), "topic")
-    share = F.col("count") / F.col("topic_files")
-    score = share * F.log(share / F.col("overall_share"))
-    return usage.select("topic", "topic_files", "word", score.alias("score"))
+def _of_largest(members: DataFrame, k: int) -> DataFrame:
+    largest = top_k(members.groupBy("label").count(), [F.desc("count"), "label"], k)
+    return join_unique(members, largest.select("label"), "label", "inner")
 
 
-def _place_the_rest(counts: DataFrame, topics: Measured, typical: DataFrame) -> DataFrame:
-    """Let the words of each file without a topic vote; with no known word it joins topic 0."""
-    left_over = join_unique(counts, topics, "file_name").where("topic IS NULL").drop("topic")
-    leanings = last_per_key(typical, ["word"], ["score"])
-    votes = join_unique(left_over, leanings, "word").groupBy("file_name", "topic").sum("score")
-    winners = top_k_per_group(votes, ["file_name"], [F.desc("sum(score)"), "topic"], 1)
-    return winners.selectExpr("file_name", "coalesce(topic, 0) AS topic")
+def _well_placed(members: DataFrame, files: Measured) -> DataFrame:
+    """``(file_name, label)`` without the files that hold next to none of their topic's words."""
+    leanings = join_unique(members, files, "file_name", "inner")
+    leanings = stage(leanings.selectExpr("file_name", "label", "votes / file_mass AS leaning"))
+    usual = leanings.groupBy("label").agg(F.avg("leaning").alias("usual"))
+    fits = F.col("leaning") >= _LEAST_LEANING * F.col("usual")
+    return join_unique(leanings, usual, "label", "inner").where(fits).select("file_name", "label")
 
 
-def _names(typical: DataFrame, words: int) -> DataFrame:
-    """One row per topic, with its size and its most typical words."""
-    best = top_k_per_group(typical, ["topic"], [F.desc("score"), "word"], words)
+def _describe(
+    counts: DataFrame, members: Measured, spread: Measured, file_count: int, name_words: int
+) -> DataFrame:
+    """``(label, topic, topic_words, topic_files)``. Far more of its files hold a typical word."""
+    sizes = members.rows.groupBy("label").agg(F.expr("-count(*) AS largest_first"))
+    sizes = with_position(sizes, [], ["largest_first", "label"]).selectExpr(
+        "label", "position - 1 AS topic", "-largest_first AS topic_files"
+    )
+    usage = join_unique(counts, members, "file_name", "inner").groupBy("label", "word").count()
+    usage = stage(join_unique(stage(usage), spread, "word", "inner"))
+    share = F.col("count") / F.col("topic_files")
+    score = tie_decimals(share * F.log(share * file_count / F.col("files")))
+    best = top_k_per_group(
+        join_unique(usage, sizes, "label", "inner"), ["label"], [score.desc(), "word"], name_words
+    )
     ordered = F.sort_array(F.collect_list(F.struct("rank", "word")))
     name = F.array_join(ordered["word"], " ").alias("topic_words")
-    return best.groupBy("topic", "topic_files").agg(name)
+    return best.groupBy("label", "topic", "topic_files").agg(name)
