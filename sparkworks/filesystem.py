@@ -3,9 +3,14 @@
 import os
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The four bytes at both ends of a Parquet file.
+_PARQUET_MAGIC = b"PAR1"
+
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
@@ -37,10 +42,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The non-empty files at any depth that Spark's readers see, found as they are asked for."""
     system, location = resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+    for status in system.listStatus(location) if system.exists(location) else ():
+        entry = status.getPath().toString()
+        if entry.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            yield from data_files(spark, entry)
+        elif status.getLen():
+            yield entry
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
@@ -59,6 +77,17 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
     return system.globStatus(location) or []
 
 
+def is_parquet_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file begins and ends as Parquet does, whatever its name."""
+    system, location = resolve(spark, path)
+    last_start = system.getFileStatus(location).getLen() - len(_PARQUET_MAGIC)
+    with closing(system.open(location)) as stream:
+        if last_start <= 0 or stream.readNBytes(len(_PARQUET_MAGIC)) != _PARQUET_MAGIC:
+            return False
+        stream.seek(last_start)
+        return stream.readAllBytes() == _PARQUET_MAGIC
+
+
 def parquet_columns(spark: SparkSession, path: str) -> list[str]:
     """The column names in one Parquet file's footer; Spark would start a job to read them."""
     system, location = resolve(spark, path)
@@ -75,7 +104,8 @@ def check_all_visible(spark: SparkSession, folder: str) -> None:
     scheme, _, local = qualify(spark, folder).partition(":")
     if scheme != "file" or _name_encoding(spark) == "UTF-8" or not os.path.isdir(local):
         return
-    if hidden := [name for name in os.listdir(local) if not name.isascii()]:
+    names = (name for _, folders, files in os.walk(local) for name in (*folders, *files))
+    if hidden := [name for name in names if not name.isascii()]:
         raise ValueError(f"Spark cannot see {hidden[0]!r} in {folder}; start it with LANG=C.UTF-8")
 
 
@@ -87,3 +117,22 @@ def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = resolve(spark, path)
     system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if it is missing or cannot be read just now."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return ""
+    try:
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+    except Py4JJavaError:
+        return ""

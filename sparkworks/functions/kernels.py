@@ -1,9 +1,12 @@
 """Array routines that tasks apply to Arrow batches, where column expressions would be slow.
 
 They travel to the executors with the plan, so workers need NumPy and PyArrow but not this package.
-Import nothing else here.
+Import nothing else here, apart from the standard library.
 """
 
+import bz2
+import gzip
+import io
 import sys
 from collections.abc import Callable, Iterator
 
@@ -43,6 +46,17 @@ def count_within_splits(batches: Batches) -> Batches:
         yield pa.record_batch([*lines.columns, numbers, offsets], names)
 
 
+def uncompressed_sizes(batches: Batches) -> Batches:
+    """``(path, size)`` from the ``path`` and ``content`` of gzip and bzip2 files, by streaming."""
+    for files in batches:
+        sizes = []
+        for path, content in zip(files["path"].to_pylist(), files["content"]):
+            codec = gzip if path.endswith(".gz") else bz2
+            with codec.open(pa.BufferReader(content.as_buffer())) as stream:
+                sizes.append(stream.seek(0, io.SEEK_END))
+        yield pa.record_batch([files["path"], pa.array(sizes, pa.int64())], ["path", "size"])
+
+
 def place_words(batches: Batches, in_bytes: bool) -> Batches:
     """``(word, file_name, line_no, offset)`` from lines whose only white space is the space.
 
@@ -96,22 +110,6 @@ def nearest_centres(features: pa.Array, ids: np.ndarray, centres: np.ndarray) ->
     return pa.StructArray.from_arrays([ids[best], distances], ["cluster", "distance"])
 
 
-def unit_gram_cells(batches: Batches, size: int) -> Batches:
-    """``(cell, value)`` of the flattened ``X.T @ X`` over a task's rows, each scaled to length 1.
-
-    A row is sparse: its ``columns`` below ``size``, and their positive ``weights``.
-    """
-    gram = np.zeros((size, size))
-    for rows in batches:
-        row_of = np.repeat(np.arange(len(rows)), rows["columns"].value_lengths().to_numpy())
-        dense = np.zeros((len(rows), size))
-        dense[row_of, rows["columns"].flatten().to_numpy()] = rows["weights"].flatten().to_numpy()
-        dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-        gram += dense.T @ dense
-    cells = np.flatnonzero(gram)
-    yield pa.record_batch([cells, gram.ravel()[cells]], ["cell", "value"])
-
-
 def local_roots(batches: Batches) -> Batches:
     """``(node, root, rank)``: the lowest-ranked node that a bounded run of edges joins to each.
 

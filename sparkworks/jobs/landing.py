@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparkworks.jobs.guard import check_output
+from sparkworks.session import derived_session
 from sparkworks.sources.lines import LINE_SCHEMA, read_lines
 from sparkworks.sources.sinks import write_table
+from sparkworks.sources.text_files import check_none_hidden, plain_name, read_numbered_text
+
+_SKIP_NO_FILE = {
+    "spark.sql.files.ignoreCorruptFiles": "false",
+    "spark.sql.files.ignoreMissingFiles": "false",
+}
 
 
 def land_text(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
@@ -14,3 +22,17 @@ def land_text(spark: SparkSession, input_path: str, table_path: str) -> DataFram
     """
     lines = read_lines(spark, input_path, numbered=True)
     return write_table(lines.to(T.StructType.fromDDL(LINE_SCHEMA)), table_path, "append")
+
+
+def load_text_folder(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write all lines of a folder, at any depth, as a line table that also has their byte offsets.
+
+    A gzipped file appears as the file it holds, without ``.gz``. A file that cannot be read fails
+    the job before the output is touched, and so does one whose name hides it from Spark.
+    """
+    check_output(spark, [input_path], output_path, "overwrite")
+    check_none_hidden(spark, input_path)
+    lines = read_numbered_text(derived_session(spark, _SKIP_NO_FILE), input_path)
+    columns = ["line_no", "byte_offset", "line", "line_end", "landed_at"]
+    table = write_table(lines.select(plain_name().alias("file_name"), *columns), output_path)
+    return spark.read.schema(table.schema).parquet(output_path)

@@ -10,6 +10,7 @@ Both are read into the same columns:
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 
 from sparkworks import filesystem
 from sparkworks.operators.relational import union_all
-from sparkworks.sources.text_files import read_numbered_text, text_as_lines
+from sparkworks.sources.text_files import AT_ANY_DEPTH, read_numbered_text, text_as_lines
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string, line_end string, landed_at timestamp"
 # The columns that name one line, and the order in which lines supersede each other.
 LINE_KEY = ("file_name", "line_no")
 ARRIVAL_ORDER = ("landed_at", *LINE_KEY)
 
+_PARQUET_SUFFIX = ".parquet"
 _IDLE_BELOW_SHARE_OF_CORES = 0.25
 _MIN_BYTES_TO_DEAL_OUT = 1024**2
 
@@ -31,21 +33,22 @@ _MIN_BYTES_TO_DEAL_OUT = 1024**2
 def read_lines(
     spark: SparkSession, path: str, numbered: bool = False, files: Column | None = None
 ) -> DataFrame:
-    """Read a text file, a folder of text files, or a line table.
+    """Read a text file, a folder of text files, or a line table, with all its subfolders.
 
     Numbering text lines takes a copy, so their ``line_no`` and ``line_end`` stay null unless
     ``numbered`` is set. That also adds ``byte_offset`` and ``byte_length``.
 
-    ``files`` is a condition on ``file_name``; text files that fail it are not opened.
+    ``files`` is a condition on ``file_name``; text files that fail it are not opened. As always in
+    Spark, names that begin with a dot or an underscore mark metadata and are passed over.
     """
     files = F.lit(True) if files is None else files
     if _is_line_table(spark, path):
-        lines = spark.read.schema(LINE_SCHEMA).parquet(path).where(files)
+        lines = spark.read.schema(LINE_SCHEMA).parquet(path, **AT_ANY_DEPTH).where(files)
         return require_line_numbers(lines) if numbered else lines
     filesystem.check_all_visible(spark, path)
     if numbered:
         return read_numbered_text(spark, path, files)
-    return text_as_lines(spark.read.text(path)).where(files)
+    return text_as_lines(spark.read.text(path, **AT_ANY_DEPTH)).where(files)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +61,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() > cores * _IDLE_BELOW_SHARE_OF_CORES:
         return lines
-    size = sum(filesystem.file_size(spark, unquote(uri)) for uri in lines.inputFiles())
+    size = sum(filesystem.total_size(spark, unquote(uri)) for uri in lines.inputFiles())
     return lines.repartition(cores) if size >= _MIN_BYTES_TO_DEAL_OUT else lines
 
 
@@ -84,14 +87,27 @@ def require_line_numbers(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.coalesce("line_no", missing))
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path names Parquet data, partitioned or not."""
+    return _parquet_sample(spark, path) is not None
+
+
 def _is_line_table(spark: SparkSession, path: str) -> bool:
-    """Whether a path names Parquet data, partitioned or not. Tables without lines are refused."""
-    if filesystem.is_folder(spark, path):
-        entry = next(filesystem.find(spark, path, "{*.parquet,*=*}"), None)
-        return _is_line_table(spark, entry) if entry else path.rstrip("/").endswith(".parquet")
-    if not path.endswith(".parquet"):
-        return False
-    if filesystem.exists(spark, path):
-        if missing := {"file_name", "line"} - set(filesystem.parquet_columns(spark, path)):
-            raise ValueError(f"{path} is not a line table: it lacks {sorted(missing)}")
-    return True
+    """:func:`is_parquet`, but a table without lines is refused."""
+    sample = _parquet_sample(spark, path)
+    if sample and (missing := {"file_name", "line"} - {*filesystem.parquet_columns(spark, sample)}):
+        raise ValueError(f"{path} is not a line table: it lacks {sorted(missing)}")
+    return sample is not None
+
+
+def _parquet_sample(spark: SparkSession, path: str) -> str | None:
+    """One file of a table, known by its name or content; empty if it has none, None for text.
+
+    A Parquet file among text makes the folder a table, so that reading it fails and nothing is
+    counted wrongly.
+    """
+    places = chain(filesystem.find(spark, path, f"*{_PARQUET_SUFFIX}"), [path])
+    sample = next(chain.from_iterable(filesystem.data_files(spark, at) for at in places), "")
+    if (sample or path.rstrip("/")).endswith(_PARQUET_SUFFIX):
+        return sample
+    return sample if sample and filesystem.is_parquet_file(spark, sample) else None

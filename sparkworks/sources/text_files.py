@@ -8,12 +8,20 @@ per split supplies what came before. The text itself stays where it is.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkworks.functions.kernels import count_within_splits
+from sparkworks import filesystem
+from sparkworks.functions.kernels import count_within_splits, uncompressed_sizes
 from sparkworks.operators.joins import join_unique
-from sparkworks.plans.staging import stage
+from sparkworks.plans.staging import keep_with_totals, stage
+
+# Left to itself, Spark reads either a folder's own files or those of its ``name=value`` subfolders.
+AT_ANY_DEPTH = {"recursiveFileLookup": True}
 
 _BYTE_ORDER_MARK_BYTES = 3
 _LINE_WITH_END = r"[^\r\n]*(?:\r\n|\r|\n)"
+# The endings by which Spark knows compressed files, and those whose text a task can measure.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_MEASURABLE = "*.{gz,bz2}"
+_MAX_MEASURED_BYTES = 256 * 1024**2
 
 
 def text_as_lines(text: DataFrame) -> DataFrame:
@@ -27,12 +35,16 @@ def text_as_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def read_numbered_text(spark: SparkSession, path: str, files: Column) -> DataFrame:
-    """The columns of a line table plus ``byte_offset`` and ``byte_length``, for some files."""
+def read_numbered_text(spark: SparkSession, path: str, files: Column | None = None) -> DataFrame:
+    """The columns of a line table plus ``byte_offset`` and ``byte_length``, for some files.
+
+    A line is known by its file's base name and its number, so two files of one name are refused.
+    """
+    files = F.lit(True) if files is None else files
     scanned = _scan(spark, path, files)
     schema = f"{scanned.schema.toDDL()}, line_no bigint, byte_offset bigint"
     counted = stage(scanned.mapInArrow(count_within_splits, schema))
-    lines = join_unique(counted, _corrections(counted), "split").fillna(0)
+    lines = join_unique(counted, _corrections(_splits(counted, path, files)), "split").fillna(0)
 
     added = F.when(F.col("line_no") == F.col("line_with_added_lf"), 1).otherwise(0)
     return lines.select(
@@ -46,6 +58,23 @@ def read_numbered_text(spark: SparkSession, path: str, files: Column) -> DataFra
     )
 
 
+def plain_name() -> Column:
+    """The ``file_name`` without the ending that gzip added."""
+    return F.regexp_replace("file_name", r"\.gz\z", "")
+
+
+def check_none_hidden(spark: SparkSession, path: str) -> None:
+    """Fail if a folder has content that Spark would take for metadata and pass over."""
+    filesystem.check_all_visible(spark, path)
+    (seen,) = _whole_files(spark, path).agg(F.sum("length")).first()
+    if hidden := filesystem.total_size(spark, path) - (seen or 0):
+        raise ValueError(f"{hidden} bytes in {path} lie under names that begin with '.' or '_'")
+
+
+def _whole_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", **AT_ANY_DEPTH, **options)
+
+
 def _base_name() -> Column:
     """Spark reports file names URL-encoded, except that a plus sign stands for itself."""
     name = F.col("_metadata.file_name")
@@ -55,7 +84,8 @@ def _base_name() -> Column:
 
 def _scan(spark: SparkSession, path: str, files: Column) -> DataFrame:
     """Lines in file order, each with a ``split`` that reads ``start size path``."""
-    text = spark.read.text(path, lineSep="\n").withColumn("file_name", _base_name()).where(files)
+    text = spark.read.text(path, lineSep="\n", **AT_ANY_DEPTH)
+    text = text.withColumn("file_name", _base_name()).where(files)
     row = F.concat("value", F.lit("\n"))
     # A lone CR ends a line too. Latin-1 maps bytes to characters one to one, so invalid UTF-8
     # keeps its length through the pattern match.
@@ -84,20 +114,52 @@ def _scan(spark: SparkSession, path: str, files: Column) -> DataFrame:
     )
 
 
-def _corrections(counted: DataFrame) -> DataFrame:
+def _splits(counted: DataFrame, folder: str, files: Column) -> DataFrame:
+    """``(split, start, path, size, lines, bytes)``, where ``size`` is that of the file's text.
+
+    A compressed file has to be held whole to learn that size. It stays null for a huge one or a
+    rare codec, and the text is then taken to have no byte order mark and to end with LF.
+    """
+    start, size, path = (F.split("split", " ", 3)[index] for index in range(3))
+    namesakes = Window.partitionBy(plain_name())
+    splits, totals = keep_with_totals(
+        counted.groupBy("split", "file_name").agg(
+            start.cast("bigint").alias("start"),
+            path.alias("path"),
+            F.when(~path.rlike(_COMPRESSED), size.cast("bigint")).alias("size"),
+            F.count("*").alias("lines"),
+            F.sum("byte_length").alias("bytes"),
+            F.min(path).over(namesakes).alias("first_path"),
+        ),
+        compressed=F.count_if(F.isnull("size")),
+        repeated=F.min(F.when(F.col("path") != F.col("first_path"), F.col("file_name"))),
+    )
+    if totals["repeated"] is not None:
+        raise ValueError(f"{folder} has several files called {totals['repeated']!r}")
+    if not totals["compressed"]:
+        return splits
+
+    whole = _whole_files(counted.sparkSession, folder, pathGlobFilter=_MEASURABLE)
+    sizes = (
+        whole.withColumn("file_name", _base_name())
+        .where(files & F.col("length").between(1, _MAX_MEASURED_BYTES))
+        .selectExpr("_metadata.file_path AS path", "content")
+        .mapInArrow(uncompressed_sizes, "path string, size bigint")
+    )
+    measured = splits.join(sizes.toDF("path", "measured"), "path", "left")
+    return measured.withColumn("size", F.coalesce("size", "measured"))
+
+
+def _corrections(splits: DataFrame) -> DataFrame:
     """What each split's counts lack, for the splits that lack anything.
 
     The scan also drops a byte order mark and ends every file with LF. Both show as a difference
-    between the bytes counted and the file's size.
+    between the bytes counted and the size of the text.
     """
-    splits = counted.groupBy("split").agg(
-        F.count("*").alias("lines"), F.sum("byte_length").alias("bytes")
-    )
-    start, size, path = (F.split("split", " ", 3)[index] for index in range(3))
-    file = Window.partitionBy(path)
-    so_far = file.orderBy(start.cast("bigint"))
+    file = Window.partitionBy("path")
+    so_far = file.orderBy("start")
 
-    unseen_bytes = size.cast("bigint") - F.sum("bytes").over(file)
+    unseen_bytes = F.col("size") - F.sum("bytes").over(file)
     has_mark = unseen_bytes.isin(_BYTE_ORDER_MARK_BYTES, _BYTE_ORDER_MARK_BYTES - 1)
     lf_was_added = unseen_bytes.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
     mark_bytes = F.when(has_mark, _BYTE_ORDER_MARK_BYTES).otherwise(0)

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkworks import filesystem
 from sparkworks.plans.staging import scratch_path
 from sparkworks.sources.lines import LINE_SCHEMA, require_line_numbers
-from sparkworks.sources.text_files import text_as_lines
+from sparkworks.sources.text_files import AT_ANY_DEPTH, text_as_lines
 
 FeedFormat = Literal["parquet", "text"]
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which files land: parts of a line table, or text files.
+    """A folder into which files land, at any depth: parts of a line table, or text files.
 
     With an ``interval`` such as ``"1 minute"`` a job keeps running. Without one it takes in what
     has landed since its last run and stops.
@@ -30,7 +30,7 @@ class Feed:
     def lines(self, spark: SparkSession, numbered: bool = False) -> DataFrame:
         """The stream of lines. A job that tells lines apart by number needs a line table."""
         filesystem.check_all_visible(spark, self.path)
-        reader = spark.readStream
+        reader = spark.readStream.options(**AT_ANY_DEPTH)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Spark would otherwise ignore a file that is a week older than the newest it has seen.
@@ -53,7 +53,7 @@ def replay(spark: SparkSession, table_path: str, batches: int = 3) -> Feed:
 
     A table of enough files is read where it lies; a smaller one is first copied into more files.
     """
-    table = spark.read.schema(LINE_SCHEMA).parquet(table_path)
+    table = spark.read.schema(LINE_SCHEMA).parquet(table_path, **AT_ANY_DEPTH)
     if len(table.inputFiles()) < max(batches, 2):
         table_path = scratch_path(spark, "feed")
         rows_per_file = math.ceil(table.count() / batches)

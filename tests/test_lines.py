@@ -1,5 +1,6 @@
 """Reading text files. The undecodable bytes are made up for the tests."""
 
+import bz2
 import gzip
 import random
 
@@ -10,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sparkworks import filesystem
-from sparkworks.jobs.landing import land_text
+from sparkworks.jobs.landing import land_text, load_text_folder
 from sparkworks.sources.batches import split_by_range
 from sparkworks.sources.lines import read_corpus, read_lines, read_relations
 from tests.support import assert_rows, line, lines_frame, rows_of, write_folder, write_line_table
@@ -63,9 +64,54 @@ def test_a_file_read_in_many_splits_is_numbered_in_order(spark, tmp_path, config
 
 
 def test_offsets_in_a_compressed_file_are_those_of_its_text(spark, tmp_path):
-    path = write_folder(tmp_path, {"a.gz": gzip.compress(b"one\ntwo\n")})
-    lines = read_lines(spark, path, numbered=True)
-    assert_rows(lines.select(PLACED), placed_lines({"a.gz": b"one\ntwo\n"}))
+    # On disk, the first file is just as much longer than its text as a byte order mark is.
+    texts = {"a": b"a" * 20 + b"\nb\n", **AWKWARD_FILES}
+    codecs = {".gz": gzip, ".bz2": bz2}
+    files = {name + end: (text, codecs[end]) for name, text in texts.items() for end in codecs}
+    packed = {name: codec.compress(text) for name, (text, codec) in files.items()}
+    lines = read_lines(spark, write_folder(tmp_path, packed), numbered=True)
+    assert_rows(lines.select(PLACED), placed_lines({name: f[0] for name, f in files.items()}))
+
+
+@pytest.mark.parametrize("numbered", [False, True])
+def test_files_are_read_at_every_depth(spark, tmp_path, numbered):
+    for number, subfolder in enumerate(["", "sub", "sub/deeper", "day=1"]):
+        write_folder(tmp_path / "text" / subfolder, {f"{number}.txt": "x\n", "_SUCCESS": "note"})
+        write_line_table(tmp_path / "table" / subfolder / "000000_0", [line("x", f"{number}.txt")])
+    for kind in ("text", "table"):
+        lines = read_lines(spark, str(tmp_path / kind), numbered)
+        assert_rows(lines.select("file_name", "line"), [(f"{n}.txt", "x") for n in range(4)])
+
+
+def test_text_that_begins_like_parquet_is_still_text(spark, tmp_path):
+    assert read_lines(spark, write_folder(tmp_path, {"a": "PAR1 and so on\n"})).count() == 1
+
+
+def test_files_of_one_name_are_refused_where_numbers_matter(spark, tmp_path):
+    write_folder(tmp_path / "day=1", {"trips": "a\n"})
+    write_folder(tmp_path / "day=2", {"trips.gz": gzip.compress(b"b\n")})
+    assert read_lines(spark, str(tmp_path)).count() == 2
+    with pytest.raises(ValueError, match="several files called"):
+        read_lines(spark, str(tmp_path), numbered=True)
+
+
+def test_a_loaded_folder_replaces_the_earlier_table(spark, tmp_path):
+    folder, table = write_folder(tmp_path / "in", {"top": "a\n"}), str(tmp_path / "table")
+    load_text_folder(spark, folder, table)
+    zipped = {f"{name}.gz": gzip.compress(text) for name, text in AWKWARD_FILES.items()}
+    write_folder(tmp_path / "in" / "day=1", zipped)
+    expected = [row[:5] for row in placed_lines({"top": b"a\n", **AWKWARD_FILES})]
+    assert_rows(load_text_folder(spark, folder, table).select(PLACED[:5]), expected)
+    assert read_lines(spark, table, numbered=True).count() == len(expected)
+
+
+@pytest.mark.parametrize(("name", "problem"), [("b.gz", "FAILED_READ_FILE"), ("_b", "begin with")])
+def test_a_load_passes_over_no_file(spark, tmp_path, configure, name, problem):
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    folder = write_folder(tmp_path / "in", {"a": "fine\n", name: "not gzip\n"})
+    with pytest.raises(Exception, match=problem):
+        load_text_folder(spark, folder, str(tmp_path / "table"))
+    assert not (tmp_path / "table").exists()
 
 
 def test_a_large_file_that_cannot_be_split_is_dealt_out(spark, tmp_path):
