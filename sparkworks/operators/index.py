@@ -10,16 +10,20 @@ Word offsets come in two kinds, which agree on single-spaced ASCII:
 from functools import partial
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from sparkworks.functions.kernels import place_words, posting_items
 from sparkworks.functions.text import plain_spaces, utf8_length
 from sparkworks.operators.blocks import blocks_from_sorted
-from sparkworks.operators.relational import secondary_sort
+from sparkworks.operators.relational import secondary_sort, union_all
 from sparkworks.plans.ordered_groups import OrderedGroups
+from sparkworks.plans.staging import checkpoint
 
 Offsets = Literal["nominal", "bytes"]
 
+_STRETCH_BITS = 10
+
 
 def line_offsets(lines: DataFrame) -> DataFrame:
     """Add each line's ``byte_length``, terminator included, and its ``byte_offset`` in its file.
@@ -28,7 +32,7 @@ def line_offsets(lines: DataFrame) -> DataFrame:
     """
     if "byte_offset" in lines.columns:
         return lines
-    sized = lines.withColumn("byte_length", utf8_length("line") + utf8_length("line_end"))
+    sized = lines.withColumn("byte_length", _byte_length())
     files = OrderedGroups.of(sized, ["file_name"], ["line_no"], keep=None)
     return files.with_total_before("byte_offset", "byte_length").rows
 
@@ -48,11 +52,42 @@ def inverted_index(
     Postings are ordered by file name and offset, and each reads ``file: offset`` plus a space.
     """
     to_items = partial(posting_items, in_bytes=_counts_bytes(offsets))
-    in_order = secondary_sort(line_offsets(lines), ["file_name"], ["line_no"])
-    blocks = blocks_from_sorted(_for_kernel(in_order), to_items, "string", block_size)
+    blocks = blocks_from_sorted(_for_kernel(placed_in_order(lines)), to_items, "string", block_size)
     return blocks.toDF("word", "block", "posting_count", "postings")
 
 
+def placed_in_order(lines: DataFrame) -> DataFrame:
+    """The lines with their ``byte_offset``, sorted by file and number in one shuffle of the text.
+
+    The sort keeps *stretches* of consecutive line numbers whole, so each can sum its own lengths
+    where it lands. The bytes before a stretch travel with it, as a row ahead of its first line.
+    """
+    if "byte_offset" in lines.columns:
+        return secondary_sort(lines, ["file_name"], ["line_no"])
+    keys = ["file_name", "stretch"]
+    sized = lines.select(
+        "file_name",
+        F.shiftright("line_no", _STRETCH_BITS).alias("stretch"),
+        "line_no",
+        "line",
+        _byte_length().alias("bytes"),
+    )
+    totals = sized.groupBy(*keys).agg(F.sum("bytes").alias("total"))
+    before = OrderedGroups.of(totals, ["file_name"], ["stretch"], keep=checkpoint)
+    before = before.with_total_before("bytes", "total").rows.where("bytes > 0").drop("total")
+    so_far = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_all(sized, before)
+        .repartitionByRange(*keys)
+        .withColumn("byte_offset", F.sum("bytes").over(so_far) - F.col("bytes"))
+        .where(F.isnotnull("line_no"))
+    )
+
+
+def _byte_length() -> Column:
+    return utf8_length("line") + utf8_length("line_end")
+
+
 def _for_kernel(placed: DataFrame) -> DataFrame:
     return placed.select("file_name", "line_no", "byte_offset", plain_spaces("line").alias("line"))
 

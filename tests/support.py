@@ -105,6 +105,17 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame):
+    """The column names that each shuffle of a plan carries."""
+    waiting, found = [frame._jdf.queryExecution().executedPlan().initialPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting += (node.children().apply(place) for place in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            found.append(list(node.schema().fieldNames()))
+    return found
+
+
 def largest_partition_share(frame):
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

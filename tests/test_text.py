@@ -4,15 +4,15 @@ import random
 
 import pytest
 
-from sparkworks.analytics.topics import topic_clusters
+from sparkworks.analytics.topics import UNASSIGNED, UNASSIGNED_NAME, topic_clusters
 from sparkworks.functions import kernels
-from sparkworks.operators.index import inverted_index, line_offsets, word_postings
+from sparkworks.operators.index import inverted_index, line_offsets, placed_in_order, word_postings
 from sparkworks.operators.search import keyword_search, phrase_search
 from sparkworks.operators.words import word_count
 from sparkworks.plans.sizing import small_table
 from sparkworks.queries.corpus import file_topic_clusters
 from sparkworks.queries.tables import lines_of
-from tests.support import assert_rows, file_lines, line, lines_frame, split_words
+from tests.support import assert_rows, file_lines, line, lines_frame, shuffled_columns, split_words
 
 
 @pytest.fixture
@@ -85,6 +85,15 @@ def test_blocks_add_up_to_the_full_posting_lists(
     assert_rows(inverted_index(lines_frame(spark, rows), block_size=block_size), expected)
 
 
+def test_lines_are_placed_and_sorted_in_one_shuffle_of_their_text(spark, any_size):
+    numbers = range(-3000, 30_000, 37)
+    rows = [line("text", name, number) for name in ("a", "b") for number in numbers]
+    placed = placed_in_order(lines_frame(spark, rows[::-1]))
+    assert sum("line" in columns for columns in shuffled_columns(placed)) == 1
+    expected = [(name, 5 * place) for name in ("a", "b") for place in range(len(numbers))]
+    assert placed.select("file_name", "byte_offset").collect() == expected
+
+
 def test_searches(spark, any_size):
     lines = lines_frame(spark, file_lines("x", ["b", "a a \t a", "b a"]) + file_lines("y", ["a"]))
     phrases = [(1, "a a"), (2, "a b"), (3, None), (4, " "), (5, " a  a")]
@@ -94,35 +103,42 @@ def test_searches(spark, any_size):
     assert_rows(keyword_search(lines, phrases), best)
 
 
-@pytest.fixture(scope="module")
-def planted_topics():
-    """Ninety made-up files on three topics; four words in five are common to all."""
+def planted_topics(count):
+    """Thirty made-up files on each of some topics; four words in five are common to all."""
     rng = random.Random(2)
     common = [f"common{number}" for number in range(200)]
     rows = []
-    for topic in ("sea", "farm", "city"):
-        own = [f"{topic}{number}" for number in range(25)]
+    for topic in range(count):
+        own = [f"t{topic}w{number}" for number in range(25)]
         for number in range(30):
             words = rng.choices(common, k=80) + rng.choices(own, k=20)
-            rows += file_lines(f"{topic}-{number}", [" ".join(words)])
+            rows += file_lines(f"t{topic}w-{number}", [" ".join(words)])
     return rows
 
 
-@pytest.mark.parametrize("k", [3, None])
-def test_planted_topics_are_found_and_named(spark, planted_topics, k):
-    found = topic_clusters(lines_frame(spark, planted_topics), k).collect()
-    assert len(found) == 90
+@pytest.mark.parametrize(("count", "k"), [(3, 3), (3, None), (24, None), (40, None)])
+def test_planted_topics_are_found_and_named(spark, count, k):
+    found = topic_clusters(lines_frame(spark, planted_topics(count)), k).collect()
+    assert len(found) == 30 * count
+    assert {row.topic for row in found} == set(range(count))
     for row in found:
         planted = row.file_name.split("-")[0]
         assert row.topic_files == 30
         assert [word.rstrip("0123456789") for word in row.topic_words.split()] == [planted] * 5
 
 
-def test_a_file_without_bursty_words_is_placed_by_its_other_words(spark):
+def test_files_that_fit_no_topic_are_marked_as_unassigned(spark):
+    bland = " ".join(f"common{number}" for number in range(100))
+    rows = [*planted_topics(3), line("zzz yyy", "strange"), line(bland, "bland")]
+    found = topic_clusters(lines_frame(spark, rows)).where("topic_files <> 30")
+    assert_rows(found, [(name, UNASSIGNED, UNASSIGNED_NAME, 2) for name in ("strange", "bland")])
+
+
+def test_a_file_without_repeated_words_is_placed_by_its_other_words(spark):
     texts = {"sea": "wave wave tide tide gull", "farm": "hay hay barn barn goat"}
     rows = [line(text, f"{topic}-{n}") for topic, text in texts.items() for n in range(4)]
     rows += [line("gull unheard", "sea-short"), line("goat", "farm-short")]
-    found = topic_clusters(lines_frame(spark, rows), bursty_words=4).collect()
+    found = topic_clusters(lines_frame(spark, rows)).collect()
     assert len(found) == 10
     # No word crosses topics, so words rank by how many of their topic's five files hold them.
     assert {(row.file_name.split("-")[0], row.topic_words) for row in found} == {
