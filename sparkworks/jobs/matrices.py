@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.jobs.guard import screened_job
-from sparkworks.operators.matrix import matrix_add, matrix_multiply
-from sparkworks.plans.staging import checkpoint
+from sparkworks.operators.matrix import CELL, matrix_add, matrix_multiply
 from sparkworks.sources.layouts import MATRIX_CELL
 from sparkworks.sources.lines import read_lines
 from sparkworks.sources.records import OnError
@@ -46,6 +45,8 @@ def multiply_matrices(
 
 
 def _write(matrix: DataFrame, output_path: str, sort: bool) -> DataFrame:
-    matrix = checkpoint(matrix)
+    """Write the cells, and return them as they read back, so that no second copy is stored."""
     write_kv(matrix, output_path, ["i", "j"], ["v"], sort=sort)
-    return matrix
+    fields = F.split("value", "[,\t]")
+    cell = (fields[place].cast("bigint").alias(name) for place, name in enumerate(CELL))
+    return matrix.sparkSession.read.text(output_path).select(*cell)

@@ -1,7 +1,7 @@
 """Equi-joins and lookups on one key. Null keys match nothing."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
@@ -56,12 +56,14 @@ def join_unique(
     on: str,
     how: Literal["inner", "left"] = "left",
     strategy: Strategy = "broadcast",
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Join to a table with one row per key.
 
     ``strategy`` is the first choice among broadcast, shuffled hash and sort-merge join. The
     dimension is measured, and the next in that list takes over where it is too large. Both
-    shuffling joins spread hot keys.
+    shuffling joins spread hot keys, for which they read the facts twice. Pass ``keep`` to store
+    facts that are dear to compute in that case.
     """
     if strategy not in get_args(Strategy):
         raise ValueError(f"strategy must be one of {get_args(Strategy)}, not {strategy!r}")
@@ -72,7 +74,7 @@ def join_unique(
     fits_tasks = dimension.bytes <= _MAX_HASH_TABLE_BYTES * shuffle_width(facts.sparkSession)
     hint = "shuffle_hash" if strategy != "merge" and fits_tasks else "merge"
     logger.info("%s join on %s with %d rows, %d bytes", hint, on, dimension.count, dimension.bytes)
-    return balanced_join(facts, dimension.rows, on, how, hint)
+    return balanced_join(keep(facts) if keep else facts, dimension.rows, on, how, hint)
 
 
 def lookup_join(
@@ -88,7 +90,7 @@ def lookup_join(
     Of a repeated key the last row by ``order_by`` counts. Facts without a match get ``fill``.
     """
     current = last_per_key(dimension, [on], order_by).drop(*order_by)
-    looked_up = join_unique(facts, current, on, strategy=strategy)
+    looked_up = join_unique(facts, current, on, strategy=strategy, keep=stage)
     if fill is None:
         return looked_up
     added = [name for name in current.columns if name != on]
