@@ -7,17 +7,23 @@ from sparkworks.jobs.guard import screened_job
 from sparkworks.operators.kmeans import Centres, centre_table, collect_centres, kmeans
 from sparkworks.operators.kmeans_fit import fit_kmeans
 from sparkworks.operators.kmeans_start import draw_points
-from sparkworks.sources.layouts import POINT
-from sparkworks.sources.lines import LINE_KEY, read_lines
-from sparkworks.sources.records import OnError, Screen
+from sparkworks.sources.layouts import CENTRE, POINT
+from sparkworks.sources.lines import LINE_KEY, is_parquet, read_lines
+from sparkworks.sources.records import OnError, Screen, read_delimited
 from sparkworks.sources.sinks import joined, write_kv, write_table
 
 CENTRE_SCHEMA = "centre_id bigint, x double, y double"
 
 
 def read_centres(spark: SparkSession, path: str) -> Centres:
-    """The finite centres of a Parquet table ``(centre_id, x, y)``."""
-    table = spark.read.schema(CENTRE_SCHEMA).parquet(path)
+    """The finite centres of a Parquet table ``(centre_id, x, y)``, or those of ``id x y`` text.
+
+    A malformed line is an error, since a missing centre would silently change the result.
+    """
+    if is_parquet(spark, path):
+        table = spark.read.schema(CENTRE_SCHEMA).parquet(path)
+    else:
+        table = read_delimited(spark, path, CENTRE, on_error="fail")
     return collect_centres(in_the_plane(table).withColumnRenamed("centre_id", "cluster"))
 
 
@@ -30,12 +36,18 @@ def cluster_points(
     seed: int = 42,
     iterations: int = 3,
     on_error: OnError = "quarantine",
+    start_path: str | None = None,
 ) -> DataFrame:
     """Run k-means and write ``cluster<TAB>x y`` lines for the clusters that have points.
 
-    It starts from the centres ``start``, or else from ``k`` points drawn with ``seed``.
+    It starts from the centres in ``start_path``, such as the output of an earlier run, and from
+    those of ``start`` that are not listed there. With neither, it draws ``k`` points with ``seed``.
     """
-    with screened_job(spark, [input_path], output_path, on_error) as screen:
+    inputs = [input_path]
+    if start_path:
+        inputs.append(start_path)
+        start = {**(start or {}), **read_centres(spark, start_path)}
+    with screened_job(spark, inputs, output_path, on_error) as screen:
         points = _points(read_lines(spark, input_path), screen)
         if start is None:
             start = collect_centres(draw_points(points, k, seed))

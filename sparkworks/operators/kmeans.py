@@ -78,6 +78,8 @@ def collect_centres(centres: DataFrame) -> Centres:
     rows = centres.select("cluster", "features").limit(MAX_CENTRES + 1).collect()
     if len(rows) > MAX_CENTRES:
         raise ValueError(f"a model may have at most {MAX_CENTRES} centres")
+    if len(dict(rows)) < len(set(map(repr, rows))):
+        raise ValueError("a cluster is listed with two different centres")
     return {
         cluster: tuple(centre)
         for cluster, centre in rows

@@ -1,6 +1,5 @@
 """K-means without given centres, iterated until the fit has settled."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -17,12 +16,11 @@ from sparkworks.operators.kmeans import (
 from sparkworks.operators.kmeans_start import draw_candidates
 from sparkworks.operators.ranking import top_k
 
-logger = logging.getLogger(__name__)
-
 MAX_LEARNED_CENTRES = 2000
-# The start is chosen among this many random points. The fit itself always uses all points.
-_CANDIDATES = 1000
-_CANDIDATES_PER_CENTRE = 10
+
+
+class NotSettledError(RuntimeError):
+    """A fit was still moving after the most passes that it was allowed."""
 
 
 def fit_kmeans(
@@ -35,8 +33,10 @@ def fit_kmeans(
 ) -> Clustering:
     """Learn ``k`` non-empty clusters, or one per distinct point if there are fewer.
 
-    The fit has settled when moving the ``centres`` to the ``means`` would lower the cost by at most
-    the share ``max_gain`` and, if given, reassign at most the share ``max_moved`` of the points.
+    The resulting ``centres`` are the means of an assignment of all points. The fit has settled when
+    moving them on to the ``means`` would lower the cost by at most the share ``max_gain`` and, if
+    given, reassign at most the share ``max_moved`` of the points. If it has not after
+    ``max_iterations`` passes, :class:`NotSettledError` is raised.
     """
     return fit_kmeans_for(points, [k], seed, max_gain, max_moved, max_iterations)[k]
 
@@ -63,8 +63,7 @@ def fit_kmeans_for(
         def settle(starts: Sequence[Centres]) -> list[Clustering]:
             return _settle(resident, starts, max_gain, max_moved, max_iterations)
 
-        wanted = max(_CANDIDATES, _CANDIDATES_PER_CENTRE * ks[-1])
-        candidates = draw_candidates(resident, count, wanted, seed)
+        candidates = draw_candidates(resident, ks[-1], seed)
         fits = settle([candidates.choose_start(k, seed) for k in ks])
         for index in range(1, len(fits)):
             smaller, larger = fits[index - 1 : index + 1]
@@ -85,19 +84,19 @@ def _settle(
     fits: dict[int, Clustering] = {}
     for iteration in range(1, max_iterations + 1):
         for index, fit in zip(list(moving), evaluate(points, list(moving.values()), iteration)):
+            # A start counts as learnt only if every point lies exactly on its centre.
+            is_learnt = not fit.cost or (index in fits and fit.centres == fits[index].means)
             occupied = {number: found for number, found in fit.clusters.items() if found.size}
             fits[index] = replace(fit, clusters=occupied)
             if len(occupied) < len(fit.clusters):
                 moving[index] = _fill(points, fits[index].means, len(fit.clusters))
-            elif _has_settled(points, fit, max_gain, max_moved):
+            elif is_learnt and _has_settled(points, fit, max_gain, max_moved):
                 del moving[index]
             else:
                 moving[index] = fit.means
         if not moving:
-            break
-    else:
-        logger.warning("the fit had not settled after %d passes", max_iterations)
-    return [fits[index] for index in range(len(starts))]
+            return [fits[index] for index in range(len(starts))]
+    raise NotSettledError(f"the fit had not settled after {max_iterations} passes")
 
 
 def _has_settled(

@@ -1,20 +1,21 @@
 """Start centres for k-means, drawn by a seeded hash of each point.
 
-Row order, repeats and partitioning therefore change nothing. Only the start comes from a draw; the
-fit that follows always uses every point.
+Row order and partitioning therefore change nothing.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkworks.operators.kmeans import Centres, assign_clusters, evaluate
+from sparkworks.operators.kmeans import Centres, assign_clusters, collect_centres
 from sparkworks.operators.ranking import top_k
 
-_TRIALS = 4
-_REFINEMENTS = 25
+_DRAW_STEPS = 3
+_DRAWS_PER_CENTRE = 3
+_TRIALS = 8
 
 
 def draw_points(points: DataFrame, k: int = 2, seed: int = 42) -> DataFrame:
@@ -29,80 +30,57 @@ def draw_points(points: DataFrame, k: int = 2, seed: int = 42) -> DataFrame:
 
 @dataclass(frozen=True)
 class Candidates:
-    """A bounded number of distinct points, each with the number of points it stands for."""
+    """A few distinct points per centre, each with the number of all points that lie nearest it."""
 
     places: np.ndarray
     weights: np.ndarray
 
     def choose_start(self, k: int, seed: int) -> Centres:
-        """The best of a few k-means++ starts (Arthur and Vassilvitskii, 2007) among them."""
-        if len(self.places) <= k:
-            return dict(enumerate(map(tuple, self.places.tolist())))
+        """The best of a few greedy k-means++ draws (Arthur and Vassilvitskii, 2007) among them."""
+        chosen = self.places
+        if len(chosen) > k:
+            random = np.random.default_rng([seed % 2**64, k])
+            _, numbers = min(self._spread_out(k, random) for _ in range(_TRIALS))
+            chosen = chosen[numbers]
+        return dict(enumerate(map(tuple, chosen.tolist())))
+
+    def _spread_out(self, k: int, random: np.random.Generator) -> tuple[float, list[int]]:
+        """The cost and numbers of ``k`` candidates, each the best of a few drawn by their cost."""
         # Centred and scaled, squares neither overflow nor lose the differences between points.
-        origin = np.median(self.places, axis=0)
-        scale = np.abs(self.places - origin).max()
-        scaled = Candidates((self.places - origin) / scale, self.weights)
-
-        random = np.random.default_rng([seed % 2**64, k])
-        trials = [scaled._refine(scaled._spread_out(k, random)) for _ in range(_TRIALS)]
-        best = min(trials, key=lambda centres: self.weights @ scaled._squares(centres).min(axis=1))
-        return dict(enumerate(map(tuple, (best * scale + origin).tolist())))
-
-    def _spread_out(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Draw each centre with a chance proportional to its squared distance from those before."""
-        chosen = []
-        gaps = np.full(len(self.places), np.inf)
+        places = self.places - np.median(self.places, axis=0)
+        places /= np.abs(places).max()
+        chosen, gaps = [], np.full(len(places), np.inf)
         for _ in range(k):
-            chances = self.weights * gaps + np.finfo(float).tiny if chosen else self.weights
-            chosen.append(random.choice(len(chances), p=chances / chances.sum()))
-            gaps = np.minimum(gaps, np.square(self.places - self.places[chosen[-1]]).sum(axis=1))
-        return self.places[chosen]
-
-    def _refine(self, centres: np.ndarray) -> np.ndarray:
-        for _ in range(_REFINEMENTS):
-            nearest = self._squares(centres).argmin(axis=1)
-            members = (np.arange(len(centres))[:, None] == nearest) * self.weights
-            sizes = members.sum(axis=1, keepdims=True)
-            centres = np.where(sizes > 0, members @ self.places / np.maximum(sizes, 1), centres)
-        return centres
-
-    def _squares(self, centres: np.ndarray) -> np.ndarray:
-        norms = np.square(self.places).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
-        return norms - 2 * self.places @ centres.T
-
-
-def draw_candidates(points: DataFrame, count: int, wanted: int, seed: int) -> Candidates:
-    """Up to ``wanted`` of the ``count`` cached ``points``, of which there is at least one."""
-    boosted = _with_boost(points) if count > wanted else points.withColumn("boost", F.lit(1))
-    lots = _with_lots(boosted, seed).selectExpr("features", "boost", "lot / boost AS lot")
-
-    # A bound on the lot keeps all but a few points out of the shuffle. It is widened only if
-    # repeats leave too few distinct points below it, and no lot exceeds 2.
-    bound = 2 * wanted / count
-    while True:
-        drawn = lots.where(F.col("lot") <= bound).distinct().orderBy("lot", "features").take(wanted)
-        if len(drawn) == wanted or bound >= 2:
-            break
-        bound *= 2 * wanted / max(len(drawn), 1)
-
-    last_lot = drawn[-1].lot if len(drawn) == wanted else 2
-    chances = np.array([min(row.boost * last_lot, 1) for row in drawn])
-    return Candidates(np.array([row.features for row in drawn]), 1 / chances)
-
-
-def _with_boost(points: DataFrame) -> DataFrame:
-    """Add how much likelier than average a point is to be drawn, at least a half.
-
-    Points far from the mean are likelier and then weigh less, as in a lightweight coreset (Bachem,
-    Lucic and Krause, 2018), so a small, remote cloud is not overlooked.
+            chances = self.weights * gaps + np.finfo(float).tiny if chosen else self.weights.copy()
+            chances[chosen] = 0
+            tried = random.choice(len(places), 2 + round(math.log(k)), p=chances / chances.sum())
+            after = np.minimum(gaps, np.square(places - places[tried, None]).sum(axis=2))
+            best = np.argmin(after @ self.weights)
+            chosen.append(int(tried[best]))
+            gaps = after[best]
+        return gaps @ self.weights, chosen
+
+
+def draw_candidates(points: DataFrame, k: int, seed: int) -> Candidates:
+    """Candidates for up to ``k`` centres by k-means|| (Bahmani et al., 2012).
+
+    Each step passes over all the cached ``points``, of which there is at least one, and draws some
+    with chances proportional to their squared distance from those drawn before. So a small, remote
+    cloud is not overlooked.
     """
-    (whole,) = evaluate(points, [{0: tuple(points.first().features)}])[0].clusters.values()
-    variance = whole.cost_at_mean / whole.size
-    remoteness = F.pow("distance", 2) / variance if 0 < variance < np.inf else F.lit(1)
-    return assign_clusters(points, {0: whole.mean}).withColumn("boost", (1 + remoteness) / 2)
-
-
-def _with_lots(points: DataFrame, seed: int) -> DataFrame:
+    drawn = dict(collect_centres(draw_points(points, 1, seed)))
+    for turn in range(_DRAW_STEPS):
+        others = _with_lots(assign_clusters(points, drawn).where("distance > 0"), seed, turn)
+        lots = others.selectExpr("features", "ln(lot) - 2 * ln(distance) AS lot")
+        found = top_k(lots, ["lot", "features"], _DRAWS_PER_CENTRE * k, distinct=True).collect()
+        drawn |= enumerate((tuple(row.features) for row in found), len(drawn))
+    sizes = dict(assign_clusters(points, drawn).groupBy("cluster").count().collect())
+    weights = np.array([sizes.get(number, 0) for number in drawn], dtype=float)
+    return Candidates(np.array(list(drawn.values())), weights)
+
+
+def _with_lots(points: DataFrame, *seeds: int) -> DataFrame:
     """Add a hash of the features between 0 and 1. Adding zero makes -0.0 the same as 0.0."""
     features = points.withColumn("features", F.transform("features", lambda value: value + 0.0))
-    return features.withColumn("lot", F.xxhash64(F.lit(seed), "features") / float(2**64) + 0.5)
+    lot = F.xxhash64(*map(F.lit, seeds), "features") / float(2**64) + 0.5
+    return features.withColumn("lot", lot)

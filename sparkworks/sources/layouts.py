@@ -74,6 +74,12 @@ POINT = Layout(
     (Field("x", 0, NUMBER), Field("y", 1, NUMBER), Field("x_text", 0), Field("y_text", 1)),
 )
 
+# What earlier runs wrote, to start from: centre_id x y, and page rank
+CENTRE = Layout(
+    "centres", (Field("centre_id", 0, INTEGER), Field("x", 1, NUMBER), Field("y", 2, NUMBER))
+)
+RANK = Layout("ranks", (Field("page", 0, INTEGER), Field("rank", 1, NUMBER)))
+
 
 def vector_layout(dimensions: int) -> Layout:
     """Lines that begin with ``dimensions`` numbers, read as ``x0``, ``x1`` and so on."""

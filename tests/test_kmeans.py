@@ -5,14 +5,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from sparkworks.analytics.points import cost_by_k
+from sparkworks.jobs.points import cluster_points, read_centres
 from sparkworks.operators.kmeans import assign_clusters, kmeans, update_centres
-from sparkworks.operators.kmeans_fit import fit_kmeans, fit_kmeans_for
+from sparkworks.operators.kmeans_fit import NotSettledError, fit_kmeans, fit_kmeans_for
 from sparkworks.operators.kmeans_start import Candidates, draw_points
 from sparkworks.plans.sizing import small_table
 from sparkworks.queries import points as queries
 from sparkworks.queries.tables import records_of, table_path
 from sparkworks.queries.trips import region_weekday_clusters
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, write_folder
 
 DIAGONAL = [[0.0, 0.0], [1.0, 1.0], [2.0, 2.0], [4.0, 4.0], [5.0, 5.0]]
 START = {0: (0.0, 0.0), 1: (4.0, 4.0), 2: (50.0, 50.0)}
@@ -189,6 +191,33 @@ def test_a_fit_labels_held_out_points_and_ignores_partitioning(spark):
     assert np.allclose(list(fit_kmeans(training.repartition(3), 4).centres.values()), centres)
 
 
+def test_published_centres_are_the_means_of_all_their_points(spark):
+    clouds = np.random.default_rng(4).normal(size=(2, 10_000, 2)) + [[[0, 0]], [[20, 0]]]
+    report = cost_by_k(frame(spark, clouds.reshape(-1, 2)), ks=[2])
+    assert_rows(report.select("x", "y"), clouds.mean(axis=1).tolist())
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(NotSettledError):
+        fit_kmeans(frame(spark, DIAGONAL), 2, max_iterations=1)
+
+
+def test_a_run_from_written_centres_carries_on_exactly(spark, tmp_path):
+    lines = (f"{x} {y}\n" for x, y in np.random.default_rng(5).random((300, 2)) / 1e4)
+    points = write_folder(tmp_path / "in", {"points": "".join(lines)})
+    start, first = {3: (0.0, 0.0), 8: (1e-5, 0.0)}, str(tmp_path / "first")
+    halfway = cluster_points(spark, points, first, start)
+    unbroken = cluster_points(spark, points, str(tmp_path / "six"), start, iterations=6).collect()
+    assert_rows(cluster_points(spark, points, str(tmp_path / "out"), start_path=first), unbroken)
+    assert halfway.collect() != unbroken
+
+
+@pytest.mark.parametrize("text", ["0 1 2\n1 x 2\n", "0 1\n", "0 1 2\n0 3 4\n"])
+def test_malformed_or_contradictory_centres_are_refused(spark, tmp_path, text):
+    with pytest.raises(ValueError, match="centres"):
+        read_centres(spark, write_folder(tmp_path, {"part-0": text}))
+
+
 def test_a_small_remote_cloud_gets_a_centre_of_its_own(spark):
     crowd = spark.range(100_000).selectExpr("array(randn(1), randn(2)) AS features")
     fit = fit_kmeans(crowd.union(frame(spark, [[900.0, 0.0], [902.0, 0.0]])), 2)
