@@ -86,10 +86,12 @@ COMMANDS = (
     points.label_points,
     validation.validate_inputs,
     landing.land_text,
+    landing.load_text_folder,
     incremental.upsert_employees,
     incremental.upsert_codes,
     incremental.merge_daily_trips,
     incremental.merge_word_index,
+    incremental.list_superseded,
     streams.stream_word_counts,
     streams.stream_weekday_trips,
     streams.stream_weekly_trips,

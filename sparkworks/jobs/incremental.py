@@ -18,9 +18,17 @@ from sparkworks.operators.joins import last_per_key
 from sparkworks.operators.words import explode_words
 from sparkworks.sources.delimited import REJECT_SCHEMA
 from sparkworks.sources.layouts import CODE, EMPLOYEE, TRIP
-from sparkworks.sources.ledger import LEDGER, as_ledger, entries_for, not_in_ledger
+from sparkworks.sources.ledger import (
+    SIDE_TABLES,
+    as_editions,
+    as_ledger,
+    check_only_appended,
+    entries_for,
+    not_in_ledger,
+)
 from sparkworks.sources.lines import LINE_KEY, read_lines
 from sparkworks.sources.merge_store import MergeRule, MergeStore, sums
+from sparkworks.sources.versions import VersionedFolder
 
 
 class IncrementalTable(ABC):
@@ -81,13 +89,24 @@ class CodeTable(IncrementalTable):
 
 
 class CountingTable(IncrementalTable):
-    """Sums over lines. The side table ``ledger`` keeps a line from counting in a second batch."""
+    """Sums over lines. The side tables keep a line from counting in a second batch.
+
+    A sum cannot give back what it took in, so a text file whose merged lines have changed, even by
+    a last line that grew, is refused.
+    """
 
     def _changes(self, lines: DataFrame) -> Mapping[str, DataFrame]:
         records = self._records(lines)
+        from_text = "byte_offset" in lines.columns
         if not self.store.is_new():
+            if from_text:
+                check_only_appended(lines, self.read("editions"))
             records = not_in_ledger(records, entries_for(self.read("ledger"), lines))
-        return {"rows": self._addends(records), "ledger": as_ledger(lines)}
+        return {
+            "rows": self._addends(records),
+            "ledger": as_ledger(lines),
+            "editions": as_editions(lines.where(F.lit(from_text))),
+        }
 
     def _records(self, lines: DataFrame) -> DataFrame:
         """The lines of a batch that count, each once."""
@@ -110,7 +129,7 @@ class DailyTripTable(TripTotals):
 
     TABLES = {
         "rows": sums({"region": "string", "trip_date": "date"}, ["reports", *trips.MEASURES]),
-        "ledger": LEDGER,
+        **SIDE_TABLES,
     }
 
     def _addends(self, records: DataFrame) -> DataFrame:
@@ -120,7 +139,7 @@ class DailyTripTable(TripTotals):
 class WeekdayTripTable(TripTotals):
     """Trips and vehicles per region and weekday."""
 
-    TABLES = {"rows": sums({"region": "string", "day": "string"}, trips.MEASURES), "ledger": LEDGER}
+    TABLES = {"rows": sums({"region": "string", "day": "string"}, trips.MEASURES), **SIDE_TABLES}
 
     def _addends(self, records: DataFrame) -> DataFrame:
         return trips.weekday_report(records)
@@ -131,7 +150,7 @@ class WeeklyTripTable(TripTotals):
 
     TABLES = {
         "rows": sums({"region": "string", "week_start": "date"}, [*trips.MEASURES, "late_reports"]),
-        "ledger": LEDGER,
+        **SIDE_TABLES,
     }
 
     def _addends(self, records: DataFrame) -> DataFrame:
@@ -151,7 +170,7 @@ class WordIndexTable(CountingTable):
         "rows": MergeRule(
             "word string, file_name string, occurrences bigint, first_line_no bigint", _fold_index
         ),
-        "ledger": LEDGER,
+        **SIDE_TABLES,
     }
 
     def _addends(self, records: DataFrame) -> DataFrame:
@@ -177,3 +196,12 @@ def merge_daily_trips(spark: SparkSession, input_path: str, table_path: str) ->
 def merge_word_index(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
     """Merge new files and appended lines into the stored word-to-file index."""
     return WordIndexTable(spark, table_path).apply(read_lines(spark, input_path, numbered=True))
+
+
+def list_superseded(spark: SparkSession, table_path: str) -> None:
+    """Print the folders of a stored table or report that new readers no longer need.
+
+    Nothing is removed: only the owner knows when the readers that began earlier have finished.
+    """
+    for path in VersionedFolder(spark, table_path).superseded_paths():
+        print(path)

@@ -2,15 +2,21 @@
 
 A row holds one bit for each of 64 consecutive line numbers of a file. That keeps the ledger far
 smaller than the lines, and spreads even one huge file evenly over the tasks of a join.
+
+A line table promises that a name and number always mean the same line. Text files promise nothing:
+one may be rewritten, or another may take its name. So for them the length and a hash of every
+merged edition are recorded too.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkworks.operators.joins import join_unique
 from sparkworks.sources.merge_store import MergeRule
 
 _STRETCH = "shiftright(line_no, 6) AS stretch"
 _BIT = "shiftleft(1L, int(line_no & 63))"
+_LINE_HASH = "xxhash64(line_no, line)"
 # A batch from at most this many files names them in the scan of the ledger.
 _MAX_NAMED_FILES = 200
 
@@ -21,7 +27,16 @@ def _fold(entries: DataFrame) -> DataFrame:
     return stretches.sortWithinPartitions("file_name", "stretch")
 
 
-LEDGER = MergeRule("file_name string, stretch bigint, seen bigint", _fold)
+SIDE_TABLES = {
+    "ledger": MergeRule("file_name string, stretch bigint, seen bigint", _fold),
+    "editions": MergeRule(
+        "file_name string, lines bigint, digest bigint", lambda rows: rows.distinct()
+    ),
+}
+
+
+class ChangedFileError(ValueError):
+    """A text file no longer begins with the lines that were merged under its name."""
 
 
 def as_ledger(lines: DataFrame) -> DataFrame:
@@ -43,3 +58,30 @@ def not_in_ledger(rows: DataFrame, ledger: DataFrame) -> DataFrame:
         ledger.hint("merge"), ["file_name", "stretch"], "left"
     )
     return marked.where(f"(coalesce(seen, 0L) & {_BIT}) = 0").select(*rows.columns)
+
+
+def as_editions(lines: DataFrame) -> DataFrame:
+    """``(file_name, lines, digest)`` from the lines of whole text files."""
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.expr(f"bit_xor({_LINE_HASH}) AS digest")
+    )
+
+
+def check_only_appended(lines: DataFrame, editions: DataFrame) -> None:
+    """Fail unless each known file is a merged edition, or the longest one with lines added."""
+    known = (
+        editions.join(as_editions(lines).selectExpr("file_name", "lines AS now"), "file_name")
+        .groupBy("file_name", "now")
+        .agg(F.expr("least(max(lines), now) AS lines"))
+        .join(editions, ["file_name", "lines"], "left")
+    )
+    changed = (
+        join_unique(lines, known, "file_name", "inner")
+        .where("line_no <= lines")
+        .groupBy("file_name", "digest")
+        .agg(F.expr(f"bit_xor({_LINE_HASH}) AS found"))
+        .where("found IS DISTINCT FROM digest")
+        .first()
+    )
+    if changed:
+        raise ChangedFileError(f"{changed.file_name!r} differs from what was merged under its name")

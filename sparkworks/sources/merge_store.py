@@ -1,8 +1,9 @@
 """Stored tables that take in one batch after another.
 
 A batch is stored as its own changes, so a merge costs what the batch costs and not what the table
-costs. Readers fold the changes together; now and then a merge stores that folded state in full,
-which keeps the number of folders to read small.
+costs. Readers fold the changes together. To keep the folders to read few, now and then a merge
+folds the newest into its own. It stops at one that outweighs them, so a row is written again only
+about once for each doubling of the table.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,11 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparkworks import filesystem
 from sparkworks.operators.aggregates import sum_by
-from sparkworks.sources.versions import Version, VersionedFolder
-
-# A version's label is its kind, followed by the batch id if the batch has one.
-_FULL, _CHANGES = "full", "changes"
+from sparkworks.sources.versions import CHANGES, SINCE, Version, VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -24,15 +23,11 @@ class MergeRule:
     """A table's schema and how rows with the same key become one.
 
     ``fold`` must give the same result however its input is cut up and folded again, as sums,
-    minima and "latest wins" do. Without one, rows are only appended.
+    minima and "latest wins" do.
     """
 
     schema: str
-    fold: Callable[[DataFrame], DataFrame] | None = None
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows, folded if the table has a key."""
-        return self.fold(rows) if self.fold else rows
+    fold: Callable[[DataFrame], DataFrame]
 
 
 def sums(keys: Mapping[str, str], measures: Sequence[str]) -> MergeRule:
@@ -46,8 +41,7 @@ def sums(keys: Mapping[str, str], measures: Sequence[str]) -> MergeRule:
 class MergeStore:
     """Named tables below ``path`` that every merge changes together.
 
-    Once readers need ``max_live_versions`` folders, the next merge stores the tables in full,
-    unless all of them are only appended to.
+    Readers need at most ``max_live_versions`` folders.
     """
 
     spark: SparkSession
@@ -57,12 +51,12 @@ class MergeStore:
 
     def is_new(self) -> bool:
         """Whether no merge has been completed yet."""
-        return self._folder.latest() is None
+        return not self._folder.live()
 
     def read(self, name: str) -> DataFrame:
         """A table as of the last complete merge; empty before the first."""
         rule = self.tables[name]
-        return rule.apply(self._folder.read(self._live(), name, rule.schema))
+        return rule.fold(self._folder.read(self._folder.live(), name, rule.schema))
 
     def merge(self, changes: Mapping[str, DataFrame], batch_id: str | None = None) -> bool:
         """Merge changes into every table and return True.
@@ -72,35 +66,33 @@ class MergeStore:
         """
         if changes.keys() != self.tables.keys():
             raise ValueError(f"a merge needs changes for exactly the tables {list(self.tables)}")
-        latest = self._folder.latest()
-        if batch_id and latest and latest.label.partition("-")[2] == batch_id:
+        live = self._folder.live()
+        if batch_id and live and live[0].label.partition("-")[2] == batch_id:
             return False
 
-        live = self._live() if any(rule.fold for rule in self.tables.values()) else []
-        absorbed = live if len(live) >= self.max_live_versions else []
+        absorbed = self._to_absorb(live)
         folded = {}
         for name, rule in self.tables.items():
             rows = changes[name].to(T.StructType.fromDDL(rule.schema))
             if absorbed:
                 rows = rows.union(self._folder.read(absorbed, name, rule.schema))
-            folded[name] = rule.apply(rows)
-        kind = _FULL if absorbed else _CHANGES
+            folded[name] = rule.fold(rows)
+        kind = f"{SINCE}{absorbed[-1].replaces_from}" if absorbed else CHANGES
         self._folder.commit(f"{kind}-{batch_id}" if batch_id else kind, folded)
         return True
 
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer need, for the owner's retention job."""
-        return self._folder.paths_before(min(self._live(), default=None))
+        return self._folder.superseded_paths()
 
     @property
     def _folder(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
 
-    def _live(self) -> list[Version]:
-        """The last full version and all changes after it."""
-        live = []
-        for version in self._folder.history():
-            live.append(version)
-            if version.label.startswith(_FULL):
-                break
-        return live
+    def _to_absorb(self, live: list[Version]) -> list[Version]:
+        """None while there is room; else up to the oldest that the newer ones together outweigh."""
+        if len(live) < self.max_live_versions:
+            return []
+        sizes = [filesystem.total_size(self.spark, version.path) for version in live]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[:place]))
+        return live[: 1 + max(outweighed, default=0)]

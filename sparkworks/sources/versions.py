@@ -3,12 +3,15 @@
 Each change is a new numbered subfolder, and it counts only once its marker file exists. A writer
 that stops half way leaves a subfolder without a marker, which readers pass over. Nothing is
 renamed or removed, so this holds on object stores too. One writer at a time is assumed.
+
+A small index file names the versions that still matter, so that neither a read nor a commit costs
+more as old versions pile up. Where it is missing or torn, the folder is listed instead.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,11 @@ from sparkworks.plans.sizing import small_table
 from sparkworks.sources.sinks import write_table
 
 COMMIT_MARKER = "_COMMITTED"
+INDEX_FILE = "_RECENT"
+# How a label begins if its version adds to all before it, or replaces only those since a number.
+CHANGES, SINCE = "changes", "since"
+
+_INDEX_END = "end"
 
 
 @dataclass(frozen=True, order=True)
@@ -29,6 +37,14 @@ class Version:
     label: str
     path: str
 
+    @property
+    def replaces_from(self) -> int:
+        """The number from which on this version makes earlier ones needless."""
+        kind = self.label.partition("-")[0]
+        if kind.startswith(SINCE):
+            return int(kind.removeprefix(SINCE))
+        return self.number if kind == CHANGES else 0
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -38,18 +54,23 @@ class VersionedFolder:
     path: str
 
     def history(self) -> Iterator[Version]:
-        """The complete versions, newest first. Only those that are asked for are looked into."""
-        for version in self._begun():
-            if filesystem.exists(self.spark, filesystem.join(version.path, COMMIT_MARKER)):
-                yield version
+        """All complete versions, newest first. Only those that are asked for are looked into."""
+        return filter(self._is_complete, self._listed())
+
+    def live(self) -> list[Version]:
+        """The complete versions that no later one replaces, newest first."""
+        live, below = [], math.inf
+        for version in self._recent():
+            if version.number < below and self._is_complete(version):
+                live.append(version)
+                below = version.replaces_from
+        return live
 
-    def latest(self) -> Version | None:
-        """The newest complete version, if there is one."""
-        return next(self.history(), None)
-
-    def paths_before(self, version: Version | None) -> list[str]:
-        """The folders of all older versions, complete or not."""
-        return [older.path for older in self._begun() if version and older < version]
+    def superseded_paths(self) -> list[str]:
+        """The folders that new readers no longer need, for the owner's retention job."""
+        live = {version.number for version in self.live()}
+        older = (version for version in self._listed() if version.number < max(live, default=0))
+        return [version.path for version in older if version.number not in live]
 
     def read(self, versions: Iterable[Version], name: str, schema: str) -> DataFrame:
         """The rows that these versions hold of one table."""
@@ -60,22 +81,37 @@ class VersionedFolder:
 
     def commit(self, label: str, tables: Mapping[str, DataFrame]) -> Version:
         """Write the tables as the next version; readers see all of them or none."""
-        number = 1 + max((version.number for version in self._begun()), default=0)
-        folder = filesystem.join(self.path, f"v{number:06d}-{quote(label, safe='')}")
+        number = 1 + max((version.number for version in self._recent()), default=0)
+        version = self._version(f"v{number:06d}-{quote(label, safe='')}")
+        # The index comes first, so that it never lacks a complete version or a used number.
+        names = [known.path.rpartition("/")[2] for known in (version, *self.live())]
+        filesystem.write_text(self.spark, self._index, "\n".join([*names, _INDEX_END]))
         writes = [
-            partial(write_table, rows, filesystem.join(folder, name), "errorifexists")
+            partial(write_table, rows, filesystem.join(version.path, name), "errorifexists")
             for name, rows in tables.items()
         ]
         run_together(self.spark, writes)
-        filesystem.create_empty(self.spark, filesystem.join(folder, COMMIT_MARKER))
-        return Version(number, label, folder)
+        filesystem.create_empty(self.spark, filesystem.join(version.path, COMMIT_MARKER))
+        return version
+
+    @property
+    def _index(self) -> str:
+        return filesystem.join(self.path, INDEX_FILE)
+
+    def _recent(self) -> list[Version]:
+        *names, last = filesystem.read_text(self.spark, self._index).split("\n")
+        return list(map(self._version, names)) if last == _INDEX_END else self._listed()
+
+    def _listed(self) -> list[Version]:
+        paths = filesystem.find(self.spark, self.path, "v[0-9]*-*")
+        return sorted((self._version(path.rpartition("/")[2]) for path in paths), reverse=True)
+
+    def _version(self, name: str) -> Version:
+        number, _, label = name.removeprefix("v").partition("-")
+        return Version(int(number), unquote(label), filesystem.join(self.path, name))
 
-    def _begun(self) -> list[Version]:
-        versions = []
-        for path in filesystem.find(self.spark, self.path, "v[0-9]*-*"):
-            number, _, label = path.rpartition("/v")[2].partition("-")
-            versions.append(Version(int(number), unquote(label), path))
-        return sorted(versions, reverse=True)
+    def _is_complete(self, version: Version) -> bool:
+        return filesystem.exists(self.spark, filesystem.join(version.path, COMMIT_MARKER))
 
 
 class Report:
@@ -91,8 +127,8 @@ class Report:
 
     def read(self) -> DataFrame:
         """The current edition; empty before the first."""
-        return self._editions.read(islice(self._editions.history(), 1), "rows", self._schema)
+        return self._editions.read(self._editions.live(), "rows", self._schema)
 
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer need, for the owner's retention job."""
-        return self._editions.paths_before(self._editions.latest())
+        return self._editions.superseded_paths()

@@ -20,7 +20,7 @@ from sparkworks.analytics.videos import category_ratings, rank_categories
 from sparkworks.filesystem import join
 from sparkworks.jobs.incremental import TripTotals, WeekdayTripTable, WeeklyTripTable
 from sparkworks.jobs.points import read_centres
-from sparkworks.operators.joins import join_unique, last_per_key
+from sparkworks.operators.joins import last_per_key
 from sparkworks.operators.kmeans import assign_clusters, update_centres
 from sparkworks.operators.matrix import CELL, matrix_add
 from sparkworks.operators.words import word_count
@@ -36,7 +36,6 @@ from sparkworks.streaming.outputs import RunningJob, appending, each_batch, publ
 
 WORD_COUNTS = sums({"word": "string"}, ["count"])
 MATRIX_SUM = MergeRule("i bigint, j bigint, v bigint", matrix_add)
-NAMED_PRODUCTS = MergeRule("file_name string, line_no bigint, id string, price string, name string")
 CURRENT_PAY = MergeRule(
     "emp_id bigint, dept_id string, salary bigint, "
     "file_name string, line_no bigint, landed_at timestamp",
@@ -63,16 +62,23 @@ def stream_matrix_increments(spark: SparkSession, feed: Feed, output_path: str)
 def stream_named_products(
     spark: SparkSession, feed: Feed, code_path: str, output_path: str
 ) -> RunningJob:
-    """Append arriving products with their name from a standing code list, or the name ``null``."""
+    """Append arriving products with their name from a standing code list, or the name ``null``.
+
+    The subfolder ``named`` is plain Parquet. A list too large to broadcast is joined by a shuffle,
+    in which adaptive execution splits the products of a hot code.
+    """
     codes = layouts.CODE.records(read_lines(spark, code_path, numbered=True))
     codes = codes.select("code", "name", *LINE_KEY)
     names = measure(last_per_key(codes, ["code"], LINE_KEY).drop(*LINE_KEY))
-
-    def with_names(products: DataFrame) -> DataFrame:
-        return join_unique(products, names, "code").fillna({"name": NULL_TEXT})
-
-    products = layouts.PRODUCT.records(feed.lines(spark))
-    return _merge_batches(products, feed, output_path, NAMED_PRODUCTS, with_names)
+    named = (
+        layouts.PRODUCT.records(feed.lines(spark))
+        .join(names.rows.hint("broadcast" if names.can_broadcast else "merge"), "code", "left")
+        .select(*LINE_KEY, "id", "price", "name")
+        .fillna({"name": NULL_TEXT})
+    )
+    folder, reader = join(output_path, "named"), spark.read.schema(named.schema)
+    writers = {"named": appending(named, folder)}
+    return start_job(feed, output_path, writers, lambda: reader.parquet(folder))
 
 
 def stream_weekday_trips(spark: SparkSession, feed: Feed, output_path: str) -> RunningJob:

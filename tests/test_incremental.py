@@ -3,16 +3,24 @@
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from sparkworks.jobs.incremental import CodeTable, DailyTripTable, EmployeeTable, merge_word_index
+from sparkworks import filesystem
+from sparkworks.jobs.incremental import (
+    CodeTable,
+    DailyTripTable,
+    EmployeeTable,
+    list_superseded,
+    merge_word_index,
+)
 from sparkworks.operators.aggregates import sum_by
 from sparkworks.plans.sizing import small_table
-from sparkworks.sources.ledger import entries_for
+from sparkworks.sources.ledger import ChangedFileError, entries_for
 from sparkworks.sources.merge_store import MergeRule, MergeStore
-from sparkworks.sources.versions import Report
+from sparkworks.sources.versions import INDEX_FILE, Report
 from tests.support import assert_rows, file_lines, line, lines_frame, plan_of, write_folder
 
 TOTALS = MergeRule("key string, total bigint", partial(sum_by, keys=["key"], measures=["total"]))
@@ -62,6 +70,19 @@ def test_only_appended_lines_are_added_to_the_word_index(spark, tmp_path):
     assert_rows(merge_word_index(spark, grown, table), expected)
 
 
+def test_a_text_file_whose_merged_lines_changed_is_refused(spark, tmp_path):
+    def merge(text):
+        return merge_word_index(spark, write_folder(tmp_path / "in", {"log": text}), table)
+
+    table = str(tmp_path / "index")
+    merge("one\n")
+    merge("one\ntwo\nthr")
+    for changed in ("one\ntwo\nthree\nfour\n", "another file\n", "one\nother\n"):
+        with pytest.raises(ChangedFileError, match="log"):
+            merge(changed)
+    assert_rows(merge("one\n").select("word", "occurrences"), [("one", 1), ("two", 1), ("thr", 1)])
+
+
 def test_a_failed_merge_changes_no_table_and_can_be_repeated(spark, tmp_path):
     store = MergeStore(spark, str(tmp_path / "a store"), {"first": TOTALS, "second": TOTALS})
     one = totals(spark, a=1)
@@ -92,6 +113,34 @@ def test_readers_need_only_the_versions_since_the_last_full_one(spark, tmp_path)
     assert not {path.split("/")[-3] for path in table.inputFiles()} & superseded
 
 
+def test_a_long_history_costs_no_more_calls_and_spares_the_bulk(spark, tmp_path, monkeypatch):
+    store = MergeStore(spark, str(tmp_path), {"rows": TOTALS}, max_live_versions=4)
+    store.merge({"rows": spark.range(20_000).selectExpr("string(id) AS key", "id AS total")})
+    checks = Mock(wraps=filesystem.exists)
+    monkeypatch.setattr(filesystem, "exists", checks)
+    monkeypatch.setattr(filesystem, "find", Mock(side_effect=AssertionError("listed the folder")))
+    calls = []
+    for _ in range(12):
+        checks.reset_mock()
+        store.merge({"rows": totals(spark, a=1)})
+        table = store.read("rows")
+        calls.append(checks.call_count)
+    assert max(calls[6:]) <= max(calls[:6])
+    assert_rows(table.where("key IN ('a', '7')"), [("a", 12), ("7", 7)])
+    assert any("v000001-" in path for path in table.inputFiles())
+
+
+def test_a_torn_index_is_made_up_for_by_listing_the_folder(spark, tmp_path, capsys):
+    report = Report(spark, str(tmp_path), TOTALS.schema)
+    report.publish(totals(spark, old=1))
+    (tmp_path / INDEX_FILE).write_text("v0000")
+    assert_rows(report.read(), [("old", 1)])
+    report.publish(totals(spark, new=2))
+    assert_rows(report.read(), [("new", 2)])
+    list_superseded(spark, str(tmp_path))
+    assert capsys.readouterr().out == f"{tmp_path}/v000001-edition\n"
+
+
 def test_a_ledger_still_knows_old_lines_after_the_tables_were_stored_in_full(spark, tmp_path):
     table = DailyTripTable(spark, str(tmp_path))
     table.store = replace(table.store, max_live_versions=2)

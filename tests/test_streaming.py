@@ -98,7 +98,7 @@ def test_the_top_paid_list_is_rebuilt_only_when_a_batch_can_change_it(spark, tmp
     for day, (record, leader, editions) in enumerate(steps):
         write_line_table(f"{feed.path}/{day}.parquet", file_lines(str(day), [record], day))
         assert jobs.stream_top_paid(spark, feed, str(output), k=1).wait().first().emp_id == leader
-        assert len(list(output.glob("report/*"))) == editions
+        assert len(list(output.glob("report/v*"))) == editions
 
 
 @pytest.mark.parametrize("job", [jobs.stream_weekday_trips, jobs.stream_high_salaries])
@@ -109,6 +109,15 @@ def test_malformed_lines_are_quarantined_without_stopping(spark, tmp_path, job):
     assert_rows(set_aside, [("a", 1, "header", "too_short")])
 
 
+def test_named_products_are_a_folder_that_plain_spark_reads(spark, tmp_path, any_size):
+    job, feed = jobs.stream_named_products, Feed(str(tmp_path / "feed"), "text", files_per_batch=1)
+    for number, subfolder in enumerate(["", "sub", "day=1"]):
+        write_folder(tmp_path / "feed" / subfolder, {"products": f"{number}|5|K\n"})
+    job(spark, feed, *side_inputs(job, tmp_path), str(tmp_path / "out")).wait()
+    named = spark.read.parquet(str(tmp_path / "out" / "named"))
+    assert_rows(named.select("id", "name"), [(str(number), "new") for number in range(3)])
+
+
 def test_a_running_job_follows_a_folder_of_text(spark, tmp_path):
     feed = Feed(write_folder(tmp_path / "feed", {"1": "a b\n"}), "text", interval="0 seconds")
     running = jobs.stream_word_counts(spark, feed, str(tmp_path / "out"))
