@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkworks.jobs.guard import screen_for, screened_job
 from sparkworks.operators.graph import LinkGraph
 from sparkworks.operators.pagerank import DAMPING, RANK_SCHEMA, pagerank
-from sparkworks.sources.layouts import ADJACENCY
+from sparkworks.sources.layouts import ADJACENCY, RANK
 from sparkworks.sources.lines import read_lines
-from sparkworks.sources.records import OnError
+from sparkworks.sources.records import OnError, read_delimited
 from sparkworks.sources.sinks import write_kv
 from sparkworks.sources.versions import VersionedFolder
 
 
+def read_ranks(spark: SparkSession, path: str) -> DataFrame:
+    """``(page, rank)`` from ``page rank`` text. A malformed line or repeated page is an error."""
+    ranks = read_delimited(spark, path, RANK, on_error="fail")
+    if repeated := ranks.groupBy("page").count().where("count > 1").first():
+        raise ValueError(f"{path} lists page {repeated.page} more than once")
+    return ranks
+
+
 def rank_pages(
     spark: SparkSession,
     input_path: str,
@@ -22,11 +30,17 @@ def rank_pages(
     damping: float = DAMPING,
     sort: bool = False,
     on_error: OnError = "quarantine",
+    start_path: str | None = None,
 ) -> DataFrame:
-    """Rank the pages that have in-links and write ``page<TAB>rank`` lines."""
-    with screened_job(spark, [input_path], output_path, on_error) as screen:
+    """Rank the pages that have in-links and write ``page<TAB>rank`` lines.
+
+    With ``start_path`` it carries on from the ranks that an earlier run wrote there.
+    """
+    inputs = [input_path, start_path] if start_path else [input_path]
+    with screened_job(spark, inputs, output_path, on_error) as screen:
+        start = read_ranks(spark, start_path) if start_path else None
         graph = LinkGraph.of(screen.records(read_lines(spark, input_path), ADJACENCY))
-        ranks = pagerank(graph, iterations, damping)
+        ranks = pagerank(graph, iterations, damping, start)
         write_kv(ranks, output_path, ["page"], ["rank"], sort=sort)
     return ranks
 
@@ -48,17 +62,21 @@ def rank_pages_resumably(
 
     state = VersionedFolder(spark, state_path)
     run = f"graph-{graph.fingerprint % 2**64:016x}-damping-{damping}"
-    saved = sorted(state.history())[:iterations]
-    if any(version.label != f"step-{step}-{run}" for step, version in enumerate(saved, 1)):
-        raise ValueError(f"{state_path} holds the ranks of another graph or damping factor")
-    start = state.read(saved[-1:], "ranks", RANK_SCHEMA)
-    if saved and len(saved) == iterations:
+    saved = {}
+    for version in state.history():
+        step, _, of_run = version.label.removeprefix("step-").partition("-")
+        if of_run != run:
+            raise ValueError(f"{state_path} holds the ranks of another graph or damping factor")
+        saved[int(step)] = version
+    done = max((step for step in saved if step <= iterations), default=0)
+    start = state.read([saved[done]] if done else [], "ranks", RANK_SCHEMA)
+    if done and done == iterations:
         return start
 
-    steps = itertools.count(len(saved) + 1)
+    steps = itertools.count(done + 1)
 
     def save(ranks: DataFrame) -> DataFrame:
         version = state.commit(f"step-{next(steps)}-{run}", {"ranks": ranks})
         return state.read([version], "ranks", RANK_SCHEMA)
 
-    return pagerank(graph, iterations - len(saved), damping, start, keep=save)
+    return pagerank(graph, iterations - done, damping, start, keep=save)

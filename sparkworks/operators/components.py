@@ -1,9 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each round every task contracts the edges it holds to their lowest-ranked nodes. A node that
-several tasks hold joins the lowest of its roots, and the next round's edges tie its other roots to
-that one. Ranks are hashes, so two rounds remove a fixed share of the nodes on any graph: a chain
-of n pages takes about log n rounds and not n. No edge ever leaves the executors.
+In each step every task contracts the edges it holds to their lowest-ranked nodes. A node that
+several tasks hold joins the lowest of its roots, and the next step's edges tie its other roots to
+that one. Ranks are hashes, so two steps remove a fixed share of the nodes on any graph: a chain
+of n pages takes about log n steps and not n. No edge ever leaves the executors.
 """
 
 import logging

@@ -26,11 +26,19 @@ def links(adjacency: DataFrame) -> DataFrame:
 
 
 def link_pairs(adjacency: DataFrame) -> DataFrame:
-    """``(src, dst, links, share)`` per pair of pages; a link's share is one over its degree."""
+    """``(src, dst, links, share, degree_hash)`` per pair of pages.
+
+    A link's share is one over its degree. The hash stands for those degrees too, but unlike a sum
+    of fractions it is exact.
+    """
     return (
         links(adjacency)
         .groupBy("src", "dst")
-        .agg(F.count("dst").alias("links"), F.expr("sum(try_divide(1, out_degree)) AS share"))
+        .agg(
+            F.count("dst").alias("links"),
+            F.expr("sum(try_divide(1, out_degree)) AS share"),
+            F.expr("sum(hash(bigint(out_degree))) AS degree_hash"),
+        )
     )
 
 
@@ -54,7 +62,7 @@ def page_degrees(pairs: DataFrame) -> DataFrame:
 class LinkGraph:
     """A graph that is parsed and stored once, for algorithms that pass over it many times.
 
-    Graphs with the same links have the same ``fingerprint``.
+    Graphs have the same ``fingerprint`` if they have the same links, with the same degrees.
     """
 
     pairs: DataFrame
@@ -75,19 +83,19 @@ class LinkGraph:
         counted = stage(edges.groupBy("src", "dst").agg(F.count("*").alias("links")))
         degrees = counted.groupBy("src").agg(F.sum("links").alias("out_degree"))
         pairs = join_unique(counted, degrees, "src").selectExpr(
-            "src", "dst", "links", "links / out_degree AS share"
+            *counted.columns, "links / out_degree AS share", "links * hash(out_degree) degree_hash"
         )
         if pages is not None:
-            pairs = pairs.union(pages.distinct().selectExpr("*", "NULL", "0", "NULL"))
+            pairs = pairs.union(pages.distinct().selectExpr("*", "NULL", "0", "NULL", "hash(0L)"))
         return cls._stored(pairs)
 
     @classmethod
     def _stored(cls, pairs: DataFrame) -> Self:
         pairs, totals = keep_with_totals(
             pairs,
-            stage,
+            lambda observed: stage(observed.drop("degree_hash")),
             edges=F.count("dst"),
-            fingerprint=F.bit_xor(F.xxhash64("src", "dst", "links")),
+            fingerprint=F.bit_xor(F.xxhash64("src", "dst", "links", "degree_hash")),
         )
         return cls(pairs, totals["edges"], totals["fingerprint"] or 0)
 

@@ -59,18 +59,22 @@ def _search(routes: _Routes, reached: DataFrame, depth: int) -> tuple[DataFrame,
     With routes of length n, a step finds n levels at once: each of their pages has a shortest
     path through a page of the last n levels that is exactly n edges away.
     """
-    with Loop(reached.sparkSession, routes.count) as loop:
+    with Loop(reached.sparkSession, max(routes.count, reached.count())) as loop:
         index = EdgeIndex(loop, routes.pairs, routes.count)
-        reached = loop.bring_in(reached)
+        # Each step stores only the pages it finds, partitioned like all that came before.
+        levels = [checkpoint(loop.bring_in(reached).repartition("page"))]
         for _ in range(_STEPS_PER_PHASE):
-            front = reached.where(f"hops >= {depth - routes.length}").toDF("src", "hops")
-            found = index.send(front).selectExpr("dst", f"hops + {routes.length}")
-            reached = reached.union(found).groupBy("page").agg(F.min("hops").alias("hops"))
-            reached, totals = keep_with_totals(reached, loop.keep, farthest=F.max("hops"))
+            front = levels[-1].where(f"hops >= {depth - routes.length}").toDF("src", "hops")
+            found = index.send(front).groupBy("dst").agg(F.min("hops") + routes.length)
+            found = found.toDF("page", "hops")
+            for earlier in levels:
+                found = found.join(earlier.hint("shuffle_hash"), "page", "left_anti")
+            found, totals = keep_with_totals(found, farthest=F.max("hops"))
+            levels.append(found)
             depth += routes.length
-            if totals["farthest"] < depth - 1:
-                return loop.hand_back(reached), None
-        return loop.hand_back(reached), depth
+            if totals["farthest"] != depth - 1:
+                return loop.hand_back(union_all(*levels)), None
+        return loop.hand_back(union_all(*levels)), depth
 
 
 def _next_routes(routes: _Routes, reached: DataFrame, max_pairs: int) -> _Routes:

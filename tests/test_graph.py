@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from sparkworks.jobs.links import rank_pages, rank_pages_resumably, read_ranks
 from sparkworks.operators import paths
 from sparkworks.operators.components import connected_components
 from sparkworks.operators.graph import LinkGraph, two_hop_audience
@@ -15,11 +16,13 @@ from sparkworks.operators.pagerank import (
     rank_contributions,
     standard_pagerank,
 )
+from sparkworks.operators.triangles import triangle_counts
+from sparkworks.plans.iteration import Loop
 from sparkworks.plans.sizing import MIN_SHARE_SETTING, small_table
 from sparkworks.plans.staging import checkpoint
 from sparkworks.queries import links
 from sparkworks.queries.tables import records_of
-from tests.support import assert_rows
+from tests.support import assert_rows, write_folder
 
 # Page 0 has no in-link and page 3 has no out-link.
 FOUR_PAGES = [(0, [1, 2]), (1, [2, 3]), (2, [1]), (3, [])]
@@ -95,6 +98,26 @@ def test_pagerank_survives_losing_every_cached_block_after_each_step(spark):
     assert_rows(ranks, [(1, 0.3946328125), (2, 0.29515625), (3, 0.18890625)])
 
 
+def test_a_run_from_written_ranks_carries_on_exactly(spark, tmp_path):
+    lists = write_folder(tmp_path / "in", {"links": "0 1 2\n1 2 3\n2 1\n3\n"})
+    rank_pages(spark, lists, str(tmp_path / "first"))
+    resumed = rank_pages(spark, lists, str(tmp_path / "out"), start_path=str(tmp_path / "first"))
+    assert_rows(resumed, pagerank(graph_of(spark, FOUR_PAGES), iterations=6).collect())
+
+
+@pytest.mark.parametrize(("text", "problem"), [("1 high\n", "bad_value"), ("1 1\n1 2\n", "once")])
+def test_malformed_or_repeated_ranks_are_refused(spark, tmp_path, text, problem):
+    with pytest.raises(ValueError, match=problem):
+        read_ranks(spark, write_folder(tmp_path, {"part-0": text}))
+
+
+def test_saved_ranks_are_refused_for_the_same_links_on_other_lines(spark, tmp_path):
+    state = str(tmp_path / "state")
+    rank_pages_resumably(spark, write_folder(tmp_path / "a", {"l": "0 1 2\n1 0\n"}), state, 1)
+    with pytest.raises(ValueError, match="another graph"):
+        rank_pages_resumably(spark, write_folder(tmp_path / "b", {"l": "0 1\n0 2\n1 0\n"}), state)
+
+
 def test_standard_pagerank_stops_at_the_step_limit(spark):
     ranks, steps = standard_pagerank(graph_of(spark, FOUR_PAGES), max_iterations=3)
     expected = [0.09133056640625, 0.37310888671875, 0.28463916015625, 0.25092138671875]
@@ -156,6 +179,31 @@ def test_long_paths_take_far_fewer_jobs_than_hops(spark):
     assert 0 < len(jobs) < max(hops.values()) / 2
 
 
+def test_a_wide_frontier_keeps_its_tasks_when_few_edges_are_left(spark, configure, monkeypatch):
+    configure(MIN_SHARE_SETTING, "50")
+    widths = []
+
+    def note_width(*arguments):
+        loop = Loop(*arguments)
+        widths.append(loop.partitions)
+        return loop
+
+    monkeypatch.setattr(paths, "Loop", note_width)
+    lists = [(page + 1, [page]) for page in range(7)] + [(page, [7]) for page in range(100, 1100)]
+    found = dict(paths.hops_to(graph_of(spark, [*lists, (2000, [100])]), 0).collect())
+    assert (found[1099], found[2000]) == (8, 9)
+    assert len(widths) == 2 and min(widths) > 1
+
+
+def test_triangles_at_the_hub_of_a_wheel_with_a_billion_neighbour_pairs(spark):
+    spokes = 50_000
+    lists = [(page, [0, page % spokes + 1]) for page in range(1, spokes + 1)]
+    found = triangle_counts(graph_of(spark, [*lists, (-1, [-1]), (-2, [])]))
+    kinds = found.groupBy("neighbours", "triangles", "closure").count()
+    hub = (spokes, spokes, 2 / (spokes - 1), 1)
+    assert_rows(kinds, [hub, (3, 2, 2 / 3, spokes), (0, 0, 0.0, 2)])
+
+
 def test_hops_where_routes_are_too_dense_to_double(spark, monkeypatch):
     monkeypatch.setattr(paths, "_MAX_FINISHED_PARTS", 1)
     layers = [[0]] + [list(range(10 * depth, 10 * depth + 10)) for depth in range(1, 19)]
