@@ -9,7 +9,9 @@ from sparkworks.operators.joins import join_unique
 from sparkworks.operators.ranking import top_k, top_k_per_group
 from sparkworks.operators.sketches import approx_distinct_with_total, approx_frequent_values
 from sparkworks.operators.words import explode_words
+from sparkworks.plans.evaluation import evaluate_once
 from sparkworks.plans.ordered_groups import OrderedGroups
+from sparkworks.plans.sizing import measure
 from sparkworks.plans.staging import keep_with_totals, stage
 
 
@@ -70,6 +72,32 @@ def distinctive_words(lines: DataFrame, k: int = 5) -> DataFrame:
     return best.select("file_name", "rank", "word", "count", "score")
 
 
+def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
+    """``(first_word, second_word, count, lift)`` for words that often follow each other in a line.
+
+    The lift is how many times more often the pair occurs than if first and second words were paired
+    at random. Rare pairs are not listed, but they do count towards that chance.
+    """
+    split = evaluate_once(lines.select("line"), {"words": words("line")}).where("size(words) > 1")
+    neighbours = "arrays_zip(slice(words, 1, size(words) - 1), slice(words, 2, size(words)))"
+    pairs = split.selectExpr(f"inline({neighbours}) AS (first_word, second_word)")
+    pairs = pairs.groupBy(pairs.columns).count()
+    pairs, totals = keep_with_totals(pairs, stage, all=F.sum("count"))
+    uses = measure(
+        pairs.selectExpr("stack(2, first_word, count, 0L, second_word, 0L, count) AS (word, a, b)")
+        .groupBy("word")
+        .agg(F.sum("a").alias("begins"), F.sum("b").alias("ends"))
+        .where(F.greatest("begins", "ends") >= min_count)
+    )
+
+    first = uses.renamed("first_word", "begins", "_")
+    second = uses.renamed("second_word", "_", "ends")
+    listed = join_unique(pairs.where(F.col("count") >= min_count), first, "first_word").drop("_")
+    listed = join_unique(listed, second, "second_word", keep=stage)
+    lift = F.col("count") / F.col("begins") * (totals["all"] or 0) / F.col("ends")
+    return listed.select(*pairs.columns, lift.alias("lift"))
+
+
 def vocabulary_estimates(lines: DataFrame) -> DataFrame:
     """``(scope, file_name, words, distinct_words)`` per file and, unnamed, for the corpus."""
     return approx_distinct_with_total(explode_words(lines), "file_name", "word").selectExpr(

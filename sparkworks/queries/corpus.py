@@ -200,6 +200,24 @@ FROM scores QUALIFY rank <= 5
 """
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find set phrases: pairs of words that follow each other more often than chance would have."""
+    return corpus.collocations(_text(spark, data_dir))
+
+
+COLLOCATIONS_SQL = f"""
+WITH pairs AS (
+    SELECT first_word, second_word, count(*) AS count
+    FROM (SELECT unnest(words[:-2]) AS first_word, unnest(words[2:]) AS second_word
+          FROM (SELECT {sql.words("line")} AS words FROM corpus_lines))
+    GROUP BY first_word, second_word
+)
+SELECT *, count * sum(count) OVER () / sum(count) OVER (PARTITION BY first_word)
+          / sum(count) OVER (PARTITION BY second_word) AS lift
+FROM pairs QUALIFY count >= 5
+"""
+
+
 def keyword_file_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each search with the ten best files that contain all its words."""
     return search.keyword_search(_text(spark, data_dir), _phrases(spark, data_dir))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.analytics import links
-from sparkworks.jobs.links import rank_pages, rank_pages_resumably
+from sparkworks.jobs.links import rank_pages, rank_pages_resumably, read_ranks
 from sparkworks.operators.components import connected_components
 from sparkworks.operators.graph import LinkGraph, link_pairs, page_degrees, two_hop_audience
 from sparkworks.operators.pagerank import rank_contributions, standard_pagerank
+from sparkworks.operators.triangles import triangle_counts
 from sparkworks.plans.staging import scratch_path
 from sparkworks.queries import sql
 from sparkworks.queries.tables import records_of, table_path
@@ -53,6 +54,21 @@ def pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
 THREE_STEP_RANKS_SQL = f"SELECT page, rank FROM ({_ranks_sql(3)})"
 
 
+def pagerank_from_written_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the pages in three steps, then in three more from the text that the first run wrote."""
+    input_path, first = table_path(data_dir, TABLE), scratch_path(spark, "ranks")
+    rank_pages(spark, input_path, first, on_error="drop")
+    second = scratch_path(spark, "ranks")
+    ranks = rank_pages(spark, input_path, second, on_error="drop", start_path=first)
+    return read_ranks(spark, first).toDF("page", "start_rank").join(ranks, "page")
+
+
+CONTINUED_RANKS_SQL = f"""
+SELECT page, earlier.rank AS start_rank, later.rank
+FROM ({_ranks_sql(3)}) earlier JOIN ({_ranks_sql(6)}) later USING (page)
+"""
+
+
 def pagerank_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the pages in ten steps as two runs; the second resumes from the saved fifth step."""
     input_path, state_path = table_path(data_dir, TABLE), scratch_path(spark, "ranks")
@@ -110,6 +126,29 @@ FROM ranks_0 LEFT JOIN sent USING (page) LEFT JOIN received USING (page)
 """
 
 
+def page_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the link triangles at every page, to tell tightly knit sites from mere hubs."""
+    return triangle_counts(_graph(spark, data_dir))
+
+
+TRIANGLE_COUNTS_SQL = f"""
+WITH {_GRAPH},
+sides AS MATERIALIZED (
+    SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM links WHERE src <> dst
+),
+ends AS (SELECT page, count(*) AS n FROM (SELECT unnest([a, b]) AS page FROM sides) GROUP BY page),
+corners AS (
+    SELECT page, count(*) AS t
+    FROM (SELECT unnest([x.a, x.b, y.b]) AS page
+          FROM sides x JOIN sides y ON y.a = x.b JOIN sides z ON z.a = x.a AND z.b = y.b)
+    GROUP BY page
+)
+SELECT page, coalesce(n, 0) AS neighbours, coalesce(t, 0) AS triangles,
+       coalesce(t / (n * (n - 1) / 2), 0) AS closure
+FROM ranks_0 LEFT JOIN ends USING (page) LEFT JOIN corners USING (page)
+"""
+
+
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of pages that are linked together."""
     return connected_components(_graph(spark, data_dir))

@@ -52,6 +52,25 @@ def kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 THREE_PASS_CENTRES_SQL = f"WITH {_passes_sql(_TWO_CENTRES, 3)} SELECT * FROM centres_3"
 
 
+def kmeans_from_written_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster in three passes, then in three more from the text that the first run wrote."""
+    input_path, start = table_path(data_dir, TABLE), _centres(spark, data_dir)
+    first, second = scratch_path(spark, "centres"), scratch_path(spark, "centres")
+    cluster_points(spark, input_path, first, start, on_error="drop")
+    return cluster_points(spark, input_path, second, start, on_error="drop", start_path=first)
+
+
+_WRITTEN_CENTRES = f"""
+WITH {_passes_sql(_GIVEN_CENTRES, 3)}
+SELECT cluster, if(size > 0, moved.x, given.x), if(size > 0, moved.y, given.y)
+FROM centres_3 moved JOIN centres_0 given USING (cluster)
+"""
+CONTINUED_CENTRES_SQL = f"""
+WITH written AS MATERIALIZED ({_WRITTEN_CENTRES}), {_passes_sql("FROM written", 3)}
+SELECT * FROM centres_3
+"""
+
+
 def nearest_centre_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every point with the nearest of the given centres."""
     assigned = assign_clusters(_points(spark, data_dir), _centres(spark, data_dir))

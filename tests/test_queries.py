@@ -35,6 +35,7 @@ SQL_OF = {
     corpus.top_words: corpus.TOP_WORDS_SQL,
     corpus.corpus_file_summary: corpus.FILE_SUMMARY_SQL,
     corpus.distinctive_words_per_file: corpus.DISTINCTIVE_WORDS_SQL,
+    corpus.word_collocations: corpus.COLLOCATIONS_SQL,
     corpus.keyword_file_search: corpus.KEYWORD_SEARCH_SQL,
     corpus.phrase_search: corpus.PHRASE_SEARCH_SQL,
     movies.genre_count_job: movies.GENRE_COUNT_SQL,
@@ -81,11 +82,14 @@ SQL_OF = {
     matrices.matrix_gram: matrices.GRAM_SQL,
     matrices.matrix_power_iteration: matrices.POWER_ITERATION_SQL,
     links.pagerank_job: links.THREE_STEP_RANKS_SQL,
+    links.pagerank_from_written_ranks: links.CONTINUED_RANKS_SQL,
     links.pagerank_resumable: links.TEN_STEP_RANKS_SQL,
     links.top_ranked_pages: links.TOP_PAGES_SQL,
     links.link_rank_contributions: links.RANK_CONTRIBUTIONS_SQL,
     links.page_link_degrees: links.PAGE_DEGREES_SQL,
+    links.page_triangle_counts: links.TRIANGLE_COUNTS_SQL,
     points.kmeans_job: points.THREE_PASS_CENTRES_SQL,
+    points.kmeans_from_written_centres: points.CONTINUED_CENTRES_SQL,
     points.nearest_centre_assignment: points.NEAREST_CENTRE_SQL,
     points.cluster_member_lists: points.MEMBER_LISTS_SQL,
     points.cluster_outliers: points.OUTLIERS_SQL,
