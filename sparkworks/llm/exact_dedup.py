@@ -74,8 +74,8 @@ def _resolve(collapsed: DataFrame, bucket_bytes: int, depth: int) -> DataFrame:
         settled = _settle(survivors)
 
     members = spill.selectExpr("doc_id", "keep_id AS survivor")
-    verdicts = settled.withColumnRenamed("doc_id", "survivor")
-    resolved = store(members.join(verdicts, "survivor").drop("survivor"))
+    groups = settled.withColumnRenamed("doc_id", "survivor")
+    resolved = store(members.join(groups, "survivor").drop("survivor"))
     release_stage(spill)
     return resolved
 

@@ -44,11 +44,11 @@ class LanguageModels(NamedTuple):
 
 
 def fit_languages(
-    docs: DataFrame, vocabulary: Sequence[bytes], rounds: int = 3, smoothing: float = 0.01
+    docs: DataFrame, vocabulary: Sequence[bytes], steps: int = 3, smoothing: float = 0.01
 ) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter.
 
-    Repeated rows all count. Every piece starts equally likely, and after each round gets
+    Repeated rows all count. Every piece starts equally likely, and after each step gets
     ``smoothing`` added to its expected count. Without such rows no language is learnt.
     """
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\pL"))
@@ -69,7 +69,7 @@ def fit_languages(
         .agg(F.sum("count").alias("count"))
         .sortWithinPartitions("language", "word")
     )
-    for _ in range(rounds):
+    for _ in range(steps):
         counts = _expected_counts(word_counts, models) + smoothing
         log_probabilities = np.log(counts / counts.sum(axis=0)).astype(np.float32)
         models = models._replace(log_probabilities=log_probabilities)
@@ -172,7 +172,7 @@ def _expect(shared: Broadcast, batches: Batches) -> Batches:
 
 
 def _broadcast(rows: DataFrame, models: LanguageModels) -> Broadcast:
-    """A broadcast is pickled by reference, so it must hold no class of this package."""
+    """A broadcast names its classes and does not carry them, so it may hold none of ours."""
     return rows.sparkSession.sparkContext.broadcast(tuple(models._replace(trie=tuple(models.trie))))
 
 

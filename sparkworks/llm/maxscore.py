@@ -23,6 +23,8 @@ from sparkworks.llm.tables import one_per_id, store_with
 _FIRST_SEGMENT, _SEGMENT_GROWTH = 512, 8
 # With fewer queries than this, a task would spend most of its time on building the index.
 _LEAST_BLOCK_ROWS = 64
+# A query whose sums could pass this is scored in Python's unbounded integers.
+_SAFE_SCORE = 2.0**61
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -59,7 +61,9 @@ def top_k_search(
 
     Both tables are ``(vec_id, terms, weights)`` as :func:`quantise` makes them: unique ids, no
     nulls, and no term twice in a row. A missing term weighs 0, so vectors may differ in length and
-    an empty one scores 0. Ties go to the smaller id. Scores that could pass 64 bits fail the job.
+    an empty one scores 0. Ties go to the smaller id. Scores are exact; one that is among a shard's
+    best and passes 64 bits fails the job.
+
     A task holds about ``shard_rows`` candidates and ``block_rows`` queries.
     """
     if min(k, shard_rows, block_rows) < 1:
@@ -113,7 +117,8 @@ def search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool)
             ids, scores = np.append(ids, new_ids[allowed]), np.append(scores, new_scores[allowed])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-        found.append(pa.record_batch([np.full(len(ids), query_id), ids, scores], _HITS))
+        hits = [np.full(len(ids), query_id), ids, scores.astype(np.int64)]
+        found.append(pa.record_batch(hits, _HITS))
     return pa.Table.from_batches(found, _HITS).combine_chunks()
 
 
@@ -138,16 +143,21 @@ class Segment:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the candidates that score more than ``to_beat``."""
         present, postings = find(self._terms, terms)
-        weights = weights[present]
-        bounds = self._bounds(postings, weights)
+        weights, highest, lowest = weights[present], self._highest[postings], self._lowest[postings]
+        if np.abs(weights.astype(float)) @ (highest - lowest.astype(float)) >= _SAFE_SCORE:
+            weights = weights.astype(object)
+        bounds = np.maximum(weights * highest, weights * lowest)
         weakest_first = np.argsort(bounds)
-        query = list(zip(postings[weakest_first].tolist(), weights[weakest_first].tolist()))
+        query = list(zip(postings[weakest_first].tolist(), weights[weakest_first, None]))
         reach = np.cumsum(bounds[weakest_first])
 
         # Against a negative score even a candidate that shares no term is competitive.
         everyone = to_beat is None or to_beat < 0
         non_essential = 0 if everyone else int(np.searchsorted(reach, to_beat, side="right"))
-        rows, scores = self._traverse(query[non_essential:], everyone)
+        scores = self._traverse(query[non_essential:], weights.dtype)
+        # A candidate that gains nothing from the essential terms cannot win.
+        rows = np.flatnonzero((scores > 0) | everyone)
+        scores = scores[rows]
         for place in reversed(range(non_essential)):
             competitive = scores > to_beat - reach[place]
             rows, scores = rows[competitive], scores[competitive]
@@ -159,22 +169,12 @@ class Segment:
         better = slice(None) if to_beat is None else scores > to_beat
         return self._ids[rows[better]], scores[better]
 
-    def _bounds(self, postings: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        highest, lowest = self._highest[postings], self._lowest[postings]
-        largest = np.maximum(highest, -lowest.astype(float))
-        if (np.abs(weights.astype(float)) * largest).sum() >= 2.0**63:
-            raise OverflowError("a score could pass 64 bits; use smaller weights")
-        return np.maximum(weights * highest, weights * lowest)
-
-    def _traverse(
-        self, essential: list[tuple[int, int]], everyone: bool
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Add up the essential postings. A candidate that gains nothing from them cannot win."""
-        scores = np.zeros(len(self._ids), dtype=np.int64)
+    def _traverse(self, essential: list[tuple[int, np.ndarray]], dtype: np.dtype) -> np.ndarray:
+        """Each candidate's sum over the postings of the essential terms."""
+        scores = np.zeros(len(self._ids), dtype)
         for posting, weight in essential:
             np.add.at(scores, self._rows[posting], weight * self._weights[posting])
-        rows = np.flatnonzero((scores > 0) | everyone)
-        return rows, scores[rows]
+        return scores
 
 
 def _lists(column: pa.ChunkedArray) -> Ragged:

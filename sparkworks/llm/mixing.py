@@ -92,7 +92,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 def fill_to_caps(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Add ``target`` to stored rows with ``source_size`` and ``weight``.
 
-    Each round clamps the sources that the water level has passed, and shares the rest of the budget
+    Each step clamps the sources that the water level has passed, and shares the rest of the budget
     among the others, until no further source is clamped. Only three sums leave the executors, so
     there may be any number of sources. If all are clamped, part of the budget stays unused.
     """

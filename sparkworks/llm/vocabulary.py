@@ -11,7 +11,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
-    """The tokens of a rank file on the driver's disk, in the order of their ranks.
+    """The tokens of a local rank file, in the order of their ranks.
 
     The default is the multilingual vocabulary in the folder that ``TOKENIZER_DIR`` names. The ranks
     must run from 0 without a gap and cover every single byte, so that any text can be spelt.

@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from sparkworks.llm import queries
 from sparkworks.llm.language_id import fit_languages, identify_languages

@@ -49,9 +49,9 @@ def test_a_shard_gives_the_exact_best_with_ties_zeros_and_negatives(low, high, d
 def test_terms_with_low_bounds_are_not_traversed(monkeypatch):
     traversed, traverse = [], Segment._traverse
 
-    def note_terms(segment, essential, everyone):
+    def note_terms(segment, essential, dtype):
         traversed.extend(posting for posting, _ in essential)
-        return traverse(segment, essential, everyone)
+        return traverse(segment, essential, dtype)
 
     monkeypatch.setattr(Segment, "_traverse", note_terms)
     segment = Segment(sparse_table(np.array([[1, 2, 0], [1, 1, 90], [2, 0, 40]])))
@@ -59,10 +59,14 @@ def test_terms_with_low_bounds_are_not_traversed(monkeypatch):
     assert (traversed, ids.tolist(), scores.tolist()) == ([2], [1, 2], [92, 42])
 
 
-def test_scores_that_could_overflow_are_refused():
-    table = sparse_table(np.array([[2**32], [2**32]]))
+def test_scores_are_exact_where_partial_sums_pass_64_bits_and_fail_where_they_do():
+    matrix = np.random.default_rng(2).integers(-9, 9, (700, 3)).astype(object)
+    matrix[0], matrix[600] = (2**40, 2**40, 1), (2**40, 99 - 2**40, 1)
+    table = sparse_table(matrix.astype(np.int64))
+    found = search_shard(table[:1], table, 3, skip_own_id=True)
+    assert found["score"].to_pylist() == [score for *_, score in best_by_sorting(matrix, [0], 3)]
     with pytest.raises(OverflowError):
-        search_shard(table, table, 1, True)
+        search_shard(table[:1], table, 3, skip_own_id=False)
 
 
 def test_shards_and_blocks_merge_to_the_same_result(spark):

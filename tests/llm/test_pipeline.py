@@ -48,4 +48,5 @@ def test_a_run_gives_tokens_that_decode_to_the_documents(spark, data_dir, sample
 
 
 def test_no_rows(spark, data_dir):
-    assert not any(docs.count() for docs in outputs_of_stages(spark, documents(spark, []), data_dir))
+    outputs = outputs_of_stages(spark, documents(spark, []), data_dir)
+    assert [docs.count() for docs in outputs] == [0] * 5

@@ -92,9 +92,9 @@ def test_sharded_joins_give_the_textbook_perplexities(spark, monkeypatch, order)
 def test_the_query_rejects_junk_and_keeps_clean_documents(spark, data_dir):
     labels = queries.read_table(spark, data_dir, "labels")
     found = queries.document_quality(spark, data_dir).join(labels, "doc_id").collect()
-    verdicts = Counter((row.quality, row.kept) for row in found)
-    assert verdicts[1, False] == 0
-    assert verdicts[0, False] > 4 * verdicts[0, True]
+    outcomes = Counter((row.quality, row.kept) for row in found)
+    assert outcomes[1, False] == 0
+    assert outcomes[0, False] > 4 * outcomes[0, True]
 
 
 def test_odd_rows_and_held_out_text(spark):
@@ -103,7 +103,8 @@ def test_odd_rows_and_held_out_text(spark):
     clean += [(150, zipf_text(rng, 150_000), "a"), (151, "no model", "b"), (152, "no model", None)]
     junk = [zipf_text(rng, 80).upper(), "w1 " * 80, zipf_text(rng, 80, "###"), None, "", " \n"]
     rows = [*clean, *((i, text, "a") for i, text in enumerate(junk, 200)), clean[9], (None, "w1")]
-    labels = [(i, 1, None) for i in range(60)] + [(0, 1, 0), (151, 1, 1), (152, None, 0), (999, 1, 0)]
+    labels = [(i, 1, None) for i in range(60)]
+    labels += [(0, 1, 0), (151, 1, 1), (152, None, 0), (999, 1, 0)]
     trusted = trusted_ids(small_table(spark, labels, "doc_id bigint, quality int, toxic int"))
 
     docs = with_clashing_columns(documents(spark, rows))

@@ -41,8 +41,8 @@ def assert_matches_brute_force(found, texts, width):
         assert places == sorted(removed[row.doc_id])
         assert row.removed_words == len(places)
         assert all(span.source_id < row.doc_id for span in row.removed)
-        words = words_of(texts[row.doc_id])
-        assert words_of(row.text) == [w for i, w in enumerate(words) if i not in removed[row.doc_id]]
+        words = enumerate(words_of(texts[row.doc_id]))
+        assert words_of(row.text) == [word for at, word in words if at not in removed[row.doc_id]]
         assert places or row.text == texts[row.doc_id]
 
 
