@@ -11,6 +11,7 @@ from sparkworks.llm.arrays import Batches, Ragged, in_slices, run_bounds, shingl
 from sparkworks.llm.sketches import Similarity, Sketch
 
 SKETCH_SCHEMA = "id bigint, size bigint, digest binary, signature binary"
+SHINGLE_SCHEMA = "shingle bigint, id bigint, label bigint"
 LINK_SCHEMA = "src bigint, dst bigint"
 
 
@@ -25,6 +26,14 @@ def sketch_texts(sketch: Sketch, similarity: Similarity, batches: Batches) -> Ba
         )
 
 
+def list_shingles(similarity: Similarity, batches: Batches) -> Batches:
+    """A row for each distinct shingle of each ``(id, label, text)``."""
+    for rows in in_slices(batches):
+        sets = shingle_sets(rows["text"], similarity.shingle_words)
+        holders = rows.select(["id", "label"]).take(sets.owners)
+        yield holders.add_column(0, "shingle", pa.array(sets.values.view(np.int64)))
+
+
 def link_cells(sketch: Sketch, similarity: Similarity, batches: Batches) -> Batches:
     """Verified links between the labels of rows ``(cell, side, label, signature, text)``.
 

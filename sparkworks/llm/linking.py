@@ -9,8 +9,9 @@ each looks only at groups that the links so far leave in more than one component
 1. Every text joins just the first of its groups. This ships it once and settles nearly everything.
 2. Every text joins all its groups. A large group is cut into blocks, and as in the first pass each
    block meets only itself and its neighbours. That connects a crowd of near copies in linear time.
-3. In large groups, the texts outside the main component meet all others. So no link is lost, and
-   the work is the product of those outsiders and their group's size.
+3. In large groups, the texts outside the main *class* meet all others. A class is a component, or
+   all texts that have too many shingles of their own to resemble one another, as when pages share a
+   template. No link is lost, and the work is the product of the outsiders and their group's size.
 """
 
 import logging
@@ -20,7 +21,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkworks.llm.cells import LINK_SCHEMA, SKETCH_SCHEMA, link_cells, sketch_texts
+from sparkworks.llm.cells import (
+    LINK_SCHEMA,
+    SHINGLE_SCHEMA,
+    SKETCH_SCHEMA,
+    link_cells,
+    list_shingles,
+    sketch_texts,
+)
 from sparkworks.llm.sketches import Similarity, Sketch
 from sparkworks.llm.tables import Summary, store, store_with
 from sparkworks.operators.components import component_labels
@@ -33,6 +41,8 @@ BLOCK_WEIGHT_SETTING = "spark.sparkworks.llm.blockWeight"
 _DEFAULT_BLOCK_WEIGHT = 250_000
 _TEXT_WEIGHT = 256
 _BYTES_PER_VALUE = 2
+# Counting a text's shingles across the cluster costs about as much as copying it to so many cells.
+_FEW_OUTER_BLOCKS = 8
 
 # Gives a member of a group its own block, and the blocks that it must meet.
 Tiling = Callable[[], tuple[Column, Column]]
@@ -78,9 +88,13 @@ def _label_sets(
     signatures = sets.select("id", "signature").join(first_groups, "id", "left_semi")
     contents = store(texts.join(signatures, "id"))
 
-    links = _Links(contents, partial(link_cells, sketch, similarity))
-    links.compare(first_groups, _neighbouring_blocks)
-    if (unfinished := links.compare(members, _neighbouring_blocks)) is not None:
+    links = _Links(contents, sketch, similarity)
+    links.compare(links.classify(first_groups), _neighbouring_blocks)
+    large = links.compare(links.classify(members), _neighbouring_blocks).where("blocks > 1")
+    if most_outer_blocks := large.agg(F.max("outer_blocks")).first()[0]:
+        unfinished = links.classify(members.join(large, "leader", "left_semi"))
+        if most_outer_blocks > _FEW_OUTER_BLOCKS:
+            unfinished = links.set_loners_apart(unfinished)
         links.compare(unfinished, _outsiders_against_all)
     release_stage(members, first_groups, contents)
     return links.labels
@@ -105,33 +119,58 @@ def _group_members(sets: DataFrame, bands: int, rows: int) -> DataFrame:
 class _Links:
     """The links found so far, and the labels of the components that they form."""
 
-    def __init__(self, contents: DataFrame, link: Callable) -> None:
+    def __init__(self, contents: DataFrame, sketch: Sketch, similarity: Similarity) -> None:
         spark = contents.sparkSession
-        self._contents, self._link = contents, link
+        self._contents, self._similarity = contents, similarity
+        self._link = partial(link_cells, sketch, similarity)
         self._block_weight = int(spark.conf.get(BLOCK_WEIGHT_SETTING, str(_DEFAULT_BLOCK_WEIGHT)))
         self._edges, self._edge_count = contents.limit(0).selectExpr("id AS src", "id AS dst"), 0
         self.labels = self._edges.toDF("id", "label")
 
-    def compare(self, members: DataFrame, tiling: Tiling) -> DataFrame | None:
-        """Add the links within groups. Returns the members of open groups of several blocks."""
+    def classify(self, members: DataFrame) -> DataFrame:
+        """Add each member's ``label`` and its ``class``, within which there is nothing to find."""
         labelled = members.join(self.labels, "id", "left")
-        labelled = labelled.withColumn("label", F.coalesce("label", "id"))
-        groups = Summary.of(self._open_groups(labelled))
-        logger.info("%d groups have more than one component", groups.keys)
+        return labelled.withColumns(dict.fromkeys(("label", "class"), F.coalesce("label", "id")))
+
+    def compare(self, members: DataFrame, tiling: Tiling) -> DataFrame:
+        """Add the links within the groups that have several classes, and return those groups."""
+        groups = Summary.of(self._open_groups(members))
+        logger.info("%d groups have more than one class", groups.keys)
         if not groups.keys:
-            return None
+            return groups.rows
 
-        cells = _deal(groups.join(labelled, spread_by="id").join(self._contents, "id"), tiling)
+        cells = _deal(groups.join(members, spread_by="id").join(self._contents, "id"), tiling)
         edges, count = store_with(cells.mapInArrow(self._link, LINK_SCHEMA), F.count("*"))
         if count:
             self._edges, self._edge_count = self._edges.union(edges), self._edge_count + count
             self.labels = component_labels(self._edges, self._edge_count).toDF("id", "label")
-
-        large = groups.rows.where("blocks > 1")
-        return None if large.isEmpty() else members.join(large, "leader", "left_semi")
-
-    def _open_groups(self, labelled: DataFrame) -> DataFrame:
-        parts = labelled.groupBy("leader", "label").agg(
+        return groups.rows
+
+    def set_loners_apart(self, members: DataFrame) -> DataFrame:
+        """Leave out the members that cannot have a new link, and give the loners the class null.
+
+        A text's *private* shingles occur in no other component, so they add to a union and never to
+        an intersection. A loner would miss the threshold with twice its private shingles, and so
+        cannot reach it with another loner.
+        """
+        members = store(members)
+        texts = members.select("id", "label").distinct().join(self._contents, "id")
+        shingles = store(texts.mapInArrow(partial(list_shingles, self._similarity), SHINGLE_SCHEMA))
+        holders = shingles.groupBy("shingle").agg(
+            F.count("*").alias("members"), (F.min("label") == F.max("label")).alias("is_private")
+        )
+        private = Summary.of(holders).join(shingles, spread_by="id").groupBy("id")
+        private = private.agg(F.count("*").alias("size"), F.count_if("is_private").alias("private"))
+        shared = F.expr("size - private")
+        has_hope = self._similarity.is_reached(shared, F.col("size"))
+        is_sociable = self._similarity.is_reached(shared, F.expr("size + private"))
+        hopeful = members.join(private.where(has_hope), "id")
+        result = store(hopeful.withColumn("class", F.when(is_sociable, F.col("label"))))
+        release_stage(shingles, members)
+        return result
+
+    def _open_groups(self, members: DataFrame) -> DataFrame:
+        parts = members.groupBy("leader", "class").agg(
             F.sum("weight").alias("weight"), F.count("*").alias("members")
         )
         outside = F.sum("weight") - F.max("weight")
@@ -139,7 +178,7 @@ class _Links:
             parts.groupBy("leader")
             .agg(
                 F.sum("members").alias("members"),
-                F.max_by("label", "weight").alias("main_label"),
+                F.max_by("class", "weight").alias("main_class"),
                 F.ceil(F.sum("weight") / self._block_weight).alias("blocks"),
                 F.ceil(outside / self._block_weight).alias("outer_blocks"),
             )
@@ -154,8 +193,8 @@ def _neighbouring_blocks() -> tuple[Column, Column]:
 
 
 def _outsiders_against_all() -> tuple[Column, Column]:
-    """The outsiders' blocks come first, and those of the main component meet only them."""
-    is_main, outer = F.col("label") == F.col("main_label"), F.col("outer_blocks")
+    """The outsiders' blocks come first, and those of the main class meet only them."""
+    is_main, outer = F.col("class").eqNullSafe(F.col("main_class")), F.col("outer_blocks")
     block = F.when(is_main, outer + F.pmod(F.xxhash64("id"), "blocks"))
     met = F.when(is_main, outer).otherwise(outer + F.col("blocks"))
     return block.otherwise(F.pmod(F.xxhash64("id"), outer)), F.sequence(F.lit(0), met - 1)

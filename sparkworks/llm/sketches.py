@@ -5,9 +5,12 @@ from fractions import Fraction
 from typing import Protocol
 
 import numpy as np
+from pyspark.sql import Column
 
 from sparkworks.llm.arrays import GOLDEN_GAMMA, Ragged, mix
 
+Sizes = np.ndarray | Column
+
 # A pair is ruled out only if its sketches put the threshold this many standard errors away.
 _STANDARD_ERRORS = 5
 _POINTS_AT_ONCE = 100_000
@@ -30,7 +33,7 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("need shingles of one word or more, and a threshold in (0, 1]")
 
-    def is_reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def is_reached(self, shared: Sizes, union: Sizes) -> Sizes:
         """Whether sets of these sizes are alike, in whole numbers so that the bound is exact."""
         least = Fraction(self.threshold).limit_denominator()
         return shared * least.denominator >= union * least.numerator

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sparkworks.llm import queries
+from sparkworks.llm import linking, queries
 from sparkworks.llm.arrays import Ragged, offsets_of
 from sparkworks.llm.linking import BLOCK_WEIGHT_SETTING
 from sparkworks.llm.near_dedup import near_duplicates
@@ -76,6 +76,23 @@ def test_no_link_is_lost_in_crowds_that_span_many_blocks(spark, configure):
     assert_rows(near_duplicates(documents(spark, texts)), expected)
 
 
+def test_pages_that_only_share_a_template_are_not_all_compared(spark, configure, monkeypatch):
+    configure(BLOCK_WEIGHT_SETTING, "4000")
+    dealt, deal = [], linking._deal
+
+    def note_rows(members, tiling):
+        cells = deal(members, tiling)
+        dealt.append(cells.count())
+        return cells
+
+    monkeypatch.setattr(linking, "_deal", note_rows)
+    texts = {doc_id: f"{prose(0, 100)} {prose(doc_id, 20)}" for doc_id in range(1, 400)}
+    texts |= {1000 + doc_id: f"{texts[doc_id]} again" for doc_id in range(1, 400, 10)}
+    texts |= {2000: f"{prose(0, 100)} {prose(2000, 14)}", 2001: f"{prose(0, 100)} {prose(2001, 9)}"}
+    assert_rows(near_duplicates(documents(spark, texts)), components_from_all_pairs(texts, 5))
+    assert len(dealt) == 3 and dealt[2] < dealt[1]
+
+
 @pytest.mark.parametrize("sketch", [SetSketch(), MinHash()])
 @pytest.mark.parametrize("shape", [(0, 4, 1), (10, 80, 10), (200, 800, 0)])
 def test_pairs_at_the_threshold_collide_and_pass_the_estimate(sketch, shape):
