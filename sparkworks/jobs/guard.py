@@ -13,8 +13,8 @@ QUARANTINE_SUFFIX = "_quarantine"
 
 
 def check_output(spark: SparkSession, inputs: Sequence[str], output: str, mode: SaveMode) -> None:
-    """Fail now, and not after the work, if ``output`` cannot be written or holds an input."""
-    _check_apart(spark, inputs, output)
+    """Fail now, and not after the work, if ``output`` cannot be written or overlaps an input."""
+    check_apart(spark, inputs, output)
     check_writable(spark, output, mode)
 
 
@@ -28,7 +28,7 @@ def screen_for(
 ) -> AbstractContextManager[Screen]:
     """Open the screen for the records of a job, with the quarantine beside its output."""
     if on_error == "quarantine":
-        _check_apart(spark, inputs, quarantine_of(output))
+        check_apart(spark, inputs, quarantine_of(output))
     return screening(spark, on_error, quarantine_of(output))
 
 
@@ -40,8 +40,12 @@ def screened_job(
     return screen_for(spark, inputs, output, on_error)
 
 
-def _check_apart(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+def check_apart(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+    """Fail if ``output`` holds an input, or lies within one and so would be read as part of it."""
     folder = filesystem.join(filesystem.qualify(spark, output), "")
     for path in inputs:
-        if filesystem.join(filesystem.qualify(spark, path), "").startswith(folder):
+        source = filesystem.join(filesystem.qualify(spark, path), "")
+        if source.startswith(folder):
             raise ValueError(f"the output {output} would replace the input {path}")
+        if folder.startswith(source):
+            raise ValueError(f"the output {output} would become part of the input {path}")

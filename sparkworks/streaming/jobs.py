@@ -78,7 +78,7 @@ def stream_named_products(
     )
     folder, reader = join(output_path, "named"), spark.read.schema(named.schema)
     writers = {"named": appending(named, folder)}
-    return start_job(feed, output_path, writers, lambda: reader.parquet(folder))
+    return start_job(spark, feed, output_path, writers, lambda: reader.parquet(folder))
 
 
 def stream_weekday_trips(spark: SparkSession, feed: Feed, output_path: str) -> RunningJob:
@@ -103,7 +103,7 @@ def stream_high_salaries(
         "quarantine": appending(layout.rejects(lines), join(output_path, "quarantine")),
     }
     reader = spark.read.schema(selected.schema)
-    return start_job(feed, output_path, writers, lambda: reader.parquet(folder))
+    return start_job(spark, feed, output_path, writers, lambda: reader.parquet(folder))
 
 
 def stream_top_paid(spark: SparkSession, feed: Feed, output_path: str, k: int = 3) -> RunningJob:
@@ -122,7 +122,7 @@ def stream_top_paid(spark: SparkSession, feed: Feed, output_path: str, k: int =
 
     records = layouts.EMPLOYEE.records(feed.lines(spark, numbered=True)).drop("emp_info")
     writers = {"table": each_batch(records, update)}
-    return start_job(feed, output_path, writers, best.read)
+    return start_job(spark, feed, output_path, writers, best.read)
 
 
 def stream_category_ranking(
@@ -132,7 +132,7 @@ def stream_category_ranking(
     ranking = Report(spark, join(output_path, "report"), RANKING_SCHEMA)
     ratings = category_ratings(layouts.VIDEO.records(_for_state(spark, feed, state_partitions)))
     writer = publishing(ratings, lambda totals: ranking.publish(rank_categories(totals)))
-    return start_job(feed, output_path, {"report": writer}, ranking.read)
+    return start_job(spark, feed, output_path, {"report": writer}, ranking.read)
 
 
 def stream_cluster_drift(
@@ -144,7 +144,7 @@ def stream_cluster_drift(
     points = in_the_plane(layouts.POINT.records(_for_state(spark, feed, state_partitions)))
     means = update_centres(assign_clusters(points, centres), dimensions=2)
     writer = publishing(means, lambda totals: drift.publish(drift_report(totals, centres)))
-    return start_job(feed, output_path, {"report": writer}, drift.read)
+    return start_job(spark, feed, output_path, {"report": writer}, drift.read)
 
 
 def _for_state(spark: SparkSession, feed: Feed, partitions: int) -> DataFrame:
@@ -170,7 +170,7 @@ def _merge_batches(
         store.merge({"rows": changes(batch)}, f"batch-{batch_id}")
 
     writers = {"table": each_batch(stream, merge)}
-    return start_job(feed, output_path, writers, lambda: store.read("rows"))
+    return start_job(store.spark, feed, output_path, writers, lambda: store.read("rows"))
 
 
 def _total_trips(
@@ -183,4 +183,4 @@ def _total_trips(
         "table": each_batch(lines, lambda batch, _: table.merge(batch)),
         "quarantine": appending(layouts.TRIP.rejects(lines), join(output_path, "quarantine")),
     }
-    return start_job(feed, output_path, writers, table.read)
+    return start_job(spark, feed, output_path, writers, table.read)

@@ -10,12 +10,14 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkworks import filesystem
+from sparkworks.jobs.guard import check_apart
 from sparkworks.streaming.feed import Feed
 
+_PROGRESS = "_progress"
 _POLL_SECONDS = 0.5
 _CALLBACK_SETUP = threading.Lock()
 
@@ -44,16 +46,18 @@ class RunningJob:
 
 
 def start_job(
+    spark: SparkSession,
     feed: Feed,
     output_path: str,
     writers: Mapping[str, DataStreamWriter],
     result: Callable[[], DataFrame],
 ) -> RunningJob:
     """Start one query per named writer, all of them or none."""
+    check_apart(spark, [feed.path], filesystem.join(output_path, _PROGRESS))
     queries = []
     with ExitStack() as unless_all_start:
         for name, writer in writers.items():
-            progress = filesystem.join(output_path, "_progress", name)
+            progress = filesystem.join(output_path, _PROGRESS, name)
             queries.append(writer.trigger(**feed.trigger).start(checkpointLocation=progress))
             unless_all_start.callback(queries[-1].stop)
         unless_all_start.pop_all()

@@ -148,3 +148,8 @@ def test_a_failing_batch_fails_the_job(spark, tmp_path):
 def test_jobs_that_need_line_numbers_refuse_plain_text(spark, tmp_path):
     with pytest.raises(ValueError, match="line numbers"):
         jobs.stream_weekday_trips(spark, Feed(str(tmp_path), "text"), str(tmp_path / "out"))
+
+
+def test_a_job_refuses_to_feed_on_its_own_output(spark, tmp_path):
+    with pytest.raises(ValueError, match="part of the input"):
+        jobs.stream_word_counts(spark, Feed(str(tmp_path), "text"), str(tmp_path / "out"))
