@@ -12,7 +12,6 @@ import xxhash
 Batches = Iterator[pa.RecordBatch]
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkworks.llm.arrays import WORD_PATTERN
 from sparkworks.llm.tables import id_and_text, one_per_id, store, store_with
 from sparkworks.plans.ordered_groups import OrderedGroups
 from sparkworks.plans.sizing import max_shares
@@ -14,6 +13,7 @@ from sparkworks.plans.sizing import max_shares
 # Adds a ``weight`` column to a table with one row per ``source``.
 Weigh = Callable[[DataFrame], DataFrame]
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _DRAW_BITS = 31
 
 
@@ -119,7 +119,7 @@ def _size_and_draw(docs: DataFrame, seed: int) -> DataFrame:
         "source",
         # Unlike the source, its key is never null and so can be joined on.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
-        F.regexp_count("text", F.lit(WORD_PATTERN)).cast("bigint").alias("size"),
+        F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("size"),
         draw.alias("draw"),
         F.shiftright(draw * max_shares(docs.sparkSession), _DRAW_BITS).alias("slice"),
     )
