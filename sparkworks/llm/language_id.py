@@ -6,8 +6,10 @@ learnt by expectation maximisation on the word counts of all labelled text.
 
 A text is read as its words in lower case, with a space before each and a space for whatever is not
 a letter. Pieces do not cross white space, so each distinct word of a slice is scored only once.
+The forward algorithm takes a step per byte, so a word gets a space after every 256 characters.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -30,6 +32,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _SLICE_BYTES = 8 << 20
+_LONGEST_WORD = 256
+_OVERLONG = re.compile(rf"\S{{{_LONGEST_WORD}}}", re.ASCII)
 # Bounds on one lattice: its bytes, and its bytes times languages.
 _LATTICE_BYTES, _LATTICE_CELLS = 200_000, 4_000_000
 
@@ -97,6 +101,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 def letter_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words as the models read them, and each text as a list of places among them."""
     written, codes = split_words(texts)
+    if pc.any(pc.greater(pc.utf8_length(written), _LONGEST_WORD)).as_py():
+        cut = [_OVERLONG.sub(r"\g<0> ", text) for text in texts.to_pylist()]
+        written, codes = split_words(pa.array(cut))
     has_letter = pc.match_substring_regex(written, r"\pL")
     letters = pc.replace_substring_regex(pc.utf8_lower(written), r"[^\pL\pM]+", " ")
     spaced = pc.binary_replace_slice(pc.ascii_trim(letters, " "), 0, 0, " ")

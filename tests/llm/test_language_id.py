@@ -63,7 +63,7 @@ def test_odd_rows(spark, vocabulary):
     # The long text turns German only after its start, and the label of a row must not matter.
     long = f"{ENGLISH} " * 2000 + f"{GERMAN} " * 20_000
     rows = [(1, None), (2, ""), (3, "12 🌾 ́"), (4, "DER MÜDE HUND!", "en"), (5, long)]
-    rows += [(6, "über-den-" * 1000), (None, "the tired dog runs"), (2, "")]
+    rows += [(6, "über-den-" * 500_000), (None, "the tired dog runs"), (2, "")]
     found = identify_languages(with_clashing_columns(documents(spark, rows)), models)
     expected = [(doc_id, "und", 0.0) for doc_id in (1, 2, 2, 3)]
     expected += [(4, "de", 1.0), (5, "de", 1.0), (6, "de", 1.0), (None, "en", 0.5)]
