@@ -11,7 +11,6 @@ from sparkworks.jobs.guard import check_output, screen_for, screened_job
 from sparkworks.operators.joins import JoinType, Strategy, all_joins
 from sparkworks.operators.relational import secondary_sort
 from sparkworks.plans.concurrency import run_together
-from sparkworks.plans.staging import stage
 from sparkworks.sources.layouts import CODE, POSITIONAL_CODE, PRODUCT, TYPED_PRODUCT
 from sparkworks.sources.lines import read_lines, read_relations
 from sparkworks.sources.records import OnError, Screen
@@ -111,10 +110,9 @@ def write_all_joins(
         check_output(spark, [product_path, code_path], output, "errorifexists")
 
     with screen_for(spark, [product_path, code_path], output_prefix, on_error) as screen:
-        products = screen.records(read_lines(spark, product_path), TYPED_PRODUCT)
+        products = screen.stored_records(read_lines(spark, product_path), TYPED_PRODUCT)
         codes = screen.records(read_lines(spark, code_path), POSITIONAL_CODE)
-        parsed = stage(products.select(*TYPED_PRODUCT.columns))
-        joins = all_joins(parsed, codes.select(*CODE.columns), "code")
+        joins = all_joins(products, codes.select(*CODE.columns), "code")
         writes = [
             partial(write_tuples, joins[how], path, _join_line(how, mark_optional), "errorifexists")
             for how, path in outputs.items()

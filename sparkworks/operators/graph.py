@@ -43,7 +43,7 @@ def link_pairs(adjacency: DataFrame) -> DataFrame:
 
 
 def page_degrees(pairs: DataFrame) -> DataFrame:
-    """``(page, out_links, in_links, linking_pages)`` for every page of :func:`link_pairs`."""
+    """``(page, out_links, in_links, linking_pages, linked_pages)`` from :func:`link_pairs`."""
     ends = pairs.selectExpr(
         "stack(2, src, links, 0L, dst, 0L, links) AS (page, out_links, in_links)"
     )
@@ -54,6 +54,7 @@ def page_degrees(pairs: DataFrame) -> DataFrame:
             F.sum("out_links").alias("out_links"),
             F.sum("in_links").alias("in_links"),
             F.count_if(F.col("in_links") > 0).alias("linking_pages"),
+            F.count_if(F.col("out_links") > 0).alias("linked_pages"),
         )
     )
 

@@ -63,7 +63,7 @@ def pagerank(
     rank = (1 - damping) * _start_rank(graph) + damping * F.sum(_carried(graph))
     with Loop(spark, graph.edge_count) as loop:
         keep = keep or loop.keep
-        index = EdgeIndex(loop, graph.edges.drop("links"), graph.edge_count)
+        index = _index(loop, graph, "share")
         ranks = loop.bring_in(small_table(spark, [], RANK_SCHEMA) if start is None else start)
         for step in range(1, iterations + 1):
             logger.info("step %d of %d", step, iterations)
@@ -89,7 +89,7 @@ def standard_pagerank(
     gather = [F.sum(name).alias(name) for name in ("out_links", "previous", "received")]
 
     with Loop(graph.pairs.sparkSession, max(graph.edge_count, graph.pages.count)) as loop:
-        index = EdgeIndex(loop, graph.edges.drop("share"), graph.edge_count)
+        index = _index(loop, graph, "links")
         pages = loop.bring_in(graph.pages.rows).select("page", "out_links")
         pages = pages.withColumn("rank", F.lit(start_rank))
         pages, totals = keep_with_totals(pages, loop.keep, stranded=at_dead_ends)
@@ -107,6 +107,11 @@ def standard_pagerank(
         return loop.hand_back(pages.select("page", "rank")), steps
 
 
+def _index(loop: Loop, graph: LinkGraph, weight: str) -> EdgeIndex:
+    degrees = graph.pages.rows.select("page", "linked_pages")
+    return EdgeIndex(loop, graph.edges.select("src", "dst", weight), graph.edge_count, degrees)
+
+
 def _start_rank(graph: LinkGraph) -> float:
     return 1 / max(graph.pages.count, 1)
 

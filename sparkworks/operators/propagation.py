@@ -14,15 +14,19 @@ class EdgeIndex:
 
     Edges lie with their source, so a step moves no edges. The exception are *hubs*, sources with
     more than a task's fair share of all edges: theirs are spread evenly and their values are
-    broadcast, which is safe because only a few hubs per task can exist.
+    broadcast, which is safe because only a few hubs per task can exist. A caller that has counted
+    each source's edges already passes them as ``degrees``, which saves a pass.
     """
 
-    def __init__(self, loop: Loop, edges: DataFrame, edge_count: int) -> None:
+    def __init__(
+        self, loop: Loop, edges: DataFrame, edge_count: int, degrees: DataFrame | None = None
+    ) -> None:
         share = fair_share(loop.session, edge_count)
         edges = loop.bring_in(edges)
         self._hubs: list[int] = []
         if loop.partitions > 1:
-            crowded = edges.groupBy("src").count().where(F.col("count") > share)
+            degrees = edges.groupBy("src").count() if degrees is None else degrees
+            crowded = degrees.toDF("src", "count").where(F.col("count") > share)
             self._hubs = [row.src for row in crowded.collect()]
         if self._hubs:
             self._is_hub = F.col("src").isin(self._hubs)

@@ -111,7 +111,7 @@ FROM links JOIN ranks_0 ON src = page GROUP BY src, dst
 
 def page_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every page's links in and out, showing dead ends and pages nobody links to."""
-    return page_degrees(link_pairs(records_of(spark, data_dir, TABLE)))
+    return page_degrees(link_pairs(records_of(spark, data_dir, TABLE))).drop("linked_pages")
 
 
 PAGE_DEGREES_SQL = f"""

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from sparkworks import filesystem
 from sparkworks.plans.concurrency import Action, in_background
-from sparkworks.plans.staging import keep_with_totals
-from sparkworks.sources.delimited import Layout
+from sparkworks.plans.staging import keep_with_totals, stage
+from sparkworks.sources.delimited import OK, Layout
 from sparkworks.sources.layouts import ADJACENCY, MATRIX_CELL, vector_layout
-from sparkworks.sources.lines import read_lines
+from sparkworks.sources.lines import LINE_KEY, read_lines
 from sparkworks.sources.sinks import write_table
 
 logger = logging.getLogger(__name__)
@@ -37,14 +37,25 @@ class Screen:
 
     def records(self, lines: DataFrame, layout: Layout, skip_short: bool = False) -> DataFrame:
         """The valid records. With ``skip_short``, lines with too few fields are no error."""
+        self._deal_with(layout, partial(layout.rejects, lines, skip_short))
+        return layout.records(lines)
+
+    def stored_records(self, lines: DataFrame, layout: Layout) -> DataFrame:
+        """Just the fields of the valid records, stored. The same pass finds the malformed lines."""
+        is_valid = F.col("status") == OK
+        evidence = [F.when(~is_valid, F.col(name)).alias(name) for name in (*LINE_KEY, "line")]
+        parsed = stage(layout.parse(lines).select(*evidence, "status", *layout.columns))
+        self._deal_with(layout, lambda: parsed.where(~is_valid).drop(*layout.columns))
+        return parsed.where(is_valid).select(*layout.columns)
+
+    def _deal_with(self, layout: Layout, malformed: Callable[[], DataFrame]) -> None:
         if self.on_error == "fail":
-            if (first := layout.rejects(lines, skip_short).first()) is not None:
+            if (first := malformed().first()) is not None:
                 place = f"{first.file_name}:{first.line_no}" if first.line_no else first.file_name
                 raise MalformedLineError(f"{layout.name}, {place}: {first.status}: {first.line!r}")
         elif self.on_error == "quarantine":
             path = filesystem.join(self.quarantine_path, layout.name)
-            self.start(lambda: _set_aside(layout.rejects(lines, skip_short), path))
-        return layout.records(lines)
+            self.start(lambda: _set_aside(malformed(), path))
 
 
 def _set_aside(malformed: DataFrame, path: str) -> None:
