@@ -170,8 +170,10 @@ class _Links:
         return result
 
     def _open_groups(self, members: DataFrame) -> DataFrame:
+        # A huge text cannot be cut, and blocks that stay empty would only multiply its copies.
+        weight = F.least("weight", F.lit(self._block_weight / 2))
         parts = members.groupBy("leader", "class").agg(
-            F.sum("weight").alias("weight"), F.count("*").alias("members")
+            F.sum(weight).alias("weight"), F.count("*").alias("members")
         )
         outside = F.sum("weight") - F.max("weight")
         return (
