@@ -22,7 +22,7 @@ from sparkworks.plans.staging import checkpoint, keep_with_totals, stage
 _STEPS_PER_PHASE = 8
 # Edges are joined pairwise only if that gives at most this many rows per edge of the graph.
 _MAX_PAIRS_PER_EDGE = 4
-_MAX_FINISHED_PARTS = 32
+_MAX_FINISHED_PARTS = 4
 
 
 @dataclass(frozen=True)
