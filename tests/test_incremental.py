@@ -14,6 +14,7 @@ from sparkworks.jobs.incremental import (
     DailyTripTable,
     EmployeeTable,
     list_superseded,
+    merge_daily_trips,
     merge_word_index,
 )
 from sparkworks.operators.aggregates import sum_by
@@ -83,6 +84,13 @@ def test_a_text_file_whose_merged_lines_changed_is_refused(spark, tmp_path):
     assert_rows(merge("one\n").select("word", "occurrences"), [("one", 1), ("two", 1), ("thr", 1)])
 
 
+def test_a_second_export_of_the_same_name_is_not_taken_for_a_redelivery(spark, tmp_path):
+    table = str(tmp_path / "totals")
+    merge_daily_trips(spark, write_folder(tmp_path / "1", {"trips": "R,1/5/2024,1,10\n"}), table)
+    with pytest.raises(ChangedFileError, match="trips"):
+        merge_daily_trips(spark, write_folder(tmp_path / "2", {"trips": "R,1/6/2024,1,9\n"}), table)
+
+
 def test_a_failed_merge_changes_no_table_and_can_be_repeated(spark, tmp_path):
     store = MergeStore(spark, str(tmp_path / "a store"), {"first": TOTALS, "second": TOTALS})
     one = totals(spark, a=1)
