@@ -49,7 +49,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 2, min_length: int =
         .agg(F.collect_list("position").alias("dropped"))
     )
     release_stage(hashed)
-    return _reassemble(docs.join(dropped, "doc_id", "left"))
+    # The lists compress so well that Spark would broadcast them at many times its size limit.
+    return _reassemble(docs.join(dropped.hint("merge"), "doc_id", "left"))
 
 
 def _key(line: Column) -> Column:
