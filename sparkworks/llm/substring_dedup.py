@@ -6,7 +6,6 @@ into the middle of a longer paragraph leaves that paragraph unlike any other, so
 found by :mod:`sparkworks.llm.windows` and removed with the paragraphs.
 """
 
-from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -23,7 +22,6 @@ from sparkworks.llm.windows import repeated_windows, shared_between_documents
 from sparkworks.plans.staging import release_stage
 
 _PARAGRAPHS = "doc_id bigint, first_word bigint, end_word bigint, text string"
-_SPAN = pa.struct({"first_word": pa.int64(), "end_word": pa.int64(), "source_id": pa.int64()})
 _CLEANED = (
     "doc_id bigint, text string, removed_words bigint,"
     " removed array<struct<first_word bigint, end_word bigint, source_id bigint>>"
@@ -92,32 +90,35 @@ def _paragraphs(min_words: int, batches: Batches) -> Batches:
 
 def _clean(batches: Batches) -> Batches:
     for rows in in_slices(batches):
-        removed = [_merge(spans or ()) for spans in rows["spans"].to_pylist()]
-        texts = [_cut(text, spans) for text, spans in zip(rows["text"].to_pylist(), removed)]
-        words = [sum(span["end_word"] - span["first_word"] for span in spans) for spans in removed]
+        removed = _merge(rows["spans"])
+        pairs = zip(rows["text"].to_pylist(), removed.lists())
+        texts = pa.array([_cut(text, spans.tolist()) for text, spans in pairs], rows["text"].type)
+        firsts, ends, _ = fields = removed.values.T
+        spans = pa.StructArray.from_arrays(list(fields), ["first_word", "end_word", "source_id"])
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
-                "text": pa.array(texts, rows["text"].type),
-                "removed_words": words,
-                "removed": pa.array(removed, pa.list_(_SPAN)),
+                "text": texts,
+                "removed_words": np.diff(offsets_of(ends - firsts)[removed.offsets]),
+                "removed": pa.ListArray.from_arrays(removed.offsets, spans),
             }
         )
 
 
-def _merge(spans: Iterable[dict]) -> list[dict]:
-    """Join sorted spans that overlap or touch."""
-    merged: list[dict] = []
-    for span in spans:
-        if merged and span["first_word"] <= (last := merged[-1])["end_word"]:
-            last["end_word"] = max(last["end_word"], span["end_word"])
-            last["source_id"] = min(last["source_id"], span["source_id"])
-        else:
-            merged.append(span)
-    return merged
+def _merge(spans: pa.ListArray) -> Ragged:
+    """Join each document's sorted spans where they overlap or touch, into rows of three numbers."""
+    firsts, ends, sources = (field.to_numpy() for field in spans.flatten().flatten())
+    listed = Ragged(firsts, offsets_of(spans.value_lengths().fill_null(0).to_numpy()))
+    # Shifting each document past the one before lets one running maximum serve them all.
+    shifts = listed.owners * (ends.max(initial=0) + 1)
+    is_first = np.ones(len(firsts), dtype=bool)
+    is_first[1:] = (firsts + shifts)[1:] > np.maximum.accumulate(ends + shifts)[:-1]
+    starts = np.flatnonzero(is_first)
+    merged = firsts[starts], np.maximum.reduceat(ends, starts), np.minimum.reduceat(sources, starts)
+    return Ragged(np.stack(merged, axis=1), listed.where(is_first).offsets)
 
 
-def _cut(text: str, spans: list[dict]) -> str:
+def _cut(text: str, spans: list[list[int]]) -> str:
     """Remove spans of words. Between the words left, the gap with more line ends stays."""
     if not spans:
         return text
@@ -127,10 +128,10 @@ def _cut(text: str, spans: list[dict]) -> str:
     # Row i holds the start and end of the gap before word i; the last gap follows the last word.
     gaps = np.concatenate([[0], edges, [len(raw)]]).reshape(-1, 2)
     pieces, resume = [], 0
-    for span in spans:
-        before, after = slice(*gaps[span["first_word"]]), slice(*gaps[span["end_word"]])
+    for first, end, _ in spans:
+        before, after = slice(*gaps[first]), slice(*gaps[end])
         pieces.append(raw[resume : before.start])
-        if span["first_word"] > 0 and span["end_word"] < len(gaps) - 1:
+        if first > 0 and end < len(gaps) - 1:
             pieces.append(max(raw[before], raw[after], key=lambda gap: gap.count(b"\n")))
         resume = after.stop
     return b"".join([*pieces, raw[resume:]]).decode()

@@ -75,7 +75,7 @@ def test_odd_rows_and_the_text_that_is_left(spark):
     rows = [
         *unchanged.items(),
         (5, None),
-        (6, f"é🌾  {passage}\n\nend"),
+        (6, f"{prose(6, 30)} é🌾  {passage}\n\nend"),
         (7, f"title\n{reworded}\nend\n"),
         (8, f" {passage} "),
         (8, f" {passage} "),
@@ -83,7 +83,7 @@ def test_odd_rows_and_the_text_that_is_left(spark):
         (None, passage),
     ]
     expected = [(doc_id, text, 0, []) for doc_id, text in (*unchanged.items(), (5, ""))] + [
-        (6, "é🌾\n\nend", 50, [(1, 51, -1)]),
+        (6, f"{prose(6, 30)} é🌾\n\nend", 50, [(31, 81, -1)]),
         (7, "title\nend\n", 90, [(1, 91, -1)]),
         (8, "", 50, [(0, 50, -1)]),
         (9, long, 50, [(100_000, 100_050, -1)]),
