@@ -57,25 +57,28 @@ def link_similar(texts: DataFrame, sketch: Sketch, similarity: Similarity) -> Da
     """
     texts = texts.select("id", "text")
     sketched = store(texts.mapInArrow(partial(sketch_texts, sketch, similarity), SKETCH_SCHEMA))
-    filled = sketched.where("size > 0")
     sets = store(
-        filled.groupBy("digest", "size").agg(
+        sketched.where("size > 0")
+        .groupBy("digest", "size")
+        .agg(
             F.min("id").alias("id"),
             F.count("*").alias("members"),
             F.any_value("signature").alias("signature"),
         )
     )
+    digests = store(sketched.drop("signature"))
+    release_stage(sketched)
     labels = _label_sets(sets, texts, sketch, similarity)
 
     names = sets.join(labels, "id", "left").where("members > 1 OR label IS NOT NULL")
     names = Summary.of(names.selectExpr("digest", "members", "coalesce(label, id) AS label"))
-    named = names.join(filled.drop("signature"), spread_by="id", how="left")
+    named = names.join(digests.where("size > 0"), spread_by="id", how="left")
     result = store(
         named.selectExpr("id", "size", "coalesce(label, id) AS label").union(
-            sketched.where("size = 0").select("id", "size", "id")
+            digests.where("size = 0").select("id", "size", "id")
         )
     )
-    release_stage(sketched, sets)
+    release_stage(digests, sets)
     return result
 
 
