@@ -88,7 +88,7 @@ def _label_sets(
     """``(id, label)`` for the distinct sets that have a link."""
     members = _group_members(sets, *similarity.bands(sketch.size))
     first_groups = store(members.groupBy("id", "weight").agg(F.min("leader").alias("leader")))
-    signatures = sets.select("id", "signature").join(first_groups, "id", "left_semi")
+    signatures = sets.select("id", "signature").join(first_groups.hint("merge"), "id", "left_semi")
     contents = store(texts.join(signatures, "id"))
 
     links = _Links(contents, sketch, similarity)

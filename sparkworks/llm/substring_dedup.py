@@ -53,7 +53,7 @@ def drop_repeated_passages(
     spans = paragraphs.unionByName(repeated_windows(docs, min_words))
     in_order = F.sort_array(F.collect_list(F.struct("first_word", "end_word", "source_id")))
     per_document = store(spans.groupBy("doc_id").agg(in_order.alias("spans")))
-    return docs.join(per_document, "doc_id", "left").mapInArrow(_clean, _CLEANED)
+    return docs.join(per_document.hint("merge"), "doc_id", "left").mapInArrow(_clean, _CLEANED)
 
 
 def repeated_paragraphs(
