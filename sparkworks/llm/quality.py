@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from sparkworks.llm.kneser_ney import fit_kneser_ney, perplexities
 from sparkworks.llm.tables import id_and_text, one_per_id, store, without_documents
 from sparkworks.operators.joins import join_unique
+from sparkworks.operators.ranking import top_k_per_group
 from sparkworks.plans.sizing import Measured, measure
 
 # Quantiles come from a histogram of all log perplexities, and are exact to one step: 0.1%.
 _STEPS_PER_NAT = 1000
+_SPARE_LOTS = 50
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -71,10 +73,14 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def _training_sample(docs: DataFrame, trusted: DataFrame, per_language: int) -> Measured:
-    """``(doc_id, trained)``. Spark applies the limit in every task before it shuffles."""
-    candidates = docs.select("doc_id", "lang").join(trusted.select("doc_id"), "doc_id", "left_semi")
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    drawn = candidates.withColumn("draw", draw).where(F.col("draw") <= per_language)
+    """``(doc_id, trained)`` for the trusted documents of each language with the lowest lots."""
+    lot = (F.xxhash64("doc_id") / float(2**64) + 0.5).alias("lot")
+    candidates = docs.select("doc_id", F.xxhash64("lang").alias("language"), lot)
+    candidates = store(candidates.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    # Lots are uniform, so those that can win are known in advance and only they are ranked.
+    sized = join_unique(candidates, candidates.groupBy("language").count(), "language")
+    hopeful = sized.where(F.col("lot") * F.col("count") <= 2 * per_language + _SPARE_LOTS)
+    drawn = top_k_per_group(hopeful, ["language"], ["lot", "doc_id"], per_language)
     return measure(drawn.select("doc_id", F.lit(True).alias("trained")))
 
 
