@@ -44,7 +44,7 @@ def build_inverted_index(
     """Index each word's files and offsets, and write a ``word<TAB>postings`` line per block."""
     check_output(spark, [input_path], output_path, "overwrite")
     lines = read_lines(spark, input_path, numbered=True)
-    index = checkpoint(inverted_index(lines, offsets, block_size))
+    index = inverted_index(lines, offsets, block_size)
     blocks = sort_by_key(index, ["word", "block"]) if sort else index
     write_kv(blocks, output_path, ["word"], ["postings"])
     return index
