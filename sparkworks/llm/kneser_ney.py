@@ -9,6 +9,9 @@ Give each seen context the weight log backoff(h), and each seen n-gram the log o
 which it beats backing off. A text's log probability is then just the sum, over all its n-grams, of
 count times weight. So scoring is one join of counts with the shards of a weight table, and the
 model is never broadcast or collected.
+
+Most n-grams occur once, and all statistics follow from the others and from totals. The number of
+words seen before an n-gram, for one, is its occurrences less the repeats of its extensions.
 """
 
 import math
@@ -21,16 +24,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkworks.llm.ngram_shards import (
-    KEY_BITS,
-    MESSAGE_SCHEMA,
-    Layout,
-    answers,
-    pack_shard,
-    requests,
-    training_grams,
-)
-from sparkworks.llm.tables import Summary, id_and_text, store
+from sparkworks.llm.ngram_counts import count_ngrams
+from sparkworks.llm.ngram_keys import KEY_BITS
+from sparkworks.llm.ngram_shards import MESSAGE_SCHEMA, Layout, answers, pack_shard, requests
+from sparkworks.llm.tables import Summary, id_and_text, store, store_with
 from sparkworks.operators.joins import join_unique
 from sparkworks.operators.relational import union_all
 from sparkworks.plans.staging import release_stage
@@ -56,37 +53,37 @@ class NgramModel:
     key_filter: Broadcast
 
 
-def fit_kneser_ney(docs: DataFrame, order: int = 3, vocabulary_size: int = 1_000_000) -> NgramModel:
+def fit_kneser_ney(
+    docs: DataFrame, order: int = 3, vocabulary_size: int = 1_000_000, prune: bool = False
+) -> NgramModel:
     """Train on the ``text`` of all rows, separately for each ``lang``; null is a language too.
 
     Words keep their case and punctuation, and the end of a text is a word. Below the unigrams lies
-    a uniform choice among ``vocabulary_size`` words, which gives unseen words their probability.
+    a uniform choice among ``vocabulary_size`` words, which gives unseen words their probability
+    and does not limit the words that are learnt.
+
+    With ``prune``, a sequence of several words that occurs only once gets no weight of its own. It
+    still counts in all totals and discounts, and its share goes to its context's backoff.
     """
     if order < 1 or vocabulary_size < 1:
         raise ValueError("order and vocabulary_size must be positive")
-    counts = _adjusted_counts(docs, order)
-    discounted = _with_discounts(union_all(*(_as_grams(rows, n) for n, rows in counts.items())))
-    contexts = Summary.of(
-        discounted.groupBy("context").agg(
-            F.count("*").alias("members"),
-            F.sum("count").alias("total"),
-            (F.sum("discount") / F.sum("count")).alias("backoff"),
-        )
-    )
-    shares = store(
-        contexts.join(discounted, spread_by="gram").selectExpr(
-            "n", "gram", "suffix", "(count - discount) / total AS own", "backoff"
-        )
-    )
-    uniform = 1 / vocabulary_size
-    levels = _interpolate(shares, order, uniform)
-    weights = union_all(
-        contexts.rows.selectExpr("context AS key", "ln(backoff) AS weight"),
-        levels[0].selectExpr("suffix AS key", f"ln({uniform}D) AS weight").distinct(),
-        union_all(*levels).selectExpr("gram AS key", "ln(1 + own / backed_off) AS weight"),
-    )
-    model = _shard(weights, order, contexts.members)
-    release_stage(*counts.values(), contexts.rows, shares, *levels)
+    counts = _count(docs, order, prune)
+    uniform = F.lit(1 / vocabulary_size)
+    weights, stored, shorter, key_count = [], [], None, 0
+    for n in range(1, order + 1):
+        grams = store(_adjusted(counts[n], counts.get(n + 1)))
+        discounted = _with_discounts(grams).where(F.isnotnull("gram"))
+        contexts = _contexts(discounted, counts[n], counts.get(n - 1))
+        shorter = _interpolate(contexts.join(discounted, spread_by="gram"), shorter, uniform)
+        backoff = F.col("backoff") * (uniform if n == 1 else 1)
+        weights.append(contexts.rows.select("context", F.ln(backoff)))
+        weights.append(shorter.select("gram", "weight"))
+        stored += [contexts.rows, shorter]
+        key_count += contexts.members
+        release_stage(grams, *([counts.pop(n - 1)] if n > 1 else []))
+    release_stage(counts[order])
+    model = _shard(union_all(*(rows.toDF("key", "weight") for rows in weights)), order, key_count)
+    release_stage(*stored)
     return model
 
 
@@ -117,50 +114,87 @@ def _language() -> Column:
     return F.xxhash64("lang").alias("language")
 
 
-def _adjusted_counts(docs: DataFrame, order: int) -> dict[int, DataFrame]:
-    """For each length, the stored ``count`` of every seen n-gram, with the keys of its suffixes."""
-    names = [f"gram_{n}" for n in range(order + 1)] + [f"context_{n + 1}" for n in range(order)]
-    rows = docs.select(_language(), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        partial(training_grams, order), ", ".join(f"{name} bigint" for name in names)
-    )
-    counts = {}
-    for n in range(order, 0, -1):
-        counts[n] = store(rows.groupBy(rows.columns).count())
-        rows = counts[n].drop(f"gram_{n}", f"context_{n}", "count")
+def _count(docs: DataFrame, order: int, prune: bool) -> dict[int, DataFrame]:
+    """The stored result of :func:`count_ngrams` for each length."""
+    texts = docs.select(_language(), F.coalesce("text", F.lit("")).alias("text"))
+    texts, text_bytes = store_with(texts, F.sum(F.octet_length("text")))
+    counts = {
+        n: store(count_ngrams(texts, text_bytes, n, lump_singletons=prune and n > 1))
+        for n in range(order, 0, -1)
+    }
+    release_stage(texts)
     return counts
 
 
-def _as_grams(counts: DataFrame, n: int) -> DataFrame:
-    keys = [f"gram_{n} AS gram", f"context_{n} AS context", f"gram_{n - 1} AS suffix"]
-    return counts.selectExpr("gram_0 AS language", f"{n} AS n", *keys, "count")
+def _adjusted(counts: DataFrame, longer: DataFrame | None) -> DataFrame:
+    """Add the ``count`` that the model uses, and how many listed ``extensions`` end in each row."""
+    grams = counts.where(F.isnotnull("language"))
+    alone = {"count": F.col("occurrences"), "extensions": F.lit(0)}
+    if longer is None:
+        return grams.withColumns(alone)
+    endings = longer.where(F.isnotnull("suffix")).groupBy(F.col("suffix").alias("gram"))
+    endings = endings.agg(
+        F.count("*").alias("extensions"), F.sum(F.col("occurrences") - 1).alias("repeats")
+    )
+    listed = grams.where(F.isnotnull("gram")).join(endings.hint("merge"), "gram", "left")
+    # Only a collision of keys could take a count below 1.
+    count = F.greatest(F.expr("occurrences - repeats"), F.lit(1))
+    listed = listed.fillna(0, ["extensions", "repeats"]).withColumn("count", count).drop("repeats")
+    return listed.unionByName(grams.where(F.isnull("gram")).withColumns(alone))
 
 
 def _with_discounts(grams: DataFrame) -> DataFrame:
-    """Add each n-gram's discount, estimated per language and length from the counts of counts."""
-    grams = grams.withColumn("family", F.xxhash64("language", "n"))
-    having = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
+    """Add each n-gram's discount, estimated per language from the counts of counts."""
+    having = {c: F.sum(F.expr(f"if(count = {c}, kinds, 0)")) for c in (1, 2, 3, 4)}
     scale = F.try_divide(having[1], having[1] + 2 * having[2])
     estimates = [c - (c + 1) * scale * F.try_divide(having[c + 1], having[c]) for c in (1, 2, 3)]
     usable = (F.least(*having.values()) > 0) & (F.least(*estimates) > 0)
     discounts = F.when(usable, F.array(estimates)).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
-    per_family = grams.groupBy("family").agg(discounts.alias("discounts"))
+    per_language = grams.groupBy("language").agg(discounts.alias("discounts"))
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    return join_unique(grams, per_family, "family", "inner").withColumn("discount", discount)
+    return join_unique(grams, per_language, "language", "inner").withColumn("discount", discount)
+
+
+def _contexts(discounted: DataFrame, counts: DataFrame, shorter: DataFrame | None) -> Summary:
+    """The ``total`` count and the ``backoff`` of each context that a listed n-gram has."""
+    seen = counts.where(F.isnull("language"))
+    if shorter is not None:
+        seen = seen.union(shorter.where(F.isnotnull("suffix")))
+    seen = seen.selectExpr("gram AS context", "occurrences AS seen")
+    listed = discounted.groupBy("context").agg(
+        F.count("*").alias("members"),
+        *(F.sum(name).alias(name) for name in ("occurrences", "count", "discount")),
+    )
+    pruned = F.greatest(F.expr("seen - occurrences"), F.lit(0))
+    total = F.col("count") + pruned
+    backoff = (F.col("discount") + pruned) / total
+    joined = listed.join(seen.hint("merge"), "context")
+    return Summary.of(
+        joined.select("context", "members", total.alias("total"), backoff.alias("backoff"))
+    )
 
 
-def _interpolate(shares: DataFrame, order: int, uniform: float) -> list[DataFrame]:
-    """For each length, ``(gram, suffix, own, backed_off)``; the last two sum to the probability."""
-    levels: list[DataFrame] = []
-    for n in range(1, order + 1):
-        level = shares.where(F.col("n") == n)
-        if levels:
-            shorter = levels[-1].selectExpr("gram AS suffix", "own + backed_off AS lower")
-            level = level.join(shorter, "suffix")
-        else:
-            level = level.withColumn("lower", F.lit(uniform))
-        backed_off = "backoff * lower AS backed_off"
-        levels.append(store(level.selectExpr("gram", "suffix", "own", backed_off)))
-    return levels
+def _interpolate(grams: DataFrame, shorter: DataFrame | None, uniform: Column) -> DataFrame:
+    """The stored ``(gram, weight, extensions, probability)``, given those of shorter n-grams.
+
+    The probability is kept only where a longer n-gram will need it.
+    """
+    grams = grams.selectExpr(
+        "gram", "suffix", "extensions", "backoff", "(count - discount) / total AS own"
+    )
+    if shorter is None:
+        return _weigh(grams.withColumn("lower", uniform))
+    endings = shorter.selectExpr("gram AS suffix", "extensions AS members", "probability AS lower")
+    endings = Summary.of(endings.where("members > 0"))
+    weighed = _weigh(endings.join(grams, spread_by="gram"))
+    release_stage(endings.rows)
+    return weighed
+
+
+def _weigh(grams: DataFrame) -> DataFrame:
+    weight = "ln(1 + own / (backoff * lower)) AS weight"
+    probability = "if(extensions > 0, own + backoff * lower, NULL) AS probability"
+    return store(grams.selectExpr("gram", weight, "extensions", probability))
 
 
 def _shard(weights: DataFrame, order: int, key_count: int) -> NgramModel:

@@ -1,41 +1,30 @@
-"""What tasks do for the n-gram model: hash n-grams, pack them by shard, and join them to weights.
+"""What tasks do to score text: ask the shards of a model for the weights of its n-grams.
 
-A corpus has several n-grams for every word, far too many to shuffle as rows. So a task sorts the
-n-grams of a few megabytes of text and sends each shard one compressed *request*: the distinct keys
-in that shard's range and, for each, the documents it occurs in. A bitmap of the model's keys holds
-back most n-grams that the model has never seen. The shard joins the keys to its weights, and
-answers with one sum per document.
+A *request* holds the distinct keys in one shard's range and, for each, the documents it occurs in.
+A bitmap of the model's keys holds back most n-grams that the model does not have. The shard joins
+the keys to its weights, and answers with one sum per document.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 
-from sparkworks.llm.arrays import (
-    Batches,
-    Ragged,
-    find,
-    in_slices,
-    mix,
-    offsets_of,
-    ranges,
-    run_bounds,
-    word_hashes,
+from sparkworks.llm.arrays import Batches, Ragged, find, in_slices, run_bounds, word_hashes
+from sparkworks.llm.ngram_keys import (
+    KEY_BITS,
+    MESSAGE_TEXT_BYTES,
+    SPARE_BITS,
+    UNSEEN,
+    gram_keys,
+    pack_rising,
+    shard_ranges,
+    unpack_rising,
 )
 
-# A key is the top of a 64-bit hash. The other bits can then number the documents of a request.
-KEY_BITS = 48
 MESSAGE_SCHEMA = "shard bigint, is_request boolean, parts array<binary>"
 
-_HOLDER_BITS = 64 - KEY_BITS
-# With the overhead counted for each row, a slice of this size has fewer than 2**16 documents.
-_REQUEST_BYTES = 8 << 20
-# Stand-ins for word hashes: the start and end of a text, and a word that no model has seen.
-_START, _END, _UNSEEN = map(np.uint64, (1, 2, 3))
-
 
 class Layout(NamedTuple):
     """A model's order, and how many leading bits of a key pick its shard and its filter bit."""
@@ -45,16 +34,6 @@ class Layout(NamedTuple):
     filter_bits: int
 
 
-def training_grams(order: int, batches: Batches) -> Batches:
-    """For each token of ``(language, text)``: the n-grams that it ends, and their contexts."""
-    for rows in in_slices(batches):
-        keys, predicted = _gram_keys(word_hashes(rows["text"]), rows["language"], order)
-        keys, at = [key.view(np.int64) for key in keys], predicted.values
-        grams = {f"gram_{n}": keys[n][at] for n in range(order + 1)}
-        contexts = {f"context_{n}": keys[n - 1][at - (n > 1)] for n in range(1, order + 1)}
-        yield pa.record_batch(grams | contexts)
-
-
 def pack_shard(layout: Layout, weights: pa.Table) -> pa.Table:
     """One shard's ``(key, weight)`` rows as a single row, with its stretch of the filter."""
     keys, places = np.unique(weights["key"].to_numpy(), return_inverse=True)
@@ -65,7 +44,7 @@ def pack_shard(layout: Layout, weights: pa.Table) -> pa.Table:
         {
             "shard": weights["shard"][:1],
             "is_request": [False],
-            "parts": [[_pack(keys), _pack(sums)]],
+            "parts": [[pack_rising(keys), pack_rising(sums)]],
             "filter": [np.packbits(bits, bitorder="little").tobytes()],
         }
     )
@@ -73,12 +52,11 @@ def pack_shard(layout: Layout, weights: pa.Table) -> pa.Table:
 
 def requests(layout: Layout, key_filter: Broadcast, batches: Batches) -> Batches:
     """Requests for rows ``(doc_id, language, text)``. Shard 0 hears of every document."""
-    for rows in in_slices(batches, max_bytes=_REQUEST_BYTES):
+    for rows in in_slices(batches, max_bytes=MESSAGE_TEXT_BYTES):
         entries, tokens = _sorted_entries(rows, layout, key_filter.value)
-        firsts = np.arange(1, 1 << layout.shard_bits, dtype=np.uint64) << (64 - layout.shard_bits)
-        by_shard = enumerate(np.split(entries, np.searchsorted(entries, firsts)))
-        asked = {shard: own for shard, own in by_shard if len(own) or not shard}
-        header = [_pack(rows["doc_id"].to_numpy()), _pack(tokens)]
+        shards = shard_ranges(entries >> SPARE_BITS, layout.shard_bits)
+        asked = {0: entries[:0]} | {shard: entries[own] for shard, own in shards}
+        header = [pack_rising(rows["doc_id"].to_numpy()), pack_rising(tokens)]
         yield pa.record_batch(
             {
                 "shard": list(asked),
@@ -94,42 +72,22 @@ def answers(batches: Batches) -> Batches:
     for messages in batches:
         for shard, is_request, parts in zip(*messages.select(["shard", "is_request", "parts"])):
             if not is_request.as_py():
-                keys, weights = map(_unpack, parts.as_py())
+                keys, weights = map(unpack_rising, parts.as_py())
                 continue
             *wide_parts, holders = parts.as_py()
-            doc_ids, tokens, wanted, bounds = map(_unpack, wide_parts)
+            doc_ids, tokens, wanted, bounds = map(unpack_rising, wide_parts)
             found, places = find(keys, wanted)
             matched = np.zeros(len(wanted))
             matched[found] = weights[places]
             per_use = np.repeat(matched, np.diff(bounds))
-            sums = np.bincount(_unpack(holders, np.uint16), per_use, len(doc_ids)).astype(np.int64)
+            holders = unpack_rising(holders, np.uint16)
+            sums = np.bincount(holders, per_use, len(doc_ids)).astype(np.int64)
             sent = (sums != 0) | (shard.as_py() == 0)
             yield pa.record_batch(
                 {"doc_id": doc_ids[sent], "n_tokens": tokens[sent], "weight": sums[sent]}
             )
 
 
-def _gram_keys(words: Ragged, languages: pa.Array, order: int) -> tuple[list[np.ndarray], Ragged]:
-    """The keys of each length that end at each place of the padded texts; the places to predict.
-
-    A key of length 0 stands for the language alone. A text without words has no places.
-    """
-    has_words = words.lengths > 0
-    spans = (words.lengths + order) * has_words
-    firsts = offsets_of(spans)[:-1] + order - 1
-    tokens = np.full(spans.sum(), _START)
-    tokens[ranges(firsts, words.lengths)] = words.values
-    tokens[(firsts + words.lengths)[has_words]] = _END
-
-    hashes = np.repeat(languages.to_numpy().view(np.uint64), spans)
-    keys = [hashes >> _HOLDER_BITS]
-    for back in range(order):
-        hashes = mix(hashes + np.roll(tokens, back))
-        keys.append(hashes >> _HOLDER_BITS)
-    counts = words.lengths + has_words
-    return keys, Ragged(ranges(firsts, counts), offsets_of(counts))
-
-
 def _sorted_entries(
     rows: pa.RecordBatch, layout: Layout, key_filter: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +108,7 @@ def _entries(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The occurrences that pass the filter, as key and row in one; the tokens per row."""
     words = _without_stutter(word_hashes(rows["text"]))
-    keys, predicted = _gram_keys(words, rows["language"], layout.order)
+    keys, predicted = gram_keys(words, rows["language"], layout.order)
     owners = predicted.owners.view(np.uint64)
     # The start of a text is not predicted, but it is the context of the first word.
     firsts = predicted.offsets[:-1][predicted.lengths > 0]
@@ -161,29 +119,17 @@ def _entries(
     for key, places, holders in uses:
         bits = (key[places] >> (KEY_BITS - layout.filter_bits)).view(np.int64)
         passes = np.flatnonzero(key_filter[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
-        entries.append(key[places[passes]] << _HOLDER_BITS | holders[passes])
+        entries.append(key[places[passes]] << SPARE_BITS | holders[passes])
     return np.concatenate(entries), predicted.lengths
 
 
 def _without_stutter(words: Ragged) -> Ragged:
     hashes = words.values
     stutters = (hashes == np.roll(hashes, 1)) & (hashes == np.roll(hashes, 2)) & (words.places > 1)
-    return Ragged(np.where(stutters, _UNSEEN, hashes), words.offsets)
+    return Ragged(np.where(stutters, UNSEEN, hashes), words.offsets)
 
 
 def _pack_entries(entries: np.ndarray) -> list[bytes]:
-    keys = entries >> _HOLDER_BITS
+    keys = entries >> SPARE_BITS
     bounds = run_bounds(keys)
-    return [_pack(keys[bounds[:-1]]), _pack(bounds), _pack(entries.astype(np.uint16))]
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Differences of mostly rising integers compress well once their bytes are grouped by place."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    steps = planes.reshape(np.dtype(dtype).itemsize, -1).T.ravel().view(dtype)
-    return np.cumsum(steps, dtype=dtype)
+    return list(map(pack_rising, (keys[bounds[:-1]], bounds, entries.astype(np.uint16))))

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from sparkworks.llm.kneser_ney import fit_kneser_ney, perplexities
 from sparkworks.llm.tables import id_and_text, one_per_id, store, without_documents
 from sparkworks.operators.joins import join_unique
-from sparkworks.operators.ranking import top_k_per_group
-from sparkworks.plans.sizing import Measured, measure
+from sparkworks.plans.sizing import measure
 
 # Quantiles come from a histogram of all log perplexities, and are exact to one step: 0.1%.
 _STEPS_PER_NAT = 1000
-_SPARE_LOTS = 50
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -22,21 +20,21 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 def score_quality(
     docs: DataFrame,
     trusted: DataFrame,
-    training_documents: int = 1000,
     order: int = 3,
+    prune: bool = True,
     quantile: float = 0.5,
     slack: float = 5.0,
     word_spread: float = 6.0,
 ) -> DataFrame:
     """``(doc_id, lang, n_tokens, perplexity, max_perplexity, trained, kept)`` for every document.
 
-    For each language a Kneser-Ney model is trained on the documents whose ids ``trusted`` lists, or
-    on a repeatable sample of ``training_documents`` of them. A document is kept if its perplexity
-    is at most ``slack`` times the ``quantile`` of its language, which is taken over all documents
-    that the model was not trained on. The perplexity of a short text is largely chance, so the log
-    of its limit rises by ``word_spread`` over the root of its length: about one standard error.
-    With a slack of 1 and no spread a fixed share goes. The defaults reject only what lies far above
-    the bulk, so a clean corpus loses next to nothing.
+    For each language a Kneser-Ney model is trained on all documents whose ids ``trusted`` lists;
+    see :func:`fit_kneser_ney` for ``order`` and ``prune``. A document is kept if its perplexity is
+    at most ``slack`` times the ``quantile`` of its language, which is taken over all documents that
+    the model was not trained on. The perplexity of a short text is largely chance, so the log of
+    its limit rises by ``word_spread`` over the root of its length: about one standard error. With
+    a slack of 1 and no spread a fixed share goes. The defaults reject only what lies far above the
+    bulk, so a clean corpus loses next to nothing.
 
     A text that is null or has no words is rejected. Null is a language like any other. In one
     without trusted text nothing can be judged: perplexity is null and all texts are kept. Rows
@@ -45,10 +43,11 @@ def score_quality(
     if not 0 < quantile <= 1:
         raise ValueError(f"quantile must lie in (0, 1], not {quantile}")
     docs = id_and_text(one_per_id(docs), "lang")
-    sample = _training_sample(docs, trusted, training_documents)
-    model = fit_kneser_ney(join_unique(docs, sample, "doc_id", "inner"), order)
+    trusted = trusted.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("trained"))
+    trusted = measure(trusted.distinct())
+    model = fit_kneser_ney(join_unique(docs, trusted, "doc_id", "inner"), order, prune=prune)
 
-    described = join_unique(docs.select("doc_id", "lang"), sample, "doc_id")
+    described = join_unique(docs.select("doc_id", "lang"), trusted, "doc_id")
     scored = store(
         described.join(perplexities(docs, model), "doc_id").withColumns(
             {"trained": F.isnotnull("trained"), "language": F.xxhash64("lang")}
@@ -72,18 +71,6 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return without_documents(docs, score_quality(docs, trusted).where("NOT kept"))
 
 
-def _training_sample(docs: DataFrame, trusted: DataFrame, per_language: int) -> Measured:
-    """``(doc_id, trained)`` for the trusted documents of each language with the lowest lots."""
-    lot = (F.xxhash64("doc_id") / float(2**64) + 0.5).alias("lot")
-    candidates = docs.select("doc_id", F.xxhash64("lang").alias("language"), lot)
-    candidates = store(candidates.join(trusted.select("doc_id"), "doc_id", "left_semi"))
-    # Lots are uniform, so those that can win are known in advance and only they are ranked.
-    sized = join_unique(candidates, candidates.groupBy("language").count(), "language")
-    hopeful = sized.where(F.col("lot") * F.col("count") <= 2 * per_language + _SPARE_LOTS)
-    drawn = top_k_per_group(hopeful, ["language"], ["lot", "doc_id"], per_language)
-    return measure(drawn.select("doc_id", F.lit(True).alias("trained")))
-
-
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """``(language, quantile)``, rounded up to a step of the histogram."""
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT).alias("step")

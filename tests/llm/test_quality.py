@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from sparkworks.llm import kneser_ney, queries
+from sparkworks.llm import kneser_ney, ngram_counts, queries
 from sparkworks.llm.kneser_ney import FALLBACK_DISCOUNTS, fit_kneser_ney, perplexities
 from sparkworks.llm.quality import score_quality, trusted_ids
 from sparkworks.plans.sizing import small_table
@@ -18,9 +18,11 @@ VOCABULARY_SIZE = 1000
 class TextbookModel:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, prune=False):
         self.order, self.followers, self.discounts = order, defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.grams(words_of(text)))
+        endings = Counter(gram[at:] for gram in counts.elements() for at in range(order - 1))
+        self.pruned = {gram for gram, count in endings.items() if prune and count == 1}
         for n in range(order, 0, -1):
             for (*context, word), count in counts.items():
                 self.followers[tuple(context)][word] = count
@@ -46,6 +48,7 @@ class TextbookModel:
         if not followers:
             return lower
         taken = {w: self.discounts[len(gram)][min(c, 3) - 1] for w, c in followers.items()}
+        taken |= {w: 1 for w in followers if (*gram[:-1], w) in self.pruned}
         own = followers.get(gram[-1], 0) - taken.get(gram[-1], 0)
         return (own + sum(taken.values()) * lower) / sum(followers.values())
 
@@ -61,28 +64,30 @@ def zipf_text(rng, length, prefix="w", words=400):
     return " ".join(f"{prefix}{r}" for r in rng.choices(ranks, [r**-1.2 for r in ranks], k=length))
 
 
-def test_the_textbook_model_sums_to_one():
+@pytest.mark.parametrize("prune", [False, True])
+def test_the_textbook_model_sums_to_one(prune):
     rng = random.Random(0)
-    model = TextbookModel([zipf_text(rng, 60) for _ in range(40)], 3)
+    model = TextbookModel([zipf_text(rng, 60) for _ in range(40)], 3, prune)
     words = [END, *(f"w{rank}" for rank in range(1, VOCABULARY_SIZE))]
     assert FALLBACK_DISCOUNTS not in model.discounts.values()
     for context in [(START, START), ("w1", "w2"), (UNSEEN, "w1")]:
         assert sum(model.probability((*context, word)) for word in words) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_sharded_joins_give_the_textbook_perplexities(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "prune"), [(1, False), (3, False), (3, True)])
+def test_sharded_joins_give_the_textbook_perplexities(spark, monkeypatch, order, prune):
+    monkeypatch.setattr(ngram_counts, "_TEXT_BYTES_PER_SHARD", 1000)
     monkeypatch.setattr(kneser_ney, "_KEYS_PER_SHARD", 100)
     monkeypatch.setattr(kneser_ney, "_DOCUMENTS_PER_COPY", 1)
     rng = random.Random(1)
     training = {"big": [zipf_text(rng, 60) for _ in range(40)], None: ["w1 w2 w1", "w2"]}
     rows = [(0, text, lang) for lang, texts in training.items() for text in [*texts, None, " "]]
-    model = fit_kneser_ney(documents(spark, rows), order, VOCABULARY_SIZE)
+    model = fit_kneser_ney(documents(spark, rows), order, VOCABULARY_SIZE, prune)
     assert model.layout.shard_bits > 1
 
     texts = [zipf_text(rng, rng.randrange(1, 40)) for _ in range(80)] + ["w1 " * 9, "never seen"]
     scored = [(i, text, None if i % 5 == 0 else "big") for i, text in enumerate(texts, -3)]
-    textbook = {lang: TextbookModel(texts, order) for lang, texts in training.items()}
+    textbook = {lang: TextbookModel(texts, order, prune) for lang, texts in training.items()}
     found = {row.doc_id: row for row in perplexities(documents(spark, scored), model).collect()}
     for doc_id, text, lang in scored:
         assert found[doc_id].n_tokens == len(words_of(text)) + 1
@@ -108,11 +113,11 @@ def test_odd_rows_and_held_out_text(spark):
     trusted = trusted_ids(small_table(spark, labels, "doc_id bigint, quality int, toxic int"))
 
     docs = with_clashing_columns(documents(spark, rows))
-    found = score_quality(docs, trusted, training_documents=50).collect()
+    found = score_quality(docs, trusted).collect()
     assert sorted(row.doc_id for row in found if row.kept) == list(range(153))
     assert sorted(row.doc_id for row in found if not row.kept) == list(range(200, 206))
     assert {row.doc_id for row in found if row.perplexity is None} == {151, 152, 203, 204, 205}
-    assert sum(row.trained for row in found) == 50
+    assert sorted(row.doc_id for row in found if row.trained) == list(range(60))
 
 
 def test_each_language_is_cut_at_its_own_quantile(spark):
