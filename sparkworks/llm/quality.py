@@ -25,6 +25,7 @@ def score_quality(
     quantile: float = 0.5,
     slack: float = 5.0,
     word_spread: float = 6.0,
+    recited_below: float = 5.0,
 ) -> DataFrame:
     """``(doc_id, lang, n_tokens, perplexity, max_perplexity, trained, kept)`` for every document.
 
@@ -36,6 +37,10 @@ def score_quality(
     a slack of 1 and no spread a fixed share goes. The defaults reject only what lies far above the
     bulk, so a clean corpus loses next to nothing.
 
+    A crowd of copies must not set its language's limit. So texts of equal length and perplexity
+    count once in the quantile. Those with a perplexity under ``recited_below`` count as trained on:
+    the model knows them by heart, because they are near copies of trusted text.
+
     A text that is null or has no words is rejected. Null is a language like any other. In one
     without trusted text nothing can be judged: perplexity is null and all texts are kept. Rows
     without an id are left out, and rows that share one are one document.
@@ -53,7 +58,9 @@ def score_quality(
             {"trained": F.isnotnull("trained"), "language": F.xxhash64("lang")}
         )
     )
-    judged = join_unique(scored, _quantiles(scored.where("NOT trained"), quantile), "language")
+    fresh = scored.where(~F.col("trained") & (F.col("perplexity") >= recited_below))
+    fresh = fresh.select("language", "n_tokens", "perplexity").distinct()
+    judged = join_unique(scored, _quantiles(fresh, quantile), "language")
     limit = slack * F.col("quantile") * F.exp(word_spread / F.sqrt(F.nullifzero("n_tokens")))
     return judged.withColumn("max_perplexity", limit).selectExpr(
         "doc_id",
@@ -74,7 +81,7 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """``(language, quantile)``, rounded up to a step of the histogram."""
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT).alias("step")
-    histogram = scored.where(F.isnotnull("perplexity")).groupBy("language", step).count()
+    histogram = scored.groupBy("language", step).count()
     language = Window.partitionBy("language")
     share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
     return (

@@ -8,7 +8,7 @@ from sparkworks.llm import kneser_ney, ngram_counts, queries
 from sparkworks.llm.kneser_ney import FALLBACK_DISCOUNTS, fit_kneser_ney, perplexities
 from sparkworks.llm.quality import score_quality, trusted_ids
 from sparkworks.plans.sizing import small_table
-from tests.llm.support import documents, with_clashing_columns, words_of
+from tests.llm.support import documents, edited, made_up_words, with_clashing_columns, words_of
 from tests.support import assert_rows
 
 START, END, UNSEEN = "<start> ", "<end> ", "<unseen> "
@@ -129,6 +129,17 @@ def test_each_language_is_cut_at_its_own_quantile(spark):
     assert_rows(rejected.groupBy("lang").count(), [("a", 10), ("b", 10)])
 
 
+def test_a_crowd_of_copies_does_not_set_the_limit(spark):
+    rng = random.Random(4)
+    clean = [(i, zipf_text(rng, 100), "ab"[i % 2]) for i in range(160)]
+    original, junk = made_up_words(0, 100), zipf_text(rng, 100, "###")
+    near_copies = [(i, " ".join(edited(original, rng, 1)), "a") for i in range(200, 400)]
+    docs = documents(spark, [*clean, *near_copies, *((i, junk, "b") for i in range(400, 600))])
+    trusted = docs.where("doc_id < 80 OR doc_id BETWEEN 200 AND 239")
+    found = score_quality(docs, trusted).where("NOT kept").collect()
+    assert sorted(row.doc_id for row in found) == list(range(400, 600))
+
+
 def test_no_rows_or_nothing_trusted(spark):
     nothing = documents(spark, [])
     assert score_quality(nothing, nothing).count() == 0
