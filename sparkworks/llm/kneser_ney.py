@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sparkworks.llm.ngram_counts import count_ngrams
 from sparkworks.llm.ngram_keys import KEY_BITS
 from sparkworks.llm.ngram_shards import MESSAGE_SCHEMA, Layout, answers, pack_shard, requests
-from sparkworks.llm.tables import Summary, id_and_text, store, store_with
+from sparkworks.llm.tables import Summary, halves, id_and_text, store, store_with
 from sparkworks.operators.joins import join_unique
 from sparkworks.operators.relational import union_all
 from sparkworks.plans.staging import release_stage
@@ -94,8 +94,13 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     as an unseen word, or a text could earn a low perplexity by repeating a common one. Perplexity
     is null for a text without words, which has no tokens, and in a language the model lacks.
     """
-    texts = id_and_text(docs, _language())
-    lanes = max(1, math.ceil(docs.count() / (_DOCUMENTS_PER_COPY << model.layout.shard_bits)))
+    parts = halves(id_and_text(docs, _language()))
+    per_lane = len(parts) * _DOCUMENTS_PER_COPY << model.layout.shard_bits
+    lanes = max(1, math.ceil(docs.count() / per_lane))
+    return union_all(*(store(_score(texts, model, lanes)) for texts in parts))
+
+
+def _score(texts: DataFrame, model: NgramModel, lanes: int) -> DataFrame:
     asked = texts.mapInArrow(partial(requests, model.layout, model.key_filter), MESSAGE_SCHEMA)
     copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     sums = (
@@ -116,13 +121,13 @@ def _language() -> Column:
 
 def _count(docs: DataFrame, order: int, prune: bool) -> dict[int, DataFrame]:
     """The stored result of :func:`count_ngrams` for each length."""
-    texts = docs.select(_language(), F.coalesce("text", F.lit("")).alias("text"))
-    texts, text_bytes = store_with(texts, F.sum(F.octet_length("text")))
+    parts = (texts.drop("doc_id") for texts in halves(id_and_text(docs, _language())))
+    stored, sizes = zip(*(store_with(texts, F.sum(F.octet_length("text"))) for texts in parts))
     counts = {
-        n: store(count_ngrams(texts, text_bytes, n, lump_singletons=prune and n > 1))
+        n: store(count_ngrams(union_all(*stored), sum(sizes), n, lump_singletons=prune and n > 1))
         for n in range(order, 0, -1)
     }
-    release_stage(texts)
+    release_stage(*stored)
     return counts
 
 

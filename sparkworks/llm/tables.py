@@ -39,6 +39,16 @@ def store_with(rows: DataFrame, total: Column) -> tuple[DataFrame, Any]:
     return stored, totals["total"] or 0
 
 
+def halves(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows, in two parts by their ``doc_id``.
+
+    A step that shuffles about as much as the whole corpus needs half the disk if it is run and
+    stored for one part after the other. The price is a second scan.
+    """
+    in_first = F.xxhash64("doc_id") < 0
+    return docs.where(in_first), docs.where(~in_first)
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id, one for each id, with all their columns.
 

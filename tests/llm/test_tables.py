@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkworks.llm.arrays import in_slices, shingle_sets
 from sparkworks.llm.cells import sketch_texts
 from sparkworks.llm.sketches import SetSketch, Similarity
-from sparkworks.llm.tables import Summary, one_per_id, store
+from sparkworks.llm.tables import Summary, halves, one_per_id, store
 from sparkworks.plans.staging import shared_folder
 from tests.llm.support import documents, shingles, with_clashing_columns
 from tests.support import assert_rows, largest_partition_share
@@ -26,6 +26,13 @@ def test_rows_that_share_an_id_become_the_greatest_of_them(spark):
     assert_rows(unique.select("doc_id", "text", "lang"), [(1, "b", None), (2, None, None)])
 
 
+def test_every_row_lies_in_one_of_two_even_halves(spark):
+    ids = [None, 7, *range(1000)]
+    first, second = halves(documents(spark, [(doc_id,) for doc_id in ids]).select("doc_id"))
+    assert_rows(first.union(second), [(doc_id,) for doc_id in ids])
+    assert 450 < first.count() < 550
+
+
 def test_stored_rows_lie_in_the_shared_folder_and_settings_stay(spark):
     store(spark.range(0))
     before = spark.conf.getAll
