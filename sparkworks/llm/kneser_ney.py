@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from sparkworks.llm.ngram_counts import count_ngrams
 from sparkworks.llm.ngram_keys import KEY_BITS
-from sparkworks.llm.ngram_shards import MESSAGE_SCHEMA, Layout, answers, pack_shard, requests
+from sparkworks.llm.ngram_shards import (
+    MESSAGE_SCHEMA,
+    Layout,
+    add_answers,
+    answers,
+    pack_shard,
+    requests,
+)
 from sparkworks.llm.tables import Summary, halves, id_and_text, store, store_with
 from sparkworks.operators.joins import join_unique
 from sparkworks.operators.relational import union_all
@@ -52,6 +59,11 @@ class NgramModel:
     shards: DataFrame
     key_filter: Broadcast
 
+    def release(self) -> None:
+        """Free the shards and the bitmap. Perplexities that were computed stay readable."""
+        release_stage(self.shards)
+        self.key_filter.destroy()
+
 
 def fit_kneser_ney(
     docs: DataFrame, order: int = 3, vocabulary_size: int = 1_000_000, prune: bool = False
@@ -104,10 +116,13 @@ def _score(texts: DataFrame, model: NgramModel, lanes: int) -> DataFrame:
     asked = texts.mapInArrow(partial(requests, model.layout, model.key_filter), MESSAGE_SCHEMA)
     copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     sums = (
-        copies.union(asked.withColumn("lane", F.spark_partition_id() % lanes))
+        copies.drop("filter")
+        .union(asked.withColumn("lane", F.spark_partition_id() % lanes))
         .repartition("shard", "lane")
-        .sortWithinPartitions("shard", "lane", "is_request")
-        .mapInArrow(answers, "doc_id bigint, n_tokens bigint, weight bigint")
+        .sortWithinPartitions("shard", "lane", F.asc_nulls_first("origin"))
+        .mapInArrow(answers, "origin bigint, parts array<binary>")
+        .groupBy("origin")
+        .applyInArrow(add_answers, "doc_id bigint, n_tokens bigint, weight bigint")
         .groupBy("doc_id", "n_tokens")
         .agg((F.sum("weight") / _WEIGHT_SCALE).alias("log_probability"))
     )
@@ -220,4 +235,4 @@ def _shard(weights: DataFrame, order: int, key_count: int) -> NgramModel:
     for shard, stretch in shards.select("shard", "filter").collect():
         key_filter[shard] = np.frombuffer(stretch, np.uint8)
     shared = weights.sparkSession.sparkContext.broadcast(key_filter.ravel())
-    return NgramModel(layout, shards.drop("filter"), shared)
+    return NgramModel(layout, shards, shared)

@@ -2,7 +2,8 @@
 
 A *request* holds the distinct keys in one shard's range and, for each, the documents it occurs in.
 A bitmap of the model's keys holds back most n-grams that the model does not have. The shard joins
-the keys to its weights, and answers with one sum per document.
+the keys to its weights, and answers with one message that has a sum for each of those documents.
+Messages name their documents, so they stay right if a retried task cuts its slices differently.
 """
 
 from typing import NamedTuple
@@ -18,12 +19,15 @@ from sparkworks.llm.ngram_keys import (
     SPARE_BITS,
     UNSEEN,
     gram_keys,
+    pack,
     pack_rising,
     shard_ranges,
+    unpack,
     unpack_rising,
 )
 
-MESSAGE_SCHEMA = "shard bigint, is_request boolean, parts array<binary>"
+# The origin of a request names the slice that it came from. A shard's weights have none.
+MESSAGE_SCHEMA = "shard bigint, origin bigint, parts array<binary>"
 
 
 class Layout(NamedTuple):
@@ -43,7 +47,7 @@ def pack_shard(layout: Layout, weights: pa.Table) -> pa.Table:
     return pa.table(
         {
             "shard": weights["shard"][:1],
-            "is_request": [False],
+            "origin": pa.nulls(1, pa.int64()),
             "parts": [[pack_rising(keys), pack_rising(sums)]],
             "filter": [np.packbits(bits, bitorder="little").tobytes()],
         }
@@ -56,36 +60,38 @@ def requests(layout: Layout, key_filter: Broadcast, batches: Batches) -> Batches
         entries, tokens = _sorted_entries(rows, layout, key_filter.value)
         shards = shard_ranges(entries >> SPARE_BITS, layout.shard_bits)
         asked = {0: entries[:0]} | {shard: entries[own] for shard, own in shards}
-        header = [pack_rising(rows["doc_id"].to_numpy()), pack_rising(tokens)]
-        yield pa.record_batch(
-            {
-                "shard": list(asked),
-                "is_request": [True] * len(asked),
-                "parts": [[*header, *_pack_entries(own)] for own in asked.values()],
-            }
-        )
+        doc_ids = rows["doc_id"].to_numpy()
+        parts = [_request(own, doc_ids, tokens, shard == 0) for shard, own in asked.items()]
+        origins = np.full(len(asked), doc_ids[0])
+        yield pa.record_batch({"shard": list(asked), "origin": origins, "parts": parts})
 
 
 def answers(batches: Batches) -> Batches:
-    """``(doc_id, n_tokens, weight)`` from messages in which each shard precedes its requests."""
+    """``(origin, parts)`` for each request, from messages in which its shard precedes it."""
     keys = weights = np.empty(0, dtype=np.int64)
     for messages in batches:
-        for shard, is_request, parts in zip(*messages.select(["shard", "is_request", "parts"])):
-            if not is_request.as_py():
+        for origin, parts in zip(messages["origin"].to_pylist(), messages["parts"]):
+            if origin is None:
                 keys, weights = map(unpack_rising, parts.as_py())
                 continue
-            *wide_parts, holders = parts.as_py()
-            doc_ids, tokens, wanted, bounds = map(unpack_rising, wide_parts)
-            found, places = find(keys, wanted)
-            matched = np.zeros(len(wanted))
+            doc_ids, tokens, wanted, bounds, holders = parts.as_py()
+            found, places = find(keys, unpack_rising(wanted))
+            matched = np.zeros(len(found))
             matched[found] = weights[places]
-            per_use = np.repeat(matched, np.diff(bounds))
-            holders = unpack_rising(holders, np.uint16)
-            sums = np.bincount(holders, per_use, len(doc_ids)).astype(np.int64)
-            sent = (sums != 0) | (shard.as_py() == 0)
-            yield pa.record_batch(
-                {"doc_id": doc_ids[sent], "n_tokens": tokens[sent], "weight": sums[sent]}
-            )
+            per_use = np.repeat(matched, np.diff(unpack_rising(bounds)))
+            sums = np.bincount(unpack_rising(holders, np.uint16), per_use, len(unpack(tokens)))
+            answer = [doc_ids, tokens, pack(sums.astype(np.int64))]
+            yield pa.record_batch({"origin": [origin], "parts": [answer]})
+
+
+def add_answers(messages: pa.Table) -> pa.Table:
+    """``(doc_id, n_tokens, weight)`` from the answers of all shards to one slice."""
+    tables = (
+        pa.table({"doc_id": unpack_rising(ids), "n_tokens": unpack(tokens), "weight": unpack(sums)})
+        for ids, tokens, sums in messages["parts"].to_pylist()
+    )
+    per_document = pa.concat_tables(tables).group_by(["doc_id", "n_tokens"], use_threads=False)
+    return per_document.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"})
 
 
 def _sorted_entries(
@@ -129,7 +135,14 @@ def _without_stutter(words: Ragged) -> Ragged:
     return Ragged(np.where(stutters, UNSEEN, hashes), words.offsets)
 
 
-def _pack_entries(entries: np.ndarray) -> list[bytes]:
-    keys = entries >> SPARE_BITS
+def _request(
+    entries: np.ndarray, doc_ids: np.ndarray, tokens: np.ndarray, name_all: bool
+) -> list[bytes]:
+    """A request names only the documents that have entries, so that its size follows these."""
+    keys, rows = entries >> SPARE_BITS, entries.astype(np.uint16)
     bounds = run_bounds(keys)
-    return list(map(pack_rising, (keys[bounds[:-1]], bounds, entries.astype(np.uint16))))
+    named = np.full(len(doc_ids), name_all)
+    named[rows] = True
+    holders = (np.cumsum(named) - 1).astype(np.uint16)[rows]
+    header = pack_rising(doc_ids[named]), pack(tokens[named])
+    return [*header, *map(pack_rising, (keys[bounds[:-1]], bounds, holders))]

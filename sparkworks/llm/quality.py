@@ -58,6 +58,8 @@ def score_quality(
             {"trained": F.isnotnull("trained"), "language": F.xxhash64("lang")}
         )
     )
+    model.release()
+
     fresh = scored.where(~F.col("trained") & (F.col("perplexity") >= recited_below))
     fresh = fresh.select("language", "n_tokens", "perplexity").distinct()
     judged = join_unique(scored, _quantiles(fresh, quantile), "language")
