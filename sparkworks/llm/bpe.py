@@ -3,12 +3,11 @@
 Texts are cut into pre-tokens, and each distinct pre-token of a slice is looked up in two tiers. A
 minimal perfect hash resolves those that are tokens already. The others are merged pair by pair,
 lowest rank first, through a heap over a linked list of their bytes, which takes n log n steps for
-a pre-token of any length. Nothing is shuffled; the vocabulary is the only broadcast.
+a pre-token of any length. Nothing is shuffled, and tasks receive only tables of the vocabulary.
 """
 
-import heapq
-from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache, partial
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -19,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.llm.arrays import Batches, Ragged, in_slices, offsets_of, ranges
+from sparkworks.llm.merges import Merger
 from sparkworks.llm.perfect_hash import PerfectHash
 from sparkworks.llm.tables import id_and_text
 from sparkworks.llm.vocabulary import SPLIT_PATTERN
 
 _ENCODED = "doc_id bigint, token_ids array<int>"
-# A task remembers the merges of so many recent pre-tokens, of at most so many bytes.
-_REMEMBERED, _REMEMBERED_BYTES = 200_000, 32
 _IDS_AT_ONCE = 1_000_000
+_SLICE_BYTES = 2 << 20
 
 
 def encode(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -36,7 +35,7 @@ def encode(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = SPLIT_PA
     like one is ordinary text. A null or empty text has no tokens. What counts as a letter or digit
     follows the Unicode version of the ``regex`` package, so pin that to keep ids stable.
     """
-    return id_and_text(docs).mapInArrow(_encoding(docs, vocabulary, pattern), _ENCODED)
+    return id_and_text(docs).mapInArrow(Encoder(vocabulary, pattern).encode_batches, _ENCODED)
 
 
 def round_trip(
@@ -47,10 +46,10 @@ def round_trip(
     The bytes are little-endian 32-bit integers, as in token files. A separate :func:`decode` would
     give the same, but hold a second Python worker for every core.
     """
-    encode_batches, tokens = _encoding(docs, vocabulary, pattern), pa.array(vocabulary, pa.binary())
+    encoder, tokens = Encoder(vocabulary, pattern), pa.array(vocabulary, pa.binary())
 
     def there_and_back(batches: Batches) -> Batches:
-        for rows in encode_batches(batches):
+        for rows in encoder.encode_batches(batches):
             raw = [ids.values.to_numpy().astype("<u4").tobytes() for ids in rows["token_ids"]]
             rows = rows.append_column("id_bytes", pa.array(raw, pa.binary()))
             yield rows.append_column("decoded", _spell(rows["token_ids"], tokens))
@@ -73,20 +72,23 @@ def decode(token_ids: Column | str, vocabulary: Sequence[bytes]) -> Column:
 
 
 class Encoder:
-    """One task's two-tier lookup."""
-
-    def __init__(
-        self, vocabulary: Sequence[bytes], whole_tokens: PerfectHash, pattern: str
-    ) -> None:
-        self._whole_tokens = whole_tokens
-        self._split = regex.compile(pattern).findall
-        ranks = {token: rank for rank, token in enumerate(vocabulary)}
-        self._merge = partial(merge_bytes, ranks)
-        self._recall = lru_cache(_REMEMBERED)(self._merge)
+    """The two-tier lookup of one vocabulary."""
+
+    def __init__(self, vocabulary: Sequence[bytes], pattern: str) -> None:
+        self._pattern = regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("the split pattern must not have capturing groups")
+        self._whole_tokens, self._merger = PerfectHash(vocabulary), Merger(vocabulary)
+
+    def encode_batches(self, batches: Batches) -> Batches:
+        """``(doc_id, token_ids)`` for rows ``(doc_id, text)`` without a null text."""
+        for rows in in_slices(batches, max_bytes=_SLICE_BYTES):
+            token_ids = self.encode(rows["text"].to_pylist()).to_arrow()
+            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids})
 
     def encode(self, texts: Sequence[str]) -> Ragged:
         """The token ids of each text."""
-        split = list(map(self._split, texts))
+        split = list(map(self._pattern.findall, texts))
         coded = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         per_pre_token = self._look_up(coded.dictionary).take(coded.indices.to_numpy())
         text_bounds = offsets_of(np.fromiter(map(len, split), np.int64))
@@ -95,59 +97,14 @@ class Encoder:
     def _look_up(self, pre_tokens: pa.Array) -> Ragged:
         ranks = self._whole_tokens.find(pre_tokens)
         missed = np.flatnonzero(ranks < 0)
-        merged = [
-            self._recall(piece) if len(piece) <= _REMEMBERED_BYTES else self._merge(piece)
-            for piece in pre_tokens.take(missed).to_numpy(zero_copy_only=False)
-        ]
+        merged = self._merger.merge(pre_tokens.take(missed))
         lengths = np.ones(len(ranks), dtype=np.int64)
-        lengths[missed] = np.fromiter(map(len, merged), np.int64)
+        lengths[missed] = merged.lengths
         ids, offsets = np.repeat(ranks, lengths), offsets_of(lengths)
-        merged_ids = np.fromiter(chain.from_iterable(merged), np.int32)
-        ids[ranges(offsets[missed], lengths[missed])] = merged_ids
+        ids[ranges(offsets[missed], merged.lengths)] = merged.values
         return Ragged(ids, offsets)
 
 
-def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> tuple[int, ...]:
-    """Join the neighbours that spell the lowest rank, leftmost first, while any spell a token."""
-    size, rank_of = len(piece), ranks.get
-    # A part is known by its first byte. One that was merged away has no following part.
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pairs = [
-        (rank, start, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = following[start]
-        if middle is None or middle >= end or following[middle] != end:
-            continue
-        following[start], following[middle], preceding[end] = end, None, start
-        if start and (rank := rank_of(piece[preceding[start] : end])) is not None:
-            heapq.heappush(pairs, (rank, preceding[start], end))
-        if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-            heapq.heappush(pairs, (rank, start, following[end]))
-    return tuple([ranks[piece[start:end]] for start, end in enumerate(following) if end])
-
-
-def _encoding(
-    docs: DataFrame, vocabulary: Sequence[bytes], pattern: str
-) -> Callable[[Batches], Batches]:
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    shared = docs.sparkSession.sparkContext.broadcast(list(vocabulary))
-    whole_tokens = PerfectHash(vocabulary)
-
-    def encode_batches(batches: Batches) -> Batches:
-        encoder = Encoder(shared.value, whole_tokens, pattern)
-        for rows in in_slices(batches):
-            token_ids = encoder.encode(rows["text"].to_pylist()).to_arrow()
-            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": token_ids})
-
-    return encode_batches
-
-
 def _spell(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
     pieces = pa.ListArray.from_arrays(offsets, tokens.take(lists.flatten()), mask=lists.is_null())

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import struct
 import sys
 import unicodedata
@@ -30,7 +31,7 @@ def expected_ids(vocabulary):
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return Encoder(vocabulary, PerfectHash(vocabulary), SPLIT_PATTERN)
+    return Encoder(vocabulary, SPLIT_PATTERN)
 
 
 def test_the_query_agrees_with_tiktoken(spark, data_dir, sample_texts, expected_ids):
@@ -50,6 +51,13 @@ def test_any_text_is_encoded_as_tiktoken_does(encoder, expected_ids, texts):
     assert [ids.tolist() for ids in encoder.encode(texts).lists()] == list(map(expected_ids, texts))
 
 
+def test_words_of_every_length_merge_as_tiktoken_does(encoder, expected_ids):
+    rng = random.Random(0)
+    alphabets = ["a", "ab", "the rn", "=-", "é한"] * 40
+    texts = ["".join(rng.choices(own, k=length)) for length in range(70) for own in alphabets]
+    assert [ids.tolist() for ids in encoder.encode(texts).lists()] == list(map(expected_ids, texts))
+
+
 def test_every_assigned_character_is_split_off_as_tiktoken_does(encoder, expected_ids):
     """Whether "'s" stays one token shows whether the character before it is a letter or digit."""
     characters = map(chr, range(sys.maxunicode + 1))
