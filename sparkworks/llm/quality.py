@@ -31,14 +31,15 @@ def score_quality(
 
     For each language a Kneser-Ney model is trained on all documents whose ids ``trusted`` lists;
     see :func:`fit_kneser_ney` for ``order`` and ``prune``. A document is kept if its perplexity is
-    at most ``slack`` times the ``quantile`` of its language, which is taken over all documents that
-    the model was not trained on. The perplexity of a short text is largely chance, so the log of
-    its limit rises by ``word_spread`` over the root of its length: about one standard error. With
-    a slack of 1 and no spread a fixed share goes. The defaults reject only what lies far above the
-    bulk, so a clean corpus loses next to nothing.
+    at most ``slack`` times the ``quantile`` of its language, which is taken over trusted and other
+    documents alike. The perplexity of a short text is largely chance, so the log of its limit
+    rises by ``word_spread`` over the root of its length: about one standard error. With a slack of
+    1 and no spread a fixed share goes. The defaults reject only what lies far above the bulk, so a
+    clean corpus loses next to nothing. Without ``prune`` the model fits trusted text far better
+    than other clean text, so a language that is mostly trusted then needs more slack.
 
     A crowd of copies must not set its language's limit. So texts of equal length and perplexity
-    count once in the quantile. Those with a perplexity under ``recited_below`` count as trained on:
+    count once in the quantile. Those with a perplexity under ``recited_below`` do not count in it:
     the model knows them by heart, because they are near copies of trusted text.
 
     A text that is null or has no words is rejected. Null is a language like any other. In one
@@ -60,9 +61,9 @@ def score_quality(
     )
     model.release()
 
-    fresh = scored.where(~F.col("trained") & (F.col("perplexity") >= recited_below))
-    fresh = fresh.select("language", "n_tokens", "perplexity").distinct()
-    judged = join_unique(scored, _quantiles(fresh, quantile), "language")
+    counted = scored.where(F.col("perplexity") >= recited_below)
+    counted = counted.select("language", "n_tokens", "perplexity").distinct()
+    judged = join_unique(scored, _quantiles(counted, quantile), "language")
     limit = slack * F.col("quantile") * F.exp(word_spread / F.sqrt(F.nullifzero("n_tokens")))
     return judged.withColumn("max_perplexity", limit).selectExpr(
         "doc_id",

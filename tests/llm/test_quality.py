@@ -125,8 +125,21 @@ def test_each_language_is_cut_at_its_own_quantile(spark):
     rows = [(i, zipf_text(rng, 20, words=[30, 3000][i % 2]), "ab"[i % 2]) for i in range(100)]
     trusted = spark.range(20).toDF("doc_id")
     found = score_quality(documents(spark, rows), trusted, quantile=0.75, slack=1, word_spread=0)
-    rejected = found.where("NOT trained AND NOT kept")
-    assert_rows(rejected.groupBy("lang").count(), [("a", 10), ("b", 10)])
+    # Of a language's 50 documents, 38 lie at or below the quantile.
+    assert_rows(found.where("NOT kept").groupBy("lang").count(), [("a", 12), ("b", 12)])
+
+
+def test_a_third_of_junk_is_rejected_however_much_of_a_language_is_trusted(spark):
+    rng = random.Random(5)
+    clean = [(i, zipf_text(rng, 100), ["all", "some"][i % 2]) for i in range(120)]
+    # Corrupted text, made up for the test. No two rows are alike.
+    junk = [(i, zipf_text(rng, i - 120, "###"), ["all", "some"][i % 2]) for i in range(200, 260)]
+    spotless = [(i, zipf_text(rng, 100), "spotless") for i in range(120, 140)]
+    docs = documents(spark, [*clean, *spotless, *junk])
+    trusted = docs.where("doc_id < if(lang = 'some', 80, 200)")
+    found = score_quality(docs, trusted).collect()
+    assert sorted(row.doc_id for row in found if not row.kept) == list(range(200, 260))
+    assert all(row.max_perplexity is not None for row in found)
 
 
 def test_a_crowd_of_copies_does_not_set_the_limit(spark):
