@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkworks.llm.arrays import WHITE_SPACE, Batches, Ragged, in_slices, offsets_of, split_words
+from sparkworks.llm.arrays import (
+    WHITE_SPACE,
+    Batches,
+    Ragged,
+    in_slices,
+    offsets_of,
+    shingle_sets,
+    split_words,
+)
 from sparkworks.llm.linking import link_similar
 from sparkworks.llm.sketches import MinHash, Similarity
 from sparkworks.llm.tables import id_and_text, one_per_id, store
@@ -22,11 +30,14 @@ from sparkworks.llm.windows import repeated_windows, shared_between_documents
 from sparkworks.plans.staging import release_stage
 
 _PARAGRAPHS = "doc_id bigint, first_word bigint, end_word bigint, text string"
+_PROBES = "shingle bigint, id bigint, size bigint"
 _CLEANED = (
     "doc_id bigint, text string, removed_words bigint,"
     " removed array<struct<first_word bigint, end_word bigint, source_id bigint>>"
 )
 _IS_WORD_BYTE = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
+# Probes beyond the fewest that can rule a paragraph out. They change the work, never the result.
+_SPARE_PROBES = 2
 
 
 def drop_repeated_passages(
@@ -37,14 +48,17 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """``(doc_id, text, removed_words, removed)``: every document without its repeated passages.
 
-    A paragraph ends at LF. One of ``min_words`` or more goes if a chain of near duplicates leads to
-    a document with a smaller id, and so do any ``min_words`` consecutive words that such a document
-    has too. What repeats only within one document stays.
+    A paragraph ends at LF, and is repeated if a chain of near duplicates leads to a document with a
+    smaller id. One under ``min_words`` counts together with a repeated neighbour, if both lead to
+    the same first document or follow one another in an earlier one too. Any ``min_words``
+    consecutive words that an earlier document has are repeated as well. Repeats that touch or
+    overlap are one passage, which goes if it has ``min_words`` or more. So an isolated short line
+    stays, as does what repeats only within one document.
 
     ``removed`` lists the spans, counting words from 0 with the end excluded, each with the smallest
-    id that holds part of it. One of the two gaps around a span stays, and the rest of the text is
-    unchanged. A null text is empty. Rows without an id are left out, and rows that share one are
-    one document.
+    id that holds one of its repeats. One of the two gaps around a span stays, and the rest of the
+    text is unchanged. A null text is empty. Rows without an id are left out, and rows that share
+    one are one document.
     """
     if min_words < 1:
         raise ValueError(f"min_words must be positive, not {min_words}")
@@ -53,44 +67,99 @@ def drop_repeated_passages(
     spans = paragraphs.unionByName(repeated_windows(docs, min_words))
     in_order = F.sort_array(F.collect_list(F.struct("first_word", "end_word", "source_id")))
     per_document = store(spans.groupBy("doc_id").agg(in_order.alias("spans")))
-    return docs.join(per_document.hint("merge"), "doc_id", "left").mapInArrow(_clean, _CLEANED)
+    marked = docs.join(per_document.hint("merge"), "doc_id", "left")
+    return marked.mapInArrow(partial(_clean, min_words), _CLEANED)
 
 
 def repeated_paragraphs(
     docs: DataFrame, min_words: int, similarity: Similarity, sketch: MinHash
 ) -> DataFrame:
     """``(doc_id, first_word, end_word, source_id)`` from unique, non-null ``(doc_id, text)``."""
-    paragraphs = docs.mapInArrow(partial(_paragraphs, min_words), _PARAGRAPHS)
+    paragraphs = docs.mapInArrow(_paragraphs, _PARAGRAPHS)
     # The numbers are stored with their rows before anything reads them, so retries cannot mix them.
-    paragraphs = store(paragraphs.withColumn("id", F.monotonically_increasing_id()))
+    numbered = store(paragraphs.withColumn("id", F.monotonically_increasing_id()))
+    unique = store(_unlike_all_others(numbered, similarity))
+    paragraphs = store(numbered.join(unique.hint("merge"), "id", "left_anti"))
+    release_stage(numbered, unique)
     labels = link_similar(paragraphs, sketch, similarity)
     labelled = store(paragraphs.join(labels, "id").drop("id", "text", "size"))
     release_stage(paragraphs, labels)
-    return shared_between_documents(labelled, "label").where("doc_id <> source_id")
+    shared = store(shared_between_documents(labelled.withColumn("key", F.col("label")), "key"))
+    long = shared.where(F.expr("end_word - first_word") >= min_words).drop("label")
+    return long.unionByName(_shared_pairs(shared)).where("doc_id <> source_id")
+
+
+def _shared_pairs(shared: DataFrame) -> DataFrame:
+    """Spans of two adjacent paragraphs that have one source, or are adjacent elsewhere too."""
+    following = shared.selectExpr(
+        "doc_id", "first_word AS end_word", "struct(end_word, label, source_id) AS next"
+    )
+    pairs = store(
+        shared.join(following.hint("merge"), ["doc_id", "end_word"]).selectExpr(
+            "doc_id",
+            "first_word",
+            "next.end_word AS end_word",
+            "xxhash64(label, next.label) AS pair",
+            "if(source_id = next.source_id, source_id, NULL) AS source_id",
+        )
+    )
+    # A common line inside a copied passage has an older source than its neighbours.
+    adjacent_elsewhere = shared_between_documents(pairs.drop("source_id"), "pair")
+    return pairs.where(F.isnotnull("source_id")).drop("pair").unionByName(adjacent_elsewhere)
+
+
+def _unlike_all_others(paragraphs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``id`` of paragraphs that provably have no near duplicate, and so need no signature.
+
+    Each paragraph probes with its smallest shingles, a few more than a near duplicate may lack. If
+    two are alike, the smallest shingles that they share are probes of both: at least one more than
+    the spare ones, unless they share fewer in all. This is prefix filtering, and it loses no link.
+    """
+    probes = paragraphs.select("id", "text").mapInArrow(partial(_probes, similarity), _PROBES)
+    holders = probes.groupBy("shingle").agg(
+        F.count("*").alias("members"), F.min("id").alias("id"), F.min("size").alias("size")
+    )
+    private = holders.where("members = 1").groupBy("id", "size").count()
+    return private.where(~similarity.is_reached(F.expr("size - count"), F.col("size"))).select("id")
+
+
+def _probes(similarity: Similarity, batches: Batches) -> Batches:
+    for rows in in_slices(batches):
+        sets = shingle_sets(rows["text"], similarity.shingle_words)
+        sizes = sets.lengths[sets.owners]
+        probes = sets.where(similarity.is_reached(sizes - sets.places + _SPARE_PROBES, sizes))
+        yield pa.record_batch(
+            {
+                "shingle": probes.values.view(np.int64),
+                "id": rows["id"].take(probes.owners),
+                "size": sets.lengths[probes.owners],
+            }
+        )
 
 
-def _paragraphs(min_words: int, batches: Batches) -> Batches:
+def _paragraphs(batches: Batches) -> Batches:
     for rows in in_slices(batches):
         split = pc.split_pattern(rows["text"], "\n")
         lines = split.flatten()
         _, words = split_words(lines)
         sizes = Ragged(words.lengths, offsets_of(split.value_lengths().to_numpy()))
-        long = np.flatnonzero(sizes.values >= min_words)
-        owners = sizes.owners[long]
-        first_words = words.offsets[long] - words.offsets[sizes.offsets[owners]]
+        filled = np.flatnonzero(sizes.values)
+        owners = sizes.owners[filled]
+        first_words = words.offsets[filled] - words.offsets[sizes.offsets[owners]]
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(owners),
                 "first_word": first_words,
-                "end_word": first_words + sizes.values[long],
-                "text": lines.take(long),
+                "end_word": first_words + sizes.values[filled],
+                "text": lines.take(filled),
             }
         )
 
 
-def _clean(batches: Batches) -> Batches:
+def _clean(min_words: int, batches: Batches) -> Batches:
     for rows in in_slices(batches):
-        removed = _merge(rows["spans"])
+        passages = _merge(rows["spans"])
+        removed = passages.where(passages.values[:, 1] - passages.values[:, 0] >= min_words)
         pairs = zip(rows["text"].to_pylist(), removed.lists())
         texts = pa.array([_cut(text, spans.tolist()) for text, spans in pairs], rows["text"].type)
         firsts, ends, _ = fields = removed.values.T

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import groupby, pairwise
 
 from sparkworks.llm import queries
 from sparkworks.llm.substring_dedup import drop_repeated_passages
@@ -25,11 +26,22 @@ def removed_places(texts, width):
                 removed[doc_id].update(range(start, start + width))
         for paragraph in text.split("\n"):
             start, end = end, end + len(words_of(paragraph))
-            if end - start >= width:
+            if end > start:
                 paragraphs[doc_id, start, end] = shingles(paragraph, 5)
-    for (doc_id, start, end), (source_id, _, _) in smallest_reachable(paragraphs).items():
-        if source_id < doc_id:
+    origins = smallest_reachable(paragraphs)
+    for (doc_id, start, end), (source_id, _, _) in origins.items():
+        if source_id < doc_id and end - start >= width:
             removed[doc_id].update(range(start, end))
+    for first, second in pairwise(paragraphs):
+        (doc_id, start, _), (next_id, _, end) = first, second
+        if doc_id == next_id:
+            holder = first_holder.setdefault((origins[first], origins[second]), doc_id)
+            if holder < doc_id or origins[first][0] == origins[second][0] < doc_id:
+                removed[doc_id].update(range(start, end))
+    for places in removed.values():
+        for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]):
+            if len(passage := [place for _, place in run]) < width:
+                places.difference_update(passage)
     return removed
 
 
@@ -63,6 +75,23 @@ def test_overlapping_passages_of_every_length_and_one_that_a_third_share(spark):
     assert_matches_brute_force(drop_repeated_passages(documents(spark, texts), 12), texts, 12)
 
 
+def test_an_edited_passage_in_short_lines_goes_and_isolated_lines_stay(spark):
+    heading, lines = prose(0, 2), [made_up_words(seed, 13) for seed in range(1, 5)]
+    # With another last word, a line of 13 words lies exactly at the threshold.
+    reworded, ending = [" ".join([*line[:-1], "changed"]) for line in lines], prose(5, 9)
+    texts = {
+        0: " ".join(lines[3]),
+        1: "\n".join([heading, *map(" ".join, lines), ending, prose(6, 10)]),
+        2: "\n".join(["intro", reworded[0], "", heading, *reworded[1:3], ending, "outro"]),
+        3: "\n".join([*reworded[:3], prose(6, 10)]),
+        4: "\n".join([*reworded[:2], "in between", *reworded[2:]]),
+        5: "\n".join([*reworded[1:], ending, prose(6, 10)]),
+    }
+    expected = [(doc_id, texts[doc_id], 0, []) for doc_id in (0, 1, 3, 4)]
+    expected += [(2, "intro\noutro", 50, [(1, 51, 1)]), (5, "", 58, [(0, 58, 1)])]
+    assert_rows(drop_repeated_passages(documents(spark, texts)), expected)
+
+
 def test_odd_rows_and_the_text_that_is_left(spark):
     passage, paragraph, long = prose(1, 50), made_up_words(2, 90), prose(3, 100_000)
     reworded = " ".join([*paragraph[:45], "changed", *paragraph[46:]]).upper()
