@@ -3,14 +3,14 @@
 Each file starts in a topic named after its most telling word. Then, in steps, each word goes to
 the topic that uses it most beyond its share, a topic whose words a larger one favours too is merged
 into it, and each file follows its words. Topics die out until the real ones are left, so neither
-their number nor the vocabulary has a limit. A step costs a few joins on the file-word table,
+their number nor the vocabulary has a limit. A step reads the file-word table twice where it lies,
 however many topics there are, and only counts leave the executors.
 """
 
 import logging
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkworks.analytics.corpus import file_word_counts
@@ -18,8 +18,10 @@ from sparkworks.functions.arithmetic import tie_decimals
 from sparkworks.operators.joins import join_unique, last_per_key
 from sparkworks.operators.ranking import top_k, top_k_per_group
 from sparkworks.operators.relational import with_position
+from sparkworks.plans.iteration import Loop
+from sparkworks.plans.pinned import Pinned, block_count
 from sparkworks.plans.sizing import Measured, measure
-from sparkworks.plans.staging import keep_with_totals, stage
+from sparkworks.plans.staging import checkpoint, keep_with_totals, stage
 
 logger = logging.getLogger(__name__)
 
@@ -37,48 +39,62 @@ def topic_clusters(lines: DataFrame, k: int | None = None, name_words: int = 5)
     ``topic_files`` their sizes. The data decides how many there are. With ``k``, only so many of
     the largest stay and take in the others' files. Files that fit no topic are ``UNASSIGNED``.
     """
-    counts = stage(file_word_counts(lines).withColumn("mass", F.log1p("count")))
-    files = measure(counts.groupBy("file_name").agg(F.sum("mass").alias("file_mass")))
-    spread = measure(
+    spark = lines.sparkSession
+    counts, totals = keep_with_totals(file_word_counts(lines), stage, pairs=F.count("*"))
+    with Loop(spark, totals["pairs"], block_count(spark, totals["pairs"])) as loop:
+        return loop.hand_back(_cluster(loop, loop.bring_in(counts), k, name_words))
+
+
+def _cluster(loop: Loop, counts: DataFrame, k: int | None, name_words: int) -> DataFrame:
+    """The rows of :func:`topic_clusters`. They rest on stored tables and so outlive the loop."""
+    sizes = F.count("*").alias("size"), F.sum(_mass()).alias("file_mass")
+    files = measure(counts.groupBy("file_name").agg(*sizes))
+    spread = checkpoint(
         counts.groupBy("word").agg(
             F.count("*").alias("files"),
-            F.sum("mass").alias("word_mass"),
+            F.sum(_mass()).alias("word_mass"),
             F.sum(F.log("count")).alias("repetition"),
         )
     )
+    pinned = Pinned.of(loop, counts, "file_name", "word", files.rows)
     # A word of a single file cannot relate it to any other.
-    shared = join_unique(counts, spread, "word", "inner").where("files > 1")
-    shared, totals = keep_with_totals(shared, stage, mass=F.sum("mass"))
-    total_mass = totals["mass"] or 1.0
+    shared_words = spread.where("files > 1")
+    shared = pinned.join(shared_words, "word", reused=True)
+    total_mass = shared_words.agg(F.sum("word_mass")).first()[0] or 1.0
 
-    members = _settle(shared, _first_topics(shared, files.count), total_mass)
+    members = _settle(pinned, shared, _first_topics(shared.rows, files.count), total_mass)
     if k is not None:
-        members = _settle(shared, _of_largest(members, k), total_mass)
+        members = _settle(pinned, shared, _of_largest(members, k), total_mass)
     members = measure(_well_placed(members, files))
 
-    topics = _describe(counts, members, spread, files.count, name_words)
+    topics = _describe(pinned, members, spread, files.count, name_words)
     placed = join_unique(join_unique(files.rows, members, "file_name"), topics, "label")
     rest = {"topic": UNASSIGNED, "topic_words": UNASSIGNED_NAME}
     rest["topic_files"] = files.count - members.count
     return placed.select("file_name", *rest).fillna(rest)
 
 
+def _mass() -> Column:
+    """The weight of a word in a file. Computed anew each time, as a count takes far less room."""
+    return F.log1p("count")
+
+
 def _first_topics(shared: DataFrame, file_count: int) -> DataFrame:
     """``(file_name, label, mass)``. A telling word repeats in some files, and most lack it."""
     rarity = F.log((file_count + 1) / F.col("files"))
-    telling = F.col("mass") * rarity * F.sqrt((F.col("repetition") + 1) * rarity)
+    telling = _mass() * rarity * F.sqrt((F.col("repetition") + 1) * rarity)
     label = F.max_by("word", F.struct(tie_decimals(telling), "word")).alias("label")
-    return stage(shared.groupBy("file_name").agg(label, F.sum("mass").alias("mass")))
+    return stage(shared.groupBy("file_name").agg(label, F.sum(_mass()).alias("mass")))
 
 
-def _settle(shared: DataFrame, members: DataFrame, total_mass: float) -> DataFrame:
+def _settle(counts: Pinned, shared: Pinned, members: DataFrame, total_mass: float) -> DataFrame:
     """Move the files until no topic dies out any more and the moves end or stop declining."""
     topics_before = moved_before = math.inf
     while True:
         shares = measure(members.groupBy("label").agg((F.sum("mass") / total_mass).alias("share")))
         placed = measure(join_unique(members.select("file_name", "label"), shares, "label"))
         before = placed.renamed("before", "file_name", "share")
-        followed = join_unique(_follow_words(shared, placed), before, "file_name")
+        followed = join_unique(_follow_words(counts, shared, placed), before, "file_name")
         moves = F.count_if(~F.col("label").eqNullSafe(F.col("before")))
         members, totals = keep_with_totals(followed, moved=moves)
         logger.info("%d files moved among %d topics", totals["moved"], shares.count)
@@ -88,41 +104,40 @@ def _settle(shared: DataFrame, members: DataFrame, total_mass: float) -> DataFra
         topics_before, moved_before = shares.count, totals["moved"]
 
 
-def _follow_words(shared: DataFrame, placed: Measured) -> DataFrame:
+def _follow_words(counts: Pinned, shared: Pinned, placed: Measured) -> DataFrame:
     """``(file_name, label, votes, mass)``: the topic that each file's words vote for."""
-    usage = stage(
-        join_unique(shared, placed, "file_name", "inner")
-        .groupBy("label", "share", "word", "word_mass")
-        .agg(F.sum("mass").alias("used"), F.max("mass").alias("in_one_file"))
-    )
+    labelled = shared.join(placed.rows, "file_name")
+    uses = {"used": (F.sum, _mass()), "in_one_file": (F.max, _mass())}
+    usage = shared.loop.cache(labelled.totals("word", "word_mass", "label", "share", **uses))
     # The file that uses a word most is left out, so that no topic rests on one file's habits.
     claim = F.expr("(used - in_one_file) / word_mass * ln(used / word_mass / share)")
     claims = usage.select("word", tie_decimals(claim).alias("strength"), "share", "label")
     owners = last_per_key(claims, ["word"], ["strength", "share"])
-    owners = measure(owners.selectExpr("word", "greatest(strength, 0) strength", "label owner"))
+    owners = checkpoint(owners.selectExpr("word", "greatest(strength, 0) strength", "label owner"))
 
-    ballots = stage(
-        join_unique(shared, owners, "word", "inner")
-        .groupBy("file_name", "owner")
-        .agg(F.expr("sum(mass * strength) AS votes"), F.expr("sum(mass) AS mass"))
-    )
+    # Only shared words have an owner, so no others vote.
+    votes = {"votes": (F.sum, _mass() * F.col("strength")), "mass": (F.sum, _mass())}
+    ballots = counts.join(owners, "word").totals("file_name", "owner", **votes)
     winner = F.max(F.struct(tie_decimals("votes").alias("votes"), "label")).alias("winner")
-    return stage(
-        join_unique(ballots, _mergers(usage, owners), "owner")
+    followed = stage(
+        join_unique(ballots, _mergers(usage, owners), "owner", keep=stage)
         .groupBy("file_name", F.coalesce("label", "owner").alias("label"))
         .agg(F.expr("sum(votes) AS votes"), F.expr("sum(mass) AS mass"))
         .groupBy("file_name")
         .agg(winner, F.expr("sum(mass) AS mass"))
         .select("file_name", "winner.*", "mass")
     )
+    usage.unpersist()
+    return followed
 
 
-def _mergers(usage: DataFrame, owners: Measured) -> DataFrame:
+def _mergers(usage: DataFrame, owners: DataFrame) -> DataFrame:
     """``(owner, label)``: the largest topic that favours each topic's words enough to absorb it."""
     affinity = F.expr("sum(strength * (used / share - word_mass)) AS affinity")
     own = F.expr("max(if(label = owner, affinity, NULL))").over(Window.partitionBy("owner"))
+    # Both are partitioned by word already, so this join moves nothing.
     return (
-        join_unique(usage, owners, "word", "inner")
+        usage.join(owners.hint("shuffle_hash"), "word")
         .groupBy("owner", "label", "share")
         .agg(affinity)
         .where("affinity > 0")
@@ -148,15 +163,15 @@ def _well_placed(members: DataFrame, files: Measured) -> DataFrame:
 
 
 def _describe(
-    counts: DataFrame, members: Measured, spread: Measured, file_count: int, name_words: int
+    counts: Pinned, members: Measured, spread: DataFrame, file_count: int, name_words: int
 ) -> DataFrame:
     """``(label, topic, topic_words, topic_files)``. Far more of its files hold a typical word."""
     sizes = members.rows.groupBy("label").agg(F.expr("-count(*) AS largest_first"))
     sizes = with_position(sizes, [], ["largest_first", "label"]).selectExpr(
         "label", "position - 1 AS topic", "-largest_first AS topic_files"
     )
-    usage = join_unique(counts, members, "file_name", "inner").groupBy("label", "word").count()
-    usage = stage(join_unique(stage(usage), spread, "word", "inner"))
+    held = counts.join(members.rows, "file_name").join(spread.select("word", "files"), "word")
+    usage = stage(held.rows.groupBy("label", "word", "files").count())
     share = F.col("count") / F.col("topic_files")
     score = tie_decimals(share * F.log(share * file_count / F.col("files")))
     best = top_k_per_group(

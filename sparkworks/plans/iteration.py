@@ -15,11 +15,12 @@ class Loop:
 
     Adaptive execution forgets how a checkpoint is partitioned, so every step would shuffle its
     state again. Without it, state and cached table stay co-partitioned and a step is one job. The
-    caller's session is left as it is, and the caches are dropped when the block ends.
+    caller's session is left as it is, and the caches are dropped when the block ends. Unless
+    ``partitions`` is given, ``row_count`` decides how many there are.
     """
 
-    def __init__(self, spark: SparkSession, row_count: int) -> None:
-        self.partitions = task_count(spark, row_count)
+    def __init__(self, spark: SparkSession, row_count: int, partitions: int | None = None) -> None:
+        self.partitions = partitions or task_count(spark, row_count)
         self.session = derived_session(
             spark,
             {

@@ -107,7 +107,8 @@ def plan_of(frame):
 
 def shuffled_columns(frame):
     """The column names that each shuffle of a plan carries."""
-    waiting, found = [frame._jdf.queryExecution().executedPlan().initialPlan()], []
+    plan = frame._jdf.queryExecution().executedPlan()
+    waiting, found = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], []
     while waiting:
         node = waiting.pop()
         waiting += (node.children().apply(place) for place in range(node.children().size()))

@@ -6,10 +6,12 @@ import pytest
 
 from sparkworks.analytics.topics import UNASSIGNED, UNASSIGNED_NAME, topic_clusters
 from sparkworks.functions import kernels
+from sparkworks.operators import joins
 from sparkworks.operators.index import inverted_index, line_offsets, placed_in_order, word_postings
 from sparkworks.operators.search import keyword_search, phrase_search
 from sparkworks.operators.words import word_count
 from sparkworks.plans.sizing import small_table
+from sparkworks.plans.skew import balanced_join
 from sparkworks.queries.corpus import file_topic_clusters
 from sparkworks.queries.tables import lines_of
 from tests.support import assert_rows, file_lines, line, lines_frame, shuffled_columns, split_words
@@ -127,6 +129,23 @@ def test_planted_topics_are_found_and_named(spark, count, k):
         assert [word.rstrip("0123456789") for word in row.topic_words.split()] == [planted] * 5
 
 
+def test_no_join_shuffles_the_file_word_table_when_nothing_fits_a_broadcast(
+    spark, as_if_huge, monkeypatch
+):
+    shuffled = []
+
+    def recording_join(left, *arguments):
+        shuffled.append(set(left.columns))
+        return balanced_join(left, *arguments)
+
+    monkeypatch.setattr(joins, "balanced_join", recording_join)
+    found = topic_clusters(lines_frame(spark, planted_topics(3)))
+    assert shuffled and not any({"file_name", "word"} <= columns for columns in shuffled)
+    assert found.sparkSession is spark
+    groups = found.selectExpr("left(file_name, 3)", "left(topic_words, 3)", "topic_files")
+    assert_rows(groups, [(f"t{topic}w", f"t{topic}w", 30) for topic in range(3)] * 30)
+
+
 def test_files_that_fit_no_topic_are_marked_as_unassigned(spark):
     bland = " ".join(f"common{number}" for number in range(100))
     rows = [*planted_topics(3), line("zzz yyy", "strange"), line(bland, "bland")]
