Count files only for the commonest words in top_words

Symptom: top_words wrote and read 76 MB of shuffle for a 23 MB corpus of 900,000 lines.
Evidence: It counted the files of every word before keeping 100, so 3,973,137 (file, word) rows (61 MB) crossed the first shuffle.
Fix: Count the words first, broadcast the k commonest, and group by file for those alone. The lines are now read twice; results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 280 s, shuffle 0.83 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 1425 -> 847 s, shuffle 4.60 -> 0.91 GB, spill 2.27 -> 0.00 GB, read 1.29 -> 2.55 GB, longest task 54 -> 18 s, peak JVM execution memory of a task 1409 -> 336 MB; with hot keys, at 1 GB of input CPU 334 -> 286 s, shuffle 0.83 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -8,11 +8,11 @@ from sparkworks.functions.text import utf8_length, words
 from sparkworks.operators.joins import join_unique
 from sparkworks.operators.ranking import top_k, top_k_per_group
 from sparkworks.operators.sketches import approx_distinct_with_total, approx_frequent_values
-from sparkworks.operators.words import explode_words
+from sparkworks.operators.words import explode_words, word_count
 from sparkworks.plans.evaluation import evaluate_once
 from sparkworks.plans.ordered_groups import OrderedGroups
 from sparkworks.plans.sizing import measure
-from sparkworks.plans.staging import keep_with_totals, stage
+from sparkworks.plans.staging import checkpoint, keep_with_totals, stage
 
 
 def word_dictionary(counts: DataFrame) -> DataFrame:
@@ -27,14 +27,17 @@ def file_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
-    """``(rank, word, count, files, share)`` for the commonest words."""
-    spread = (
-        file_word_counts(lines)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"), F.count("*").alias("files"))
-    )
-    spread, totals = keep_with_totals(spread, words=F.sum("count"))
-    leaders = top_k(spread, [F.desc("count"), "word"], k)
+    """``(rank, word, count, files, share)`` for the commonest words.
+
+    The lines are read twice: to find the ``k`` words, and to count the files of those words alone.
+    """
+    order = [F.desc("count"), "word"]
+    counts, totals = keep_with_totals(word_count(lines), words=F.sum("count"))
+    commonest = F.broadcast(checkpoint(top_k(counts, order, k).drop("rank")))
+    # Spark applies a broadcast semi join before it groups, so no other word is shuffled per file.
+    holders = file_word_counts(lines).join(commonest, "word", "semi")
+    spread = holders.groupBy("word").agg(F.count("*").alias("files"))
+    leaders = top_k(commonest.join(spread, "word"), order, k)
     return leaders.withColumn("share", F.col("count") / (totals["words"] or 1))
 
 

@@ -117,6 +117,22 @@ def shuffled_columns(frame):
     return found
 
 
+def shuffled_rows(frame, *columns):
+    """Run a plan and count the rows of those shuffles that carry all of ``columns``."""
+    frame.collect()
+    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        waiting += (node.children().apply(place) for place in range(node.children().size()))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange" and {*columns} <= {*node.schema().fieldNames()}:
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def largest_partition_share(frame):
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
