Shuffle small files as text in corpus_file_summary

Symptom: corpus_file_summary wrote and read 65 MB of shuffle for a 23 MB corpus of 900,000 lines.
Evidence: Its first shuffle carried 3,988,145 (file, word) rows (62 MB); short files repeat too few words for partial counts to shrink them.
Fix: Size the files first. Those within 64 KiB and 4,096 lines move once as text, and larger ones are still spread by word. The lines are now read three times; results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 176 s, shuffle 0.80 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.64 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 474 -> 50 MB; at 6 GB of input CPU 1594 -> 628 s, shuffle 5.08 -> 1.97 GB, spill 2.91 -> 0.00 GB, read 1.29 -> 3.87 GB, longest task 57 -> 14 s, peak JVM execution memory of a task 1510 -> 134 MB; with hot keys, at 1 GB of input CPU 383 -> 265 s, shuffle 0.80 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.64 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 474 -> 50 MB.

@@ -1,6 +1,6 @@
 """Reports on a corpus of text lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions.arithmetic import tie_decimals
@@ -14,6 +14,13 @@ from sparkworks.plans.ordered_groups import OrderedGroups
 from sparkworks.plans.sizing import measure
 from sparkworks.plans.staging import checkpoint, keep_with_totals, stage
 
+# A file within both limits is cheap to hold whole. Prose of that size repeats so few words that its
+# text is less to shuffle than a row for each different word.
+_SMALL_FILE_BYTES = 64 * 1024
+_SMALL_FILE_LINES = 4096
+# Large files are listed by the hash bucket of their name, which bounds the list for any corpus.
+_NAME_BUCKETS = 2**18
+
 
 def word_dictionary(counts: DataFrame) -> DataFrame:
     """``(word, position, count)`` from stored word counts, numbered from 1 in byte order."""
@@ -42,11 +49,50 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
-    """``(file_name, lines, words, distinct_words, bytes)``, also for files without words."""
+    """``(file_name, lines, words, distinct_words, bytes)``, also for files without words.
+
+    Small files are shuffled as text, and the words of large ones are spread over all tasks. The
+    lines are read three times: to size the files, and once for each kind.
+    """
+    sizes = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.sum(_line_bytes()).alias("bytes")
+    )
+    is_large = (F.col("bytes") > _SMALL_FILE_BYTES) | (F.col("lines") > _SMALL_FILE_LINES)
+    bucket = F.pmod(F.hash("file_name"), _NAME_BUCKETS)
+    large_buckets = checkpoint(sizes.where(is_large).select(bucket.alias("bucket")).distinct())
+    # A small file in the bucket of a large one goes with it. Both ways give the same figures.
+    same_bucket = bucket == large_buckets["bucket"]
+    small = lines.join(F.broadcast(large_buckets), same_bucket, "anti")
+    large = lines.join(F.broadcast(large_buckets), same_bucket, "semi")
+    return _summary_by_text(small).unionByName(_summary_by_word(large))
+
+
+def _line_bytes() -> Column:
+    return utf8_length("line") + utf8_length("line_end")
+
+
+def _summary_by_text(lines: DataFrame) -> DataFrame:
+    """:func:`file_summary` of files that are small enough to be held whole."""
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        words(F.concat_ws(" ", F.collect_list("line"))).alias("tokens"),
+        F.sum(_line_bytes()).alias("bytes"),
+    )
+    return files.selectExpr(
+        "file_name",
+        "lines",
+        "bigint(size(tokens)) AS words",
+        "bigint(size(array_distinct(tokens))) AS distinct_words",
+        "bytes",
+    )
+
+
+def _summary_by_word(lines: DataFrame) -> DataFrame:
+    """:func:`file_summary` of files of any size."""
     # Each line adds a null word that carries its size, so one pass over the text gives everything.
     tokens = lines.select(
         "file_name",
-        (utf8_length("line") + utf8_length("line_end")).alias("bytes"),
+        _line_bytes().alias("bytes"),
         F.explode_outer(F.array_append(words("line"), F.lit(None))).alias("word"),
     )
     return (

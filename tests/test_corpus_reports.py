@@ -3,8 +3,8 @@
 import pytest
 
 from sparkworks.analytics import corpus
-from sparkworks.plans.staging import keep_with_totals
-from tests.support import assert_rows, line, lines_frame, shuffled_rows
+from sparkworks.plans.staging import checkpoint, keep_with_totals
+from tests.support import assert_rows, file_lines, line, lines_frame, shuffled_rows
 
 # Made up for the test: null names and texts, blank lines, odd white space and a repeated row.
 ODD_LINES = [
@@ -47,3 +47,62 @@ def test_only_the_top_words_are_shuffled_per_file(spark, any_size, monkeypatch):
     found = corpus.top_words(lines_frame(spark, [line(text, f"{n}.txt") for n in range(20)]), 2)
     assert_rows(found, [(1, "a", 60, 20, 0.06), (2, "b", 40, 20, 0.04)])
     assert sum(shuffled_rows(rows, "file_name", "word") for rows in [*kept, found]) == 2 * 20
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"_SMALL_FILE_LINES": 0},
+        {"_SMALL_FILE_BYTES": 8},
+        {"_SMALL_FILE_LINES": 2, "_NAME_BUCKETS": 2},
+    ],
+    ids=["all small", "all large", "some large", "shared buckets"],
+)
+def test_file_summary_of_odd_lines(spark, any_size, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(corpus, name, value)
+    expected = [
+        ("a", 4, 9, 3, 29),
+        ("b", 1, 3, 3, 21),
+        (None, 2, 3, 2, 9),
+        ("blank", 2, 0, 0, 4),
+        ("void", 1, 0, 0, 0),
+    ]
+    assert_rows(corpus.file_summary(lines_frame(spark, ODD_LINES)), expected)
+
+
+def test_lines_without_a_terminator_do_not_run_together(spark):
+    rows = [line("to", line_no=number, end=None) for number in (1, 2)]
+    assert_rows(corpus.file_summary(lines_frame(spark, rows)), [("a.txt", 2, 2, 1, 4)])
+
+
+@pytest.mark.parametrize(
+    ("texts", "figures"),
+    [(["x " * 40_000], (1, 40_000, 1, 80_001)), (["x"] * 5_000, (5_000, 5_000, 1, 10_000))],
+    ids=["many bytes", "many lines"],
+)
+def test_only_large_files_are_shuffled_word_by_word(spark, any_size, texts, figures):
+    text = " ".join(f"w{number:03}" for number in range(500))
+    names = [f"{number}.txt" for number in range(20)]
+    lines = lines_frame(spark, [line(text, name) for name in names] + file_lines("large", texts))
+    found = corpus.file_summary(lines)
+    assert_rows(found, [("large", *figures), *((name, 1, 500, 500, 2500) for name in names)])
+    # From each task, the large file sends its one word and a row for its lines.
+    assert 0 < shuffled_rows(found, "word") <= 2 * lines.rdd.getNumPartitions()
+
+
+def test_the_list_of_large_files_does_not_outgrow_its_buckets(spark, monkeypatch):
+    listed = []
+
+    def recording_checkpoint(rows):
+        listed.append(rows.count())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(corpus, "checkpoint", recording_checkpoint)
+    monkeypatch.setattr(corpus, "_SMALL_FILE_BYTES", 1)
+    monkeypatch.setattr(corpus, "_NAME_BUCKETS", 4)
+    names = [f"{number}.txt" for number in range(100)]
+    found = corpus.file_summary(lines_frame(spark, [line("to be", name) for name in names]))
+    assert_rows(found, [(name, 1, 2, 2, 6) for name in names])
+    assert listed == [4]
